@@ -1,0 +1,50 @@
+"""Silver listings over run files of different ages.
+
+Early runs were written with whatever columns and types their records suggested. Spark can't read a
+column that is text in one file and a number in another, so runs are grouped by layout and each
+layout is staged in a scan of its own.
+"""
+
+from collections import defaultdict
+from fnmatch import fnmatchcase
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from hearthmart.marts.silver import stage_listings
+from hearthmart.operators.frames import union_all
+from hearthmart.session import run_concurrently
+from hearthmart.sources import files
+from hearthmart.sources.tables import BRONZE_LISTINGS
+
+
+def _as_text(layout: StructType, name: str) -> Column:
+    """A column of any layout as today's bronze holds it. Doubles survive the trip through text exactly."""
+    if name not in layout.names:
+        return F.lit(None).cast("string")
+    if name == "bed" and isinstance(layout[name].dataType, NumericType):
+        # Bedrooms stored as numbers round half to even, unlike those stored as text.
+        return F.rint(name).cast("string")
+    return F.col(name).cast("string")
+
+
+def read_generations(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Read the entries of `folder` that match `pattern` as bronze listings. Each entry has one layout."""
+    paths = [f"{folder}/{name}" for name in files.children(spark, folder) if fnmatchcase(name, pattern)]
+    if not paths:
+        raise FileNotFoundError(f"{folder}/{pattern}")
+    paths_by_layout = defaultdict(list)
+    for path, layout in zip(paths, run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)):
+        paths_by_layout[layout].append(path)
+    return union_all(
+        spark.read.schema(layout)
+        .parquet(*same_layout)
+        .select(*(_as_text(layout, name).alias(name) for name in BRONZE_LISTINGS.column_types))
+        for layout, same_layout in paths_by_layout.items()
+    )
+
+
+def stage_generations(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The silver listings, with their run_id, of `read_generations`."""
+    return stage_listings(read_generations(spark, folder, pattern), "run_id")
