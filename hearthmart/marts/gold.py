@@ -20,6 +20,7 @@ CITY_STATS = "gold_city_stats"
 PROPERTY_SEGMENTS = "gold_property_segments"
 MARKET_OVERVIEW = "gold_market_overview"
 AFFORDABILITY = "gold_affordability"
+MART_NAMES = (PRICE_STATS, CITY_STATS, PROPERTY_SEGMENTS, MARKET_OVERVIEW, AFFORDABILITY)
 
 RATE_COLUMNS = ("current_mortgage_rate", "current_case_shiller_index")
 

@@ -17,6 +17,9 @@ def compact_by_run(spark: SparkSession, source: str, target: str) -> None:
     size. `source` is only read, and `target` appears once its rows are counted and complete. Flat
     files with a run_id column are accepted too, which makes this the way to import older data.
     """
+    if files.exists(spark, source) and not files.children(spark, source):
+        files.make_folder(spark, target)
+        return
     stored = spark.read.option("mergeSchema", True).parquet(source).schema
     schema = StructType([field for field in stored if field.name not in ("run_id", "lot")]).add("run_id", StringType())
     rows = spark.read.schema(schema).parquet(source)

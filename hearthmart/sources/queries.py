@@ -1,6 +1,6 @@
 """The landed source files of a data folder as named queries.
 
-Unusable input is stored under `rejects_dir`, or in a scratch folder if none is given.
+Unusable input is stored under `state_dir`, or in a scratch folder if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from hearthmart.sources.scratch import scratch_folder
 from hearthmart.sources.tables import LISTING_CSV_LINES, SERIES_RESPONSES
 
 
-def read_listing_csv(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+def read_listing_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The records of the listings CSV, as text."""
     lines = listing_csv.split_lines(LISTING_CSV_LINES.read(spark, data_dir))
-    report_rejects(listing_csv.rejected_lines(lines), rejects_dir or scratch_folder(spark), REJECTED_LINES)
+    report_rejects(listing_csv.rejected_lines(lines), state_dir or scratch_folder(spark), REJECTED_LINES)
     return listing_csv.accepted_records(lines, "line_no")
 
 
@@ -23,10 +23,10 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_csv.rejected_lines(listing_csv.split_lines(LISTING_CSV_LINES.read(spark, data_dir)))
 
 
-def unpack_series_responses(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+def unpack_series_responses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per observation in the series service's answers."""
     responses = series.parse_responses(SERIES_RESPONSES.read(spark, data_dir))
-    report_rejects(series.failed_responses(responses), rejects_dir or scratch_folder(spark), FAILED_RESPONSES)
+    report_rejects(series.failed_responses(responses), state_dir or scratch_folder(spark), FAILED_RESPONSES)
     return series.observation_rows(responses)
 
 
