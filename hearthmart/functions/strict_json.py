@@ -1,5 +1,7 @@
 """Strict JSON parsing on top of `from_json`, which by itself forgives too much."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,27 +9,36 @@ from pyspark.sql import functions as F
 MEMBERS = "map<string,string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_SEALS = [secrets.token_hex(8), secrets.token_hex(8)]
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING_VALUE = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 
 
+def _parse_sealed(text: Column, data_type: str) -> Column:
+    """A map whose first value is the parsed `text`; null unless that is exactly one JSON value of the type.
+
+    `from_json` stops after the first value and ignores what follows. So the text is embedded in an
+    object between two keys that no sender can guess, and counts only if just those two come out.
+    """
+    opening, closing = _SEALS
+    document = F.concat(F.lit(f'{{"content":{{"{opening}":'), text, F.lit(f',"{closing}":null}}}}'))
+    parsed = F.from_json(document, f"content map<string, {data_type}>, damage string", _STRICT)
+    is_intact = parsed["damage"].isNull() & (F.map_keys(parsed["content"]) == F.lit(_SEALS))
+    return F.when(is_intact, parsed["content"])
+
+
 def parse_strict(text: Column, data_type: str) -> Column:
-    """Parse `text` as a one-element array of `data_type`; null unless it is exactly one such JSON value.
+    """Parse `text` as `data_type`; null unless it is exactly one strict JSON value that fits the type throughout.
 
-    `from_json` stops after the first value and ignores what follows. So the text is embedded in a
-    document that ends with the text's own hash, which the parser only reaches if nothing is in the way.
-    The array tells the valid document `null` from an invalid one.
+    To parse only some rows, make `text` null in the others: inside a conditional, Spark would parse three times.
     """
-    seal = F.xxhash64(text)
-    document = F.concat(F.lit('{"content":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(document, f"content array<{data_type}>, seal bigint, damage string", _STRICT)
+    return F.map_values(_parse_sealed(text, data_type))[0]
 
-    def is_intact(result: Column) -> Column:
-        return result["damage"].isNull() & (result["seal"] == seal) & (F.size(result["content"]) == 1)
 
-    # Filtering a one-element array names the parse once, so it runs once even inside a conditional.
-    return F.get(F.filter(F.array(parsed), is_intact), 0)["content"]
+def is_strict_json(text: Column) -> Column:
+    """Whether `text` is exactly one strict JSON value of any type, `null` included."""
+    return _parse_sealed(text, "string").isNotNull()
 
 
 def last_key_wins(members: Column) -> Column:

@@ -54,21 +54,20 @@ def landed_offsets(lake: Lake) -> DataFrame:
 
 def payload_fields(messages: DataFrame) -> DataFrame:
     """Per day, dataset and top-level field, how many kept records carry it and as which JSON types."""
-    outline = blank_strings(F.col("value").cast("string"))
-    is_bare = F.isnull("source")
-    bare_or_payload = F.when(is_bare, F.from_json(outline, MEMBERS)).otherwise(F.col("envelope.payload"))
-    with_series_of_envelope = F.expr(
+    outline, is_bare = F.col("outline"), F.isnull("source")
+    with_series_of_envelope = (
         "map_concat(map_filter(coalesce(fields, map()), (name, text) -> name <> 'series_id'),"
         " map('series_id', envelope.series_id))"
     )
+    all_fields = f"if(dataset = '{INDICATORS}', {with_series_of_envelope}, fields)"
     fields = (
         decode_messages(messages)
         .where("dataset IS NOT NULL")
-        .withColumns({"sent_day": utc_day("sent_at"), "envelope": F.when(~is_bare, F.from_json(outline, ENVELOPE))})
-        .withColumn("fields", bare_or_payload)
+        .withColumns({"sent_day": utc_day("sent_at"), "outline": blank_strings(F.col("value").cast("string"))})
+        .withColumn("envelope", F.from_json(F.when(~is_bare, outline), ENVELOPE))
+        .withColumn("fields", F.when(is_bare, F.from_json(outline, MEMBERS)).otherwise(F.col("envelope.payload")))
         .withColumn("fields", last_key_wins(F.col("fields")))
-        .withColumn("fields", F.when(F.col("dataset") == LISTINGS, F.col("fields")).otherwise(with_series_of_envelope))
-        .selectExpr("sent_day", "dataset", "explode(fields) AS (field_name, text)")
+        .selectExpr("sent_day", "dataset", f"explode({all_fields}) AS (field_name, text)")
         .withColumn("json_type", json_type(F.col("text")))
     )
     by_type = (f"count_if(json_type = '{name}') AS as_{name}" for name in _JSON_TYPES)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.strict_json import MEMBERS, last_key_wins, parse_strict
+from hearthmart.functions.strict_json import MEMBERS, is_strict_json, last_key_wins, parse_strict
 from hearthmart.operators.frames import compute_once
 from hearthmart.sources.tables import LISTING_FIELDS, OBSERVATION_FIELDS
 
@@ -53,15 +53,15 @@ def _open_envelopes(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("text", F.expr("try_validate_utf8(CAST(value AS STRING))"))
-        .withColumn("envelope", parse_strict(text, ENVELOPE)[0])
-        .withColumn("members", F.when(~is_regular, parse_strict(text, MEMBERS)[0]))
+        .withColumn("envelope", parse_strict(text, ENVELOPE))
+        .withColumn("members", parse_strict(F.when(~is_regular, text), MEMBERS))
         .withColumn("members", last_key_wins(members))
         .withColumn("envelope", F.when(members.isNull(), envelope).otherwise(pieced_together))
     )
 
 
 def _rejection_reason() -> Column:
-    is_json = parse_strict(F.col("text"), "string").isNotNull()
+    is_json = is_strict_json(F.col("text"))
     has_bad_payload = F.expr("envelope.payload IS NULL AND map_contains_key(members, 'payload')")
     return (
         F.when(F.isnull("value"), "no_value")
@@ -99,14 +99,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return compute_once(opened, **routing).select(*messages.columns, *routing)
 
 
+def _field_columns(names: Sequence[str]) -> list[str]:
+    return [f"record['{name}'] AS {name}" for name in names]
+
+
 def _records(decoded: DataFrame, dataset: str, from_envelope: Sequence[str], fields: Sequence[str]) -> DataFrame:
     known = ", ".join(f"'{name}'" for name in (*from_envelope, *fields))
-    return decoded.where(F.col("dataset") == dataset).selectExpr(
-        "msg_offset",
-        "sent_at",
-        *from_envelope,
-        *(f"record['{name}'] AS {name}" for name in fields),
-        f"map_filter(record, (name, text) -> name NOT IN ({known})) AS extra_fields",
+    found = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
+    # Filtering a map is slow, and counting shows that few records have anything left over.
+    extra_fields = f"if(size(record) > {found}, map_filter(record, (name, text) -> name NOT IN ({known})), map())"
+    return (
+        decoded.where(F.col("dataset") == dataset)
+        .selectExpr("msg_offset", "sent_at", *from_envelope, *_field_columns(fields), "record")
+        .selectExpr("* EXCEPT (record)", f"{extra_fields} AS extra_fields")
     )
 
 
@@ -122,7 +127,7 @@ def indicator_records(decoded: DataFrame) -> DataFrame:
 
 def all_records(decoded: DataFrame) -> DataFrame:
     """Every row of `decode_messages` with the fields of both kinds, for jobs that need them in one pass."""
-    fields = (f"record['{name}'] AS {name}" for name in (*LISTING_FIELDS, *OBSERVATION_FIELDS))
+    fields = _field_columns((*LISTING_FIELDS, *OBSERVATION_FIELDS))
     return decoded.selectExpr("msg_offset", "sent_at", "dataset", "series_id", *fields)
 
 

@@ -14,7 +14,7 @@ from hearthmart.plans.rebuild import Bronze, audit_and_publish
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.listing_csv import HEADER
-from hearthmart.sources.tables import BRONZE_LISTINGS, LISTING_FIELDS
+from hearthmart.sources.tables import LISTING_FIELDS
 from hearthmart.sources.topic import KafkaTopic
 from hearthmart.sources.warehouse import Warehouse
 from tests.support import bronze_indicators, bronze_listings, listing, observation, rows_of, run_sql
@@ -79,7 +79,8 @@ def test_a_failed_step_skips_the_rest_and_the_restart_repeats_nothing(spark, set
 
     assert job.run() == Gate.EXPECTATIONS_FAILED
     assert steps == ["publish", "publish", "drain", "drain", "rebuild", "export"]
-    assert (job.topic.read().count(), job.lake.read(BRONZE_LISTINGS).count()) == (1, 1)
+    assert job.topic.read().count() == 2
+    assert [table.count() for table in Bronze.read(spark, job.lake.root)] == [1, 1]
     assert (cli.main(["test", settings]), cli.main(["validate", settings])) == (0, 1)
 
 
