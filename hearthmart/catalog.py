@@ -6,17 +6,22 @@ Each takes a session and a data folder (see `sources.tables`) and returns a Data
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 _PACKAGES = ("sources", "marts", "plans", "quality", "history", "streaming", "analytics", "learning")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"hearthmart.{package}.queries") for package in _PACKAGES]
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    return queries_of(*(import_module(f"hearthmart.{package}.queries") for package in _PACKAGES))
