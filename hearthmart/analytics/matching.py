@@ -26,6 +26,35 @@ def main_spellings(listings: DataFrame) -> DataFrame:
     )
 
 
+def likely_places(listings: DataFrame) -> DataFrame:
+    """For listings that miss a mart for want of a state or city, the place that their zip code suggests.
+
+    One row per zip code and incomplete place. The suggestion is the most frequent complete place with
+    that code which agrees with whatever is known; null if there is none. Each complete place votes in
+    the three incomplete forms it could take, so places are never paired up.
+    """
+    places = aggregate(listings.withColumn("zip5", zip5("zip_code")), ["zip5", *CITY], "count(*) AS copies")
+    incomplete_forms = "array(array(state, NULL), array(NULL, city), array(NULL, NULL))"
+    forms = f"if({HAS_CITY}, {incomplete_forms}, array(array(state, city)))"
+    votes = places.selectExpr("*", f"{HAS_CITY} AND zip5 IS NOT NULL AS is_vote", f"explode({forms}) AS form")
+    polls = aggregate(
+        votes,
+        ["zip5", "form"],
+        f"sum(copies) FILTER (WHERE NOT ({HAS_CITY})) AS listings",
+        "min(struct(-copies, state, city, copies)) FILTER (WHERE is_vote) AS winner",
+        "sum(copies) FILTER (WHERE is_vote) AS all_votes",
+    )
+    return polls.where("listings > 0").selectExpr(
+        "form[0] AS state",
+        "form[1] AS city",
+        "zip5",
+        "listings",
+        "winner.state AS likely_state",
+        "winner.city AS likely_city",
+        "winner.copies / all_votes AS vote_share",
+    )
+
+
 def market_areas(listings: DataFrame) -> DataFrame:
     """Each city with its area: all cities of its state that it reaches through shared zip codes."""
     located = listings.where(HAS_CITY).withColumn("zip5", zip5("zip_code"))
@@ -35,7 +64,12 @@ def market_areas(listings: DataFrame) -> DataFrame:
     edges = city_zips.where("zip5 IS NOT NULL").selectExpr("graph", "node AS source", "concat('zip ', zip5) AS target")
     cities = aggregate(city_zips, [*CITY, "graph", "node"], "sum(listings) AS listings")
     areas = ("min(city) AS area_city", "count(*) AS area_cities", "sum(listings) AS area_listings")
-    return with_component_aggregates(cities, edges, *areas).select(*CITY, "area_city", "area_cities", "area_listings")
+    return with_component_aggregates(cities, edges, *areas).selectExpr(
+        *CITY,
+        "coalesce(area_city, city) AS area_city",
+        "coalesce(area_cities, 1) AS area_cities",
+        "coalesce(area_listings, listings) AS area_listings",
+    )
 
 
 def _one_edit_edges(streets: DataFrame) -> DataFrame:
@@ -44,16 +78,18 @@ def _one_edit_edges(streets: DataFrame) -> DataFrame:
     A pattern is a street with a wildcard in place of one character or between two. Two streets share
     a pattern exactly if they are at most one edit apart, so patterns serve as nodes that join them.
     """
-    distinct = streets.select("graph", "node").distinct()
-    with_company = distinct.join(materialize(distinct.groupBy("graph").count().where("count > 1")), "graph", "semi")
+    with_company = streets.join(materialize(streets.groupBy("graph").count().where("count > 1")), "graph", "semi")
+    # A full stop can be the wildcard, because cleaning has removed them all.
+    pattern = "concat(left(node, cut DIV 2), '.', substr(node, (cut + 3) DIV 2))"
     patterns = (
-        with_company.selectExpr("*", "explode(sequence(0, 2 * length(node))) AS cut")
-        # A full stop can be the wildcard, because cleaning has removed them all.
-        .selectExpr("graph", "node", "concat(left(node, cut DIV 2), '.', substr(node, (cut + 3) DIV 2)) AS pattern")
-        .selectExpr("graph", "node AS source", "concat('.', md5(pattern)) AS target")
+        materialize(aggregate(with_company, ["graph", "node"], "count(*) AS spellings"))
+        .selectExpr("*", "explode(sequence(0, 2 * length(node))) AS cut")
+        .withColumn("target", F.expr(f"concat('.', md5({pattern}))"))
     )
-    shared = materialize(patterns.groupBy("graph", "target").count().where("count > 1"))
-    return patterns.join(shared, ["graph", "target"], "semi")
+    # Spellings that are equal once cleaned share all their patterns; one of them is enough as their edge.
+    sharers = aggregate(patterns, ["graph", "target"], "sum(if(cut = 0, spellings, 1)) AS sharers")
+    shared = patterns.join(materialize(sharers.where("sharers > 1")), ["graph", "target"], "semi")
+    return shared.selectExpr("graph", "node AS source", "target")
 
 
 def relisted_homes(current: DataFrame) -> DataFrame:
@@ -70,5 +106,6 @@ def relisted_homes(current: DataFrame) -> DataFrame:
         .selectExpr(*ADDRESS, "node", f"md5(to_json(struct(state, city, bedrooms, sqft + 0, {numbered}))) AS graph")
     )
     homes = ("min(street) AS home_street", "count(*) AS spellings")
-    linked = with_component_aggregates(streets, _one_edit_edges(streets), *homes)
-    return linked.select(*ADDRESS, "home_street", "spellings")
+    return with_component_aggregates(streets, _one_edit_edges(streets), *homes).selectExpr(
+        *ADDRESS, "coalesce(home_street, street) AS home_street", "coalesce(spellings, 1) AS spellings"
+    )

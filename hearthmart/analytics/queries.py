@@ -76,6 +76,11 @@ def unify_place_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.main_spellings(read_listings(spark, data_dir))
 
 
+def suggest_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely state and city, by zip code, of the listings that lack one."""
+    return matching.likely_places(read_listings(spark, data_dir))
+
+
 def market_areas_by_shared_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of each state, grouped into areas by shared zip codes."""
     return matching.market_areas(read_listings(spark, data_dir))

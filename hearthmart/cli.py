@@ -1,53 +1,90 @@
 """The command line: `python -m hearthmart <command>`.
 
 The exit status is 0 on success, 1 if a quality check failed or a step raised, and 2 for bad usage.
+A command's help is the docstring of its handler, which returns False if a check failed.
 """
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from hearthmart.catalog import named_queries
 from hearthmart.marts import cards, gold
+from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
-from hearthmart.plans.rebuild import Bronze, audit_and_publish
+from hearthmart.plans.publish import republish_repaired
+from hearthmart.plans.rebuild import audit_and_publish, offer_to_sql, stored_models
 from hearthmart.session import build_session
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.compaction import compact_by_run
+from hearthmart.streaming.live_tables import LIVE_TABLES, update_live_table
 
 SHOWN_ROWS = 60
 
-Handler = Callable[[argparse.Namespace], bool]
+Handler = Callable[[Namespace], bool | None]
 
 _STEP_SUMMARIES = {
-    Step.PUBLISH: "send the source files to the topic",
-    Step.DRAIN: "land the topic's unread messages in bronze",
-    Step.REBUILD: "rebuild the five gold tables from bronze",
-    Step.EXPORT: "copy the gold tables to the warehouse",
+    Step.PUBLISH: "Send the source files to the topic.",
+    Step.DRAIN: "Land the topic's unread messages in bronze.",
+    Step.REBUILD: "Rebuild the five gold tables from bronze.",
+    Step.EXPORT: "Copy the gold tables to the warehouse.",
 }
 
 
-def _job(args: argparse.Namespace) -> DailyJob:
+def _job(args: Namespace) -> DailyJob:
     return Settings.load(args.settings).daily_job(build_session())
 
 
-def _daily(args: argparse.Namespace) -> bool:
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def _daily(args: Namespace) -> bool:
+    """Run or resume the whole daily job."""
     return _job(args).run(args.stop_after) in (Gate.PASSED, None)
 
 
-def _step(args: argparse.Namespace) -> bool:
+def _step(args: Namespace) -> None:
     job = _job(args)
     job.run_step(Step(args.command), job.new_run_id())
-    return True
 
 
-def _audit(args: argparse.Namespace) -> bool:
+def _test(args: Namespace) -> bool:
+    """Run the column tests on silver and gold."""
+    return _job(args).column_tests_pass()
+
+
+def _validate(args: Namespace) -> bool:
+    """Check the warehouse's national overview."""
+    return _job(args).expectations_pass()
+
+
+def _audit(args: Namespace) -> bool:
+    """Rebuild gold from the sound rows and publish it only if all checks pass."""
     lake = _job(args).lake
     return audit_and_publish(Bronze.read(lake.spark, lake.root), lake.gold, lake.audits)
 
 
-def _dashboard(args: argparse.Namespace) -> bool:
+def _replay(args: Namespace) -> None:
+    """Mend the messages that a run rejected and send them again."""
+    job = _job(args)
+    republish_repaired(job.lake, job.topic, args.run_id)
+
+
+def _live(args: Namespace) -> None:
+    """Bring a live table up to date with the topic."""
+    job = _job(args)
+    _deliver(update_live_table(args.table, job.topic, job.lake), args)
+
+
+def _dashboard(args: Namespace) -> None:
+    """Print the dashboard's cards."""
     job = _job(args)
     if args.from_warehouse:
         marts = {name: job.warehouse.read(name) for name in gold.MART_NAMES}
@@ -56,75 +93,83 @@ def _dashboard(args: argparse.Namespace) -> bool:
     for name, card in cards.dashboard(marts).items():
         print(name)
         card.show(SHOWN_ROWS, truncate=False)
-    return True
 
 
-def _compact(args: argparse.Namespace) -> bool:
+def _sql(args: Namespace) -> None:
+    """Run a Spark SQL statement on the silver views and gold tables."""
+    lake = _job(args).lake
+    offer_to_sql(stored_models(lake))
+    _deliver(lake.spark.sql(args.statement), args)
+
+
+def _compact(args: Namespace) -> None:
+    """Rewrite a bronze table into few files per run."""
     compact_by_run(build_session(), args.source, args.target)
-    return True
 
 
-def _query(args: argparse.Namespace) -> bool:
+def _query(args: Namespace) -> None:
+    """Run a named query over a data folder."""
     query = named_queries()[args.name]
     if args.state_dir and "state_dir" not in inspect.signature(query).parameters:
         raise SettingsError(f"{args.name} keeps no state")
-    result = query(build_session(), args.data_dir, **({"state_dir": args.state_dir} if args.state_dir else {}))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS)
-    return True
+    state = {"state_dir": args.state_dir} if args.state_dir else {}
+    _deliver(query(build_session(), args.data_dir, **state), args)
 
 
-def _list(args: argparse.Namespace) -> bool:
+def _list(args: Namespace) -> None:
+    """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
-    return True
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hearthmart", description="Listing and indicator analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _parser() -> ArgumentParser:
+    settings, output = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    settings.add_argument("settings", help="a TOML file with paths and connections")
+    output.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are printed")
 
-    def command(name: str, handler: Handler, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(handler=handler)
-        return subparser
+    parser = ArgumentParser(prog="hearthmart", description="Listing and indicator analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def job_command(name: str, handler: Handler, summary: str) -> argparse.ArgumentParser:
-        subparser = command(name, handler, summary)
-        subparser.add_argument("settings", help="a TOML file with paths and connections")
+    def command(name: str, handler: Handler, *parents: ArgumentParser) -> ArgumentParser:
+        summary = _STEP_SUMMARIES.get(name, handler.__doc__)
+        subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
+        subparser.set_defaults(handler=handler)
         return subparser
 
-    daily = job_command("daily", _daily, "run or resume the whole daily job")
+    daily = command("daily", _daily, settings)
     daily.add_argument("--stop-after", type=Step, choices=list(Step), help="leave the later steps to the next start")
-    for step, summary in _STEP_SUMMARIES.items():
-        job_command(step.value, _step, summary)
-    job_command("test", lambda args: _job(args).column_tests_pass(), "run the column tests on silver and gold")
-    job_command("validate", lambda args: _job(args).expectations_pass(), "check the warehouse's national overview")
-    job_command("audit", _audit, "rebuild gold from the sound rows and publish it only if all checks pass")
-    dashboard = job_command("dashboard", _dashboard, "print the dashboard's cards")
+    for step in Step:
+        command(step.value, _step, settings)
+    command("test", _test, settings)
+    command("validate", _validate, settings)
+    command("audit", _audit, settings)
+    command("replay", _replay, settings).add_argument("run_id")
+    command("live", _live, settings, output).add_argument("table", choices=LIVE_TABLES)
+    command("sql", _sql, settings, output).add_argument("statement")
+
+    dashboard = command("dashboard", _dashboard, settings)
     dashboard.add_argument("--from-warehouse", action="store_true", help="read the marts' copies instead of the lake")
 
-    compact = command("compact", _compact, "rewrite a bronze table into few files per run")
+    compact = command("compact", _compact)
     compact.add_argument("source")
     compact.add_argument("target", help="a folder that doesn't exist yet")
 
-    query = command("query", _query, "run a named query over a data folder")
+    query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--state-dir", help="where a query that keeps tables or progress goes on from")
-    query.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are printed")
-    command("list", _list, "list the named queries")
+
+    command("list", _list)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hearthmart").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        return 0 if args.handler(args) else 1
+        return 1 if args.handler(args) is False else 0
     except SettingsError as error:
         parser.error(str(error))

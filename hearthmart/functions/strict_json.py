@@ -12,7 +12,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _SEALS = [secrets.token_hex(8), secrets.token_hex(8)]
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING_VALUE = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_UP_TO_NEXT_VALUE = rf'(?:[^"0-9-]++|"{_STRING_CONTENT}"\s*+:)*+'
+_NEXT_STRING_OR_NUMBER = rf'\G({_UP_TO_NEXT_VALUE})(?:("){_STRING_CONTENT}"|[0-9-][0-9.eE+-]*+)'
+# The space survives parsing only between quotes, which tells a string from a number.
+_DUMMY = " 0"
 
 
 def _parse_sealed(text: Column, data_type: str) -> Column:
@@ -52,16 +55,16 @@ def last_key_wins(members: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(members), is_last))).otherwise(members)
 
 
-def blank_strings(text: Column) -> Column:
-    """Empty every string value of a valid document and keep its keys, for use with `json_type`."""
-    return F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
+def outline(text: Column) -> Column:
+    """A valid document with its keys and structure, but the same dummy in place of each string and number."""
+    return F.regexp_replace(text, _NEXT_STRING_OR_NUMBER, f"$1$2{_DUMMY}$2")
 
 
 def json_type(value: Column) -> Column:
-    """Name the type of a value that was parsed as text from a document with blanked strings."""
+    """Name the type of a value that was parsed as text from an `outline`."""
     return (
         F.when(value.isNull(), "null")
-        .when(value == "", "string")
+        .when(value == _DUMMY, "string")
         .when(value.isin("true", "false"), "boolean")
         .when(value.startswith("{") | value.startswith("["), "nested")
         .otherwise("number")

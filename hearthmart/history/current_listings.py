@@ -5,9 +5,11 @@ so lots may be merged in any order and any number of times, and a hot address co
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthmart.history.runs import LEDGER, extended_ledger
 from hearthmart.marts.silver import ADDRESS, HAS_ADDRESS, HOME_FACTS, stage_listings
-from hearthmart.operators.frames import aggregate, with_constants
+from hearthmart.operators.frames import aggregate, hash_first, with_constants
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_LISTINGS
 
@@ -18,23 +20,19 @@ def _versions(bronze: DataFrame) -> DataFrame:
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = f"max(struct(last_run_id, {', '.join(HOME_FACTS)})) AS newest"
-    return aggregate(versions, ADDRESS, newest, "min(first_run_id) AS first_run_id").selectExpr(
-        *ADDRESS, *(f"newest.{fact}" for fact in HOME_FACTS), "first_run_id", "newest.last_run_id"
-    )
+    packed = versions.withColumn("version", F.struct("last_run_id", *HOME_FACTS))
+    addresses = aggregate(packed, hash_first(ADDRESS), "max(version) AS newest", "min(first_run_id) AS first_run_id")
+    return addresses.select(*ADDRESS, *(f"newest.{fact}" for fact in HOME_FACTS), "first_run_id", "newest.last_run_id")
 
 
-def _newest_run(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("max(run_id) AS run_id")
-
-
-def _with_active(addresses: DataFrame, newest_run: DataFrame) -> DataFrame:
-    return with_constants(addresses, newest_run).selectExpr("* EXCEPT (run_id)", "last_run_id = run_id AS active")
+def _with_active(addresses: DataFrame, runs: DataFrame) -> DataFrame:
+    flagged = with_constants(addresses, runs.selectExpr("max(run_id) AS newest_run_id"))
+    return flagged.selectExpr(*addresses.columns, "last_run_id = newest_run_id AS active")
 
 
 def current_listings(bronze: DataFrame) -> DataFrame:
     """One row per address ever seen, with its newest facts; `active` if the newest run still lists it."""
-    return _with_active(_newest_versions(_versions(bronze)), _newest_run(bronze))
+    return _with_active(_newest_versions(_versions(bronze)), bronze)
 
 
 def read_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +42,10 @@ def read_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_listings(store: Snapshots, bronze_lot: DataFrame) -> None:
     """Insert a lot's new addresses and update the known ones. Readers see the old table until it is done."""
     addresses = _newest_versions(store.union_with("addresses", _versions(bronze_lot)))
-    newest_run = _newest_run(store.union_with("newest_run", bronze_lot.select("run_id")))
-    store.publish({"addresses": addresses, "newest_run": newest_run})
+    store.publish({"addresses": addresses, LEDGER: extended_ledger(store, bronze_lot)})
 
 
 def stored_listings(store: Snapshots) -> DataFrame:
     """The `current_listings` of everything that was merged into `store`."""
     tables = store.read_all()
-    return _with_active(tables["addresses"], tables["newest_run"])
+    return _with_active(tables["addresses"], tables[LEDGER])

@@ -5,9 +5,12 @@ any order and any number of times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthmart.functions.numeric import is_finite
+from hearthmart.history.runs import LEDGER, extended_ledger
 from hearthmart.marts.inputs import read_observations
-from hearthmart.operators.frames import aggregate
+from hearthmart.operators.frames import aggregate, filter_barrier, hash_first
 from hearthmart.sources.snapshots import Snapshots
 
 _KEY = ("series_id", "observation_date")
@@ -16,7 +19,8 @@ _TABLE = "observations"
 
 def _versions(observations: DataFrame) -> DataFrame:
     readable = "series_id IS NOT NULL AND observation_date IS NOT NULL AND indicator_value IS NOT NULL"
-    return observations.where(readable).selectExpr(
+    typed = filter_barrier(observations, "observation_date", "indicator_value")
+    return typed.where(readable).selectExpr(
         *_KEY,
         "indicator_value",
         "indicator_value AS original_value",
@@ -31,7 +35,7 @@ def _combine(versions: DataFrame) -> DataFrame:
     earliest = "min(struct(first_run_id, NOT isnan(original_value), -original_value, original_value))"
     return aggregate(
         versions,
-        _KEY,
+        hash_first(_KEY),
         "max(struct(last_run_id, indicator_value)) AS latest",
         f"{earliest} AS earliest",
         "bool_or(revised) OR min(indicator_value) <> max(indicator_value) AS revised",
@@ -56,9 +60,28 @@ def read_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_observations(store: Snapshots, observations: DataFrame) -> None:
     """Insert a lot's new observations and update the revised ones."""
-    store.publish({_TABLE: _combine(store.union_with(_TABLE, _versions(observations)))})
+    merged = _combine(store.union_with(_TABLE, _versions(observations)))
+    store.publish({_TABLE: merged, LEDGER: extended_ledger(store, observations)})
 
 
 def stored_observations(store: Snapshots) -> DataFrame:
     """The `indicator_history` of everything that was merged into `store`."""
     return store.read(_TABLE)
+
+
+def revision_stats(history: DataFrame) -> DataFrame:
+    """Per series of `indicator_history`, how often and how far its first published values were revised.
+
+    A `mean_revision` far from 0 shows that first values lean one way. Revisions to or from a value
+    that is not finite are counted but not measured.
+    """
+    revision = F.expr("indicator_value - original_value")
+    return aggregate(
+        history.withColumn("revision", F.when(F.col("revised") & is_finite(revision), revision)),
+        ["series_id"],
+        "count(*) AS observations",
+        "count_if(revised) AS revised_observations",
+        "avg(revision) AS mean_revision",
+        "max(abs(revision)) AS largest_revision",
+        "min(observation_date) FILTER (WHERE revised) AS oldest_revised_date",
+    )

@@ -6,9 +6,13 @@ Copies are collapsed before any window, so an address brings at most one row per
 
 from pyspark.sql import DataFrame
 
+from hearthmart.functions.numeric import finite_log
 from hearthmart.history.runs import in_neighbouring_runs
 from hearthmart.marts.silver import ADDRESS, HAS_ADDRESS, HOME_FACTS
-from hearthmart.operators.frames import aggregate
+from hearthmart.operators.frames import aggregate, hash_first
+
+# A price that moves by more than this factor from one run to the next was mistyped in one of them.
+LARGEST_REAL_PRICE_FACTOR = 2
 
 _PER_ADDRESS = f"PARTITION BY {', '.join(ADDRESS)}"
 
@@ -16,13 +20,13 @@ _PER_ADDRESS = f"PARTITION BY {', '.join(ADDRESS)}"
 def distinct_listings(listings: DataFrame) -> DataFrame:
     """One row per set of copies, with the runs in which it was sent. A changed price is another listing."""
     identity = [*ADDRESS, *HOME_FACTS]
-    return aggregate(
-        aggregate(listings, [*identity, "run_id"], "count(*) AS copies"),
-        identity,
-        "min(run_id) AS first_run_id",
-        "max(run_id) AS last_run_id",
-        "count(*) AS runs",
-        "sum(copies) AS copies",
+    sets = aggregate(listings, hash_first(identity), "collect_set(run_id) AS run_ids", "count(*) AS copies")
+    return sets.selectExpr(
+        *identity,
+        "array_min(run_ids) AS first_run_id",
+        "array_max(run_ids) AS last_run_id",
+        "bigint(size(run_ids)) AS runs",
+        "copies",
     )
 
 
@@ -50,16 +54,21 @@ def price_periods(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def market_movement(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per run and state, the addresses added, removed, cut, raised and unchanged since the run before."""
+def _price_pairs(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per run and address, its `new` price and the `old` one of the run before; one of them may be null."""
     addresses = aggregate(
         in_neighbouring_runs(listings.where(HAS_ADDRESS), calendar),
         ["run_id", *ADDRESS],
         "max(if(is_previous, price, NULL)) AS old",
         "max(if(is_previous, NULL, price)) AS new",
     )
+    return addresses.where("old IS NOT NULL OR new IS NOT NULL")
+
+
+def market_movement(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per run and state, the addresses added, removed, cut, raised and unchanged since the run before."""
     return aggregate(
-        addresses.where("old IS NOT NULL OR new IS NOT NULL"),
+        _price_pairs(listings, calendar),
         ["run_id", "state"],
         "count_if(old IS NULL) AS added",
         "count_if(new IS NULL) AS removed",
@@ -68,3 +77,22 @@ def market_movement(listings: DataFrame, calendar: DataFrame) -> DataFrame:
         "count_if(new = old) AS unchanged",
         "avg(if(new < old AND old > 0, 100 * (old - new) / old, NULL)) AS avg_cut_pct",
     )
+
+
+def repeat_price_index(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each state's asking prices as an index that is 100 at the first run, from the same homes alone.
+
+    An average moves whenever dear or cheap homes come and go. This chains the geometric mean change of
+    the homes listed in both of two neighbouring runs. A run without such homes leaves the index as it is.
+    """
+    pairs = _price_pairs(listings, calendar).withColumn("log_change", finite_log("new") - finite_log("old"))
+    is_plausible = f"greatest(new, old) <= {LARGEST_REAL_PRICE_FACTOR} * least(new, old)"
+    links = aggregate(
+        pairs,
+        ["run_id", "state"],
+        f"count(log_change) FILTER (WHERE {is_plausible}) AS matched_homes",
+        f"count(log_change) FILTER (WHERE NOT {is_plausible}) AS implausible_changes",
+        f"avg(log_change) FILTER (WHERE {is_plausible}) AS link",
+    )
+    chained = "100 * exp(sum(coalesce(link, 0)) OVER (PARTITION BY state ORDER BY run_id)) AS price_index"
+    return links.selectExpr("* EXCEPT (link)", "100 * expm1(link) AS change_pct", chained)

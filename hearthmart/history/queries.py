@@ -1,6 +1,6 @@
 """The history tables and reports as named queries over a data folder.
 
-Those that keep a stored table load the folder's runs into it in `lots` steps, each a version of its
+Those that keep a stored table load the runs that are new to it in `lots` steps, each a version of its
 own. The table is under `state_dir`, or in a scratch folder if none is given.
 """
 
@@ -8,13 +8,18 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.history import incremental, movements
+from hearthmart.history import incremental, movements, survival
 from hearthmart.history.backfill import overview_by_run
-from hearthmart.history.current_listings import merge_listings, stored_listings
-from hearthmart.history.indicator_history import merge_observations, stored_observations
-from hearthmart.history.runs import only_runs, run_calendar, run_ids, split_into_lots
+from hearthmart.history.current_listings import current_listings, merge_listings, stored_listings
+from hearthmart.history.indicator_history import (
+    merge_observations,
+    read_indicator_history,
+    revision_stats,
+    stored_observations,
+)
+from hearthmart.history.runs import only_runs, pending_lots, run_calendar, run_ids, split_into_lots
 from hearthmart.marts import gold
-from hearthmart.marts.inputs import read_listings
+from hearthmart.marts.inputs import Bronze, read_listings
 from hearthmart.marts.silver import stage_indicators
 from hearthmart.sources.scratch import scratch_folder
 from hearthmart.sources.snapshots import Snapshots
@@ -27,10 +32,9 @@ def upsert_current_listings(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
 ) -> DataFrame:
     """Merge the runs into a stored table with the current version of each address."""
-    bronze = BRONZE_LISTINGS.read(spark, data_dir)
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for lot in split_into_lots(run_ids(bronze), lots):
-        merge_listings(store, only_runs(bronze, lot))
+    for lot in pending_lots(store, BRONZE_LISTINGS.read(spark, data_dir), lots):
+        merge_listings(store, lot)
     return stored_listings(store)
 
 
@@ -38,10 +42,9 @@ def upsert_indicator_history(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
 ) -> DataFrame:
     """Merge the runs into a stored table with one row per series and date, noting revisions."""
-    bronze = BRONZE_INDICATORS.read(spark, data_dir)
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for lot in split_into_lots(run_ids(bronze), lots):
-        merge_observations(store, stage_indicators(only_runs(bronze, lot), "run_id"))
+    for lot in pending_lots(store, BRONZE_INDICATORS.read(spark, data_dir), lots):
+        merge_observations(store, stage_indicators(lot, "run_id"))
     return stored_observations(store)
 
 
@@ -49,7 +52,7 @@ def incremental_price_stats(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
 ) -> DataFrame:
     """Keep the state price mart current. Each step is offered all lots so far and reads only the new one."""
-    listings, indicators = BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir)
+    listings, indicators = Bronze.read(spark, data_dir)
     store = Snapshots(spark, state_dir or scratch_folder(spark))
     for landed in accumulate(split_into_lots(run_ids(listings, indicators), lots)):
         incremental.update_price_stats(store, only_runs(listings, landed), only_runs(indicators, landed))
@@ -81,4 +84,21 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_overview_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national overview as it stood after each run."""
-    return overview_by_run(BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir))
+    return overview_by_run(*Bronze.read(spark, data_dir))
+
+
+def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of asking prices per state and run that follows the same homes, unmoved by what comes and goes."""
+    calendar = run_calendar(BRONZE_LISTINGS.read(spark, data_dir))
+    return movements.repeat_price_index(read_listings(spark, data_dir), calendar)
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's new listings that is still on the market after so many runs."""
+    bronze = BRONZE_LISTINGS.read(spark, data_dir)
+    return survival.time_on_market(current_listings(bronze), run_calendar(bronze))
+
+
+def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each series revises its first published values."""
+    return revision_stats(read_indicator_history(spark, data_dir))

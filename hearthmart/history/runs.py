@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthmart.operators.frames import union_all
 from hearthmart.sources.scratch import materialize
+from hearthmart.sources.snapshots import Snapshots
+
+# The table in which a store lists the runs that it has taken in.
+LEDGER = "runs"
 
 
 def _distinct_runs(tables: Sequence[DataFrame]) -> DataFrame:
@@ -23,6 +27,18 @@ def split_into_lots(runs: Sequence[str], lots: int) -> list[list[str]]:
     return [list(runs[len(runs) * lot // lots : len(runs) * (lot + 1) // lots]) for lot in range(lots)]
 
 
+def pending_lots(store: Snapshots, bronze: DataFrame, lots: int) -> list[DataFrame]:
+    """The runs that `store` has not taken in yet, in up to `lots` lots. A new store always gets one."""
+    known = [] if store.is_empty() else run_ids(store.read(LEDGER))
+    pending = [lot for lot in split_into_lots(run_ids(without_runs(bronze, known)), lots) if lot]
+    return [only_runs(bronze, lot) for lot in pending] if pending or known else [bronze]
+
+
+def extended_ledger(store: Snapshots, rows: DataFrame, ledger: str = LEDGER) -> DataFrame:
+    """The stored list of runs taken in, with those of `rows` added."""
+    return store.union_with(ledger, rows.select("run_id")).distinct()
+
+
 def only_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Filter by literal run ids, which lets Spark skip the other runs' folders."""
     return rows.where(F.col("run_id").isin(*runs))

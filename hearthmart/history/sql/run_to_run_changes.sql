@@ -1,11 +1,6 @@
-WITH this_run AS (
-    SELECT run_id, state, city, street, price AS now FROM address_prices WHERE previous_run_id IS NOT NULL
-), run_before AS (
-    SELECT next_run_id AS run_id, state, city, street, price AS was FROM address_prices WHERE next_run_id IS NOT NULL
-)
 SELECT run_id, state, count(*) - count(was) AS added, count(*) - count(now) AS removed,
        count(*) FILTER (now < was) AS price_cuts, count(*) FILTER (now > was) AS price_rises,
        count(*) FILTER (now = was) AS unchanged,
        avg(100 * (was - now) / was) FILTER (now < was AND was > 0) AS avg_cut_pct
-FROM this_run FULL JOIN run_before USING (run_id, state, city, street)
+FROM address_price_pairs
 GROUP BY ALL

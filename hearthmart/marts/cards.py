@@ -86,13 +86,23 @@ def most_listed_cities(city_stats: DataFrame) -> DataFrame:
 
 
 def dashboard(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The data behind all seventeen cards, as seven tables."""
+    """All seventeen cards by name, each with just the columns it shows and in the order it shows them."""
+    overview, affordability, cities = marts[gold.MARKET_OVERVIEW], marts[gold.AFFORDABILITY], marts[gold.CITY_STATS]
+    states = state_rankings(marts[gold.PRICE_STATS])
+    segments = gold.in_display_order(gold.PROPERTY_SEGMENTS, marts[gold.PROPERTY_SEGMENTS])
+
+    def by_state(rank: str, *figures: str) -> DataFrame:
+        return states.orderBy(rank, "state").select("state", *figures)
+
     return {
-        "national_kpis": national_kpis(marts[gold.MARKET_OVERVIEW]),
-        "payment_by_state": payment_by_state(marts[gold.AFFORDABILITY]),
-        "tier_distribution": tier_distribution(marts[gold.AFFORDABILITY]),
-        "state_rankings": state_rankings(marts[gold.PRICE_STATS]),
-        "segment_mix": segment_mix(marts[gold.PROPERTY_SEGMENTS]),
-        "most_expensive_cities": most_expensive_cities(marts[gold.CITY_STATS]),
-        "most_listed_cities": most_listed_cities(marts[gold.CITY_STATS]),
+        **{figure: overview.select(figure) for figure in _HEADLINE_FIGURES},
+        "payment_by_state": payment_by_state(affordability).drop("sort_rank"),
+        "tier_distribution": tier_distribution(affordability),
+        "avg_price_by_state": by_state("price_rank", "avg_price"),
+        "avg_price_per_sqft_by_state": by_state("price_per_sqft_rank", "avg_price_per_sqft"),
+        "total_listings_by_state": by_state("listings_rank", "total_listings"),
+        "price_range_by_state": by_state("range_rank", "min_price", "max_price"),
+        **{f"{figure}_by_segment": segments.select("bedroom_segment", figure) for figure in _SEGMENT_FIGURES},
+        "most_expensive_cities": most_expensive_cities(cities).drop("sort_rank"),
+        "most_listed_cities": most_listed_cities(cities).drop("sort_rank"),
     }

@@ -1,13 +1,33 @@
 """The usual starting points of a report, read from the bronze tables of a data folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmart.marts.gold import all_marts
 from hearthmart.marts.indicators import current_rates
-from hearthmart.marts.silver import stage_indicators, stage_listings
+from hearthmart.marts.silver import INDICATORS_VIEW, LISTINGS_VIEW, stage_indicators, stage_listings
 from hearthmart.marts.totals import listing_totals
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
 
 
+class Bronze(NamedTuple):
+    """Both bronze tables, and the seven models that are built on them."""
+
+    listings: DataFrame
+    indicators: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Bronze":
+        return cls(BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir))
+
+    def silver_views(self) -> dict[str, DataFrame]:
+        return {LISTINGS_VIEW: stage_listings(self.listings), INDICATORS_VIEW: stage_indicators(self.indicators)}
+
+    def gold_marts(self) -> dict[str, DataFrame]:
+        return all_marts(stage_listings(self.listings), stage_indicators(self.indicators, "run_id"))
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver listings of all runs, with their run_id and street."""
     return stage_listings(BRONZE_LISTINGS.read(spark, data_dir), "run_id", "street")

@@ -12,6 +12,10 @@ CITY = ("state", "city")
 ADDRESS = ("state", "city", "street")
 HOME_FACTS = ("price", "bedrooms", "bathrooms", "sqft", "acre_lot")
 
+# The fields of a record that silver reads.
+LISTING_INPUTS = ("city", "state", "zip_code", "price", "bed", "bath", "house_size", "acre_lot")
+OBSERVATION_INPUTS = ("date", "value")
+
 # Which bronze rows reach silver. Both test the raw text, so an unreadable value keeps its row and
 # shows up in the column tests. '.' is the series service's mark for a missing observation.
 IS_STAGED_LISTING = "price IS NOT NULL"

@@ -67,8 +67,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
 
 
 def with_component_aggregates(nodes: DataFrame, edges: DataFrame, *aggregates: str) -> DataFrame:
-    """Add SQL aggregates over each row's component to `nodes`, which has `graph` and `node` and is read twice."""
+    """Add SQL aggregates over each row's component to `nodes`, which has `graph` and `node` and is read twice.
+
+    They are null for a node without edges, so the many rows that stand alone are never aggregated.
+    """
     components = materialize(connected_components(edges))
-    labelled = nodes.join(components, ["graph", "node"], "left").withColumn("component", F.nvl("component", "node"))
-    per_component = materialize(aggregate(labelled, ["graph", "component"], *aggregates))
-    return labelled.join(per_component, ["graph", "component"])
+    per_component = aggregate(nodes.join(components, ["graph", "node"]), ["graph", "component"], *aggregates)
+    per_node = components.join(materialize(per_component), ["graph", "component"]).drop("component")
+    return nodes.join(per_node, ["graph", "node"], "left")

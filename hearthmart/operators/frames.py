@@ -13,6 +13,14 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], *expressions: str)
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """`keys` after their hash, for aggregates and windows that sort. The groups stay the same.
+
+    Spark's sort is fast only while the first bytes of the first key differ, which a state's don't.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -34,12 +42,11 @@ def with_constants(rows: DataFrame, *single_rows: DataFrame) -> DataFrame:
     return rows.withColumns(constants).selectExpr(f"* EXCEPT ({', '.join(constants)})", *unpacked)
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later filters test.
+def filter_barrier(rows: DataFrame, *costly_columns: str) -> DataFrame:
+    """The same rows, with the named columns last and computed once however often later filters test them.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a parse
     would run again for every mention. Filters on the output of a generator stay where they are.
     """
-    computed = F.explode(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.withColumn("_computed", computed).selectExpr(*kept, "_computed.*")
+    names = ", ".join(costly_columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmart.operators.frames import aggregate
+from hearthmart.operators.frames import aggregate, hash_first
 
 BANDS_PER_E_FOLD = 512
 _ABOVE_ALL_LOGARITHMS = 710.0
@@ -62,12 +62,17 @@ def with_running_totals(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the non-null `value` of the group's preceding row as `name`; null in the group's first row."""
-    blocked = rows.withColumn("block", block)
-    last_rows = blocked.groupBy(*keys, "block").agg(F.max(F.struct(*order, value))[value].alias("_last"))
-    handed_over = F.lag("_last").over(Window.partitionBy(*keys).orderBy("block"))
-    within_block = F.lag(value).over(Window.partitionBy(*keys, "block").orderBy(*order))
-    joined = blocked.join(last_rows.select(*keys, "block", handed_over.alias("_handed_over")), [*keys, "block"])
-    return joined.select(*rows.columns, F.coalesce(within_block, "_handed_over").alias(name))
+    """Add the non-null `value` of the group's preceding row as `name`; null in the group's first row.
+
+    `blocks` cut the order from fine to coarse. Only the first and last row of a block meet those of
+    its neighbours in the next coarser one. The rows between them are done and are set aside, scattered.
+    """
+    marked = rows.withColumns({name: F.lit(None), "_aside": F.lit(None).cast("bigint")})
+    for block in (*blocks, F.lit(True)):
+        part = Window.partitionBy(*hash_first(keys), block, "_aside").orderBy(*order)
+        before, after = F.lag(value).over(part), F.lead(value).over(part)
+        aside = F.when(before.isNotNull() & after.isNotNull(), F.xxhash64(*order))
+        marked = marked.withColumns({name: F.coalesce(name, before), "_aside": F.coalesce("_aside", aside)})
+    return marked.drop("_aside")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.casts import to_number
 from hearthmart.marts import gold
-from hearthmart.marts.inputs import read_totals
+from hearthmart.marts.inputs import Bronze, read_totals
 from hearthmart.operators.frames import union_all
 from hearthmart.plans.export import compare_with_copies, export_marts
 from hearthmart.plans.publish import SourceFiles, publish_sources
-from hearthmart.plans.rebuild import Bronze, audit_and_publish, rebuild_marts
+from hearthmart.plans.rebuild import audit_and_publish, rebuild_marts
 from hearthmart.sources.envelopes import LISTINGS, decode_messages
 from hearthmart.sources.lake import Lake, run_id_after
 from hearthmart.sources.scratch import scratch_folder

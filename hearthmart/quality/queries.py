@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.history.runs import run_calendar
 from hearthmart.marts import gold, silver
-from hearthmart.marts.inputs import read_listings, read_observations, read_rates, read_totals
+from hearthmart.marts.inputs import Bronze, read_listings, read_rates, read_totals
 from hearthmart.quality import bronze_reports, run_reports, topic_reports
 from hearthmart.quality.column_tests import column_test_results, failing_silver_rows
+from hearthmart.quality.dictionary import data_dictionary
 from hearthmart.quality.expectations import expectation_results
 from hearthmart.sources.scratch import materialize
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, TOPIC_MESSAGES
@@ -14,11 +15,19 @@ from hearthmart.sources.topic import FolderTopic
 from hearthmart.sources.warehouse import Warehouse
 
 
+def _all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    bronze = Bronze.read(spark, data_dir)
+    return bronze.silver_views() | bronze.gold_marts()
+
+
 def run_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the 15 not-null and unique tests on silver and gold."""
-    listings, observations = read_listings(spark, data_dir), read_observations(spark, data_dir)
-    marts = gold.all_marts(listings, observations)
-    return column_test_results({silver.LISTINGS_VIEW: listings, silver.INDICATORS_VIEW: observations, **marts})
+    return column_test_results(_all_models(spark, data_dir))
+
+
+def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of silver and gold: each column's type, meaning, tests and missing values."""
+    return data_dictionary(_all_models(spark, data_dir))
 
 
 def validate_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +40,7 @@ def validate_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_rows_of_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows behind failed not-null tests, with their raw text."""
-    return failing_silver_rows(BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir))
+    return failing_silver_rows(*Bronze.read(spark, data_dir))
 
 
 def duplicate_address_check(spark: SparkSession, data_dir: str) -> DataFrame:

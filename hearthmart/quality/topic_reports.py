@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.casts import to_number
 from hearthmart.functions.clock import utc_day
-from hearthmart.functions.strict_json import MEMBERS, blank_strings, json_type, last_key_wins
-from hearthmart.marts.silver import HAS_CITY, IS_STAGED_LISTING, IS_STAGED_OBSERVATION
+from hearthmart.functions.strict_json import MEMBERS, json_type, last_key_wins, outline
+from hearthmart.marts.silver import CITY, HAS_CITY, IS_STAGED_LISTING, IS_STAGED_OBSERVATION
 from hearthmart.operators.frames import aggregate, union_all
-from hearthmart.sources.envelopes import ENVELOPE, INDICATORS, LISTINGS, all_records, decode_messages, routing_counts
+from hearthmart.sources.envelopes import INDICATORS, LISTINGS, envelope_type, route_messages, routing_counts
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.tables import LANDED_INDICATORS, LANDED_LISTINGS
 
@@ -17,7 +17,7 @@ _JSON_TYPES = ("string", "number", "boolean", "null", "nested")
 
 def message_funnel(messages: DataFrame) -> DataFrame:
     """Per day of sending, how many messages get through each step from the topic to the marts."""
-    records = all_records(decode_messages(messages)).withColumns(
+    records = route_messages(messages, *CITY, "price", "date", "value").withColumns(
         {
             "sent_day": utc_day("sent_at"),
             "staged": F.expr(f"dataset = '{LISTINGS}' AND {IS_STAGED_LISTING}"),
@@ -52,23 +52,32 @@ def landed_offsets(lake: Lake) -> DataFrame:
     )
 
 
+def _message_shapes(messages: DataFrame) -> DataFrame:
+    """Count the kept messages by their `outline`. A publisher has few, so this collapses on the map side."""
+    shape = [
+        utc_day("sent_at").alias("sent_day"),
+        "dataset",
+        F.isnull("source").alias("is_bare"),
+        outline(F.col("value").cast("string")).alias("outline"),
+    ]
+    return aggregate(route_messages(messages).where("dataset IS NOT NULL"), shape, "count(*) AS messages")
+
+
 def payload_fields(messages: DataFrame) -> DataFrame:
     """Per day, dataset and top-level field, how many kept records carry it and as which JSON types."""
-    outline, is_bare = F.col("outline"), F.isnull("source")
+    own_fields = F.when(F.col("is_bare"), F.from_json("outline", MEMBERS)).otherwise(F.col("envelope.payload"))
     with_series_of_envelope = (
         "map_concat(map_filter(coalesce(fields, map()), (name, text) -> name <> 'series_id'),"
         " map('series_id', envelope.series_id))"
     )
     all_fields = f"if(dataset = '{INDICATORS}', {with_series_of_envelope}, fields)"
     fields = (
-        decode_messages(messages)
-        .where("dataset IS NOT NULL")
-        .withColumns({"sent_day": utc_day("sent_at"), "outline": blank_strings(F.col("value").cast("string"))})
-        .withColumn("envelope", F.from_json(F.when(~is_bare, outline), ENVELOPE))
-        .withColumn("fields", F.when(is_bare, F.from_json(outline, MEMBERS)).otherwise(F.col("envelope.payload")))
+        _message_shapes(messages)
+        .withColumn("envelope", F.from_json("outline", envelope_type(MEMBERS)))
+        .withColumn("fields", own_fields)
         .withColumn("fields", last_key_wins(F.col("fields")))
-        .selectExpr("sent_day", "dataset", f"explode({all_fields}) AS (field_name, text)")
+        .selectExpr("sent_day", "dataset", "messages", f"explode({all_fields}) AS (field_name, text)")
         .withColumn("json_type", json_type(F.col("text")))
     )
-    by_type = (f"count_if(json_type = '{name}') AS as_{name}" for name in _JSON_TYPES)
-    return aggregate(fields, ["sent_day", "dataset", "field_name"], "count(*) AS records", *by_type)
+    by_type = (f"sum(if(json_type = '{name}', messages, 0)) AS as_{name}" for name in _JSON_TYPES)
+    return aggregate(fields, ["sent_day", "dataset", "field_name"], "sum(messages) AS records", *by_type)

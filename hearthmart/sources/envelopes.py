@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.strict_json import MEMBERS, is_strict_json, last_key_wins, parse_strict
-from hearthmart.operators.frames import compute_once
+from hearthmart.operators.frames import filter_barrier
 from hearthmart.sources.tables import LISTING_FIELDS, OBSERVATION_FIELDS
 
 LISTING_SOURCE = "dataset"
@@ -20,12 +20,14 @@ INDICATOR_SOURCE = "api"
 LISTINGS = "listings"
 INDICATORS = "indicators"
 
-ENVELOPE = f"struct<source: string, series_id: string, payload: {MEMBERS}>"
+
+def envelope_type(payload_type: str) -> str:
+    return f"struct<source: string, series_id: string, payload: {payload_type}>"
 
 
 def encode_listings(records: DataFrame) -> DataFrame:
-    """One message `value` per listing record."""
-    envelope = F.struct(F.lit(LISTING_SOURCE).alias("source"), F.struct(*LISTING_FIELDS).alias("payload"))
+    """One message `value` per row, with all its non-null columns as the payload."""
+    envelope = F.struct(F.lit(LISTING_SOURCE).alias("source"), F.struct("*").alias("payload"))
     return records.select(F.to_json(envelope, {"ignoreNullFields": "true"}).cast("binary").alias("value"))
 
 
@@ -40,67 +42,74 @@ def _is_known(source: Column) -> Column:
     return F.coalesce(source.isin(LISTING_SOURCE, INDICATOR_SOURCE), F.lit(False))
 
 
-def _open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add the `text`, its `envelope` and, unless that is a regular one, the top-level `members`.
+def _open_envelopes(messages: DataFrame, record_type: str) -> DataFrame:
+    """Add the `text`, whether it `is_object`, and its `source`, `series_id` and `record`.
 
-    Nearly all messages are regular and are parsed once. Only the rest take the slower, general route.
+    Nearly all messages are regular envelopes and are parsed once. Only the rest are parsed again as
+    `irregular` ones, whose payload may be anything.
     """
-    text, envelope, members = F.col("text"), F.col("envelope"), F.col("members")
+    text, envelope, irregular = F.col("text"), F.col("envelope"), F.col("irregular")
     is_regular = _is_known(envelope["source"]) & envelope["payload"].isNotNull()
-    payload = F.when(members["payload"].startswith("{"), F.from_json(text, f"payload {MEMBERS}")["payload"])
-    pieced_together = F.struct(
-        members["source"].alias("source"), members["series_id"].alias("series_id"), payload.alias("payload")
+    source = F.coalesce(envelope["source"], irregular["source"])
+    record = (
+        F.when(irregular.isNull(), envelope["payload"])
+        .when(~_is_known(source), F.from_json(text, record_type))
+        .when(irregular["payload"].startswith("{"), F.from_json(text, f"payload {record_type}")["payload"])
     )
     return (
         messages.withColumn("text", F.expr("try_validate_utf8(CAST(value AS STRING))"))
-        .withColumn("envelope", parse_strict(text, ENVELOPE))
-        .withColumn("members", parse_strict(F.when(~is_regular, text), MEMBERS))
-        .withColumn("members", last_key_wins(members))
-        .withColumn("envelope", F.when(members.isNull(), envelope).otherwise(pieced_together))
+        .withColumn("envelope", parse_strict(text, envelope_type(record_type)))
+        .withColumn("irregular", parse_strict(F.when(~is_regular, text), envelope_type("string")))
+        .withColumns(
+            {
+                "is_object": envelope.isNotNull() | irregular.isNotNull(),
+                "source": F.when(_is_known(source), source),
+                "series_id": F.coalesce(envelope["series_id"], irregular["series_id"]),
+                "record": record,
+            }
+        )
     )
 
 
 def _rejection_reason() -> Column:
-    is_json = is_strict_json(F.col("text"))
-    has_bad_payload = F.expr("envelope.payload IS NULL AND map_contains_key(members, 'payload')")
+    is_empty = F.expr("source IS NULL AND size(json_object_keys(text)) = 0")
+    has_bad_payload = F.expr("record IS NULL AND array_contains(json_object_keys(text), 'payload')")
     return (
         F.when(F.isnull("value"), "no_value")
         .when(F.isnull("text"), "not_utf8")
-        .when(F.isnull("envelope"), F.when(is_json, "not_object").otherwise("not_json"))
-        .when(F.size("members") == 0, "empty_object")
-        .when((F.col("source") == INDICATOR_SOURCE) & has_bad_payload, "bad_api_payload")
+        .when(~F.col("is_object"), F.when(is_strict_json(F.col("text")), "not_object").otherwise("not_json"))
+        .when(is_empty, "empty_object")
+        .when(F.col("source").eqNullSafe(INDICATOR_SOURCE) & has_bad_payload, "bad_api_payload")
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def _route(messages: DataFrame, record_type: str) -> DataFrame:
+    record = last_key_wins(F.col("record")) if record_type == MEMBERS else F.col("record")
+    judged = _open_envelopes(messages, record_type).withColumns({"reason": _rejection_reason(), "record": record})
+    outcome = ("reason", "source", "series_id", "record")
+    dataset = f"CASE WHEN reason IS NULL THEN if(source = '{INDICATOR_SOURCE}', '{INDICATORS}', '{LISTINGS}') END"
+    return filter_barrier(judged, *outcome).selectExpr(*messages.columns, f"{dataset} AS dataset", *outcome)
+
+
+def route_messages(messages: DataFrame, *fields: str) -> DataFrame:
     """Route a batch or stream of messages without losing a row, by adding these columns:
 
     - `dataset`: 'listings' or 'indicators', null for a dropped message
     - `reason`: why the message is dropped, else null
     - `source`: the envelope's source, null for a bare object
     - `series_id`: the envelope's series, which overrules any in the payload
-    - `record`: the top-level fields as text, null if there is no payload object
+    - each of the record's `fields`, as text, in place of any message column of that name
+
+    The parser skips the fields that are not asked for, which saves much of its work.
     """
-    source = F.col("envelope.source")
-    record = F.when(_is_known(source), F.col("envelope.payload")).otherwise(F.col("members"))
-    opened = (
-        _open_envelopes(messages)
-        .withColumns({"source": F.when(_is_known(source), source), "record": record})
-        .withColumn("reason", _rejection_reason())
-    )
-    dataset = F.when(F.col("source") == INDICATOR_SOURCE, INDICATORS).otherwise(LISTINGS)
-    routing = {
-        "dataset": F.when(F.isnull("reason"), dataset),
-        "reason": F.col("reason"),
-        "source": F.col("source"),
-        "series_id": F.col("envelope.series_id"),
-        "record": last_key_wins(F.col("record")),
-    }
-    return compute_once(opened, **routing).select(*messages.columns, *routing)
+    field_types = ", ".join(f"{name}: string" for name in fields)
+    routed = _route(messages, f"struct<{field_types}>")
+    return routed.drop(*fields).selectExpr("* EXCEPT (record)", "record.*")
 
 
-def _field_columns(names: Sequence[str]) -> list[str]:
-    return [f"record['{name}'] AS {name}" for name in names]
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Like `route_messages`, but with every top-level field in the map `record`, which is null without a payload."""
+    return _route(messages, MEMBERS)
 
 
 def _records(decoded: DataFrame, dataset: str, from_envelope: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -108,9 +117,10 @@ def _records(decoded: DataFrame, dataset: str, from_envelope: Sequence[str], fie
     found = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
     # Filtering a map is slow, and counting shows that few records have anything left over.
     extra_fields = f"if(size(record) > {found}, map_filter(record, (name, text) -> name NOT IN ({known})), map())"
+    columns = (f"record['{name}'] AS {name}" for name in fields)
     return (
         decoded.where(F.col("dataset") == dataset)
-        .selectExpr("msg_offset", "sent_at", *from_envelope, *_field_columns(fields), "record")
+        .selectExpr("msg_offset", "sent_at", *from_envelope, *columns, "record")
         .selectExpr("* EXCEPT (record)", f"{extra_fields} AS extra_fields")
     )
 
@@ -125,19 +135,13 @@ def indicator_records(decoded: DataFrame) -> DataFrame:
     return _records(decoded, INDICATORS, ("series_id",), OBSERVATION_FIELDS)
 
 
-def all_records(decoded: DataFrame) -> DataFrame:
-    """Every row of `decode_messages` with the fields of both kinds, for jobs that need them in one pass."""
-    fields = _field_columns((*LISTING_FIELDS, *OBSERVATION_FIELDS))
-    return decoded.selectExpr("msg_offset", "sent_at", "dataset", "series_id", *fields)
-
-
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The dropped messages of `decode_messages`, with their original bytes."""
-    return decoded.where("reason IS NOT NULL").select("msg_offset", "sent_at", "value", "reason")
+def rejected_messages(routed: DataFrame) -> DataFrame:
+    """The dropped ones among routed messages, with their original bytes."""
+    return routed.where("reason IS NOT NULL").select("msg_offset", "sent_at", "value", "reason")
 
 
 def routing_counts() -> list[Column]:
-    """Aggregates that count the rows of `decode_messages` by where they go."""
+    """Aggregates that count routed messages by where they go."""
     return [
         F.expr(f"count_if(dataset = '{LISTINGS}') AS listing_records"),
         F.expr(f"count_if(dataset = '{INDICATORS}') AS indicator_records"),

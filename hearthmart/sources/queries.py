@@ -1,26 +1,28 @@
-"""The landed source files of a data folder as named queries.
+"""The raw input of a data folder as named queries.
 
 Unusable input is stored under `state_dir`, or in a scratch folder if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.sources import listing_csv, series
+from hearthmart.sources import envelopes, listing_csv, series
 from hearthmart.sources.rejects import FAILED_RESPONSES, REJECTED_LINES, report_rejects
+from hearthmart.sources.repair import repaired_messages
 from hearthmart.sources.scratch import scratch_folder
-from hearthmart.sources.tables import LISTING_CSV_LINES, SERIES_RESPONSES
+from hearthmart.sources.tables import LISTING_CSV_LINES, SERIES_RESPONSES, TOPIC_MESSAGES
+from hearthmart.sources.topic import FolderTopic
 
 
 def read_listing_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The records of the listings CSV, as text."""
-    lines = listing_csv.split_lines(LISTING_CSV_LINES.read(spark, data_dir))
+    lines = LISTING_CSV_LINES.read(spark, data_dir)
     report_rejects(listing_csv.rejected_lines(lines), state_dir or scratch_folder(spark), REJECTED_LINES)
     return listing_csv.accepted_records(lines, "line_no")
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken lines of the listings CSV, each with its reason."""
-    return listing_csv.rejected_lines(listing_csv.split_lines(LISTING_CSV_LINES.read(spark, data_dir)))
+    return listing_csv.rejected_lines(LISTING_CSV_LINES.read(spark, data_dir))
 
 
 def unpack_series_responses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -33,3 +35,10 @@ def unpack_series_responses(spark: SparkSession, data_dir: str, state_dir: str |
 def failed_series_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the series service that are unusable, each with its reason."""
     return series.failed_responses(series.parse_responses(SERIES_RESPONSES.read(spark, data_dir)))
+
+
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the drain drops but that can be mended, rewritten and ready to be sent again."""
+    messages = FolderTopic(spark, TOPIC_MESSAGES.path(data_dir)).read()
+    repaired = repaired_messages(envelopes.rejected_messages(envelopes.route_messages(messages)))
+    return repaired.selectExpr("msg_offset", "rejected_as", "dataset", "string(value) AS message")

@@ -8,25 +8,26 @@ lives in Parquet rather than in Spark's state store, and is joined with each bat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.clock import time_slot
+from hearthmart.functions.clock import MINUTE, time_slot
 from hearthmart.functions.mortgage import affordability_tier, quoted_payment
 from hearthmart.functions.numeric import is_finite
 from hearthmart.marts.indicators import TOPIC_ORDER, mortgage_rate_literal
-from hearthmart.marts.silver import ADDRESS, CITY, HAS_ADDRESS, HOME_FACTS, stage_listings
+from hearthmart.marts.silver import ADDRESS, CITY, HAS_ADDRESS, HOME_FACTS
+from hearthmart.operators.frames import aggregate, hash_first
 from hearthmart.operators.ordered import with_previous
-from hearthmart.sources.envelopes import decode_messages, listing_records
 from hearthmart.sources.scratch import materialize
 from hearthmart.sources.snapshots import Snapshots
+from hearthmart.streaming.inputs import streamed_listings
 from hearthmart.streaming.runner import BatchLog, catch_up
 
-
-def _silver_listings(messages: DataFrame) -> DataFrame:
-    return stage_listings(listing_records(decode_messages(messages)), "street", *TOPIC_ORDER)
+# Messages with one and the same sent_at are cut into blocks of this many offsets.
+OFFSETS_PER_BLOCK = 100_000
+_TURNING_POINTS = "turning_points"
 
 
 def distinct_listings(messages: DataFrame, state_dir: str) -> DataFrame:
     """Each distinct listing once, however often and however far apart it is sent."""
-    listings = _silver_listings(messages).select(*ADDRESS, *HOME_FACTS)
+    listings = streamed_listings(messages).select(*ADDRESS, *HOME_FACTS)
     seen = BatchLog(messages.sparkSession, f"{state_dir}/listings", listings.schema)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def listing_payments(messages: DataFrame, city_stats: DataFrame, rates: DataFram
     """Each arriving listing with its payment at the lake's rate, and its price against its city's median."""
     medians = materialize(city_stats.selectExpr(*CITY, "median_price AS city_median_price"))
     enriched = (
-        _silver_listings(messages)
+        streamed_listings(messages)
         .join(medians, list(CITY), "left")
         .withColumn("est_monthly_payment", quoted_payment(F.col("price"), mortgage_rate_literal(rates)))
         .select(
@@ -60,39 +61,49 @@ def listing_payments(messages: DataFrame, city_stats: DataFrame, rates: DataFram
     return payments.read()
 
 
-def _changes(prices: DataFrame) -> DataFrame:
-    # In blocks of a second, even a placeholder address that fills the stream is spread over many tasks.
-    compared = with_previous(prices, ADDRESS, time_slot("sent_at", 1), TOPIC_ORDER, "price", "old_price")
-    return compared.where("price <> old_price").selectExpr(
-        "msg_offset",
-        "sent_at",
-        *ADDRESS,
-        "old_price",
-        "price AS new_price",
-        "try_divide(100 * (price - old_price), old_price) AS change_pct",
-    )
+def _turning_points(prices: DataFrame) -> DataFrame:
+    """Each address's first price and every later one that differs from the `old_price` before it."""
+    # Even a placeholder address that fills a whole delivery, stamped at one instant, is spread over many tasks.
+    blocks = [F.expr(f"struct(sent_at, msg_offset DIV {OFFSETS_PER_BLOCK})"), F.col("minute")]
+    compared = with_previous(prices, ADDRESS, blocks, TOPIC_ORDER, "price", "old_price")
+    return compared.where("price IS DISTINCT FROM old_price")
+
+
+def _redo_since(minute: int, turning_points: DataFrame, prices: DataFrame) -> DataFrame:
+    """Keep the turning points before `minute`, and find the later ones anew from the prices then in force."""
+    is_recent = F.col("minute") >= minute
+    settled = turning_points.where(~is_recent)
+    in_force = aggregate(settled, hash_first(ADDRESS), "max(struct(sent_at, msg_offset, minute, price)) AS last")
+    redone = _turning_points(in_force.select(*ADDRESS, "last.*").unionByName(prices.where(is_recent)))
+    return settled.unionByName(redone.where(is_recent))
 
 
 def price_changes(messages: DataFrame, state_dir: str) -> DataFrame:
     """Each message that gives its address another price than the one sent just before.
 
-    A late message can create or undo a change anywhere in its address's past. So all prices are
-    logged, and each batch works out anew the changes of the addresses it touches.
+    A late message can create or undo a change. So all prices are logged, and each batch reads the log
+    back as far as its own earliest message; Parquet's statistics skip the older files.
     """
     spark = messages.sparkSession
-    prices = _silver_listings(messages).select(*TOPIC_ORDER, *ADDRESS, "price").where(HAS_ADDRESS)
-    prices = prices.where(is_finite("price"))
+    listings = streamed_listings(messages).where(HAS_ADDRESS).where(is_finite("price"))
+    prices = listings.select(*ADDRESS, *TOPIC_ORDER, time_slot("sent_at", MINUTE).alias("minute"), "price")
     price_log = BatchLog(spark, f"{state_dir}/prices", prices.schema)
     store = Snapshots(spark, f"{state_dir}/tables")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         price_log.append(batch, batch_id)
         if store.is_empty():
-            store.publish({"changes": _changes(price_log.read())})
-            return
-        touched = materialize(price_log.read(batch_id).select(*ADDRESS).distinct())
-        redone = _changes(price_log.read().join(touched, list(ADDRESS), "semi"))
-        store.publish({"changes": redone.unionByName(store.read("changes").join(touched, list(ADDRESS), "anti"))})
+            store.publish({_TURNING_POINTS: _turning_points(price_log.read())})
+        elif (earliest := price_log.read(batch_id).selectExpr("min(minute)").first()[0]) is not None:
+            store.publish({_TURNING_POINTS: _redo_since(earliest, store.read(_TURNING_POINTS), price_log.read())})
 
     catch_up(prices, state_dir, correct)
-    return _changes(price_log.read()) if store.is_empty() else store.read("changes")
+    turning_points = _turning_points(price_log.read()) if store.is_empty() else store.read(_TURNING_POINTS)
+    return turning_points.where("old_price IS NOT NULL").selectExpr(
+        "msg_offset",
+        "sent_at",
+        *ADDRESS,
+        "old_price",
+        "price AS new_price",
+        "try_divide(100 * (price - old_price), old_price) AS change_pct",
+    )

@@ -6,39 +6,23 @@ returns the result so far. Spark's state holds one row per state or series.
 
 from pyspark.sql import DataFrame
 
-from hearthmart.marts import gold
+from hearthmart.marts import gold, silver
 from hearthmart.marts.indicators import MORTGAGE_SERIES, TOPIC_ORDER, latest_observations, recency
-from hearthmart.marts.silver import (
-    IS_STAGED_LISTING,
-    IS_STAGED_OBSERVATION,
-    listing_columns,
-    observation_columns,
-    stage_indicators,
-    stage_listings,
-)
 from hearthmart.marts.totals import listing_totals, roll_up
-from hearthmart.sources.envelopes import (
-    INDICATORS,
-    LISTINGS,
-    all_records,
-    decode_messages,
-    indicator_records,
-    listing_records,
-)
+from hearthmart.sources.envelopes import INDICATORS, LISTINGS, route_messages
+from hearthmart.streaming.inputs import streamed_listings, streamed_observations
 from hearthmart.streaming.runner import keep_aggregate
 
 
 def live_price_stats(messages: DataFrame, state_dir: str) -> DataFrame:
     """Prices per state, with the time of each state's last message."""
-    listings = stage_listings(listing_records(decode_messages(messages)), "sent_at")
-    by_state = gold.state_totals(listing_totals(listings), "max(sent_at) AS last_sent_at")
+    by_state = gold.state_totals(listing_totals(streamed_listings(messages)), "max(sent_at) AS last_sent_at")
     return keep_aggregate(gold.state_figures(by_state, "last_sent_at"), state_dir)
 
 
 def live_latest_indicators(messages: DataFrame, state_dir: str) -> DataFrame:
     """The newest observation of each series. A late copy of an old value never replaces its revision."""
-    observations = stage_indicators(indicator_records(decode_messages(messages)), *TOPIC_ORDER)
-    latest = latest_observations(observations, TOPIC_ORDER)
+    latest = latest_observations(streamed_observations(messages), TOPIC_ORDER)
     return keep_aggregate(latest.select("series_id", "observation_date", "indicator_value", "msg_offset"), state_dir)
 
 
@@ -54,12 +38,12 @@ def live_affordability(messages: DataFrame, state_dir: str) -> DataFrame:
 
     The newest rate is one more group beside the states' totals, so a new rate reprices them all.
     """
-    is_rate = f"dataset = '{INDICATORS}' AND series_id = '{MORTGAGE_SERIES}' AND {IS_STAGED_OBSERVATION}"
+    is_rate = f"dataset = '{INDICATORS}' AND series_id = '{MORTGAGE_SERIES}' AND {silver.IS_STAGED_OBSERVATION}"
     staged = (
-        all_records(decode_messages(messages))
+        route_messages(messages, *silver.LISTING_INPUTS, *silver.OBSERVATION_INPUTS)
         .selectExpr("*", f"{is_rate} AS is_rate")
-        .where(f"is_rate OR dataset = '{LISTINGS}' AND {IS_STAGED_LISTING}")
-        .select("is_rate", *TOPIC_ORDER, *listing_columns(), *observation_columns())
+        .where(f"is_rate OR dataset = '{LISTINGS}' AND {silver.IS_STAGED_LISTING}")
+        .select("is_rate", *TOPIC_ORDER, *silver.listing_columns(), *silver.observation_columns())
     )
     newest_rate = f"max(if(is_rate, {recency(TOPIC_ORDER)}, NULL)) AS newest_rate"
     groups = roll_up(listing_totals(staged), ["is_rate", "state"], newest_rate)

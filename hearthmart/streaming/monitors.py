@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmart.functions.clock import DAY, time_slot, utc_minute
-from hearthmart.marts.silver import HAS_CITY, IS_STAGED_LISTING
+from hearthmart.marts.silver import CITY, HAS_CITY, IS_STAGED_LISTING
 from hearthmart.operators.frames import aggregate
-from hearthmart.sources.envelopes import decode_messages, listing_records, routing_counts
+from hearthmart.sources.envelopes import LISTINGS, route_messages, routing_counts
 from hearthmart.streaming.runner import keep_aggregate
 
 IDLE_SECONDS = 10
@@ -24,7 +24,7 @@ LARGE_CITY_SHARE = 0.0045
 def minute_counts(messages: DataFrame, state_dir: str) -> DataFrame:
     """Listings, indicators, dropped messages and bytes per minute of sending."""
     total_bytes = F.expr("sum(coalesce(octet_length(value), 0)) AS total_bytes")
-    minutes = decode_messages(messages).groupBy(utc_minute("sent_at").alias("window_start"))
+    minutes = route_messages(messages).groupBy(utc_minute("sent_at").alias("window_start"))
     return keep_aggregate(minutes.agg(*routing_counts(), total_bytes), state_dir)
 
 
@@ -61,7 +61,7 @@ def publish_bursts(messages: DataFrame, state_dir: str) -> DataFrame:
     slots as long as the limit, inside which there can be no gap, and only the slots are joined.
     """
     slots = (
-        decode_messages(messages)
+        route_messages(messages)
         .groupBy(time_slot("sent_at", IDLE_SECONDS).alias("slot"))
         .agg(
             F.min("sent_at").alias("first_sent_at"),
@@ -77,8 +77,8 @@ def large_cities(messages: DataFrame, state_dir: str) -> DataFrame:
     """The cities with about half a percent of the listings or more, from a frequent-items sketch of fixed size."""
     most_possible = int(1 / LARGE_CITY_SHARE * 1.2)
     sketch = (
-        listing_records(decode_messages(messages))
-        .where(f"{IS_STAGED_LISTING} AND {HAS_CITY}")
+        route_messages(messages, *CITY, "price")
+        .where(f"dataset = '{LISTINGS}' AND {IS_STAGED_LISTING} AND {HAS_CITY}")
         .selectExpr(
             f"approx_top_k(to_json(array(state, city)), {most_possible}, {TRACKED_CITIES}) AS frequent",
             "count(*) AS all_listings",

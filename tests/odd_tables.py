@@ -6,8 +6,16 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from hearthmart.sources import tables
-from hearthmart.sources.listing_csv import HEADER
-from tests.support import START, listing, listing_message, message, observation, observation_message, write_table
+from tests.support import (
+    HEADER,
+    START,
+    listing,
+    listing_message,
+    message,
+    observation,
+    observation_message,
+    write_table,
+)
 
 TYPED_LISTINGS = tables.Table(
     "bronze_listings_typed",

@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, TOPIC_MESSAGES, Table
+from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, LISTING_FIELDS, TOPIC_MESSAGES, Table
 
+HEADER = ",".join(LISTING_FIELDS)
 START = datetime(2025, 3, 13, 2, 0, tzinfo=timezone.utc)
 
 _ARROW_TYPES = {

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.sources import envelopes
@@ -44,12 +45,25 @@ TRICKY_MESSAGES = [
 ]
 
 
+class _Object(dict):
+    """A lookup finds the last of a repeated key, but a nested object is written back with all of them."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+    def items(self):
+        return self.pairs
+
+
 def _refuse(constant):
     raise ValueError(constant)
 
 
 def _text(value):
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def expected_routing(value):
@@ -57,7 +71,7 @@ def expected_routing(value):
     if value is None:
         return "no_value"
     try:
-        document = json.loads(value.decode(), parse_constant=_refuse)
+        document = json.loads(value.decode(), parse_constant=_refuse, object_pairs_hook=_Object)
     except UnicodeDecodeError:
         return "not_utf8"
     except ValueError:
@@ -83,9 +97,13 @@ def _mutations(count):
         yield bytes(value)
 
 
-def _decode(spark, values):
+def _messages(spark, values):
     messages = arrow_table(TOPIC_MESSAGES, (message(offset, value) for offset, value in enumerate(values)))
-    return envelopes.decode_messages(spark.createDataFrame(messages).repartition(2))
+    return spark.createDataFrame(messages).repartition(2)
+
+
+def _decode(spark, values):
+    return envelopes.decode_messages(_messages(spark, values))
 
 
 def test_routing_equals_that_of_a_strict_parser(spark):
@@ -98,6 +116,19 @@ def test_routing_equals_that_of_a_strict_parser(spark):
         assert routing == expected_routing(value), value
 
 
+@pytest.mark.parametrize("fields", [(), ("city", "price", "date", "value")], ids=len)
+def test_asking_for_few_fields_changes_no_route(spark, fields):
+    values = [*DAMAGED_MESSAGES, *TRICKY_MESSAGES, *_mutations(3000)]
+    routed = envelopes.route_messages(_messages(spark, values), *fields)
+    rows = sorted(rows_of(routed, "msg_offset", "reason", "dataset", *fields))
+    for value, (_, reason, dataset, *texts) in zip(values, rows, strict=True):
+        expected = expected_routing(value)
+        if reason:
+            assert reason == expected, value
+        else:
+            assert (dataset, texts) == (expected[0], [expected[2].get(name) for name in fields]), value
+
+
 def test_records_keep_all_their_fields(spark):
     decoded = _decode(spark, TRICKY_MESSAGES[:2])
     extra = [("tags", '["x"]'), ("sub", '{"city":"B"}')]
@@ -108,7 +139,7 @@ def test_records_keep_all_their_fields(spark):
 def test_encoding_and_decoding_give_back_the_records(spark):
     listings = [listing(remarks='a "b" \\ é \U0001f3e0\x01', zip_code="00601", city=" "), {"run_id": "r1"}]
     observations = frame(spark, "series_id string, observation string", [('A "}', '{"date":null,"value":"."}')])
-    values = envelopes.encode_listings(bronze_listings(spark, listings)).union(
+    values = envelopes.encode_listings(bronze_listings(spark, listings).drop("run_id")).union(
         envelopes.encode_observations(observations)
     )
     payload = {name: listings[0][name] for name in LISTING_FIELDS if name in listings[0]}

@@ -8,16 +8,16 @@ import pytest
 from hearthmart import cli
 from hearthmart.crosscheck import sql_for
 from hearthmart.marts import gold
+from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
 from hearthmart.plans.queries import publish_source_messages
-from hearthmart.plans.rebuild import Bronze, audit_and_publish
+from hearthmart.plans.rebuild import audit_and_publish
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.lake import Lake
-from hearthmart.sources.listing_csv import HEADER
 from hearthmart.sources.tables import LISTING_FIELDS
 from hearthmart.sources.topic import KafkaTopic
 from hearthmart.sources.warehouse import Warehouse
-from tests.support import bronze_indicators, bronze_listings, listing, observation, rows_of, run_sql
+from tests.support import HEADER, bronze_indicators, bronze_listings, listing, observation, rows_of, run_sql
 
 
 @pytest.fixture

@@ -66,7 +66,8 @@ def test_running_totals_and_previous_values_cross_blocks(spark):
         totals += [(key, *row, so_far, sum(amounts)) for row, so_far in zip(group, accumulate(amounts))]
         previous += [(key, *row, before) for row, before in zip(group, [None, *amounts])]
     assert_same_rows(with_running_totals(rows, ["k"], block, ["at"], ["n"]), totals)
-    assert_same_rows(with_previous(rows, ["k"], block, ["at"], "n", "before"), previous)
+    assert_same_rows(with_previous(rows, ["k"], [block], ["at"], "n", "before"), previous)
+    assert_same_rows(with_previous(rows, ["k"], [block, F.floor(block / 5)], ["at"], "n", "before"), previous)
 
 
 @pytest.mark.parametrize("edges_per_task", [1000, 20], ids=["in memory", "contracted first"])
