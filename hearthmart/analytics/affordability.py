@@ -28,10 +28,11 @@ def city_payments(listings: DataFrame, rates: DataFrame) -> DataFrame:
         .withColumn("tier", mortgage.affordability_tier(F.col("payment")))
     )
     tiers = enumerate([*mortgage.TIER_LIMITS, mortgage.TOP_TIER], start=1)
-    tier_counts = {f"tier_{number}": f"sum(if(tier = '{tier}', copies, 0))" for number, tier in tiers}
-    counts = aggregate(payments, CITY, "sum(copies) AS listings", *(f"{n} AS {name}" for name, n in tier_counts.items()))
+    tier_columns = {f"tier_{number}": tier for number, tier in tiers}
+    tier_counts = (f"sum(if(tier = '{tier}', copies, 0)) AS {name}" for name, tier in tier_columns.items())
+    counts = aggregate(payments, CITY, "sum(copies) AS listings", *tier_counts)
     medians = exact_quantiles(payments, CITY, "payment", {"median_payment": 0.5}, weight="copies")
-    return counts.join(medians, list(CITY), "left").select(*CITY, "listings", "median_payment", *tier_counts)
+    return counts.join(medians, list(CITY), "left").select(*CITY, "listings", "median_payment", *tier_columns)
 
 
 def payments_over_time(totals: DataFrame, history: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def budget_reach(listings: DataFrame, history: DataFrame) -> DataFrame:
     """
     priced = listings.where("state IS NOT NULL").where(is_positive_finite("price"))
     counts, limits = materialize_all(aggregate(priced, ["state", "price"], "count(*) AS homes"), _price_limits(history))
-    probes = with_constants(counts.select("state").distinct(), limits).selectExpr("state", "inline(limits)", "0L AS homes")
+    states = counts.select("state").distinct()
+    probes = with_constants(states, limits).selectExpr("state", "inline(limits)", "0L AS homes")
     # A probe has no homes of its own, so it sorts before a listing at exactly its price.
     ladder = materialize(union_all([counts, probes]))
     cumulated = with_running_totals(ladder, ["state"], value_band("price"), ["price", "homes"], ["homes"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.numeric import is_positive_finite
 from hearthmart.marts.silver import ADDRESS
 from hearthmart.operators.frames import aggregate
+from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.ordered import value_band, with_running_totals
 from hearthmart.sources.scratch import materialize
 
@@ -47,9 +48,9 @@ def value_by_comparables(current: DataFrame, sizes_per_chunk: int = SIZES_PER_CH
     """For each active row of `current_listings`, its size times its comparables' mean price per square foot."""
     usable = current.where("active AND bedrooms IS NOT NULL").select(*_MARKET, "street", "price", "sqft")
     homes = materialize(usable.where(is_positive_finite("price") & is_positive_finite("sqft")))
-    shortlists = _shortlists(_first_homes_of_each_size(homes), sizes_per_chunk)
+    shortlists = Lookup(_shortlists(_first_homes_of_each_size(homes), sizes_per_chunk), [*_MARKET, "sqft"])
     return (
-        homes.join(shortlists, [*_MARKET, "sqft"])
+        shortlists.attach_to(homes)
         .withColumn("others", F.expr(f"slice(filter(shortlist, home -> home.street <> street), 1, {COMPARABLES})"))
         .selectExpr(
             *ADDRESS,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import is_finite, is_positive_finite
 from hearthmart.marts.silver import ADDRESS, CITY, HAS_CITY
-from hearthmart.operators.frames import aggregate, union_all
+from hearthmart.operators.frames import aggregate, filter_barrier, union_all
+from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.quantiles import exact_quantiles
 from hearthmart.sources.scratch import materialize
 
@@ -17,12 +18,12 @@ CLIP_SLACK = 1e-9
 
 def city_price_outliers(listings: DataFrame) -> DataFrame:
     """The listings priced more than 1.5 interquartile ranges outside their city's exact quartiles."""
-    priced = listings.where(HAS_CITY).where(is_finite("price"))
-    quartiles = materialize(exact_quantiles(priced, CITY, "price", {"q1": 0.25, "q3": 0.75}))
+    priced = filter_barrier(listings.where(HAS_CITY), "price").where(is_finite("price"))
+    quartiles = Lookup(exact_quantiles(priced, CITY, "price", {"q1": 0.25, "q3": 0.75}), CITY)
     price, q1, q3 = F.col("price"), F.col("q1"), F.col("q3")
     reach = FENCE_FACTOR * (q3 - q1)
     side = F.when(price < q1 - reach, "low").when(price > q3 + reach, "high")
-    judged = priced.join(quartiles, list(CITY)).select("run_id", *ADDRESS, price, q1, q3, side.alias("side"))
+    judged = quartiles.attach_to(priced).select("run_id", *ADDRESS, price, q1, q3, side.alias("side"))
     return judged.where("side IS NOT NULL")
 
 

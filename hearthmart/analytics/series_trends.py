@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from hearthmart.functions.casts import to_day
 from hearthmart.marts.indicators import MORTGAGE_SERIES, PRICE_INDEX_SERIES
 from hearthmart.marts.silver import ADDRESS, stage_listings
-from hearthmart.operators.frames import aggregate, with_constants
+from hearthmart.operators.frames import aggregate, filter_barrier, with_constants
+from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
+# The first day of the month that `observed_months` numbers as `month_no`.
+MONTH_START = "make_date(int(month_no DIV 12), month_no % 12 + 1, 1) AS month_start"
+
 
 def headline_timeline(history: DataFrame) -> DataFrame:
     """Each day on which either headline series was observed, with the rate and the index then in force."""
@@ -35,24 +39,22 @@ def indicators_when_last_sold(bronze_listings: DataFrame, history: DataFrame) ->
 
     The timeline is spread out to one row per day, which turns the as-of join into a plain lookup.
     """
-    spans = headline_timeline(history).selectExpr(
-        "*", "coalesce(lead(observation_date) OVER (ORDER BY observation_date) - 1, observation_date) AS until"
-    )
-    days = materialize(
-        spans.selectExpr(
-            "explode(sequence(unix_date(observation_date), unix_date(until))) AS day",
-            "mortgage_rate AS rate_then",
-            "price_index AS index_then",
-        )
-    )
-    newest = days.selectExpr("max(day) AS newest_day", "max_by(index_then, day) AS newest_index")
-    sold = stage_listings(bronze_listings, "run_id", "street", to_day(F.col("prev_sold_date")).alias("sold_on"))
-    return (
-        with_constants(sold.where("sold_on IS NOT NULL"), newest)
-        .withColumn("day", F.expr("least(unix_date(sold_on), newest_day)"))
-        .join(days, "day", "left")
-        .withColumn("index_growth", F.try_divide("newest_index", "index_then"))
-        .select("run_id", *ADDRESS, "price", "sold_on", "rate_then", "index_then", "index_growth")
+    timeline = materialize(headline_timeline(history).withColumn("since", F.unix_date("observation_date")))
+    spans = timeline.selectExpr("*", "coalesce(lead(since) OVER (ORDER BY since) - 1, since) AS until")
+    days = spans.selectExpr("explode(sequence(since, until)) AS day", "mortgage_rate", "price_index")
+    newest = timeline.selectExpr("max(since) AS newest_day", "max_by(price_index, since) AS newest_index")
+    listings = stage_listings(bronze_listings, "run_id", "street", to_day(F.col("prev_sold_date")).alias("sold_on"))
+    sold = with_constants(filter_barrier(listings, "sold_on").where("sold_on IS NOT NULL"), newest)
+    on_timeline = sold.withColumn("day", F.expr("least(unix_date(sold_on), newest_day)"))
+    dated = Lookup(days, ["day"]).attach_to(on_timeline, "left")
+    return dated.selectExpr(
+        "run_id",
+        *ADDRESS,
+        "price",
+        "sold_on",
+        "mortgage_rate AS rate_then",
+        "price_index AS index_then",
+        "try_divide(newest_index, price_index) AS index_growth",
     )
 
 
@@ -64,9 +66,6 @@ def observed_months(history: DataFrame) -> DataFrame:
     )
 
 
-MONTH_START = "make_date(int(month_no DIV 12), month_no % 12 + 1, 1) AS month_start"
-
-
 def monthly_trend(history: DataFrame) -> DataFrame:
     """Every series on a gapless monthly calendar, with the change over a year."""
     in_order = "OVER (PARTITION BY series_id ORDER BY month_no)"

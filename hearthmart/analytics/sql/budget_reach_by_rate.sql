@@ -11,6 +11,7 @@ WITH offers AS (
     SELECT state, unnest((SELECT list(offers) FROM offers), recursive := true) FROM (SELECT DISTINCT state FROM prices)
 )
 SELECT state, mortgage_rate, monthly_budget, sum(homes)::BIGINT AS listings,
-       sum(if(price * factor < monthly_budget, homes, 0))::BIGINT AS affordable, affordable / listings AS affordable_share
+       sum(if(price * factor < monthly_budget, homes, 0))::BIGINT AS affordable,
+       affordable / listings AS affordable_share
 FROM prices JOIN state_offers USING (state)
 GROUP BY state, mortgage_rate, monthly_budget

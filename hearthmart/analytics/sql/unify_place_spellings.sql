@@ -5,6 +5,7 @@ WITH spellings AS (
     FROM spellings
 )
 SELECT state, city, listings, first_value(state) OVER by_listings AS main_state,
-       first_value(city) OVER by_listings AS main_city, (sum(listings) OVER (PARTITION BY place))::BIGINT AS place_listings
+       first_value(city) OVER by_listings AS main_city,
+       (sum(listings) OVER (PARTITION BY place))::BIGINT AS place_listings
 FROM keyed
 WINDOW by_listings AS (PARTITION BY place ORDER BY listings DESC, state, city)

@@ -12,9 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hearthmart.catalog import named_queries
-from hearthmart.marts import cards, gold
+from hearthmart.marts import cards
 from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
+from hearthmart.plans.export import read_copies
 from hearthmart.plans.publish import republish_repaired
 from hearthmart.plans.rebuild import audit_and_publish, offer_to_sql, stored_models
 from hearthmart.session import build_session
@@ -86,10 +87,7 @@ def _live(args: Namespace) -> None:
 def _dashboard(args: Namespace) -> None:
     """Print the dashboard's cards."""
     job = _job(args)
-    if args.from_warehouse:
-        marts = {name: job.warehouse.read(name) for name in gold.MART_NAMES}
-    else:
-        marts = job.lake.gold.read_all()
+    marts = read_copies(job.warehouse) if args.from_warehouse else job.lake.gold.read_all()
     for name, card in cards.dashboard(marts).items():
         print(name)
         card.show(SHOWN_ROWS, truncate=False)

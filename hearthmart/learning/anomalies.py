@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hearthmart.learning.features import feature
 from hearthmart.marts.silver import ADDRESS, CITY, HOME_FACTS
 from hearthmart.operators.frames import aggregate, with_constants
+from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
 # A city's mean counts as if it had this many more homes that equal the national mean.
@@ -24,20 +25,29 @@ IMPOSSIBLE_VALUE_SCORE = 10.0
 _LEAST_VARIANCE = 1e-3
 
 
+def _deviation(fact: str) -> str:
+    """SQL for a fact less its mean among the city's other homes."""
+    others_sum = f"{fact}_sum - {fact}_x + {CITY_PRIOR_HOMES} * {fact}_nation"
+    others_count = f"greatest({fact}_count - 1, 0) + {CITY_PRIOR_HOMES}"
+    return f"{fact}_x - ({others_sum}) / ({others_count})"
+
+
+def _is_impossible(fact: str) -> str:
+    """SQL for whether a fact is stated but out of range. Sources write 0 for a size they don't know."""
+    is_stated = "price IS NOT NULL" if fact == "price" else f"({fact} <> 0) IS TRUE"
+    return f"{fact}_x IS NULL AND {is_stated}"
+
+
 def _with_deviations(homes: DataFrame) -> DataFrame:
-    """Add `deviations`, each fact less the mean of the city's other homes, and flags for `impossible` values."""
+    """Add the arrays `deviations` and `impossible`, with one element per fact."""
     scaled = homes.withColumns({f"{fact}_x": feature(fact) for fact in HOME_FACTS})
     sums = (f"{part}({fact}_x) AS {fact}_{part}" for fact in HOME_FACTS for part in ("sum", "count"))
-    cities = materialize(aggregate(scaled, CITY, *sums))
-    nation = cities.selectExpr(*(f"try_divide(sum({f}_sum), sum({f}_count)) AS {f}_nation" for f in HOME_FACTS))
-    deviations = (
-        f"{f}_x - ({f}_sum - {f}_x + {CITY_PRIOR_HOMES} * {f}_nation) / (greatest({f}_count - 1, 0) + {CITY_PRIOR_HOMES})"
-        for f in HOME_FACTS
-    )
-    # Sources write 0 for a size they don't know.
-    impossible = (f"{f}_x IS NULL AND ({f} <> 0 OR {f == 'price'} AND {f} = 0) IS TRUE" for f in HOME_FACTS)
-    return with_constants(scaled.join(cities, list(CITY)), nation).selectExpr(
-        *homes.columns, f"array({', '.join(deviations)}) AS deviations", f"array({', '.join(impossible)}) AS impossible"
+    cities = Lookup(aggregate(scaled, CITY, *sums), CITY)
+    nation = scaled.selectExpr(*(f"avg({fact}_x) AS {fact}_nation" for fact in HOME_FACTS))
+    return with_constants(cities.attach_to(scaled), nation).selectExpr(
+        *homes.columns,
+        f"array({', '.join(map(_deviation, HOME_FACTS))}) AS deviations",
+        f"array({', '.join(map(_is_impossible, HOME_FACTS))}) AS impossible",
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearthmart.learning.features import feature
 from hearthmart.marts.silver import ADDRESS, CITY
 from hearthmart.operators.frames import aggregate
-from hearthmart.sources.scratch import materialize
+from hearthmart.operators.lookup import Lookup
 
 FOLDS = 5
 RIDGE = 0.1
@@ -94,9 +94,9 @@ def predict_out_of_fold(homes: DataFrame, target: Column, facts: Sequence[str],
     terms = list(design)
     rows = homes.withColumns({"fold": fold_of_address(), "target": target.cast("double"), **design})
     models = _fit_models(rows.where("target IS NOT NULL"), terms)
-    effects = materialize(_place_effects(rows, models, terms, city_prior_homes))
+    effects = Lookup(_place_effects(rows, models, terms, city_prior_homes), [*CITY, "fold"])
     deviations = ", ".join(f"{model.residual_deviation}D" for model in models)
-    return rows.join(effects, [*CITY, "fold"]).selectExpr(
+    return effects.attach_to(rows).selectExpr(
         *homes.columns,
         "fold",
         f"{_linear_part(models, terms, 'fold')} + place_effect AS prediction",

@@ -62,6 +62,7 @@ def predict_segments(current: DataFrame) -> DataFrame:
     homes = materialize(current.select(*ADDRESS, *HOME_FACTS, label))
     predicted = predict_out_of_fold(homes, F.col("label"), _other_facts("bedrooms"), _SEGMENT_CITY_PRIOR_HOMES)
     misfits = "transform(candidates, s -> struct(pow((s - prediction) / residual_deviation, 2) / 2 AS misfit, s))"
+    likelihoods = "aggregate(misfits.misfit, 0D, (sum, misfit) -> sum + exp(best.misfit - misfit))"
     return (
         predicted.withColumn("candidates", _candidate_segments(homes))
         .withColumn("misfits", F.expr(misfits))
@@ -70,7 +71,7 @@ def predict_segments(current: DataFrame) -> DataFrame:
             *ADDRESS,
             segment_label(segment).alias("bedroom_segment"),
             segment_label(F.col("best.s")).alias("predicted_segment"),
-            F.expr("try_divide(1, aggregate(misfits.misfit, 0D, (sum, m) -> sum + exp(best.misfit - m))) AS confidence"),
+            F.expr(f"try_divide(1, {likelihoods}) AS confidence"),
         )
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.operators.frames import aggregate
+from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -47,7 +48,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        renamed = edges.join(leaders.withColumnRenamed("node", end), ["graph", end])
+        renamed = Lookup(leaders.withColumnRenamed("node", end), ["graph", end]).attach_to(edges)
         edges = renamed.drop(end).withColumnRenamed("leader", end)
     ordered = edges.selectExpr("graph", "least(source, target) AS source", "greatest(source, target) AS target")
     return ordered.where("source <> target").distinct()
@@ -62,8 +63,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
         return _label_in_tasks(edges, max(cores, math.ceil((total or 0) / edges_per_task)))
     leaders = materialize(_leaders(edges, seed))
     contracted = connected_components(_contract(edges, leaders), edges_per_task, seed + 1)
-    expanded = leaders.join(contracted.withColumnRenamed("node", "leader"), ["graph", "leader"], "left")
-    return materialize(expanded.selectExpr("graph", "node", "coalesce(component, leader) AS component"))
+    expanded = Lookup(contracted.withColumnRenamed("node", "leader"), ["graph", "leader"]).attach_to(leaders, "left")
+    return expanded.selectExpr("graph", "node", "coalesce(component, leader) AS component")
 
 
 def with_component_aggregates(nodes: DataFrame, edges: DataFrame, *aggregates: str) -> DataFrame:
@@ -73,5 +74,5 @@ def with_component_aggregates(nodes: DataFrame, edges: DataFrame, *aggregates: s
     """
     components = materialize(connected_components(edges))
     per_component = aggregate(nodes.join(components, ["graph", "node"]), ["graph", "component"], *aggregates)
-    per_node = components.join(materialize(per_component), ["graph", "component"]).drop("component")
+    per_node = Lookup(per_component, ["graph", "component"]).attach_to(components).drop("component")
     return nodes.join(per_node, ["graph", "node"], "left")

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and helpers that work on any session."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,6 +24,9 @@ DEFAULT_CONFIG = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_BYTE_UNITS = "bkmgtp"
+_BYTE_SIZE = re.compile(rf"\s*(-?\d+)([{_BYTE_UNITS}]?)")
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit's choice stands."""
@@ -36,6 +40,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes of a table that the session is set to broadcast; negative if it never should."""
+    number, unit = _BYTE_SIZE.match(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -41,7 +41,7 @@ def _expand(value: Any) -> Any:
 class Settings:
     lake: str
     sources: SourceFiles
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     kafka: dict[str, Any] | None = field(default=None, repr=False)
     warehouse: dict[str, Any] | None = field(default=None, repr=False)
 
@@ -61,4 +61,4 @@ class Settings:
     def _topic(self, spark: SparkSession) -> Topic:
         if self.kafka:
             return KafkaTopic(spark, **self.kafka)
-        return FolderTopic.create(spark, TOPIC_MESSAGES.path(self.lake), self.files_per_batch)
+        return FolderTopic.create(spark, TOPIC_MESSAGES.path(self.lake), self.bytes_per_batch)

@@ -38,7 +38,9 @@ class Snapshots:
     def read_all(self) -> dict[str, DataFrame]:
         """All tables, from one and the same version."""
         folder = self._current_folder()
-        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in files.children(self.spark, folder)}
+        names = files.children(self.spark, folder)
+        tables = run_concurrently(self.spark, lambda name: self.spark.read.parquet(f"{folder}/{name}"), names)
+        return dict(zip(names, tables))
 
     def union_with(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` together with the same columns of a stored table, if there is a version yet."""

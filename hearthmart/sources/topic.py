@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from hearthmart.sources import files
 from hearthmart.sources.tables import TOPIC_MESSAGES
 
+# The size of a micro-batch unless one is set.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # Spark's default for the least amount of a file that is given a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Kafka counts offsets per partition; the partition number goes into the bits above these.
@@ -27,18 +29,18 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose deliveries are subfolders. `files_per_batch` bounds the size of a micro-batch."""
+    """A topic whose deliveries are subfolders. `bytes_per_batch` bounds the size of a micro-batch."""
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, files_per_batch: int | None = None) -> "FolderTopic":
+    def create(cls, spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> "FolderTopic":
         """The topic at `path`, which starts empty if it isn't there yet."""
         if not files.exists(spark, path):
             files.make_folder(spark, path)
-        return cls(spark, path, files_per_batch)
+        return cls(spark, path, bytes_per_batch)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append behind all waiting messages, unless this delivery is already there.
@@ -58,10 +60,9 @@ class FolderTopic:
         return self._spread(self._load(self.spark.read))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._spread(self._load(reader))
+        """A backlog comes in several micro-batches, so each fits the cluster and a stop loses little work."""
+        batch_bytes = self.bytes_per_batch or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._spread(self._load(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(TOPIC_MESSAGES.schema).parquet(self.path, recursiveFileLookup=True)

@@ -81,8 +81,9 @@ class Warehouse:
             log.warning("the warehouse copy of %s has %d rows instead of %d", name, found, expected)
         raise RuntimeError(f"could not copy {name} to the warehouse in {COPY_ATTEMPTS} attempts")
 
-    def read(self, name: str) -> DataFrame:
-        stored = self._load(self._qualified(name))
+    def read(self, name: str, **partitioning: str) -> DataFrame:
+        """A table, over one connection unless Spark's JDBC `partitioning` options are given."""
+        stored = self._load(self._qualified(name), **partitioning)
         if self.stores_non_finite:
             return stored
         return _swap_doubles(stored, ((stand_in, value) for value, stand_in in _FINITE_STAND_INS))
@@ -91,8 +92,8 @@ class Warehouse:
         """Counted by the database, so no rows travel."""
         return int(self._load(f"(SELECT COUNT(*) AS n FROM {self._qualified(name)}) counted").first()[0])
 
-    def _load(self, relation: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, relation, properties={"fetchsize": "10000", **self.options})
+    def _load(self, relation: str, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, relation, properties={"fetchsize": "10000", **self.options, **options})
 
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{name}" if self.schema else name

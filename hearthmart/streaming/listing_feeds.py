@@ -7,6 +7,7 @@ lives in Parquet rather than in Spark's state store, and is joined with each bat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthmart.functions.clock import MINUTE, time_slot
 from hearthmart.functions.mortgage import affordability_tier, quoted_payment
@@ -14,15 +15,20 @@ from hearthmart.functions.numeric import is_finite
 from hearthmart.marts.indicators import TOPIC_ORDER, mortgage_rate_literal
 from hearthmart.marts.silver import ADDRESS, CITY, HAS_ADDRESS, HOME_FACTS
 from hearthmart.operators.frames import aggregate, hash_first
+from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.ordered import with_previous
-from hearthmart.sources.scratch import materialize
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.streaming.inputs import streamed_listings
 from hearthmart.streaming.runner import BatchLog, catch_up
 
 # Messages with one and the same sent_at are cut into blocks of this many offsets.
 OFFSETS_PER_BLOCK = 100_000
+
 _TURNING_POINTS = "turning_points"
+_PAYMENT_COLUMNS = (
+    "msg_offset bigint, state string, city string, price double, est_monthly_payment double,"
+    " affordability_tier string, city_median_price double, price_to_median double"
+)
 
 
 def distinct_listings(messages: DataFrame, state_dir: str) -> DataFrame:
@@ -41,23 +47,20 @@ def distinct_listings(messages: DataFrame, state_dir: str) -> DataFrame:
 
 def listing_payments(messages: DataFrame, city_stats: DataFrame, rates: DataFrame, state_dir: str) -> DataFrame:
     """Each arriving listing with its payment at the lake's rate, and its price against its city's median."""
-    medians = materialize(city_stats.selectExpr(*CITY, "median_price AS city_median_price"))
-    enriched = (
-        streamed_listings(messages)
-        .join(medians, list(CITY), "left")
-        .withColumn("est_monthly_payment", quoted_payment(F.col("price"), mortgage_rate_literal(rates)))
-        .select(
-            "msg_offset",
-            *CITY,
-            "price",
-            "est_monthly_payment",
+    medians = Lookup(city_stats.selectExpr(*CITY, "median_price AS city_median_price"), CITY)
+    payment = quoted_payment(F.col("price"), mortgage_rate_literal(rates)).alias("est_monthly_payment")
+    listings = streamed_listings(messages).select("msg_offset", *CITY, "price", payment)
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return medians.attach_to(batch, "left").select(
+            *batch.columns,
             affordability_tier(F.col("est_monthly_payment")).alias("affordability_tier"),
             "city_median_price",
             F.try_divide("price", "city_median_price").alias("price_to_median"),
         )
-    )
-    payments = BatchLog(messages.sparkSession, f"{state_dir}/payments", enriched.schema)
-    catch_up(enriched, state_dir, payments.append)
+
+    payments = BatchLog(messages.sparkSession, f"{state_dir}/payments", StructType.fromDDL(_PAYMENT_COLUMNS))
+    catch_up(listings, state_dir, lambda batch, batch_id: payments.append(enrich(batch), batch_id))
     return payments.read()
 
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from hearthmart.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
@@ -47,3 +47,10 @@ def odd_data_dir(tmp_path_factory) -> str:
     data_dir = tmp_path_factory.mktemp("odd")
     write_odd_tables(data_dir)
     return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory) -> str:
+    data_dir = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_dir)
+    return str(data_dir)

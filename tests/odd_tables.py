@@ -35,11 +35,12 @@ RUNS = [f"202503{day:02d}_020000" for day in range(1, 8)]
 
 _STATES = ["Arvia", "Arvia", "Belmor", "arvia", " Arvia", "", "Ünland", None]
 _CITIES = ["Oak Hill", "oak  hill ", "Cañada", "Cañada", "Port", "", "\U0001f3e0 Town", "ｚ Town", "L" * 400, None]
-_STREETS = ["{n} Elm St", "{n} elm st.", "{n}  Elm  Sr", "{n} Elms St", "{n} Fir Ave, Unit 2", "Not disclosed", "", None]
+_STREETS = ["{n} Elm St", "{n} elm st.", "{n}  Elm  Sr", "{n} Elms St", "{n} Fir Ave, Unit 2", "Not disclosed", ""]
 _ODD_PRICES = ["TBD", "", " 2 ", "2.499e+05", "249_900", "0", "-1.0", "1", "$5", "1.5F", "95000000", "1000.005", None]
 _BEDS = ["0", "1", "2.0", "2.5", "3", "3.0", "3.0", "4", "5", "12", "-1", "3+", "nan", "3000000000", None]
 _SIZES = ["900", "1000", "1000.0", "1100", "1200", "1450.5", "2000", "2600", "0", "-800", "n/a", None]
 _ZIPS = ["601.0", "00601", "00601-0042", "602", "603", "7", "unknown", "1234567", "", None]
+_SALE_DATES = ["2019-05-05", "2022/3/4", "2023-01-05 10:00", "2023-02-30", "2099-01-01", None]
 
 DAMAGED_MESSAGES = [
     None,
@@ -57,7 +58,7 @@ DAMAGED_MESSAGES = [
     b'{"source": "Dataset", "payload": {"price": 5}, "price": "7", "state": "Bare"}',
     b'{"source": "api", "series_id": "X"}',
     b'{"source": "api", "series_id": "X", "payload": null}',
-    b'{"source": "api", "payload": {"date": "2024-01-01", "value": "1", "series_id": "OWN", "state": "No", "price": 1}}',
+    b'{"source":"api","payload": {"date": "2024-01-01", "value": "1", "series_id": "OWN", "state": "No", "price": 1}}',
     b'{"source": "dataset", "series_id": "MORTGAGE30US", "payload": {"date": "2030-01-01", "value": "99", "a": [1]}}',
 ]
 
@@ -67,7 +68,7 @@ def _homes(draw: random.Random) -> list[dict]:
     homes = []
     for number in range(330):
         is_hot = number % 3 == 0
-        street = draw.choice(_STREETS)
+        street = draw.choice([*_STREETS, None])
         home = listing(
             state="Arvia" if is_hot else draw.choice(_STATES),
             city="Big City" if is_hot else draw.choice(_CITIES),
@@ -78,7 +79,7 @@ def _homes(draw: random.Random) -> list[dict]:
             house_size=draw.choice(_SIZES),
             acre_lot=draw.choice([".25", "0.1", "1.75", "0", None]),
             zip_code=draw.choice(_ZIPS) if draw.random() < 0.3 else None,
-            prev_sold_date=draw.choice(["2019-05-05", "2022/3/4", "2023-01-05 10:00", "2023-02-30", "2099-01-01", None]),
+            prev_sold_date=draw.choice(_SALE_DATES),
             remarks=draw.choice([None, None, "", 'a "long" view, ' * 200]),
         )
         homes.append(home)
@@ -116,12 +117,14 @@ def _listings(draw: random.Random) -> list[dict]:
 def _observations(draw: random.Random) -> list[dict]:
     rows = []
     for age, run in enumerate(RUNS[2:]):
-        for week in range(0, 130 + age, 1):
-            value = draw.choice([".", "ND", None, "0"]) if draw.random() < 0.1 else round(4 + week % 17 / 4 + age % 2, 2)
+        for week in range(130 + age):
+            rate = round(4 + week % 17 / 4 + age % 2, 2)
+            value = draw.choice([".", "ND", None, "0"]) if draw.random() < 0.1 else rate
             rows.append(observation("MORTGAGE30US", str(date(2021, 1, 7) + timedelta(weeks=week)), value, run))
         for month in range(6, 36 + age):
             if month % 9 and age != 3:
-                rows.append(observation("CSUSHPINSA", f"{2021 + month // 12}/{month % 12 + 1}/1", 200 + month + age, run))
+                day = f"{2021 + month // 12}/{month % 12 + 1}/1"
+                rows.append(observation("CSUSHPINSA", day, 200 + month + age, run))
         rows += [
             observation("MORTGAGE30US", "2024-01-04 08:00", 6.5 + age / 10, run),
             observation("QUARTERLY", f"{2020 + age}-01-01", draw.choice(["0", " 7 ", "nan"]), run),
@@ -147,7 +150,8 @@ def odd_messages() -> list[dict]:
     clock, messages = 22 * 3600 - 1500.0, []
     for position, value in enumerate(values):
         clock += draw.choice([0, 0, 0.5, 1, 1, 10]) if draw.random() < 0.99 else 10.000001
-        messages.append(message(3 * position, value, clock - (draw.choice([300, 86400]) if draw.random() < 0.02 else 0)))
+        delay = draw.choice([300, 86400]) if draw.random() < 0.02 else 0
+        messages.append(message(3 * position, value, clock - delay))
     return messages
 
 

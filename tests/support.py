@@ -139,7 +139,11 @@ def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
-    assert_same_rows(result, expected)
+    try:
+        assert_same_rows(result, expected)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def physical_plan(result: DataFrame) -> str:

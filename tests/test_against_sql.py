@@ -4,16 +4,28 @@ import pytest
 
 from hearthmart.catalog import named_queries
 from hearthmart.crosscheck import has_sql, sql_for
+from hearthmart.session import run_concurrently
 from tests.support import assert_matches_sql, physical_plan
 
-QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
+QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("data", ["odd_data_dir", "small_data_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_for(name), data_dir)
-    plan = physical_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_equals_its_sql(spark, odd_data_dir, small_data_dir, empty_data_dir, name):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, sql_for(name), data_dir)
+        plan = physical_plan(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+    run_concurrently(spark, check, [odd_data_dir, small_data_dir, empty_data_dir])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_other_queries_keep_their_columns_on_odd_and_empty_tables(spark, odd_data_dir, empty_data_dir, name):
+    def run(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, len(result.collect())
+
+    odd, empty = run_concurrently(spark, run, [odd_data_dir, empty_data_dir])
+    assert odd[0] == empty[0] and odd[1] >= max(empty[1], 1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.sources import envelopes
+from hearthmart.sources.repair import repaired_messages
 from hearthmart.sources.tables import LISTING_FIELDS, TOPIC_MESSAGES
 from tests.odd_tables import DAMAGED_MESSAGES
 from tests.support import arrow_table, bronze_listings, frame, listing, message, physical_plan, rows_of
@@ -156,3 +157,20 @@ def test_filters_do_not_multiply_the_parsing(spark):
     decoded = _decode(spark, TRICKY_MESSAGES)
     filtered = envelopes.listing_records(decoded).where(F.isnotnull("price") & F.isnotnull("state"))
     assert physical_plan(filtered).count("from_json") <= physical_plan(decoded).count("from_json")
+
+
+def test_repair_restores_what_was_only_written_wrongly(spark):
+    listing_sent = {"source": "dataset", "payload": {"price": 5.5, "city": "Cañada", "remarks": "a\tb"}}
+    text = json.dumps(listing_sent, ensure_ascii=False)
+    mendable = [
+        text.encode("latin-1"),
+        text.encode("utf-8-sig"),
+        repr(listing_sent).encode(),
+        text.replace("\\t", "\t").encode(),
+        f"{text}}}".encode(),
+    ]
+    lost = [None, b"", b"{}", b"[1]", b"heartbeat", text[:-1].encode(), b"{'source': 'api', 'payload': 5}"]
+    routed = envelopes.route_messages(_messages(spark, [*mendable, *lost, text.encode()]))
+    repaired = rows_of(repaired_messages(envelopes.rejected_messages(routed)), "msg_offset", "dataset", "value")
+    found = {offset: (dataset, json.loads(value)) for offset, dataset, value in repaired}
+    assert found == dict.fromkeys(range(len(mendable)), ("listings", listing_sent))

@@ -21,9 +21,10 @@ def assert_maps(spark, data_type, function, cases):
 
 def test_numbers(spark):
     readable = {"3": 3.0, "3.": 3.0, ".25": 0.25, " \t1.5\n": 1.5, "+7": 7.0, "-2.5E+3": -2500.0, "007": 7.0}
-    special = {"1_000": 1e3, "1_0.0_1e1_0": 10.01e10, "nan": NAN, "-NAN": NAN, "Inf": INF, "-infinity": -INF, "1e999": INF}
-    unreadable = ["", " ", ".", "1.2.3", "1,000", "1.5d", "1.5F", "0x1A", "0x1p3", "_1", "1_", "1__0", "1_.5", "1e", "e5"]
-    more = ["- 1", "١٢", "\x011", "1 ", "infinit", "$5", None]
+    special = {"1_000": 1e3, "1_0.0_1e1_0": 10.01e10}
+    special |= {"nan": NAN, "-NAN": NAN, "Inf": INF, "-infinity": -INF, "1e999": INF}
+    unreadable = ["", " ", ".", "1.2.3", "1,000", "1.5d", "1.5F", "0x1A", "0x1p3", "_1", "1_", "1__0"]
+    more = ["1_.5", "1e", "e5", "- 1", "١٢", "\x011", "1 ", "infinit", "$5", None]
     assert_maps(spark, "string", to_number, readable | special | dict.fromkeys(unreadable + more))
 
 
@@ -81,7 +82,8 @@ def test_segments(spark):
 
 def test_zip_codes(spark):
     same = dict.fromkeys(["601", "601.0", "00601", "00601-0042"], "00601")
-    assert_maps(spark, "string", places.zip5, same | dict.fromkeys(["", "123456", "601.5", "601-1", "601\n", " 601", None]))
+    unreadable = dict.fromkeys(["", "123456", "601.5", "601-1", "601\n", " 601", None])
+    assert_maps(spark, "string", places.zip5, same | unreadable)
 
 
 def test_streets_and_place_names(spark):

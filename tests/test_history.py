@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.crosscheck import sql_for
-from hearthmart.history import incremental
+from hearthmart.history import incremental, queries
 from hearthmart.history.current_listings import merge_listings, stored_listings
 from hearthmart.history.indicator_history import merge_observations, stored_observations
 from hearthmart.history.runs import only_runs, split_into_lots
@@ -13,7 +13,7 @@ from hearthmart.sources.lake import Lake
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
 from tests.odd_tables import RUNS
-from tests.support import assert_matches_sql, bronze_listings, listing, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, bronze_listings, listing, rows_of, run_sql, write_table
 
 SHUFFLED_LOTS = [RUNS[1::2], RUNS[0::2], RUNS[1:3]]
 
@@ -23,6 +23,11 @@ def store(spark, tmp_path):
     return Snapshots(spark, f"{tmp_path}/store")
 
 
+def make_run_unreadable(lake_root, run_id):
+    for path in lake_root.glob(f"*/run_id={run_id}/*/*.parquet"):
+        path.write_text("made unreadable for the test")
+
+
 def test_lots_cover_all_runs_in_order():
     assert split_into_lots("abcde", 2) == [["a", "b"], ["c", "d", "e"]]
     assert split_into_lots("a", 2) == [[], ["a"]]
@@ -60,8 +65,7 @@ def test_an_update_does_not_open_the_files_of_old_runs(spark, tmp_path, store):
     for run_id, price in (("r1", 100), ("r2", 300)):
         lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing(price=price)]).drop("run_id"), run_id, 0)
         incremental.update_price_stats(store, lake.read(BRONZE_LISTINGS), lake.read(BRONZE_INDICATORS))
-        for path in tmp_path.glob(f"*/run_id={run_id}/*/*.parquet"):
-            path.write_text("made unreadable for the test")
+        make_run_unreadable(tmp_path, run_id)
     assert rows_of(store.read("gold_price_stats"), "total_listings", "avg_price") == [(2, 200.0)]
 
 
@@ -83,3 +87,34 @@ def test_address_estimates_are_within_five_percent(spark, medium_data_dir, store
         count, *distinct = estimates[state, run_id]
         assert count == len(places)
         assert distinct == pytest.approx([len(set(places)), len(so_far[state])], rel=0.05, abs=2)
+
+
+def test_an_upsert_merges_only_the_runs_that_are_new(spark, tmp_path, store):
+    lake = Lake(spark, str(tmp_path))
+    for run_id, price in (("r1", 100), ("r2", 300)):
+        lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing(price=price)]).drop("run_id"), run_id, 0)
+        queries.upsert_current_listings(spark, lake.root, store.root)
+        make_run_unreadable(tmp_path, run_id)
+    current = queries.upsert_current_listings(spark, lake.root, store.root)
+    assert rows_of(current, "price", "first_run_id", "last_run_id") == [(300.0, "r1", "r2")]
+    assert store.versions() == [1, 2]
+
+
+def test_the_repeat_index_ignores_new_homes_and_typing_errors(spark, tmp_path):
+    prices = {"kept": [100, 90, 90], "mistyped": [200, 2000, 200], "mansion": [None, 9000, 10_890]}
+    homes = [
+        listing(run_id=f"r{run}", street=street, price=price)
+        for street, by_run in prices.items()
+        for run, price in enumerate(by_run)
+    ]
+    write_table(tmp_path, BRONZE_LISTINGS, homes)
+    expected = [("r1", "S", 1, 1, -10.0, 90.0), ("r2", "S", 2, 1, 10.0, 99.0)]
+    assert_same_rows(queries.repeat_listing_index(spark, str(tmp_path)), expected)
+
+
+def test_homes_that_are_still_listed_count_while_they_were_watched(spark, tmp_path):
+    runs = {"there from the start": "1234", "quick": "2", "slower": "23", "unsold": "234", "just listed": "4"}
+    homes = [listing(run_id=run, street=street) for street, listed in runs.items() for run in listed]
+    write_table(tmp_path, BRONZE_LISTINGS, homes)
+    expected = [("S", 1, 1, 1, 4, 0.75), ("S", 2, 1, 0, 2, 0.375), ("S", 3, 0, 1, 1, 0.375)]
+    assert_same_rows(queries.time_on_market(spark, str(tmp_path)), expected)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -10,14 +11,29 @@ from hearthmart.crosscheck import sql_for
 from hearthmart.marts import gold
 from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
+from hearthmart.plans.export import compare_with_copies, export_marts
+from hearthmart.plans.publish import SourceFiles, publish_sources
 from hearthmart.plans.queries import publish_source_messages
 from hearthmart.plans.rebuild import audit_and_publish
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.lake import Lake
-from hearthmart.sources.tables import LISTING_FIELDS
-from hearthmart.sources.topic import KafkaTopic
+from hearthmart.sources.tables import BRONZE_LISTINGS, LANDED_LISTINGS, LISTING_FIELDS
+from hearthmart.sources.topic import FolderTopic, KafkaTopic
 from hearthmart.sources.warehouse import Warehouse
-from tests.support import HEADER, bronze_indicators, bronze_listings, listing, observation, rows_of, run_sql
+from hearthmart.streaming.drain import drain
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    bronze_indicators,
+    bronze_listings,
+    deliver,
+    frame,
+    listing,
+    message,
+    observation,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -88,7 +104,8 @@ def test_a_failed_column_test_fails_the_run_after_the_export(spark, settings, tm
     (tmp_path / "listings.csv").write_text("TBD,,,,,,A\n200000,,,,,,A\n")
     assert cli.main(["daily", settings]) == 1
     assert list(tmp_path.glob(f"lake/journal/*/{Gate.COLUMN_TESTS_FAILED}"))
-    assert rows_of(Settings.load(settings).daily_job(spark).warehouse.read(gold.PRICE_STATS), "total_listings") == [(2,)]
+    warehouse = Settings.load(settings).daily_job(spark).warehouse
+    assert rows_of(warehouse.read(gold.PRICE_STATS), "total_listings") == [(2,)]
 
 
 def test_single_steps_and_queries_work_on_the_same_lake(spark, settings, tmp_path):
@@ -99,6 +116,49 @@ def test_single_steps_and_queries_work_on_the_same_lake(spark, settings, tmp_pat
         assert rows_of(spark.read.parquet(f"{tmp_path}/{name}"), "total_listings") == [(listings,)]
 
 
+def test_sql_and_live_tables_read_the_configured_lake_and_topic(spark, settings, tmp_path):
+    def output_of(command, argument, *columns):
+        folder = f"{tmp_path}/{uuid.uuid4().hex}"
+        assert cli.main([command, settings, argument, "--output", folder]) == 0
+        return rows_of(spark.read.parquet(folder), *columns)
+
+    assert cli.main(["daily", settings, "--stop-after", "rebuild"]) == 0
+    statement = "SELECT max(price - avg_price) AS premium FROM stg_listings JOIN gold_price_stats USING (state)"
+    assert output_of("sql", statement) == [(50_000.0,)]
+    assert output_of("live", "affordability", "est_monthly_payment") == [(1199.10,)]
+    assert sorted(output_of("live", "listing_payments", "price", "price_to_median")) == [(2e5, 1.0), (3e5, None)]
+
+
+def test_mended_messages_land_once_with_the_next_drain(spark, settings, tmp_path):
+    job = Settings.load(settings).daily_job(spark)
+    # The damage is made up for the test.
+    deliver(Path(job.topic.path), [message(0, b"{'price': 7}"), message(1, b'{"price": 8')])
+    run_id = drain(job.topic, job.lake).run_id
+    for _ in range(2):
+        assert cli.main(["replay", settings, run_id]) == 0
+        drain(job.topic, job.lake)
+    assert rows_of(job.lake.read(BRONZE_LISTINGS), "price") == [("7",)]
+
+
+def test_a_csv_with_other_columns_lands_by_name(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text("state,sold by,price\nA,Agent,5\nA,Agent,5,surplus\n")
+    sources = SourceFiles(f"{tmp_path}/listings.csv", f"{tmp_path}/absent", ["state", "sold by", "price"])
+    topic, lake = FolderTopic.create(spark, f"{tmp_path}/topic"), Lake(spark, f"{tmp_path}/lake")
+    publish_sources(spark, sources, topic, "today", f"{tmp_path}/rejects")
+    drain(topic, lake)
+    assert rows_of(lake.read(LANDED_LISTINGS), "state", "price", "extra_fields") == [("A", "5", [("sold by", "Agent")])]
+
+
+def test_the_comparison_notices_every_kind_of_bad_copy(spark):
+    rows = [("Oak Hill", 1, 0.1 + 0.2), ("Port", 2, None)]
+    copies = [rows, [], [*rows, rows[0]], [("oak hill", 1, 0.1 + 0.2), rows[1]], [("Oak Hill", 1, 0.3), rows[1]]]
+    columns, warehouse = "city string, total_listings bigint, avg_price double", Warehouse.embedded(spark)
+    export_marts({name: frame(spark, columns, copy) for name, copy in zip(gold.MART_NAMES, copies)}, warehouse)
+    compared = compare_with_copies(dict.fromkeys(gold.MART_NAMES, frame(spark, columns, rows)), warehouse)
+    figures = [(2, 1, 3, 0), (0, 0, None, 2), (3, 1, 4, 1), (2, 1, 3, 2), (2, 1, 3, 2)]
+    assert_same_rows(compared.drop("column_names"), [(name, *some) for name, some in zip(gold.MART_NAMES, figures)])
+
+
 def test_a_failed_audit_leaves_the_published_marts(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     indicators = bronze_indicators(spark, [observation(None, "2025-01-01", 1)])
@@ -120,8 +180,8 @@ def test_a_failed_audit_leaves_the_published_marts(spark, tmp_path):
 def test_published_messages_decode_to_their_records(spark, request, data):
     data_dir = request.getfixturevalue(data)
     listings, observations = [], []
-    published = publish_source_messages(spark, data_dir)
-    for source, series_id, keys, city, text in rows_of(published, "source", "series_id", "payload_keys", "city", "message"):
+    published = publish_source_messages(spark, data_dir).drop("state", "date", "amount")
+    for source, series_id, keys, city, text in rows_of(published):
         envelope = json.loads(text)
         payload = envelope["payload"]
         assert (source, series_id) == (envelope["source"], envelope.get("series_id"))

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 from hearthmart.marts import cards, gold, queries
 from hearthmart.marts.generations import stage_generations
 from hearthmart.marts.indicators import current_rates, latest_observations
-from hearthmart.marts.inputs import read_rates, read_totals
+from hearthmart.marts.inputs import Bronze, read_rates, read_totals
 from hearthmart.marts.silver import stage_indicators, stage_listings
 from hearthmart.marts.totals import listing_totals
+from hearthmart.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
     bronze_indicators,
@@ -86,6 +87,18 @@ def test_affordability_in_display_order(spark):
     assert rows_of(cards.payment_by_state(mart), "state", "sort_rank") == [("A", 1), ("B", 2), ("C", 3)]
 
 
+def test_the_dashboard_shows_its_cards_in_order(spark):
+    bronze = Bronze(bronze_listings(spark, LISTINGS), bronze_indicators(spark, OBSERVATIONS))
+    board = cards.dashboard({name: materialize(mart) for name, mart in bronze.gold_marts().items()})
+    shown = {name: rows_of(card) for name, card in board.items()}
+    assert len(shown) == 17 and all(shown.values())
+    assert shown["national_median_price"] == [(250_000.0,)]
+    assert shown["avg_price_by_state"] == [("C", None), ("B", 1e6), ("A", 250_000.0)]
+    assert shown["total_listings_by_state"] == [("A", 3), ("B", 1), ("C", 1)]
+    assert shown["price_range_by_state"] == [("C", None, None), ("B", 1e6, 1e6), ("A", 200_000.0, 300_000.0)]
+    assert [bar for bar, _ in shown["avg_sqft_by_segment"]] == ["Studio", "2-Bed", "3-Bed", "5+ Bed", "Unknown"]
+
+
 def test_the_overview_has_its_row_without_any_data(spark):
     overview = gold.market_overview(totals_of(spark, []), rates_of(spark, []))
     assert rows_of(overview) == [(0, 0, 0, None, None, 0.0, None, None)]

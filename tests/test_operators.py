@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.operators.components import connected_components
 from hearthmart.operators.frames import with_constants
+from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.ordered import value_band, with_previous, with_running_totals
 from hearthmart.operators.quantiles import bands_holding, count_values, exact_quantiles
 from tests.support import assert_same_rows, frame, rows_of
@@ -94,3 +95,25 @@ def test_components_equal_those_of_merging_sets(spark, edges_per_task):
 def test_constants_from_an_empty_frame_are_null(spark):
     attached = with_constants(spark.range(2), spark.sql("SELECT 7 AS a"), spark.range(0).selectExpr("id AS b"))
     assert rows_of(attached) == [(0, 7, None), (1, 7, None)]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_equals_a_plain_join(spark, threshold, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = session.range(0, 300, numPartitions=6).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS k", "id")
+    table = session.range(40).selectExpr("id AS k", "-id AS figure")
+    assert_same_rows(Lookup(table, ["k"]).attach_to(rows, how), rows_of(rows.join(table, "k", how)))
+
+
+def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = session.range(0, 90_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    joined = Lookup(session.range(90_000).selectExpr("id AS k", "-id AS figure"), ["k"]).attach_to(rows)
+    per_task = [count for (count,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert (len(per_task), sum(per_task)) == (16, 90_000)
+    assert max(per_task) < 12_000

@@ -3,14 +3,16 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmart.crosscheck import sql_for
 from hearthmart.history.runs import run_calendar
-from hearthmart.quality.column_tests import NOT_NULL, UNIQUE, ColumnTest, column_test_results
+from hearthmart.quality.column_tests import MART_TESTS, NOT_NULL, UNIQUE, ColumnTest, column_test_results
 from hearthmart.quality.expectations import OVERVIEW_COLUMNS, expectation_results
 from hearthmart.quality.gate import all_passed
+from hearthmart.quality.queries import describe_models
 from hearthmart.quality.run_reports import replayed_runs
 from hearthmart.quality.topic_reports import payload_fields
 from hearthmart.sources.tables import TOPIC_MESSAGES
-from tests.support import arrow_table, assert_same_rows, bronze_listings, frame, listing, message, rows_of
+from tests.support import arrow_table, assert_same_rows, bronze_listings, frame, listing, message, rows_of, run_sql
 
 
 def test_column_tests_count_null_rows_and_repeated_values(spark, caplog):
@@ -69,3 +71,16 @@ def test_field_types_are_told_from_strings_that_look_like_them(spark):
     fields = payload_fields(spark.createDataFrame(arrow_table(TOPIC_MESSAGES, [message(0, value)])))
     types = {row[2]: fields.columns[row.index(1, 4)].removeprefix("as_") for row in rows_of(fields)}
     assert types == dict.fromkeys("abc", "string") | {'d":': "number", "e": "nested", "f": "null", "g": "boolean"}
+
+
+def test_the_dictionary_describes_every_column_of_every_model(spark, odd_data_dir):
+    expected = []
+    for model in dict.fromkeys(test.model for test in MART_TESTS):
+        names, rows = run_sql(sql_for(model), odd_data_dir)
+        expected += [
+            (model, position, name, len(rows), values.count(None))
+            for position, (name, values) in enumerate(zip(names, zip(*rows)), start=1)
+        ]
+    entries = describe_models(spark, odd_data_dir).collect()
+    assert sorted((e.model, e.position, e.column_name, e.total_rows, e.null_rows) for e in entries) == sorted(expected)
+    assert {(e.model, e.column_name, test) for e in entries for test in e.tests.split(",") if test} == set(MART_TESTS)

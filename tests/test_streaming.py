@@ -79,7 +79,7 @@ def test_a_drain_stopped_between_its_writes_loses_and_doubles_nothing(spark, tmp
 def test_a_drain_writes_only_the_kinds_it_finds_under_one_run(spark, tmp_path, topic_dir):
     for offset in range(2):
         deliver(topic_dir, [message(offset, listing_message(price=1))])
-    topic, lake = FolderTopic(spark, str(topic_dir), files_per_batch=1), Lake(spark, f"{tmp_path}/lake")
+    topic, lake = FolderTopic(spark, str(topic_dir), bytes_per_batch=1), Lake(spark, f"{tmp_path}/lake")
 
     first, second = drain(topic, lake), drain(topic, lake)
 
@@ -110,3 +110,16 @@ def test_large_cities_are_found_among_more_cities_than_are_tracked(spark, tmp_pa
         deliver(topic_dir, lot)
         found = rows_of(queries.approx_top_cities(spark, str(tmp_path), f"{tmp_path}/state"))
     assert sorted(found) == [('S"', city, pytest.approx(sizes[city], abs=60), 60_000) for city in ("huge", "just in")]
+
+
+def test_a_late_price_corrects_the_changes_after_it_and_leaves_the_earlier_ones(spark, tmp_path, topic_dir):
+    def changes(*prices_by_hour):
+        home = {"state": "S", "city": "C", "street": "1 Elm"}
+        deliver(topic_dir, [message(h, listing_message(**home, price=price), 3600 * h) for h, price in prices_by_hour])
+        found = queries.stream_price_changes(spark, str(tmp_path), f"{tmp_path}/state")
+        return sorted(rows_of(found, "msg_offset", "old_price", "new_price"))
+
+    assert changes((1, 100), (2, 90), (3, 90), (6, 80)) == [(2, 100, 90), (6, 90, 80)]
+    assert changes((5, 80), (7, 80)) == [(2, 100, 90), (5, 90, 80)]
+    assert changes((8, "TBD")) == [(2, 100, 90), (5, 90, 80)]
+    assert changes((9, 85)) == [(2, 100, 90), (5, 90, 80), (9, 80, 85)]
