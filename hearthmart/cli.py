@@ -16,17 +16,20 @@ from hearthmart.marts import cards
 from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
 from hearthmart.plans.export import read_copies
+from hearthmart.plans.imports import import_run_files
 from hearthmart.plans.publish import republish_repaired
 from hearthmart.plans.rebuild import audit_and_publish, offer_to_sql, stored_models
 from hearthmart.session import build_session
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.compaction import compact_by_run
+from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
 from hearthmart.streaming.live_tables import LIVE_TABLES, update_live_table
 
 SHOWN_ROWS = 60
 
 Handler = Callable[[Namespace], bool | None]
 
+_BRONZE_TABLES = {table.name: table for table in (BRONZE_LISTINGS, BRONZE_INDICATORS)}
 _STEP_SUMMARIES = {
     Step.PUBLISH: "Send the source files to the topic.",
     Step.DRAIN: "Land the topic's unread messages in bronze.",
@@ -100,6 +103,11 @@ def _sql(args: Namespace) -> None:
     _deliver(lake.spark.sql(args.statement), args)
 
 
+def _import(args: Namespace) -> None:
+    """Bring a folder of older run files into bronze."""
+    import_run_files(_job(args).lake, _BRONZE_TABLES[args.table], args.folder)
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite a bronze table into few files per run."""
     compact_by_run(build_session(), args.source, args.target)
@@ -148,9 +156,13 @@ def _parser() -> ArgumentParser:
     dashboard = command("dashboard", _dashboard, settings)
     dashboard.add_argument("--from-warehouse", action="store_true", help="read the marts' copies instead of the lake")
 
+    importing = command("import", _import, settings)
+    importing.add_argument("table", choices=_BRONZE_TABLES)
+    importing.add_argument("folder")
+
     compact = command("compact", _compact)
     compact.add_argument("source")
-    compact.add_argument("target", help="a folder that doesn't exist yet")
+    compact.add_argument("target", help="receives the runs that it lacks")
 
     query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -40,7 +40,10 @@ def read_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_listings(store: Snapshots, bronze_lot: DataFrame) -> None:
-    """Insert a lot's new addresses and update the known ones. Readers see the old table until it is done."""
+    """Insert a lot's new addresses and update the known ones. Readers see the old table until it is done.
+
+    The table is written anew as a whole: a run resends every listed home, so no file would stay as it is.
+    """
     addresses = _newest_versions(store.union_with("addresses", _versions(bronze_lot)))
     store.publish({"addresses": addresses, LEDGER: extended_ledger(store, bronze_lot)})
 

@@ -59,7 +59,7 @@ def read_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_observations(store: Snapshots, observations: DataFrame) -> None:
-    """Insert a lot's new observations and update the revised ones."""
+    """Insert a lot's new observations and update the revised ones. A run touches every series in full."""
     merged = _combine(store.union_with(_TABLE, _versions(observations)))
     store.publish({_TABLE: merged, LEDGER: extended_ledger(store, observations)})
 

@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.operators.frames import union_all
-from hearthmart.sources.scratch import materialize
 from hearthmart.sources.snapshots import Snapshots
 
 # The table in which a store lists the runs that it has taken in.
 LEDGER = "runs"
 
 
-def _distinct_runs(tables: Sequence[DataFrame]) -> DataFrame:
-    return union_all(table.select("run_id") for table in tables).distinct()
-
-
 def run_ids(*tables: DataFrame) -> list[str]:
     """The runs found in any of the tables, oldest first."""
-    return sorted(row.run_id for row in _distinct_runs(tables).collect())
+    runs = union_all(table.select("run_id") for table in tables).distinct()
+    return sorted(row.run_id for row in runs.collect())
 
 
 def split_into_lots(runs: Sequence[str], lots: int) -> list[list[str]]:
@@ -45,19 +42,20 @@ def only_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
 
 
 def without_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """The opposite of `only_runs`."""
     return rows.where(~F.col("run_id").isin(*runs))
 
 
 def run_calendar(*tables: DataFrame) -> DataFrame:
     """One row per run with its `run_no` from 1, its `previous_run_id` and its `next_run_id`."""
-    in_order = "OVER (ORDER BY run_id)"
-    calendar = _distinct_runs(tables).selectExpr(
-        "run_id",
-        f"row_number() {in_order} AS run_no",
-        f"lag(run_id) {in_order} AS previous_run_id",
-        f"lead(run_id) {in_order} AS next_run_id",
-    )
-    return materialize(calendar)
+    runs = run_ids(*tables)
+    calendar = {
+        "run_id": pa.array(runs, pa.string()),
+        "run_no": pa.array(range(1, len(runs) + 1), pa.int32()),
+        "previous_run_id": pa.array([None, *runs][:-1], pa.string()),
+        "next_run_id": pa.array([*runs, None][1:], pa.string()),
+    }
+    return tables[0].sparkSession.createDataFrame(pa.table(calendar))
 
 
 def in_neighbouring_runs(rows: DataFrame, calendar: DataFrame) -> DataFrame:

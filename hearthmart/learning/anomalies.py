@@ -6,14 +6,13 @@ suspicious, but a mansion's price on a studio is.
 """
 
 import json
-from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.learning.features import feature
-from hearthmart.marts.silver import ADDRESS, CITY, HOME_FACTS
+from hearthmart.marts.silver import CITY, HOME_FACTS
 from hearthmart.operators.frames import aggregate, with_constants
 from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
@@ -38,14 +37,15 @@ def _is_impossible(fact: str) -> str:
     return f"{fact}_x IS NULL AND {is_stated}"
 
 
-def _with_deviations(homes: DataFrame) -> DataFrame:
+def _with_deviations(listings: DataFrame) -> DataFrame:
     """Add the arrays `deviations` and `impossible`, with one element per fact."""
-    scaled = homes.withColumns({f"{fact}_x": feature(fact) for fact in HOME_FACTS})
+    # As an array, a place with a missing name still equals itself in a join.
+    scaled = listings.withColumns({"place": F.array(*CITY), **{f"{fact}_x": feature(fact) for fact in HOME_FACTS}})
     sums = (f"{part}({fact}_x) AS {fact}_{part}" for fact in HOME_FACTS for part in ("sum", "count"))
-    cities = Lookup(aggregate(scaled, CITY, *sums), CITY)
+    cities = Lookup(aggregate(scaled, ["place"], *sums), ["place"])
     nation = scaled.selectExpr(*(f"avg({fact}_x) AS {fact}_nation" for fact in HOME_FACTS))
     return with_constants(cities.attach_to(scaled), nation).selectExpr(
-        *homes.columns,
+        *listings.columns,
         f"array({', '.join(map(_deviation, HOME_FACTS))}) AS deviations",
         f"array({', '.join(map(_is_impossible, HOME_FACTS))}) AS impossible",
     )
@@ -59,42 +59,45 @@ def _covariance(rows: DataFrame) -> np.ndarray:
     return axes @ np.diag(np.maximum(variances, _LEAST_VARIANCE)) @ axes.T
 
 
-def _precisions(covariance: np.ndarray) -> dict[str, list[list[float]]]:
-    """For each pattern of known facts, such as '11010', their inverse covariance, padded with zeros."""
-    matrices = {}
-    for pattern in product((0, 1), repeat=len(covariance)):
-        known = np.ix_(np.flatnonzero(pattern), np.flatnonzero(pattern))
+def _precision_of_known_facts(covariance: np.ndarray) -> Column:
+    """The inverse covariance of the facts that a row knows, padded with zeros for the others."""
+    size, matrices = len(covariance), []
+    for pattern in range(2**size):
+        known = [position for position in range(size) if pattern >> position & 1]
         precision = np.zeros_like(covariance)
-        precision[known] = np.linalg.inv(covariance[known])
-        matrices["".join(map(str, pattern))] = precision.tolist()
-    return matrices
+        precision[np.ix_(known, known)] = np.linalg.inv(covariance[np.ix_(known, known)])
+        matrices.append(precision.tolist())
+    own_pattern = " + ".join(f"nvl2(deviations[{position}], {1 << position}, 0)" for position in range(size))
+    return F.from_json(F.lit(json.dumps(matrices)), "array<array<array<double>>>")[F.expr(own_pattern)]
 
 
-def anomaly_scores(current: DataFrame) -> DataFrame:
-    """Each row of `current_listings` with an `anomaly_score` in standard deviations and its `suspect_field`.
+def _times_deviations(vector: str) -> str:
+    """SQL for the dot product of an array with the known deviations."""
+    return " + ".join(f"{vector}[{i}] * coalesce(deviations[{i}], 0)" for i in range(len(HOME_FACTS)))
 
-    The suspect field is the one that is least expected given all the others; null if no fact is known.
-    """
-    rows = materialize(_with_deviations(materialize(current.select(*ADDRESS, *HOME_FACTS))))
-    precisions = F.from_json(F.lit(json.dumps(_precisions(_covariance(rows)))), "map<string,array<array<double>>>")
-    pattern = F.expr("array_join(transform(deviations, d -> nvl2(d, '1', '0')), '')")
 
-    def weighted(weights: str) -> str:
-        return " + ".join(f"{weights}[{i}] * coalesce(deviations[{i}], 0)" for i in range(len(HOME_FACTS)))
+def _surprise(position: int) -> str:
+    """SQL for how many standard deviations a fact lies from what the others predict; null if it is unknown."""
+    given_the_others = f"try_divide(abs(pulls[{position}]), sqrt(precision[{position}][{position}]))"
+    return f"if(impossible[{position}], double('inf'), {given_the_others})"
 
-    surprises = ", ".join(
-        f"struct(if(impossible[{i}], double('inf'), try_divide(abs(pulls[{i}]), sqrt(precision[{i}][{i}]))) AS z,"
-        f" '{fact}' AS fact)"
-        for i, fact in enumerate(HOME_FACTS)
-    )
-    penalty = f"size(filter(impossible, flag -> flag)) * {IMPOSSIBLE_VALUE_SCORE**2}"
+
+def anomaly_scores(listings: DataFrame) -> DataFrame:
+    """Add an `anomaly_score` in standard deviations, and the `suspect_field`, to listings without copies.
+
+    The suspect field is the one that is least expected given all the others; null if no fact is known.
+    If deviations were normal, about one sound listing in a thousand would score above 4.5.
+    """
+    rows = materialize(_with_deviations(materialize(listings)))
+    suspects = ", ".join(f"struct({_surprise(i)} AS surprise, '{fact}' AS fact)" for i, fact in enumerate(HOME_FACTS))
+    penalty = f"size(array_remove(impossible, false)) * {IMPOSSIBLE_VALUE_SCORE**2}D"
     return (
-        rows.withColumn("precision", precisions[pattern])
-        .withColumn("pulls", F.expr(f"transform(precision, row -> {weighted('row')})"))
+        rows.withColumn("precision", _precision_of_known_facts(_covariance(rows)))
+        .withColumn("pulls", F.expr(f"transform(precision, row -> {_times_deviations('row')})"))
+        .withColumn("suspect", F.expr(f"greatest({suspects})"))
         .selectExpr(
-            *ADDRESS,
-            *HOME_FACTS,
-            f"sqrt(greatest({weighted('pulls')}, 0) + {penalty}) AS anomaly_score",
-            f"array_max(filter(array({surprises}), s -> s.z IS NOT NULL)).fact AS suspect_field",
+            *listings.columns,
+            f"sqrt(greatest({_times_deviations('pulls')}, 0) + {penalty}) AS anomaly_score",
+            "nvl2(suspect.surprise, suspect.fact, NULL) AS suspect_field",
         )
     )

@@ -31,13 +31,12 @@ def _training_months(months: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> DataFrame:
-    """Per series and kind, the last known `level` and the shrunk `drift`, `sine` and `cosine` of its growth."""
-    before = "IGNORE NULLS OVER (PARTITION BY series_id, kind ORDER BY month_no)"
+def _growth_steps(training: DataFrame) -> DataFrame:
+    """From each usable month to the next: the `growth` per month, its `phase` in the year and its `weight`."""
     level = "signum(monthly_value) * asinh(abs(monthly_value))"
-    steps = (
+    return (
         training.selectExpr("*", f"if(abs({level}) < double('inf'), struct(month_no, {level} AS level), NULL) AS now")
-        .selectExpr("*", f"lag(now) {before} AS was")
+        .selectExpr("*", "lag(now) IGNORE NULLS OVER (PARTITION BY series_id, kind ORDER BY month_no) AS was")
         .selectExpr(
             *_SERIES_AND_KIND,
             "now",
@@ -47,25 +46,36 @@ def _fit(training: DataFrame) -> DataFrame:
         )
     )
 
-    def mean(term: str) -> str:
-        return f"try_divide(sum(weight * {term}), sum(weight))"
 
+def _mean(term: str) -> str:
+    return f"try_divide(sum(weight * {term}), sum(weight))"
+
+
+def _trust(squared_size: str, noise: str) -> str:
+    """SQL for the share of an estimate, from 0 to 1, that stands out from its noise."""
+    return f"least(greatest(1 - try_divide({noise}, {squared_size}), 0), 1)"
+
+
+def _fit(steps: DataFrame) -> DataFrame:
+    """Per series and kind, the last `known` month and level, and the shrunk `drift`, `sine` and `cosine`."""
+    effective_steps = f"try_divide(sum(weight), {_mean('weight')})"
     moments = aggregate(
         steps,
         _SERIES_AND_KIND,
         "max(now) AS known",
-        f"{mean('growth')} AS drift",
-        f"2 * ({mean('growth * sin(phase)')} - {mean('growth')} * {mean('sin(phase)')}) AS sine",
-        f"2 * ({mean('growth * cos(phase)')} - {mean('growth')} * {mean('cos(phase)')}) AS cosine",
-        f"({mean('growth * growth')} - pow({mean('growth')}, 2)) * {mean('weight')} AS noise",
+        f"{_mean('growth')} AS drift",
+        f"2 * ({_mean('growth * sin(phase)')} - {_mean('growth')} * {_mean('sin(phase)')}) AS sine",
+        f"2 * ({_mean('growth * cos(phase)')} - {_mean('growth')} * {_mean('cos(phase)')}) AS cosine",
+        f"try_divide({_mean('growth * growth')} - pow({_mean('growth')}, 2), {effective_steps}) AS noise",
     )
-    trust_in_wave = "greatest(1 - try_divide(2 * noise, sine * sine + cosine * cosine), 0)"
+    # `noise` is the variance of the estimated drift; each of the wave's two terms has twice as much.
+    trust_in_wave = _trust("sine * sine + cosine * cosine", "4 * noise")
     return moments.selectExpr(
         *_SERIES_AND_KIND,
         "known",
-        "drift * least(greatest(1 - try_divide(noise, drift * drift), 0), 1) AS drift",
-        f"sine * least({trust_in_wave}, 1) AS sine",
-        f"cosine * least({trust_in_wave}, 1) AS cosine",
+        f"drift * {_trust('drift * drift', 'noise')} AS drift",
+        f"sine * {trust_in_wave} AS sine",
+        f"cosine * {trust_in_wave} AS cosine",
     )
 
 
@@ -76,7 +86,7 @@ def forecast_series(history: DataFrame) -> DataFrame:
     wave = f"(sine * (cos({start}) - cos({end})) + cosine * (sin({end}) - sin({start}))) / {_RADIANS_PER_MONTH}"
     growth = f"coalesce(drift * (month_no - known.month_no) + {wave}, 0)"
     return (
-        _fit(_training_months(months))
+        _fit(_growth_steps(_training_months(months)))
         .selectExpr("*", f"explode(sequence(origin + 1, origin + {HORIZON_MONTHS})) AS month_no")
         .join(months, ["series_id", "month_no"], "left")
         .selectExpr(

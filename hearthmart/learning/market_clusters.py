@@ -24,10 +24,11 @@ Point = Sequence[float]
 
 def _standardised(cities: DataFrame) -> DataFrame:
     """Add the `point` of log figures with mean 0 and deviation 1; a constant figure becomes 0."""
-    spreads = (f"struct(avg(ln({f})), if(min(ln({f})) < max(ln({f})), stddev_pop(ln({f})), 0))" for f in _FIGURES)
+    logs = cities.select(F.posexplode(F.array(*map(F.ln, _FIGURES))).alias("axis", "log"))
+    spreads = aggregate(logs, ["axis"], "avg(log)", "if(min(log) < max(log), stddev_pop(log), 0)")
     coordinates = (
-        (F.ln(figure) - mean) / deviation if deviation else F.lit(0.0)
-        for figure, (mean, deviation) in zip(_FIGURES, cities.selectExpr(*spreads).first())
+        (F.ln(_FIGURES[axis]) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, mean, deviation in sorted(spreads.collect())
     )
     return cities.withColumn("point", F.array(*coordinates))
 

@@ -16,11 +16,15 @@ from hearthmart.marts.silver import stage_listings
 from hearthmart.operators.frames import union_all
 from hearthmart.session import run_concurrently
 from hearthmart.sources import files
-from hearthmart.sources.tables import BRONZE_LISTINGS
+from hearthmart.sources.tables import BRONZE_LISTINGS, Table
+
+_RUN_STAMP = "[0-9]{8}_[0-9]{6}"
 
 
 def _as_text(layout: StructType, name: str) -> Column:
     """A column of any layout as today's bronze holds it. Doubles survive the trip through text exactly."""
+    if name == "run_id" and name not in layout.names:
+        return F.regexp_substr("_metadata.file_name", F.lit(_RUN_STAMP))
     if name not in layout.names:
         return F.lit(None).cast("string")
     if name == "bed" and isinstance(layout[name].dataType, NumericType):
@@ -29,8 +33,11 @@ def _as_text(layout: StructType, name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def read_generations(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the entries of `folder` that match `pattern` as bronze listings. Each entry has one layout."""
+def read_generations(spark: SparkSession, table: Table, folder: str, pattern: str = "*") -> DataFrame:
+    """Read the entries of `folder` that match `pattern` as a bronze table. Each entry has one layout.
+
+    Rows without a run_id column take the stamp in the name of their file.
+    """
     paths = [f"{folder}/{name}" for name in files.children(spark, folder) if fnmatchcase(name, pattern)]
     if not paths:
         raise FileNotFoundError(f"{folder}/{pattern}")
@@ -40,11 +47,11 @@ def read_generations(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     return union_all(
         spark.read.schema(layout)
         .parquet(*same_layout)
-        .select(*(_as_text(layout, name).alias(name) for name in BRONZE_LISTINGS.column_types))
+        .select(*(_as_text(layout, name).alias(name) for name in table.column_types))
         for layout, same_layout in paths_by_layout.items()
     )
 
 
 def stage_generations(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The silver listings, with their run_id, of `read_generations`."""
-    return stage_listings(read_generations(spark, folder, pattern), "run_id")
+    return stage_listings(read_generations(spark, BRONZE_LISTINGS, folder, pattern), "run_id")

@@ -19,7 +19,14 @@ DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bronze is text that costs far more to parse than to open, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs run many similar plans; these let them share the code that Spark has compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state never expires, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 MAX_CONCURRENT_JOBS = 8

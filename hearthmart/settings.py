@@ -39,6 +39,8 @@ def _expand(value: Any) -> Any:
 
 @dataclass(frozen=True)
 class Settings:
+    """Where the jobs read and write. The two connections may hold secrets and are never printed."""
+
     lake: str
     sources: SourceFiles
     bytes_per_batch: int | None = None
@@ -55,8 +57,13 @@ class Settings:
             raise SettingsError(f"{path}: {error}") from error
 
     def daily_job(self, spark: SparkSession) -> DailyJob:
-        warehouse = Warehouse(spark, **self.warehouse) if self.warehouse else Warehouse.from_session(spark)
-        return DailyJob(self.sources, self._topic(spark), Lake(spark, self.lake), warehouse)
+        """The job between the configured sources, topic, lake and warehouse."""
+        try:
+            warehouse = Warehouse(spark, **self.warehouse) if self.warehouse else Warehouse.from_session(spark)
+            topic = self._topic(spark)
+        except TypeError as error:
+            raise SettingsError(f"a connection has a missing or unknown key: {error}") from error
+        return DailyJob(self.sources, topic, Lake(spark, self.lake), warehouse)
 
     def _topic(self, spark: SparkSession) -> Topic:
         if self.kafka:

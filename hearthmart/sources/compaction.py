@@ -1,31 +1,32 @@
 """Rewriting the many small files of a bronze table into few large ones."""
 
+import math
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
+from hearthmart.session import run_concurrently
 from hearthmart.sources import files
+from hearthmart.sources.lake import RUN_FOLDER_PREFIX, WHOLE_RUN_LOT
 
-# Drains number their lots from 0, so a later one can't collide with this.
-COMPACTED_LOT = -1
+FILE_BYTES = 256 * 1024 * 1024
 
 
-def compact_by_run(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a bronze table, with all its columns, to the new folder `target` in the lake's layout by run.
+def compact_by_run(spark: SparkSession, source: str, target: str, file_bytes: int = FILE_BYTES) -> None:
+    """Copy each run of the bronze table `source` that `target` lacks, in files of about `file_bytes`.
 
-    Rebalancing gives a small run one file and splits a large one at the session's advisory partition
-    size. `source` is only read, and `target` appears once its rows are counted and complete. Flat
-    files with a run_id column are accepted too, which makes this the way to import older data.
+    Small files are only read together, so nothing is shuffled and a large run keeps its many tasks.
+    `source` is not touched, and a run appears in `target` once it is complete, so after a stop the
+    next call goes on with the others. Call it between drains, since a run is not looked at again.
     """
-    if files.exists(spark, source) and not files.children(spark, source):
-        files.make_folder(spark, target)
-        return
-    stored = spark.read.option("mergeSchema", True).parquet(source).schema
-    schema = StructType([field for field in stored if field.name not in ("run_id", "lot")]).add("run_id", StringType())
-    rows = spark.read.schema(schema).parquet(source)
-    compacted = rows.hint("rebalance", "run_id").withColumn("lot", F.lit(COMPACTED_LOT))
-    with files.all_or_nothing(spark, target) as draft:
-        compacted.write.partitionBy("run_id", "lot").parquet(draft)
-        expected, written = rows.count(), spark.read.schema(schema).parquet(draft).count()
-        if written != expected:
-            raise RuntimeError(f"compacting {source} gave {written} rows instead of {expected}")
+    pending = sorted(set(files.children(spark, source)) - set(files.children(spark, target)))
+    if not files.exists(spark, source) or not all(name.startswith(RUN_FOLDER_PREFIX) for name in pending):
+        raise ValueError(f"{source} is not a table with one folder per run")
+    files.make_folder(spark, target)
+
+    def compact(run_folder: str) -> None:
+        rows = spark.read.parquet(f"{source}/{run_folder}", recursiveFileLookup=True, mergeSchema=True)
+        file_count = math.ceil(files.size_in_bytes(spark, f"{source}/{run_folder}") / file_bytes)
+        with files.all_or_nothing(spark, f"{target}/{run_folder}") as draft:
+            rows.coalesce(file_count).write.parquet(f"{draft}/lot={WHOLE_RUN_LOT}")
+
+    run_concurrently(spark, compact, pending)

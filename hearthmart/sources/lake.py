@@ -10,7 +10,9 @@ from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, Table
 
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
-_RUN_FOLDER_PREFIX = "run_id="
+RUN_FOLDER_PREFIX = "run_id="
+# The lot of a run that was compacted or imported. Drains number theirs from 0, so they can't collide with it.
+WHOLE_RUN_LOT = -1
 
 
 def run_id_after(newest: str) -> str:
@@ -33,10 +35,12 @@ class Lake:
 
     @property
     def gold(self) -> Snapshots:
+        """The five marts, which are always published together."""
         return Snapshots(self.spark, f"{self.root}/gold")
 
     @property
     def audits(self) -> Snapshots:
+        """One version per audit, with its quarantined rows and check results."""
         return Snapshots(self.spark, f"{self.root}/audits")
 
     def read(self, table: Table) -> DataFrame:
@@ -44,7 +48,7 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame, run_id: str, lot: int) -> None:
         """Add one lot of a run. A lot that has already landed is left as it is."""
-        files.write_once(rows, f"{table.path(self.root)}/{_RUN_FOLDER_PREFIX}{run_id}/lot={lot}")
+        files.write_once(rows, f"{table.path(self.root)}/{RUN_FOLDER_PREFIX}{run_id}/lot={lot}")
 
     def newest_run_id(self) -> str:
         """The greatest run id in bronze, taken from folder names; empty text if there is none."""
@@ -52,6 +56,6 @@ class Lake:
             name
             for table in (BRONZE_LISTINGS, BRONZE_INDICATORS)
             for name in files.children(self.spark, table.path(self.root))
-            if name.startswith(_RUN_FOLDER_PREFIX)
+            if name.startswith(RUN_FOLDER_PREFIX)
         )
-        return max(folders, default="").removeprefix(_RUN_FOLDER_PREFIX)
+        return max(folders, default="").removeprefix(RUN_FOLDER_PREFIX)

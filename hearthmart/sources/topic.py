@@ -91,7 +91,8 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send without keys. Kafka delivers at least once: a retried task may repeat messages."""
-        messages.select("value").write.format("kafka").options(**self._connection(), topic=self.name).save()
+        writer = messages.select("value").write.format("kafka").mode("append")
+        writer.options(**self._connection(), topic=self.name).save()
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(

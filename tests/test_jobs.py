@@ -4,6 +4,8 @@ import json
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hearthmart import cli
@@ -149,6 +151,20 @@ def test_a_csv_with_other_columns_lands_by_name(spark, tmp_path):
     assert rows_of(lake.read(LANDED_LISTINGS), "state", "price", "extra_fields") == [("A", "5", [("sold by", "Agent")])]
 
 
+def test_older_run_files_are_imported_once_under_the_stamp_in_their_name(spark, settings, tmp_path):
+    (tmp_path / "old").mkdir()
+    pq.write_table(pa.table({"price": [5.5], "bed": [2.5]}), tmp_path / "old" / "homes_20240101_020000.parquet")
+    pq.write_table(pa.table({"price": ["TBD"]}), tmp_path / "old" / "homes_20240102_020000.parquet")
+    command = ["import", settings, BRONZE_LISTINGS.name, f"{tmp_path}/old"]
+    assert (cli.main(command), cli.main(command)) == (0, 0)
+    landed = BRONZE_LISTINGS.read(spark, f"{tmp_path}/lake").select("run_id", "price", "bed")
+    assert_same_rows(landed, [("20240101_020000", "5.5", "2.0"), ("20240102_020000", "TBD", None)])
+
+    pq.write_table(pa.table({"price": ["1"]}), tmp_path / "old" / "undated.parquet")
+    with pytest.raises(ValueError, match="need a run_id"):
+        cli.main(command)
+
+
 def test_the_comparison_notices_every_kind_of_bad_copy(spark):
     rows = [("Oak Hill", 1, 0.1 + 0.2), ("Port", 2, None)]
     copies = [rows, [], [*rows, rows[0]], [("oak hill", 1, 0.1 + 0.2), rows[1]], [("Oak Hill", 1, 0.3), rows[1]]]

@@ -3,7 +3,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.streaming import DataStreamReader
 
 from hearthmart.sources import files
 from hearthmart.sources.compaction import compact_by_run
@@ -11,7 +14,7 @@ from hearthmart.sources.lake import RUN_ID_FORMAT, Lake, run_id_after
 from hearthmart.sources.scratch import materialize
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_LISTINGS
-from hearthmart.sources.topic import FolderTopic, kafka_rows_as_messages
+from hearthmart.sources.topic import FolderTopic, KafkaTopic, kafka_rows_as_messages
 from hearthmart.sources.warehouse import Warehouse
 from tests.support import START, assert_same_rows, bronze_listings, frame, listing, rows_of
 
@@ -81,6 +84,27 @@ def test_kafka_offsets_become_unique_across_partitions(spark):
     assert rows_of(kafka_rows_as_messages(connector_rows), "msg_offset") == [(7,), (2**48 + 7,), (2**48 + 8,)]
 
 
+def test_a_kafka_topic_hands_its_settings_to_the_connector(spark, monkeypatch):
+    class TellingConnector(DataSource):
+        """Stands in for the connector, and fails with the options it was given."""
+
+        def schema(self):
+            raise ValueError(sorted(self.options.items()))
+
+        def writer(self, schema, overwrite):
+            raise ValueError(schema.names, sorted(self.options.items()))
+
+    spark.dataSource.register(TellingConnector)
+    stand_ins = {"kafka": TellingConnector.name()}
+    for builder in (DataStreamReader, DataFrameWriter):
+        monkeypatch.setattr(builder, "format", lambda self, name, choose=builder.format: choose(self, stand_ins[name]))
+    topic = KafkaTopic(spark, "broker.example.org:9092", "feed", {"failOnDataLoss": "false"})
+    with pytest.raises(Exception, match="failondataloss.*broker.example.org.*earliest.*'subscribe', 'feed'"):
+        topic.stream()
+    with pytest.raises(Exception, match=r"\['value'\].*broker.example.org.*'topic', 'feed'"):
+        topic.publish(spark.sql("SELECT 1 AS key, X'00' AS value"), "today")
+
+
 def test_compaction_changes_the_files_but_no_row(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/lake")
     rows = bronze_listings(spark, [listing(city=" ", remarks="x" * 50_000), listing(price=None), listing(price=None)])
@@ -96,8 +120,24 @@ def test_compaction_changes_the_files_but_no_row(spark, tmp_path):
         assert_same_rows(BRONZE_LISTINGS.read_path(spark, folder), before)
     assert sorted(path.parts[-3] for path in Path(once).rglob("*.parquet")) == ["run_id=007", "run_id=20250301_020000"]
     assert "msg_offset" in spark.read.parquet(twice).columns
-    with pytest.raises(FileExistsError):
-        compact_by_run(spark, source, once)
+
+
+def test_a_stopped_compaction_goes_on_with_the_missing_runs(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("concat('r', id % 2 + 1) AS run_id", "string(id) AS price")
+    rows.write.partitionBy("run_id").parquet(str(source))
+    obstacle = source / "run_id=r2" / "obstacle.parquet"
+    obstacle.write_text("made unreadable for the test")
+    with pytest.raises(Exception, match="obstacle"):
+        compact_by_run(spark, str(source), str(target))
+    [finished] = target.rglob("*.parquet")
+
+    obstacle.unlink()
+    compact_by_run(spark, str(source), str(target), file_bytes=1)
+
+    assert list(target.glob("run_id=r1/*/*.parquet")) == [finished]
+    assert len(list(target.glob("run_id=r2/*/*.parquet"))) > 1
+    assert_same_rows(BRONZE_LISTINGS.read_path(spark, str(target)).select("run_id", "price"), rows_of(rows))
 
 
 def test_the_warehouse_returns_exactly_what_was_last_copied(spark):
