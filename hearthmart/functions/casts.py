@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?+)?+|\.{_DIGITS})(?:[eE][+-]?+{_DIGITS})?+"
 _NUMBER = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:nan|inf(?:inity)?+))\s*+\z"
-_PLAIN_NUMBER = r"\A[0-9.]++\z"
 _UNDERSCORE_OR_SIGN_OF_NAN = r"_|[+-](?=[nN])"
 _DAY = r"\A\s*+(?!0000)([0-9]{4}([-/])[0-9]{1,2}\2[0-9]{1,2})(?:\s|\z)"
 
+# Nearly all values are plain, and these patterns are several times cheaper than the full ones.
+_PLAIN_NUMBER = r"\A[0-9.]++\z"
+_PLAIN_DAY = r"\A[12][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
+
 # Adding a full 0.5 before truncating would round the largest double below 0.5 up to 1.
 _ALMOST_HALF = math.nextafter(0.5, 0)
 
 
 def to_number(text: Column) -> Column:
     """Read a double: digits with optional sign, point, exponent and underscores, or nan, inf and infinity."""
-    # Nearly all values are plain, and that pattern is several times cheaper than the full one.
     castable = F.when(text.rlike(_PLAIN_NUMBER), text).when(
         text.rlike(_NUMBER), F.regexp_replace(text, _UNDERSCORE_OR_SIGN_OF_NAN, "")
     )
@@ -37,4 +39,5 @@ def to_integer(text: Column) -> Column:
 
 def to_day(text: Column) -> Column:
     """Read a calendar day written year first with '-' or '/', ignoring whatever follows a space."""
-    return F.replace(F.regexp_extract(text, _DAY, 1), F.lit("/"), F.lit("-")).try_cast("date")
+    respelled = F.replace(F.regexp_extract(text, _DAY, 1), F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(_PLAIN_DAY), text).otherwise(respelled).try_cast("date")

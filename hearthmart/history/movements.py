@@ -1,56 +1,66 @@
 """How listings come, go and change their price from run to run.
 
-All take silver listings with their run_id and street, and most the `runs.run_calendar` of bronze.
+All take silver listings with their run_id and street, and the `runs.run_calendar` of bronze.
 Copies are collapsed before any window, so an address brings at most one row per run into it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmart.functions.numeric import finite_log
-from hearthmart.history.runs import in_neighbouring_runs
+from hearthmart.history.runs import in_neighbouring_runs, runs_as
 from hearthmart.marts.silver import ADDRESS, HAS_ADDRESS, HOME_FACTS
-from hearthmart.operators.frames import aggregate, hash_first
+from hearthmart.operators.frames import aggregate
 
 # A price that moves by more than this factor from one run to the next was mistyped in one of them.
 LARGEST_REAL_PRICE_FACTOR = 2
 
-_PER_ADDRESS = f"PARTITION BY {', '.join(ADDRESS)}"
+_RUNS_PER_MASK = 64
 
 
-def distinct_listings(listings: DataFrame) -> DataFrame:
-    """One row per set of copies, with the runs in which it was sent. A changed price is another listing."""
+def distinct_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per set of copies, with the runs in which it was sent. A changed price is another listing.
+
+    A set's runs are kept as bits, so counting them takes one large shuffle where a distinct count takes two.
+    """
     identity = [*ADDRESS, *HOME_FACTS]
-    sets = aggregate(listings, hash_first(identity), "collect_set(run_id) AS run_ids", "count(*) AS copies")
-    return sets.selectExpr(
-        *identity,
-        "array_min(run_ids) AS first_run_id",
-        "array_max(run_ids) AS last_run_id",
-        "bigint(size(run_ids)) AS runs",
-        "copies",
+    masks = aggregate(
+        listings.join(calendar, "run_id"),
+        [*identity, F.expr(f"run_no DIV {_RUNS_PER_MASK}")],
+        f"bit_or(shiftleft(1L, run_no % {_RUNS_PER_MASK})) AS mask",
+        "min(run_no) AS first_no",
+        "max(run_no) AS last_no",
+        "count(*) AS copies",
     )
-
-
-def _prices_per_run(listings: DataFrame) -> DataFrame:
-    prices = aggregate(listings.where(HAS_ADDRESS), ["run_id", *ADDRESS], "max(price) AS price")
-    return prices.where("price IS NOT NULL")
+    sets = aggregate(
+        masks,
+        identity,
+        "min(first_no) AS first_no",
+        "max(last_no) AS last_no",
+        "sum(bit_count(mask)) AS runs",
+        "sum(copies) AS copies",
+    )
+    named = sets.join(runs_as(calendar, "first"), "first_no").join(runs_as(calendar, "last"), "last_no")
+    return named.select(*identity, "first_run_id", "last_run_id", "runs", "copies")
 
 
 def price_periods(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per address, each stretch of consecutive runs at one price; `valid_to` is the run after it."""
-    in_order = f"OVER ({_PER_ADDRESS} ORDER BY run_no)"
+    # The hash speeds up the sort as in `hash_first`; as a column, it lets the aggregate reuse the shuffle.
+    address = ["address_hash", *ADDRESS]
+    in_order = f"OVER (PARTITION BY {', '.join(address)} ORDER BY run_no)"
     numbered = (
-        _prices_per_run(listings)
-        .join(calendar, "run_id")
+        aggregate(listings.where(HAS_ADDRESS).join(calendar, "run_id"), ["run_no", *ADDRESS], "max(price) AS price")
+        .where("price IS NOT NULL")
+        .withColumn("address_hash", F.xxhash64(*ADDRESS))
         .selectExpr("*", f"lag(run_no) {in_order} = run_no - 1 AND lag(price) {in_order} = price AS goes_on")
         .selectExpr("*", f"int(count_if(goes_on IS NOT TRUE) {in_order}) AS period_no")
     )
-    return aggregate(
-        numbered,
-        [*ADDRESS, "period_no"],
-        "max(price) AS price",
-        "min(run_id) AS valid_from",
-        "max_by(next_run_id, run_no) AS valid_to",
-        "count(*) AS runs",
+    periods = aggregate(numbered, [*address, "period_no", "price"], "min(run_no) AS first_no", "count(*) AS runs")
+    return (
+        periods.join(runs_as(calendar, "first"), "first_no")
+        .join(runs_as(calendar, "next"), F.expr("next_no = first_no + runs"), "left")
+        .selectExpr(*ADDRESS, "period_no", "price", "first_run_id AS valid_from", "next_run_id AS valid_to", "runs")
     )
 
 

@@ -66,20 +66,23 @@ def approx_addresses_by_run(spark: SparkSession, data_dir: str, state_dir: str |
     return incremental.estimated_addresses(store)
 
 
+def _listings_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_listings(spark, data_dir), run_calendar(BRONZE_LISTINGS.read(spark, data_dir))
+
+
 def dedupe_resent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct listing, with how often and in which runs it was sent."""
-    return movements.distinct_listings(read_listings(spark, data_dir))
+    return movements.distinct_listings(*_listings_and_calendar(spark, data_dir))
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price periods of each address."""
-    return movements.price_periods(read_listings(spark, data_dir), run_calendar(BRONZE_LISTINGS.read(spark, data_dir)))
+    return movements.price_periods(*_listings_and_calendar(spark, data_dir))
 
 
 def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and removed listings, price cuts and rises per state, from each run to the next."""
-    calendar = run_calendar(BRONZE_LISTINGS.read(spark, data_dir))
-    return movements.market_movement(read_listings(spark, data_dir), calendar)
+    return movements.market_movement(*_listings_and_calendar(spark, data_dir))
 
 
 def backfill_overview_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +92,7 @@ def backfill_overview_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of asking prices per state and run that follows the same homes, unmoved by what comes and goes."""
-    calendar = run_calendar(BRONZE_LISTINGS.read(spark, data_dir))
-    return movements.repeat_price_index(read_listings(spark, data_dir), calendar)
+    return movements.repeat_price_index(*_listings_and_calendar(spark, data_dir))
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:

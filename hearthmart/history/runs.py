@@ -11,6 +11,8 @@ from hearthmart.sources.snapshots import Snapshots
 
 # The table in which a store lists the runs that it has taken in.
 LEDGER = "runs"
+# Centuries of daily runs, and a calendar of a few megabytes. A longer one is left to adaptive execution.
+MOST_BROADCAST_RUNS = 100_000
 
 
 def run_ids(*tables: DataFrame) -> list[str]:
@@ -49,13 +51,19 @@ def without_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
 def run_calendar(*tables: DataFrame) -> DataFrame:
     """One row per run with its `run_no` from 1, its `previous_run_id` and its `next_run_id`."""
     runs = run_ids(*tables)
-    calendar = {
+    columns = {
         "run_id": pa.array(runs, pa.string()),
         "run_no": pa.array(range(1, len(runs) + 1), pa.int32()),
         "previous_run_id": pa.array([None, *runs][:-1], pa.string()),
         "next_run_id": pa.array([*runs, None][1:], pa.string()),
     }
-    return tables[0].sparkSession.createDataFrame(pa.table(calendar))
+    calendar = tables[0].sparkSession.createDataFrame(pa.table(columns))
+    return F.broadcast(calendar) if len(runs) <= MOST_BROADCAST_RUNS else calendar
+
+
+def runs_as(calendar: DataFrame, role: str) -> DataFrame:
+    """The calendar as `<role>_run_id` and `<role>_no`, for a join that turns one into the other."""
+    return calendar.selectExpr(f"run_id AS {role}_run_id", f"run_no AS {role}_no")
 
 
 def in_neighbouring_runs(rows: DataFrame, calendar: DataFrame) -> DataFrame:

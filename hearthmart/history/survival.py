@@ -6,6 +6,7 @@ Kaplan-Meier estimate counts those too, for as long as they have been watched.
 
 from pyspark.sql import DataFrame
 
+from hearthmart.history.runs import runs_as
 from hearthmart.operators.frames import aggregate
 
 
@@ -15,11 +16,9 @@ def time_on_market(current: DataFrame, calendar: DataFrame) -> DataFrame:
     Takes the rows of `current_listings`. Homes of the very first run are left out, since nobody knows
     when they came. Only the counts per length of stay, at most one row per run, meet in a window.
     """
-    first = calendar.where("run_no > 1").selectExpr("run_id AS first_run_id", "run_no AS first_no")
-    last = calendar.selectExpr("run_id AS last_run_id", "run_no AS last_no")
-    homes = current.join(first, "first_run_id").join(last, "last_run_id")
+    homes = current.join(runs_as(calendar, "first"), "first_run_id").join(runs_as(calendar, "last"), "last_run_id")
     stays = aggregate(
-        homes.selectExpr("state", "last_no - first_no + 1 AS runs_listed", "active"),
+        homes.where("first_no > 1").selectExpr("state", "last_no - first_no + 1 AS runs_listed", "active"),
         ["state", "runs_listed"],
         "count_if(NOT active) AS delisted",
         "count_if(active) AS still_listed",

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.history.current_listings import read_current_listings
 from hearthmart.history.indicator_history import read_indicator_history
-from hearthmart.history.movements import distinct_listings
+from hearthmart.history.queries import dedupe_resent_listings
 from hearthmart.learning import home_models
 from hearthmart.learning.anomalies import anomaly_scores
 from hearthmart.learning.forecast import forecast_series
 from hearthmart.learning.market_clusters import cluster_markets
 from hearthmart.marts import gold
-from hearthmart.marts.inputs import read_listings, read_totals
+from hearthmart.marts.inputs import read_totals
 from hearthmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -44,4 +44,4 @@ def forecast_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each distinct listing of any run is, and which field is most likely wrong."""
-    return anomaly_scores(distinct_listings(read_listings(spark, data_dir)))
+    return anomaly_scores(dedupe_resent_listings(spark, data_dir))

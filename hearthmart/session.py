@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bronze is text that costs far more to parse than to open, so small files are worth splitting.

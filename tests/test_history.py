@@ -118,3 +118,11 @@ def test_homes_that_are_still_listed_count_while_they_were_watched(spark, tmp_pa
     write_table(tmp_path, BRONZE_LISTINGS, homes)
     expected = [("S", 1, 1, 1, 4, 0.75), ("S", 2, 1, 0, 2, 0.375), ("S", 3, 0, 1, 1, 0.375)]
     assert_same_rows(queries.time_on_market(spark, str(tmp_path)), expected)
+
+
+def test_copies_are_counted_over_more_runs_than_one_mask_holds(spark, tmp_path):
+    runs = [f"r{number:03d}" for number in range(150)]
+    always = [listing(run_id=run, price=price) for run in runs for price in ("0", "-0.0")]
+    write_table(tmp_path, BRONZE_LISTINGS, always + [listing(run_id=run, street=None) for run in runs[62::64]])
+    found = queries.dedupe_resent_listings(spark, str(tmp_path)).select("first_run_id", "last_run_id", "runs", "copies")
+    assert_same_rows(found, [("r000", "r149", 150, 300), ("r062", "r126", 2, 2)])
