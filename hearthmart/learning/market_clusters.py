@@ -75,7 +75,8 @@ def cluster_markets(city_stats: DataFrame) -> DataFrame:
         return cities.selectExpr("*", "int(NULL) AS market_cluster", "double(NULL) AS distance")
     points = _standardised(cities)
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=CLUSTERS, seed=_SEED, maxIter=50, tol=0.01).fit(vectors)
+    # The block solver fails when it finds fewer centres than it was asked for.
+    model = KMeans(k=CLUSTERS, seed=_SEED, maxIter=50, tol=0.01, solver="row").fit(vectors)
     centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()])
     numbers = [sorted(means).index(mean) + 1 for mean in means]
     return points.withColumn("cluster", _nearest(centres)).select(
