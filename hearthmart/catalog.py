@@ -24,4 +24,5 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of the library, by name."""
     return queries_of(*(import_module(f"hearthmart.{package}.queries") for package in _PACKAGES))

@@ -16,4 +16,5 @@ def segment_number(bedrooms: Column) -> Column:
 
 
 def segment_label(number: Column) -> Column:
+    """The label of a `segment_number`."""
     return F.get(F.lit(list(SEGMENTS)), number)

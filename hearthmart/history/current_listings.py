@@ -36,6 +36,7 @@ def current_listings(bronze: DataFrame) -> DataFrame:
 
 
 def read_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `current_listings` of a data folder, computed from all its runs."""
     return current_listings(BRONZE_LISTINGS.read(spark, data_dir))
 
 

@@ -55,6 +55,7 @@ def indicator_history(observations: DataFrame) -> DataFrame:
 
 
 def read_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `indicator_history` of a data folder, computed from all its runs."""
     return indicator_history(read_observations(spark, data_dir))
 
 

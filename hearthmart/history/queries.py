@@ -4,8 +4,6 @@ Those that keep a stored table load the runs that are new to it in `lots` steps,
 own. The table is under `state_dir`, or in a scratch folder if none is given.
 """
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.history import incremental, movements, survival
@@ -17,10 +15,11 @@ from hearthmart.history.indicator_history import (
     revision_stats,
     stored_observations,
 )
-from hearthmart.history.runs import only_runs, pending_lots, run_calendar, run_ids, split_into_lots
+from hearthmart.history.runs import pending_lots, run_calendar
 from hearthmart.marts import gold
 from hearthmart.marts.inputs import Bronze, read_listings
 from hearthmart.marts.silver import stage_indicators
+from hearthmart.sources.lake import Lake
 from hearthmart.sources.scratch import scratch_folder
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
@@ -52,13 +51,22 @@ def incremental_price_stats(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
 ) -> DataFrame:
     """Keep the state price mart current. Each step is offered all lots so far and reads only the new one."""
-    listings, indicators = Bronze.read(spark, data_dir)
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for landed in accumulate(split_into_lots(run_ids(listings, indicators), lots)):
-        incremental.update_price_stats(store, only_runs(listings, landed), only_runs(indicators, landed))
+    for landed in incremental.as_it_grew(Bronze.read(spark, data_dir), lots):
+        incremental.update_price_stats(store, landed)
     return store.read(gold.PRICE_STATS)
 
 
+def incremental_gold_marts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
+) -> DataFrame:
+    """Keep all five marts current from new runs alone, and return the city mart with its exact medians."""
+    lake = Lake(spark, state_dir or scratch_folder(spark))
+    for landed in incremental.as_it_grew(Bronze.read(spark, data_dir), lots):
+        incremental.update_marts(lake, landed)
+    return lake.gold.read(gold.CITY_STATS)
+
+
 def approx_addresses_by_run(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Estimate each state's distinct addresses per run and so far, sketching only runs that are new."""
     store = Snapshots(spark, state_dir or scratch_folder(spark))

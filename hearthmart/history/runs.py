@@ -27,10 +27,12 @@ def split_into_lots(runs: Sequence[str], lots: int) -> list[list[str]]:
 
 
 def pending_lots(store: Snapshots, bronze: DataFrame, lots: int) -> list[DataFrame]:
-    """The runs that `store` has not taken in yet, in up to `lots` lots. A new store always gets one."""
+    """The runs that `store` has not taken in yet, in up to `lots` lots. A new store gets one even if empty."""
     known = [] if store.is_empty() else run_ids(store.read(LEDGER))
     pending = [lot for lot in split_into_lots(run_ids(without_runs(bronze, known)), lots) if lot]
-    return [only_runs(bronze, lot) for lot in pending] if pending or known else [bronze]
+    if not pending and not known:
+        return [bronze]
+    return [only_runs(bronze, lot) for lot in pending]
 
 
 def extended_ledger(store: Snapshots, rows: DataFrame, ledger: str = LEDGER) -> DataFrame:

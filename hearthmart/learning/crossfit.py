@@ -25,11 +25,14 @@ STATE_PRIOR_HOMES = 5.0
 
 
 class LinearModel(NamedTuple):
+    """One coefficient per term, and the typical size of what they leave unexplained."""
+
     coefficients: list[float]
     residual_deviation: float
 
 
 def fold_of_address() -> Column:
+    """A fold number that depends on the address alone, so it is the same in every pass and every run."""
     return F.pmod(F.xxhash64(*ADDRESS), F.lit(FOLDS)).cast("int")
 
 

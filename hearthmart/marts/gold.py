@@ -94,9 +94,8 @@ def affordability(totals: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def all_marts(listings: DataFrame, observations: DataFrame) -> dict[str, DataFrame]:
-    """The five marts by name. Silver is scanned once, right now, into the totals and rates they share."""
-    totals, rates = materialize_all(roll_up(listing_totals(listings), MART_GRAIN), current_rates(observations))
+def marts_from(totals: DataFrame, rates: DataFrame) -> dict[str, DataFrame]:
+    """The five marts by name, from stored totals at `MART_GRAIN`."""
     return {
         PRICE_STATS: price_stats(totals, rates),
         CITY_STATS: city_stats(totals),
@@ -106,6 +105,11 @@ def all_marts(listings: DataFrame, observations: DataFrame) -> dict[str, DataFra
     }
 
 
+def all_marts(listings: DataFrame, observations: DataFrame) -> dict[str, DataFrame]:
+    """The five marts by name. Silver is scanned once, right now, into the totals and rates they share."""
+    return marts_from(*materialize_all(roll_up(listing_totals(listings), MART_GRAIN), current_rates(observations)))
+
+
 def in_display_order(name: str, mart: DataFrame) -> DataFrame:
     """Sort a mart for reading, since stored tables keep no order."""
     return mart.orderBy(F.asc_nulls_last(_DISPLAY_ORDER[name])) if name in _DISPLAY_ORDER else mart

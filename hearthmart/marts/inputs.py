@@ -22,9 +22,11 @@ class Bronze(NamedTuple):
         return cls(BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir))
 
     def silver_views(self) -> dict[str, DataFrame]:
+        """The two silver views by name; nothing is computed yet."""
         return {LISTINGS_VIEW: stage_listings(self.listings), INDICATORS_VIEW: stage_indicators(self.indicators)}
 
     def gold_marts(self) -> dict[str, DataFrame]:
+        """The five marts by name, after one scan of both tables."""
         return all_marts(stage_listings(self.listings), stage_indicators(self.indicators, "run_id"))
 
 
@@ -39,8 +41,10 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver listings as totals of one listing each, ready to be rolled up."""
     return listing_totals(read_listings(spark, data_dir))
 
 
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one row of `current_rates`."""
     return current_rates(read_observations(spark, data_dir))

@@ -17,6 +17,7 @@ from hearthmart.operators.quantiles import exact_quantiles
 # Each averaged quantity, and the decimals to which its mean is reported.
 _MEAN_DECIMALS = {"price": 2, "price_per_sqft": 2, "bedrooms": 1, "sqft": 0, "acre_lot": 3}
 SUMMED_TOTALS = ("total_listings", *(f"{name}_{part}" for name in _MEAN_DECIMALS for part in ("sum", "count")))
+TOTALS = (*SUMMED_TOTALS, "min_price", "max_price")
 
 # The coarsest grain from which all five marts, medians included, can still be built.
 MART_GRAIN = ("state", "city", "segment", "price")
@@ -58,6 +59,7 @@ def mean(quantity: str) -> Column:
 
 
 def round_median(medians: DataFrame) -> DataFrame:
+    """Round `median_price` to cents, as the marts report it."""
     return medians.withColumn("median_price", round_scaled(F.col("median_price"), _MEAN_DECIMALS["price"]))
 
 

@@ -43,12 +43,14 @@ class Settings:
 
     lake: str
     sources: SourceFiles
+    incremental: bool = False
     bytes_per_batch: int | None = None
     kafka: dict[str, Any] | None = field(default=None, repr=False)
     warehouse: dict[str, Any] | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, path: str) -> "Settings":
+        """Read a settings file; any fault in it raises SettingsError."""
         try:
             with open(path, "rb") as file:
                 values = _expand(tomllib.load(file))
@@ -63,7 +65,7 @@ class Settings:
             topic = self._topic(spark)
         except TypeError as error:
             raise SettingsError(f"a connection has a missing or unknown key: {error}") from error
-        return DailyJob(self.sources, topic, Lake(spark, self.lake), warehouse)
+        return DailyJob(self.sources, topic, Lake(spark, self.lake), warehouse, self.incremental)
 
     def _topic(self, spark: SparkSession) -> Topic:
         if self.kafka:

@@ -22,6 +22,7 @@ INDICATORS = "indicators"
 
 
 def envelope_type(payload_type: str) -> str:
+    """The Spark type of an envelope whose payload is parsed as `payload_type`."""
     return f"struct<source: string, series_id: string, payload: {payload_type}>"
 
 

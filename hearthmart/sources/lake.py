@@ -38,6 +38,11 @@ class Lake:
         """The five marts, which are always published together."""
         return Snapshots(self.spark, f"{self.root}/gold")
 
+    @property
+    def totals(self) -> Snapshots:
+        """What incremental updates of the marts remember of the runs so far."""
+        return Snapshots(self.spark, f"{self.root}/totals")
+
     @property
     def audits(self) -> Snapshots:
         """One version per audit, with its quarantined rows and check results."""

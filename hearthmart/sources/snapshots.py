@@ -27,12 +27,14 @@ class Snapshots:
     root: str
 
     def versions(self) -> list[int]:
+        """The numbers of the published versions, oldest first."""
         return [int(name) for name in files.children(self.spark, self.root) if name.isdigit()]
 
     def is_empty(self) -> bool:
         return not self.versions()
 
     def read(self, name: str) -> DataFrame:
+        """One table of the last version. Later versions do not change the returned frame."""
         return self.spark.read.parquet(f"{self._current_folder()}/{name}")
 
     def read_all(self) -> dict[str, DataFrame]:

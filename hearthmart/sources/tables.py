@@ -31,6 +31,8 @@ OBSERVATION_FIELDS = ("date", "value", "realtime_start", "realtime_end")
 
 @dataclass(frozen=True)
 class Table:
+    """A table's name and the Spark types of its columns, in order."""
+
     name: str
     column_types: dict[str, str]
 

@@ -13,6 +13,8 @@ from hearthmart.sources.tables import TOPIC_MESSAGES
 
 # The size of a micro-batch unless one is set.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# By default Spark silently ignores a file that is a week older than the newest, such as a restored one.
+_ANY_FILE_AGE = "36500d"
 # Spark's default for the least amount of a file that is given a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Kafka counts offsets per partition; the partition number goes into the bits above these.
@@ -20,6 +22,8 @@ _KAFKA_OFFSET_BITS = 48
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send the binary column `value` as the named delivery."""
 
@@ -62,7 +66,8 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         """A backlog comes in several micro-batches, so each fits the cluster and a stop loses little work."""
         batch_bytes = self.bytes_per_batch or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self._spread(self._load(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)))
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+        return self._spread(self._load(reader))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(TOPIC_MESSAGES.schema).parquet(self.path, recursiveFileLookup=True)

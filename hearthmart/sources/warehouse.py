@@ -63,6 +63,7 @@ class Warehouse:
 
     @property
     def stores_non_finite(self) -> bool:
+        """Whether the database holds NaN and the infinities as they are."""
         return self.url.startswith("jdbc:postgresql:")
 
     def replace(self, name: str, rows: DataFrame) -> None:

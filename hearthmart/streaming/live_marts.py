@@ -23,7 +23,8 @@ def live_price_stats(messages: DataFrame, state_dir: str) -> DataFrame:
 def live_latest_indicators(messages: DataFrame, state_dir: str) -> DataFrame:
     """The newest observation of each series. A late copy of an old value never replaces its revision."""
     latest = latest_observations(streamed_observations(messages), TOPIC_ORDER)
-    return keep_aggregate(latest.select("series_id", "observation_date", "indicator_value", "msg_offset"), state_dir)
+    shown = latest.select("series_id", "observation_date", "indicator_value", "msg_offset")
+    return keep_aggregate(shown, state_dir, state_partitions=None)
 
 
 def _reprice(groups: DataFrame) -> DataFrame:

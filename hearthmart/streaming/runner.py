@@ -4,7 +4,9 @@ After a stop Spark repeats the last unfinished batch, so both sinks make a repea
 here sets a watermark: a message counts however late it is.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +17,36 @@ from hearthmart.operators.frames import empty_frame
 from hearthmart.sources import files
 from hearthmart.sources.snapshots import Snapshots
 
+# Enough for groups such as states or minutes. Each partition is a state store that commits in every batch.
+FEW_STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream keeps the shuffle partitions that its session has when it starts; there is no other way to set them."""
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 def catch_up(
-    stream: DataFrame, state_dir: str, handle_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    state_dir: str,
+    handle_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass everything unread to `handle_batch` and return. Progress is recorded after each batch."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(availableNow=True)
+    with _starting_with(stream.sparkSession, state_partitions):
+        query = writer.start(checkpointLocation=f"{state_dir}/progress")
     try:
         query.awaitTermination()
     finally:
@@ -34,11 +54,15 @@ def catch_up(
 
 
 def keep_aggregate(
-    aggregated: DataFrame, state_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
+    aggregated: DataFrame,
+    state_dir: str,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    state_partitions: int | None = FEW_STATE_PARTITIONS,
 ) -> DataFrame:
-    """Bring a streaming aggregate with few groups up to date, store it whole after each batch, and return it.
+    """Bring a streaming aggregate up to date, store it whole after each batch, and return it.
 
-    `finish` derives the stored result from the groups with steps that a stream doesn't allow.
+    `finish` derives the stored result from the groups with steps that a stream doesn't allow. If the
+    groups grow with the data, pass None as `state_partitions` to use all of the session's.
     """
     spark = aggregated.sparkSession
     store = Snapshots(spark, f"{state_dir}/tables")
@@ -48,7 +72,7 @@ def keep_aggregate(
             result = finish(files.write_and_reopen(groups, f"{folder}/groups")) if finish else groups
             result.write.parquet(f"{folder}/result")
 
-    catch_up(aggregated, state_dir, publish, "complete")
+    catch_up(aggregated, state_dir, publish, "complete", state_partitions)
     if store.is_empty():
         publish(empty_frame(spark, aggregated.schema), 0)
     return store.read("result")
@@ -63,6 +87,7 @@ class BatchLog:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, unless an earlier attempt at that batch has."""
         files.write_once(rows, f"{self.root}/batch={batch_id}")
 
     def is_empty(self) -> bool:

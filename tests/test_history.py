@@ -8,10 +8,11 @@ from hearthmart.history import incremental, queries
 from hearthmart.history.current_listings import merge_listings, stored_listings
 from hearthmart.history.indicator_history import merge_observations, stored_observations
 from hearthmart.history.runs import only_runs, split_into_lots
-from hearthmart.marts.inputs import read_observations
+from hearthmart.marts.gold import MART_NAMES
+from hearthmart.marts.inputs import Bronze, read_observations
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.snapshots import Snapshots
-from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
+from hearthmart.sources.tables import BRONZE_LISTINGS
 from tests.odd_tables import RUNS
 from tests.support import assert_matches_sql, assert_same_rows, bronze_listings, listing, rows_of, run_sql, write_table
 
@@ -54,19 +55,29 @@ def test_indicator_history(spark, odd_data_dir, store):
 
 
 def test_incremental_price_stats(spark, odd_data_dir, store):
-    bronze = [table.read(spark, odd_data_dir) for table in (BRONZE_LISTINGS, BRONZE_INDICATORS)]
+    bronze = Bronze.read(spark, odd_data_dir)
     for lot in SHUFFLED_LOTS:
-        incremental.update_price_stats(store, *(only_runs(table, lot) for table in bronze))
+        incremental.update_price_stats(store, Bronze(*(only_runs(table, lot) for table in bronze)))
     assert_matches_sql(store.read("gold_price_stats"), sql_for("gold_price_stats"), odd_data_dir)
 
 
+def test_all_five_marts_equal_a_full_rebuild(spark, odd_data_dir, tmp_path):
+    bronze, lake = Bronze.read(spark, odd_data_dir), Lake(spark, str(tmp_path))
+    for lot in SHUFFLED_LOTS:
+        incremental.update_marts(lake, Bronze(*(only_runs(table, lot) for table in bronze)))
+    for name in MART_NAMES:
+        assert_matches_sql(lake.gold.read(name), sql_for(name), odd_data_dir)
+
+
 def test_an_update_does_not_open_the_files_of_old_runs(spark, tmp_path, store):
     lake = Lake(spark, str(tmp_path))
     for run_id, price in (("r1", 100), ("r2", 300)):
         lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing(price=price)]).drop("run_id"), run_id, 0)
-        incremental.update_price_stats(store, lake.read(BRONZE_LISTINGS), lake.read(BRONZE_INDICATORS))
+        incremental.update_price_stats(store, Bronze.read(spark, lake.root))
+        incremental.update_marts(lake, Bronze.read(spark, lake.root))
         make_run_unreadable(tmp_path, run_id)
     assert rows_of(store.read("gold_price_stats"), "total_listings", "avg_price") == [(2, 200.0)]
+    assert rows_of(lake.gold.read("gold_city_stats"), "total_listings", "median_price") == [(2, 200.0)]
 
 
 def test_address_estimates_are_within_five_percent(spark, medium_data_dir, store):

@@ -78,6 +78,17 @@ def test_a_day_with_listings_and_a_day_without(spark, settings, tmp_path, caplog
     assert "Oak, Town of" in capsys.readouterr().out
 
 
+def test_an_incremental_job_counts_each_run_once_even_if_its_step_is_repeated(spark, settings, tmp_path):
+    Path(settings).write_text(f"incremental = true\n{Path(settings).read_text()}")
+    job = Settings.load(settings).daily_job(spark)
+    assert job.run() == Gate.PASSED
+    land_rate(tmp_path, "3.0")
+    job.run(stop_after=Step.REBUILD)
+    assert cli.main(["rebuild", settings]) == 0
+    assert job.lake.totals.versions() == [1, 2, 3]
+    assert rows_of(job.lake.gold.read(gold.MARKET_OVERVIEW), "total_listings", "current_mortgage_rate") == [(4, 3.0)]
+
+
 def test_a_failed_step_skips_the_rest_and_the_restart_repeats_nothing(spark, settings, tmp_path, monkeypatch):
     (tmp_path / "listings.csv").write_text("0.5,,,,,,A\n")
     job, steps, run_step = Settings.load(settings).daily_job(spark), [], DailyJob.run_step

@@ -1,5 +1,6 @@
 """Streaming results don't depend on arrival order, on how the stream is cut, or on restarts."""
 
+import os
 import random
 from collections import Counter
 
@@ -14,6 +15,7 @@ from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, REJECT
 from hearthmart.sources.topic import FolderTopic
 from hearthmart.streaming import queries
 from hearthmart.streaming.drain import drain
+from hearthmart.streaming.runner import FEW_STATE_PARTITIONS
 from tests.odd_tables import odd_messages
 from tests.support import assert_matches_sql, deliver, listing_message, message, observation_message, rows_of
 
@@ -123,3 +125,18 @@ def test_a_late_price_corrects_the_changes_after_it_and_leaves_the_earlier_ones(
     assert changes((5, 80), (7, 80)) == [(2, 100, 90), (5, 90, 80)]
     assert changes((8, "TBD")) == [(2, 100, 90), (5, 90, 80)]
     assert changes((9, 85)) == [(2, 100, 90), (5, 90, 80), (9, 80, 85)]
+
+
+def test_a_restored_file_counts_and_few_groups_get_few_state_stores(spark, tmp_path, topic_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    deliver(topic_dir, [message(0, listing_message(price=1, state="S"))])
+    queries.stream_price_stats(session, str(tmp_path), f"{tmp_path}/state")
+    deliver(topic_dir, [message(1, listing_message(price=3, state="S"))])
+    os.utime(topic_dir / "lot1.parquet", (1, 1))
+
+    stats = queries.stream_price_stats(session, str(tmp_path), f"{tmp_path}/state")
+
+    assert rows_of(stats, "total_listings", "avg_price") == [(2, 2.0)]
+    assert len(list(tmp_path.glob("state/progress/state/0/[0-9]*"))) == FEW_STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
