@@ -7,8 +7,11 @@ from hearthmart.functions.places import clean_street, house_number, place_key, z
 from hearthmart.marts.silver import ADDRESS, CITY, HAS_CITY
 from hearthmart.operators.components import with_component_aggregates
 from hearthmart.operators.frames import aggregate
+from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
+STREETS_PER_TASK = 200_000
+
 
 def main_spellings(listings: DataFrame) -> DataFrame:
     """Map each spelling of a state and city to the spelling of that place with the most listings."""
@@ -72,24 +75,31 @@ def market_areas(listings: DataFrame) -> DataFrame:
     )
 
 
+def _wildcard_patterns(nodes: DataFrame) -> DataFrame:
+    """Each `node` once per `pattern`: with a wildcard in place of one character, between two or at an end."""
+    # A street has dozens of patterns, so a task takes far fewer streets than their size suggests.
+    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, nodes.count() // STREETS_PER_TASK)
+    return (
+        nodes.repartition(tasks, "graph", "node")
+        .selectExpr("*", "explode(sequence(0, 2 * length(node))) AS cut")
+        # A full stop can be the wildcard, because cleaning has removed them all.
+        .selectExpr("*", "concat(left(node, cut DIV 2), '.', substr(node, (cut + 3) DIV 2)) AS pattern")
+    )
+
+
 def _one_edit_edges(streets: DataFrame) -> DataFrame:
-    """Edges that connect the cleaned streets (`node`) of a `graph` that are one edit apart.
+    """Edges that connect the cleaned streets (`node`) of a `graph` that are at most one edit apart.
 
-    A pattern is a street with a wildcard in place of one character or between two. Two streets share
-    a pattern exactly if they are at most one edit apart, so patterns serve as nodes that join them.
+    Two streets share a wildcard pattern exactly if they are that close, so patterns serve as nodes that
+    join them. Patterns that nobody shares are weeded out by their hash; a collision only spares one.
     """
-    with_company = streets.join(materialize(streets.groupBy("graph").count().where("count > 1")), "graph", "semi")
-    # A full stop can be the wildcard, because cleaning has removed them all.
-    pattern = "concat(left(node, cut DIV 2), '.', substr(node, (cut + 3) DIV 2))"
-    patterns = (
-        materialize(aggregate(with_company, ["graph", "node"], "count(*) AS spellings"))
-        .selectExpr("*", "explode(sequence(0, 2 * length(node))) AS cut")
-        .withColumn("target", F.expr(f"concat('.', md5({pattern}))"))
-    )
+    with_company = Lookup(streets.groupBy("graph").count().where("count > 1"), ["graph"]).attach_to(streets)
+    nodes = materialize(aggregate(with_company, ["graph", "node"], "count(*) AS spellings"))
+    patterns = _wildcard_patterns(nodes).withColumn("hash", F.xxhash64("graph", "pattern"))
     # Spellings that are equal once cleaned share all their patterns; one of them is enough as their edge.
-    sharers = aggregate(patterns, ["graph", "target"], "sum(if(cut = 0, spellings, 1)) AS sharers")
-    shared = patterns.join(materialize(sharers.where("sharers > 1")), ["graph", "target"], "semi")
-    return shared.selectExpr("graph", "node AS source", "target")
+    sharers = aggregate(patterns, ["hash"], "sum(if(cut = 0, spellings, 1)) AS sharers")
+    shared = patterns.join(materialize(sharers.where("sharers > 1")), "hash", "semi")
+    return shared.selectExpr("graph", "node AS source", "pattern AS target")
 
 
 def relisted_homes(current: DataFrame) -> DataFrame:
