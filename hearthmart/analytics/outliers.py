@@ -27,12 +27,12 @@ def city_price_outliers(listings: DataFrame) -> DataFrame:
     return judged.where("side IS NOT NULL")
 
 
-def _clip_once(counts: DataFrame, limits: DataFrame) -> DataFrame:
+def _clip_once(prices: DataFrame) -> DataFrame:
     """Describe each state's prices within its `low` and `high` limits, and narrow the limits for the next pass.
 
     Moments are taken around the `centre` of the pass before, where they lose no precision.
     """
-    within = counts.join(limits, "state").where("log_price BETWEEN low AND high")
+    within = prices.where("NOT settled AND log_price BETWEEN low AND high")
     kept = aggregate(
         within.withColumn("offset", F.expr("log_price - centre")),
         ["state", "listings", "low", "high", "centre"],
@@ -63,20 +63,20 @@ def sigma_clipped_prices(listings: DataFrame) -> DataFrame:
     priced = listings.where("state IS NOT NULL").where(is_positive_finite("price"))
     counts = aggregate(priced, ["state", "price"], "count(*) AS copies")
     counts = materialize(counts.withColumn("log_price", F.ln("price")))
-    limits = aggregate(
+    unclipped = aggregate(
         counts,
         ["state"],
         "sum(copies) AS listings",
         "min(log_price) AS low",
         "max(log_price) AS high",
         "sum(copies * log_price) / sum(copies) AS centre",
+        "false AS settled",
     )
-    limits = materialize(limits)
+    states = Lookup(unclipped, ["state"])
     settled: list[DataFrame] = []
-    while not settled or not limits.isEmpty():
-        states = materialize(_clip_once(counts, limits))
-        settled.append(states.where("settled").withColumn("rounds", F.lit(len(settled))))
-        limits = states.where("NOT settled").select(*limits.columns)
+    while not settled or not states.table.where("NOT settled").isEmpty():
+        states = Lookup(_clip_once(states.attach_to(counts)), ["state"])
+        settled.append(states.table.where("settled").withColumn("rounds", F.lit(len(settled))))
     return union_all(settled).selectExpr(
         "state", "kept", "listings - kept AS removed", "rounds", "avg_price", "min_price", "max_price"
     )

@@ -19,21 +19,21 @@ PARTS = 10_000
 
 
 class Lookup:
-    """A table with at most one row per value of `keys`, computed once and ready to be joined."""
+    """A `table` with at most one row per value of `keys`, computed once and ready to be joined."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
         path = f"{scratch_folder(spark)}/lookup"
         self._keys = list(keys)
-        self._table = files.write_and_reopen(table, path)
+        self.table = files.write_and_reopen(table, path)
         self._is_small = files.size_in_bytes(spark, path) <= broadcast_threshold(spark)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An "inner" or "left" join of `rows` with the table. If that is large, `rows` are read twice."""
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
+            return rows.join(F.broadcast(self.table), self._keys, how)
         hot_keys = F.broadcast(self._hot_keys(rows))
-        rows, table = (side.join(hot_keys, self._keys, "left").fillna({"_parts": 1}) for side in (rows, self._table))
+        rows, table = (side.join(hot_keys, self._keys, "left").fillna({"_parts": 1}) for side in (rows, self.table))
         # The partition number spreads even identical rows and, unlike a random one, is the same in a retried task.
         salted = rows.withColumn("_part", F.spark_partition_id() % F.col("_parts")).drop("_parts")
         copies = table.withColumn("_part", F.expr("explode(sequence(0, _parts - 1))")).drop("_parts")

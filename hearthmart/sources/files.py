@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN_PREFIXES = ("_", ".")
+# Spark's default for the least amount of a file that is given a task of its own.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +39,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def spread_if_small(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
+    """Deal the rows read from `path` out to all cores if it is too small for Spark to split.
+
+    This is for compressed JSON, which costs far more to parse than to move. Large input is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = exists(spark, path) and size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2
+    return rows.repartition(cores, unique_key) if is_small else rows
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

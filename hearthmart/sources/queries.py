@@ -5,7 +5,7 @@ Unusable input is stored under `state_dir`, or in a scratch folder if none is gi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.sources import envelopes, listing_csv, series
+from hearthmart.sources import envelopes, files, listing_csv, series
 from hearthmart.sources.rejects import FAILED_RESPONSES, REJECTED_LINES, report_rejects
 from hearthmart.sources.repair import repaired_messages
 from hearthmart.sources.scratch import scratch_folder
@@ -25,16 +25,21 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_csv.rejected_lines(LISTING_CSV_LINES.read(spark, data_dir))
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = SERIES_RESPONSES.read(spark, data_dir)
+    return series.parse_responses(files.spread_if_small(responses, SERIES_RESPONSES.path(data_dir), "response_id"))
+
+
 def unpack_series_responses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per observation in the series service's answers."""
-    responses = series.parse_responses(SERIES_RESPONSES.read(spark, data_dir))
+    responses = _parsed_responses(spark, data_dir)
     report_rejects(series.failed_responses(responses), state_dir or scratch_folder(spark), FAILED_RESPONSES)
     return series.observation_rows(responses)
 
 
 def failed_series_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the series service that are unusable, each with its reason."""
-    return series.failed_responses(series.parse_responses(SERIES_RESPONSES.read(spark, data_dir)))
+    return series.failed_responses(_parsed_responses(spark, data_dir))
 
 
 def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:

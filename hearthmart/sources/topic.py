@@ -15,8 +15,6 @@ from hearthmart.sources.tables import TOPIC_MESSAGES
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # By default Spark silently ignores a file that is a week older than the newest, such as a restored one.
 _ANY_FILE_AGE = "36500d"
-# Spark's default for the least amount of a file that is given a task of its own.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Kafka counts offsets per partition; the partition number goes into the bits above these.
 _KAFKA_OFFSET_BITS = 48
 
@@ -73,11 +71,7 @@ class FolderTopic:
         return reader.schema(TOPIC_MESSAGES.schema).parquet(self.path, recursiveFileLookup=True)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Decoding costs far more than moving the bytes, so a topic too small to split is dealt out instead."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.path) < cores * _SMALLEST_SPLIT_BYTES / 2:
-            return messages.repartition(cores, "msg_offset")
-        return messages
+        return files.spread_if_small(messages, self.path, "msg_offset")
 
     def _next_offset(self) -> int:
         if not self.last_delivery():

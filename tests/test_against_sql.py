@@ -16,7 +16,7 @@ def test_query_equals_its_sql(spark, odd_data_dir, small_data_dir, empty_data_di
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, sql_for(name), data_dir)
         plan = physical_plan(result)
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
     run_concurrently(spark, check, [odd_data_dir, small_data_dir, empty_data_dir])
 

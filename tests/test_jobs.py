@@ -1,4 +1,4 @@
-"""The jobs of several steps, through the command line where they have one."""
+"""The jobs of several steps, through the command line where they have one. All input is made up."""
 
 import json
 import uuid

@@ -1,4 +1,7 @@
-"""Streaming results don't depend on arrival order, on how the stream is cut, or on restarts."""
+"""Streaming results don't depend on arrival order, on how the stream is cut, or on restarts.
+
+The messages, the damaged ones too, are made up for the tests.
+"""
 
 import os
 import random
