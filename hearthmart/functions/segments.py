@@ -12,7 +12,8 @@ UNKNOWN_SEGMENT = SEGMENTS.index("Unknown")
 def segment_number(bedrooms: Column) -> Column:
     """Counts without a segment of their own, negative ones too, fall into the largest."""
     own_segment = F.when(bedrooms.between(0, LARGEST_SEGMENT), bedrooms)
-    return own_segment.when(bedrooms.isNotNull(), LARGEST_SEGMENT).otherwise(UNKNOWN_SEGMENT)
+    # Spark knows that this form is never null, so a join on it adds no filter that would parse `bedrooms` again.
+    return F.coalesce(own_segment.when(bedrooms.isNotNull(), LARGEST_SEGMENT), F.lit(UNKNOWN_SEGMENT))
 
 
 def segment_label(number: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.history.runs import LEDGER, extended_ledger
 from hearthmart.marts.silver import ADDRESS, HAS_ADDRESS, HOME_FACTS, stage_listings
-from hearthmart.operators.frames import aggregate, hash_first, with_constants
+from hearthmart.operators.frames import aggregate, with_constants
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_LISTINGS
 
@@ -21,7 +21,7 @@ def _versions(bronze: DataFrame) -> DataFrame:
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
     packed = versions.withColumn("version", F.struct("last_run_id", *HOME_FACTS))
-    addresses = aggregate(packed, hash_first(ADDRESS), "max(version) AS newest", "min(first_run_id) AS first_run_id")
+    addresses = aggregate(packed, ADDRESS, "max(version) AS newest", "min(first_run_id) AS first_run_id")
     return addresses.select(*ADDRESS, *(f"newest.{fact}" for fact in HOME_FACTS), "first_run_id", "newest.last_run_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.numeric import is_finite
 from hearthmart.history.runs import LEDGER, extended_ledger
 from hearthmart.marts.inputs import read_observations
-from hearthmart.operators.frames import aggregate, filter_barrier, hash_first
+from hearthmart.operators.frames import aggregate, filter_barrier
 from hearthmart.sources.snapshots import Snapshots
 
 _KEY = ("series_id", "observation_date")
@@ -35,7 +35,7 @@ def _combine(versions: DataFrame) -> DataFrame:
     earliest = "min(struct(first_run_id, NOT isnan(original_value), -original_value, original_value))"
     return aggregate(
         versions,
-        hash_first(_KEY),
+        _KEY,
         "max(struct(last_run_id, indicator_value)) AS latest",
         f"{earliest} AS earliest",
         "bool_or(revised) OR min(indicator_value) <> max(indicator_value) AS revised",

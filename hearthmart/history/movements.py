@@ -46,17 +46,14 @@ def distinct_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def price_periods(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per address, each stretch of consecutive runs at one price; `valid_to` is the run after it."""
-    # The hash speeds up the sort as in `hash_first`; as a column, it lets the aggregate reuse the shuffle.
-    address = ["address_hash", *ADDRESS]
-    in_order = f"OVER (PARTITION BY {', '.join(address)} ORDER BY run_no)"
+    in_order = f"OVER (PARTITION BY {', '.join(ADDRESS)} ORDER BY run_no)"
     numbered = (
         aggregate(listings.where(HAS_ADDRESS).join(calendar, "run_id"), ["run_no", *ADDRESS], "max(price) AS price")
         .where("price IS NOT NULL")
-        .withColumn("address_hash", F.xxhash64(*ADDRESS))
         .selectExpr("*", f"lag(run_no) {in_order} = run_no - 1 AND lag(price) {in_order} = price AS goes_on")
         .selectExpr("*", f"int(count_if(goes_on IS NOT TRUE) {in_order}) AS period_no")
     )
-    periods = aggregate(numbered, [*address, "period_no", "price"], "min(run_no) AS first_no", "count(*) AS runs")
+    periods = aggregate(numbered, [*ADDRESS, "period_no", "price"], "min(run_no) AS first_no", "count(*) AS runs")
     return (
         periods.join(runs_as(calendar, "first"), "first_no")
         .join(runs_as(calendar, "next"), F.expr("next_no = first_no + runs"), "left")

@@ -13,14 +13,6 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], *expressions: str)
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
-def hash_first(keys: Sequence[str]) -> list[Column | str]:
-    """`keys` after their hash, for aggregates and windows that sort. The groups stay the same.
-
-    Spark's sort is fast only while the first bytes of the first key differ, which a state's don't.
-    """
-    return [F.xxhash64(*keys), *keys]
-
-
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

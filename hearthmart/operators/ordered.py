@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmart.operators.frames import aggregate, hash_first
+from hearthmart.operators.frames import aggregate
 
 BANDS_PER_E_FOLD = 512
 _ABOVE_ALL_LOGARITHMS = 710.0
@@ -71,7 +71,7 @@ def with_previous(
     """
     marked = rows.withColumns({name: F.lit(None), "_aside": F.lit(None).cast("bigint")})
     for block in (*blocks, F.lit(True)):
-        part = Window.partitionBy(*hash_first(keys), block, "_aside").orderBy(*order)
+        part = Window.partitionBy(*keys, block, "_aside").orderBy(*order)
         before, after = F.lag(value).over(part), F.lead(value).over(part)
         aside = F.when(before.isNotNull() & after.isNotNull(), F.xxhash64(*order))
         marked = marked.withColumns({name: F.coalesce(name, before), "_aside": F.coalesce("_aside", aside)})

@@ -14,7 +14,7 @@ from hearthmart.functions.mortgage import affordability_tier, quoted_payment
 from hearthmart.functions.numeric import is_finite
 from hearthmart.marts.indicators import TOPIC_ORDER, mortgage_rate_literal
 from hearthmart.marts.silver import ADDRESS, CITY, HAS_ADDRESS, HOME_FACTS
-from hearthmart.operators.frames import aggregate, hash_first
+from hearthmart.operators.frames import aggregate
 from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.ordered import with_previous
 from hearthmart.sources.snapshots import Snapshots
@@ -76,7 +76,7 @@ def _redo_since(minute: int, turning_points: DataFrame, prices: DataFrame) -> Da
     """Keep the turning points before `minute`, and find the later ones anew from the prices then in force."""
     is_recent = F.col("minute") >= minute
     settled = turning_points.where(~is_recent)
-    in_force = aggregate(settled, hash_first(ADDRESS), "max(struct(sent_at, msg_offset, minute, price)) AS last")
+    in_force = aggregate(settled, ADDRESS, "max(struct(sent_at, msg_offset, minute, price)) AS last")
     redone = _turning_points(in_force.select(*ADDRESS, "last.*").unionByName(prices.where(is_recent)))
     return settled.unionByName(redone.where(is_recent))
 
