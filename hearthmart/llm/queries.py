@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.llm.decontamination import with_benchmark_overlaps
 from hearthmart.llm.inner_products import top_inner_products
+from hearthmart.llm.jaccard_join import similarity_components
 from hearthmart.llm.licences import with_licences
 from hearthmart.llm.line_dedup import remove_repeated_lines
 from hearthmart.llm.mixing import WORD_COUNT, cycling_weights, with_copies
 from hearthmart.llm.rows import read_table
 from hearthmart.llm.token_counts import with_token_counts
+from hearthmart.llm.toxicity import train, with_toxicity
+from hearthmart.llm.wrappers import with_main_text
 
 CONTEXT_TOKENS = 4096
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 85% of their four-word shingles."""
+    return similarity_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +60,24 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the fifth that is `held_out`."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return with_toxicity(docs, model).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the one that matches best."""
     return with_licences(read_table(spark, data_dir, "documents")).select("doc_id", "licence", "dice", "licences")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its host's template puts around it."""
+    extracted = with_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occur earlier in the corpus."""
     cut = remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -10,8 +10,9 @@ from hearthmart.operators.frames import aggregate
 from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
+_NULL_ID = 2**63 - 1
 # Orders rows by id, nulls last, and separates different texts under one id. Repeated rows share a key.
-ROW_KEY = f"struct(coalesce(doc_id, {2**63 - 1}) AS id, xxhash64(text) AS text_hash)"
+ROW_KEY = f"struct(coalesce(doc_id, {_NULL_ID}) AS id, xxhash64(text) AS text_hash)"
 
 SIEVE_WORDS = 2**20
 _ROWS_AT_A_TIME = 256
@@ -25,6 +26,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
 
 
+def doc_id_of(row_key: str) -> str:
+    return f"nullif({row_key}.id, {_NULL_ID})"
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that is none of the caller's."""
     taken = {column.lower() for column in rows.columns}
@@ -78,3 +83,8 @@ def slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBa
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_A_TIME):
             yield batch.slice(start, _ROWS_AT_A_TIME)
+
+
+def unicode_texts(texts: pa.Array) -> list[str]:
+    """Null counts as empty, and bytes that are not UTF-8, which Spark lets pass, as U+FFFD."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from hearthmart.llm.rows import slices, unicode_texts
+
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
 # How far from a cut end normalisation, look-ahead or half a special string can change what the tokenizer sees.
@@ -138,8 +140,7 @@ def with_token_counts(
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = open_encoder(vocabulary)
-        for batch in batches:
-            texts = ((value.as_py() or b"").decode(errors="replace") for value in batch)
+        for texts in map(unicode_texts, slices(batches)):
             yield pa.array([len(encode(encoder, text, chunk_chars, overlap)) for text in texts], pa.int64())
 
-    return docs.withColumn("n_tokens", count_tokens(F.col("text").cast("binary")))
+    return docs.withColumn("n_tokens", count_tokens("text"))
