@@ -1,6 +1,6 @@
 """Toxicity by a support vector machine on sentences, with a subsequence string kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words. With single words
+The kernel of two sentences sums the string kernel over their pairs of distinct words. With single words
 as landmarks, a sentence's margin is then a sum over its words, and a task weighs each distinct word once.
 
 Labels come per document, and most sentences of a toxic document are harmless. So the words that best
@@ -36,7 +36,7 @@ _MINING_TURNS = 2
 _COST = 1.0
 # A text is as toxic as so many of its worst sentences are on average, each counting up to this margin.
 _WORST_SENTENCES = 3
-_FULL_MARGIN = 2.0
+_FULL_MARGIN = 4.0
 # A word explains labels if chance would give its counts less than once in e^10 words.
 _LEAST_SURPRISE = 10
 _CANDIDATE_WORDS = 50_000
@@ -53,14 +53,14 @@ Sentence = Sequence[str]
 
 
 def sentences_of(text: str) -> list[Sentence]:
-    """The words of each sentence in lower case, with `i.d.i.o.t` and `i d i o t` put together again."""
+    """The distinct words of each sentence in lower case, with `i.d.i.o.t` and `i d i o t` put together again."""
     letters = _SYMBOLS.sub("", " " + _SENTENCE_END.sub("\n ", text.lower())).replace("_", "")
     joined = _SPELLED_OUT.sub(lambda spelled: " " + spelled[0].replace(" ", ""), letters)
     sentences = []
     for words in filter(None, map(str.split, joined.split("\n"))):
         if max(map(len, words)) > _WORD_CHARS:
             words = [piece for word in words for piece in _LONG_WORD.findall(word)]
-        sentences += batched(words, _SENTENCE_WORDS)
+        sentences += batched(dict.fromkeys(words), _SENTENCE_WORDS)
     return sentences
 
 
