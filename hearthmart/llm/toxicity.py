@@ -34,9 +34,13 @@ LANDMARKS = 256
 
 _MINING_TURNS = 2
 _COST = 1.0
+# The bias is fixed, so that a sentence which resembles no landmark is clean by a full margin.
+_BIAS = -1.0
 # A text is as toxic as so many of its worst sentences are on average, each counting up to this margin.
 _WORST_SENTENCES = 3
 _FULL_MARGIN = 4.0
+# Calibration may not ask for more evidence than this, or disguised insults, which just reach a margin of 1, would pass.
+_HIGHEST_THRESHOLD = 0.75
 # A word explains labels if chance would give its counts less than once in e^10 words.
 _LEAST_SURPRISE = 10
 _CANDIDATE_WORDS = 50_000
@@ -64,13 +68,16 @@ def sentences_of(text: str) -> list[Sentence]:
     return sentences
 
 
+def _pooled(sums: Iterable[float]) -> float:
+    return fmean([min(max(total, 0) + _BIAS, _FULL_MARGIN) for total in nlargest(_WORST_SENTENCES, sums)])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine's landmarks, their `weights` and its `bias`, and the sigmoid that turns evidence into a score."""
+    """A machine's landmarks and their `weights`, and the sigmoid that turns evidence into a score."""
 
     landmarks: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
-    bias: float = -1.0
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -87,13 +94,10 @@ class ToxicityModel:
                 new = list(set(chain.from_iterable(chain.from_iterable(texts))).difference(known))
                 known.update(zip(new, landmarks.weighted_sums(new, weights).tolist()))
                 sums = ({sum(map(known.__getitem__, words)) for words in sentences} for sentences in texts)
-                yield pa.array([self._pool(totals or [0.0]) for totals in sums], pa.float64())
+                yield pa.array([_pooled(totals or [0.0]) for totals in sums], pa.float64())
 
         return weigh(text)
 
-    def _pool(self, sums: Iterable[float]) -> float:
-        return fmean([min(total + self.bias, _FULL_MARGIN) for total in nlargest(_WORST_SENTENCES, sums)])
-
     def score(self, text: str = "text") -> Column:
         """How likely the named column's text is toxic, from 0 to 1."""
         return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
@@ -159,25 +163,25 @@ def _fit_machine(words: Sequence[str], toxic: list[Sentence], clean: list[Senten
     landmarks = Landmarks(words)
     nystroem = landmarks.nystroem_map()
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    features = np.ones((len(signs), nystroem.shape[1] + 1))
+    features = np.empty((len(signs), nystroem.shape[1]))
     for rows in map(list, batched(range(len(signs)), 2000)):
         sentences = (toxic + clean)[rows[0] : rows[-1] + 1]
         vocabulary, uses = np.unique(list(chain.from_iterable(sentences)), return_inverse=True)
         starts = np.cumsum([0, *map(len, sentences[:-1])])
-        features[rows, :-1] = np.add.reduceat(landmarks.kernel(vocabulary.tolist())[uses], starts) @ nystroem
+        features[rows] = np.add.reduceat(landmarks.kernel(vocabulary.tolist())[uses], starts) @ nystroem
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights / _COST + np.square(np.maximum(1 - signs * (features @ weights), 0)).sum()
+        return weights @ weights / _COST + np.square(np.maximum(1 - signs * (features @ weights + _BIAS), 0)).sum()
 
     weights, ridge = np.zeros(features.shape[1]), np.eye(features.shape[1]) / _COST
     for _ in range(50):
-        violated = signs * (features @ weights) < 1
+        violated = signs * (features @ weights + _BIAS) < 1
         support = features[violated]
-        step = np.linalg.solve(support.T @ support + ridge, support.T @ signs[violated]) - weights
+        step = np.linalg.solve(support.T @ support + ridge, support.T @ (signs[violated] - _BIAS)) - weights
         weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
         if np.abs(step).max() < 1e-6:
             break
-    return ToxicityModel(tuple(words), tuple((nystroem @ weights[:-1]).tolist()), float(weights[-1]))
+    return ToxicityModel(tuple(words), tuple((nystroem @ weights).tolist()))
 
 
 def _look_alikes(model: ToxicityModel, clean: list[Sentence], count: int) -> list[str]:
@@ -197,7 +201,7 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
         scores = 0.5 + 0.5 * np.tanh(design @ line / 2)
         curvature = design.T * (texts * scores * (1 - scores)) @ design + 0.1 * np.eye(2)
         line += np.linalg.solve(curvature, design.T @ (texts * (targets - scores)) - 0.1 * line)
-    return replace(model, slope=float(line[0]), intercept=float(line[1]))
+    return replace(model, slope=float(line[0]), intercept=float(max(line[1], -line[0] * _HIGHEST_THRESHOLD)))
 
 
 def train(
