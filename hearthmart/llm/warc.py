@@ -20,13 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hearthmart.llm import warc_format
 from hearthmart.llm.markup import Page, attributes_of
 from hearthmart.llm.rows import slices
-from hearthmart.llm.warc_format import Message, contradicts, digest
+from hearthmart.llm.warc_format import RECORD_END, Message, contradicts, digest
 
 _TEXT_COLUMNS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "source_payload_digest", "problem")
 _DERIVATIVES = pa.schema({**dict.fromkeys(_TEXT_COLUMNS, pa.string()), "record": pa.binary()})
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 _GZIP_MARK = b"\x1f\x8b"
-_RECORD_END = "\r\n\r\n"
 
 
 def _text_and_facts(response: Message, payload: bytes) -> tuple[str | None, dict | None]:
@@ -151,6 +150,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def write_records(records: DataFrame, path: str) -> None:
     """Write each `record` that is not null to gzipped archives in a new folder, one subfolder per `warc_type`."""
-    unended = f"string(substring(record, 1, length(record) - {len(_RECORD_END)})) AS value"
+    unended = f"string(substring(record, 1, length(record) - {len(RECORD_END)})) AS value"
     lines = records.where("record IS NOT NULL").selectExpr("warc_type", unended)
-    lines.write.partitionBy("warc_type").text(path, compression="gzip", lineSep=_RECORD_END)
+    lines.write.partitionBy("warc_type").text(path, compression="gzip", lineSep=RECORD_END.decode())

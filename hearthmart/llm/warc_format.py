@@ -9,6 +9,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from typing import BinaryIO
 
+RECORD_END = b"\r\n\r\n"
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_START = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
@@ -47,6 +49,15 @@ def parse_record(raw: bytes) -> tuple[Message, bool]:
     return record, len(record.body) == length
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """In pieces, so that a damaged length reserves no more memory than there are bytes."""
+    pieces = []
+    while length and (piece := stream.read(min(length, 2**20))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
     """The records of an uncompressed archive. Damage comes out as pieces that are no records; reading goes on."""
     head = []
@@ -61,8 +72,10 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
             try:
                 length = _block_length(Message(raw))
             except ValueError:
-                length = 0
-            yield raw + stream.read(length)
+                yield raw
+                continue
+            block = _read_up_to(stream, length)
+            yield raw + block + RECORD_END * (len(block) == length)
     if head:
         yield b"".join(head)
 
@@ -70,7 +83,7 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A whole record with the fields that have a value."""
     lines = "".join([f"{name}: {value}\r\n" for name, value in fields.items() if value is not None])
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
+    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b%b" % (lines.encode(), len(block), block, RECORD_END)
 
 
 def digest(content: bytes) -> str:
