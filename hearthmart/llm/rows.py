@@ -56,8 +56,11 @@ def unpacked(rows: DataFrame, **results: str) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The `packed` documents with the columns of `findings`, which has at most one row per `row_key`."""
-    return packed(docs, f"{ROW_KEY} AS row_key").join(materialize(findings), "row_key", "left")
+    """The `packed` documents with the columns of `findings`, which has at most one row per `row_key`.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return packed(docs, f"{ROW_KEY} AS row_key").join(materialize(findings).hint("shuffle_hash"), "row_key", "left")
 
 
 def with_group_figures(rows: DataFrame, key: str, value: str, figures: DataFrame) -> DataFrame:
