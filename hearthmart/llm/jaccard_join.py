@@ -3,15 +3,16 @@
 1. Documents with equal sets become one set that knows its number of copies.
 2. Similar sets share several tokens of their prefixes. A set whose prefix is mostly its own has no partner,
    which settles most of a corpus with one aggregation.
-3. Each shared prefix token names a cell, after the largest set that has it, so a family of near copies
-   meets in a few cells rather than once per token. Cells are cut into blocks of bounded size.
-4. Each pair of blocks is searched by DivideSkip. A link counts in the cell of the least token its ends
-   share, so exactly once. Only a spanning forest and counts leave the task, never the pairs.
+3. A prefix token makes one list per band of set sizes. The list belongs to the cell of its largest set, so a
+   family of near copies meets in a few cells rather than once per token. Cells are cut into bounded blocks.
+4. Each pair of blocks is searched by DivideSkip. A link counts once: in the cell that owns the least token
+   its ends share, in the smaller one's band. Only a spanning forest and counts leave the task, never the pairs.
 
 Exact copies cost nothing extra. A family of m different near copies takes m² / 256 bitmap steps, spread
 over its pairs of blocks, since every one of its links is counted.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -56,6 +57,10 @@ class _Measure:
         """So many of a set's first tokens include the least that it shares with any partner."""
         return sizes - self.least_overlap(sizes) + 1
 
+    def band(self, sizes: np.ndarray) -> np.ndarray:
+        """Bands are wide enough that a set's smaller partners lie in its own or in the one below."""
+        return (np.log(sizes) // max(-3 * math.log(self.threshold), 0.4)).astype(np.int64)
+
     def links(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return overlaps * self.threshold.denominator >= (summed_sizes - overlaps) * self.threshold.numerator
 
@@ -98,32 +103,46 @@ def _with_tokens(sets: DataFrame, docs: DataFrame, measure: _Measure) -> DataFra
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens = pa.array(measure.sets(batch["text"]), pa.list_(pa.int64()))
-            prefix_sizes = pa.array(measure.prefix_size(tokens.value_lengths().to_numpy().astype(np.int64)))
-            yield batch.drop_columns("text").append_column("prefix_size", prefix_sizes).append_column("tokens", tokens)
+            sizes = tokens.value_lengths().to_numpy().astype(np.int64)
+            yield pa.record_batch(
+                {
+                    "set_no": batch["set_no"],
+                    "copies": batch["copies"],
+                    "size": sizes,
+                    "band": measure.band(sizes),
+                    "lowest_band": measure.band(measure.least_overlap(sizes)),
+                    "prefix_size": measure.prefix_size(sizes),
+                    "tokens": tokens,
+                }
+            )
 
     texts = sieve(keyed_texts(docs), sets, "row_key").dropDuplicates(["row_key"])
-    chosen = texts.join(sets, "row_key").select("set_no", "copies", "text")
-    return chosen.mapInArrow(tokenise, "set_no bigint, copies bigint, prefix_size bigint, tokens array<bigint>")
+    chosen = texts.join(sets.hint("merge"), "row_key").select("set_no", "copies", "text")
+    numbers = ", ".join(f"{name} bigint" for name in ("set_no", "copies", "size", "band", "lowest_band", "prefix_size"))
+    return chosen.mapInArrow(tokenise, f"{numbers}, tokens array<bigint>")
 
 
 def _dealt_to_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Each set in each of its cells, with the tokens that the cell `owns`, once per pair of blocks it is in."""
-    postings = sets.selectExpr("set_no", "size(tokens) AS size", "explode(slice(tokens, 1, prefix_size)) AS token")
+    """Each set in each of its cells, with the lists that the cell `owns`, once per pair of blocks it is in."""
+    prefixes = sets.selectExpr("* EXCEPT (tokens)", "explode(slice(tokens, 1, prefix_size)) AS token")
+    postings = prefixes.selectExpr("*", "explode(sequence(lowest_band, band)) AS listed_band").selectExpr(
+        "set_no", "size", "token ^ listed_band AS list", "listed_band = band AS is_at_home"
+    )
     label = "shiftleft(bigint(size), 32) | shiftrightunsigned(xxhash64(set_no), 32)"
-    lists = aggregate(postings, ["token"], f"max({label}) AS cell", "count(*) AS length")
-    placed = Lookup(lists.where("length > 1").drop("length"), ["token"]).attach_to(postings)
-    members = materialize(aggregate(placed, ["cell", "set_no", "size"], "collect_list(token) AS owns"))
+    lists = aggregate(postings, ["list"], f"max({label}) AS cell", "count(*) > 1 AND bool_or(is_at_home) AS has_pair")
+    placed = Lookup(lists.where("has_pair").drop("has_pair"), ["list"]).attach_to(postings)
+    members = materialize(aggregate(placed, ["cell", "set_no", "size"], "collect_list(list) AS owns"))
     cells = aggregate(members, ["cell"], f"int(least(ceil(sum(size) / {block_tokens}), count(*))) AS blocks")
     blocked = Lookup(cells, ["cell"]).attach_to(members).selectExpr("*", "int(pmod(xxhash64(cell, set_no), blocks)) AS block")
-    paired = blocked.join(sets, "set_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    paired = blocked.join(sets.hint("merge"), "set_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     pair = ("least(block, other) AS low", "greatest(block, other) AS high")
-    return paired.selectExpr("cell", *pair, "block", "set_no", "copies", "owns", "tokens")
+    return paired.selectExpr("cell", *pair, "block", "set_no", "copies", "band", "owns", "tokens")
 
 
 def _search_blocks(sets: pa.Table, measure: _Measure) -> pa.Table:
     """For each set with links in this pair of blocks, how many documents they reach and its tree's `root`."""
     sets = sets.sort_by("block").combine_chunks().to_batches()[0]
-    numbers, copies = sets["set_no"].to_numpy(), sets["copies"].to_numpy()
+    numbers, copies, bands = (sets[name].to_numpy() for name in ("set_no", "copies", "band"))
     sizes = sets["tokens"].value_lengths().to_numpy().astype(np.int64)
     index, required = InvertedIndex(sets["tokens"].flatten().to_numpy(), sizes), measure.least_overlap(sizes)
     owned = np.sort(sets["owns"].flatten().to_numpy())
@@ -132,7 +151,8 @@ def _search_blocks(sets: pa.Table, measure: _Measure) -> pa.Table:
     roots, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for query in range(first_query, len(sets)):
         for others, overlaps, least in index.search(query, required[query], query if low == high else first_query):
-            counts_here = owned.take(np.searchsorted(owned, least), mode="clip") == least
+            lists = least ^ np.minimum(bands[others], bands[query])
+            counts_here = owned.take(np.searchsorted(owned, lists), mode="clip") == lists
             partners = others[counts_here & measure.links(overlaps, sizes[others] + sizes[query])]
             links[partners] += copies[query]
             links[query] += copies[partners].sum()
