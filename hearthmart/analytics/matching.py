@@ -76,30 +76,42 @@ def market_areas(listings: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(nodes: DataFrame) -> DataFrame:
-    """Each `node` once per `pattern`: with a wildcard in place of one character, between two or at an end."""
+    """Each `node` once per pattern of its street: with a wildcard for one character, between two or at an end.
+
+    Characters before the wildcard are hashed with their place from the left, those after it with their place
+    from the right, and all are combined by XOR. So one running XOR gives every pattern of a street, 128 bits
+    each, in time linear in its length.
+    """
     # A street has dozens of patterns, so a task takes far fewer streets than their size suggests.
     tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, nodes.count() // STREETS_PER_TASK)
-    return (
-        nodes.repartition(tasks, "graph", "node")
-        .selectExpr("*", "explode(sequence(0, 2 * length(node))) AS cut")
-        # A full stop can be the wildcard, because cleaning has removed them all.
-        .selectExpr("*", "concat(left(node, cut DIV 2), '.', substr(node, (cut + 3) DIV 2)) AS pattern")
+    # A last character of its own, which cleaning has removed from all streets, gives the wildcard at the end a row.
+    characters = nodes.repartition(tasks, "graph", "node").selectExpr(
+        "* EXCEPT (cleaned)", "length(cleaned) AS length", "posexplode(split(cleaned || '.', '')) AS (place, letter)"
     )
+    street, halves = "PARTITION BY graph, node ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND", {}
+    for half in ("high", "low"):
+        from_left, from_right = (f"xxhash64('{half}', letter, {place})" for place in ("place", "place - length - 1"))
+        moved = f"coalesce(bit_xor({from_left} ^ {from_right}) OVER ({street} 1 PRECEDING), 0)"
+        halves[f"before_{half}"] = F.expr(f"bit_xor({from_right}) OVER ({street} UNBOUNDED FOLLOWING) ^ {moved}")
+        halves[f"own_{half}"] = F.expr(from_right)
+    both_kinds = "stack(2, true, before_high, before_low, false, before_high ^ own_high, before_low ^ own_low)"
+    patterns = characters.withColumns(halves).selectExpr("*", f"{both_kinds} AS (is_inserted, high, low)")
+    return patterns.where("is_inserted OR place < length")
 
 
 def _one_edit_edges(streets: DataFrame) -> DataFrame:
     """Edges that connect the cleaned streets (`node`) of a `graph` that are at most one edit apart.
 
     Two streets share a wildcard pattern exactly if they are that close, so patterns serve as nodes that
-    join them. Patterns that nobody shares are weeded out by their hash; a collision only spares one.
+    join them. Patterns that nobody shares are weeded out by a shorter hash; a collision only spares one.
     """
     with_company = Lookup(streets.groupBy("graph").count().where("count > 1"), ["graph"]).attach_to(streets)
-    nodes = materialize(aggregate(with_company, ["graph", "node"], "count(*) AS spellings"))
-    patterns = _wildcard_patterns(nodes).withColumn("hash", F.xxhash64("graph", "pattern"))
+    nodes = materialize(aggregate(with_company, ["graph", "node", "cleaned"], "count(*) AS spellings"))
+    patterns = _wildcard_patterns(nodes).withColumn("hash", F.xxhash64("graph", "high"))
     # Spellings that are equal once cleaned share all their patterns; one of them is enough as their edge.
-    sharers = aggregate(patterns, ["hash"], "sum(if(cut = 0, spellings, 1)) AS sharers")
+    sharers = aggregate(patterns, ["hash"], "sum(if(place = length, spellings, 1)) AS sharers")
     shared = patterns.join(materialize(sharers.where("sharers > 1")), "hash", "semi")
-    return shared.selectExpr("graph", "node AS source", "pattern AS target")
+    return shared.selectExpr("graph", "node AS source", "concat_ws(' ', hex(high), hex(low)) AS target")
 
 
 def relisted_homes(current: DataFrame) -> DataFrame:
@@ -111,9 +123,10 @@ def relisted_homes(current: DataFrame) -> DataFrame:
     # A street without a house number gets a graph to itself.
     numbered = "if(number = '', array('', street), array(number))"
     streets = materialize(
-        current.withColumn("node", clean_street("street"))
-        .withColumn("number", house_number("node"))
-        .selectExpr(*ADDRESS, "node", f"md5(to_json(struct(state, city, bedrooms, sqft + 0, {numbered}))) AS graph")
+        current.withColumn("cleaned", clean_street("street"))
+        .withColumn("number", house_number("cleaned"))
+        .withColumn("graph", F.expr(f"md5(to_json(struct(state, city, bedrooms, sqft + 0, {numbered})))"))
+        .selectExpr(*ADDRESS, "graph", "cleaned", "md5(cleaned) AS node")
     )
     homes = ("min(street) AS home_street", "count(*) AS spellings")
     return with_component_aggregates(streets, _one_edit_edges(streets), *homes).selectExpr(

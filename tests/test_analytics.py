@@ -37,7 +37,8 @@ def test_streets_link_through_single_edits_only(spark):
         "Elm St": ["Elm St"],
         "Elm St.": ["Elm St."],
         "7": ["7", "7\U0001f3e0"],
-        "9 " + "a" * 3000: ["9 " + "a" * 3000, "9 " + "a" * 2999 + "b"],
+        "9 " + "a" * 100_000: ["9 " + "a" * 100_000, "9 " + "a" * 99_999 + "b"],
+        "9 " + "ab" * 50_000: ["9 " + "ab" * 50_000],
     }
     expected = [(street, home, len(streets)) for home, streets in homes.items() for street in streets]
     listings = [listing(street=street) for street, _, _ in expected] + [listing(street="12 Elm Sq", bed=2)]
