@@ -14,6 +14,9 @@ _SEALS = [secrets.token_hex(8), secrets.token_hex(8)]
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_VALUE = rf'(?:[^"0-9-]++|"{_STRING_CONTENT}"\s*+:)*+'
 _NEXT_STRING_OR_NUMBER = rf'\G({_UP_TO_NEXT_VALUE})(?:("){_STRING_CONTENT}"|[0-9-][0-9.eE+-]*+)'
+# Java writes a double back as it was read if it is short, from 0.001 to below 10,000,000 and has no surplus zero.
+_STABLE_DECIMAL = r"(?:[1-9]\d{0,6}+\.|0\.(?!000))(?:0|\d{0,7}[1-9])(?![\deE])"
+_RESPELLED_NUMBER = rf"[:,\[]\s*+(?:-0|-?+(?!{_STABLE_DECIMAL})\d++[.eE])"
 # The space survives parsing only between quotes, which tells a string from a number.
 _DUMMY = " 0"
 
@@ -34,14 +37,15 @@ def _parse_sealed(text: Column, data_type: str) -> Column:
 def parse_strict(text: Column, data_type: str) -> Column:
     """Parse `text` as `data_type`; null unless it is exactly one strict JSON value that fits the type throughout.
 
+    It is also null beyond the parser's limits, such as a thousand levels of nesting; `exact_json` has none.
     To parse only some rows, make `text` null in the others: inside a conditional, Spark would parse three times.
     """
     return F.map_values(_parse_sealed(text, data_type))[0]
 
 
-def is_strict_json(text: Column) -> Column:
-    """Whether `text` is exactly one strict JSON value of any type, `null` included."""
-    return _parse_sealed(text, "string").isNotNull()
+def may_respell_numbers(text: Column) -> Column:
+    """Whether `text` may hold a number that the parser would hand on in another spelling, such as 6.50 or 1e400."""
+    return text.rlike(_RESPELLED_NUMBER)
 
 
 def last_key_wins(members: Column) -> Column:

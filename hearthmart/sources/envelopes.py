@@ -8,10 +8,12 @@ Older publishers sent a listing as a bare object, so any object without a known
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.strict_json import MEMBERS, is_strict_json, last_key_wins, parse_strict
+from hearthmart.functions import exact_json
+from hearthmart.functions.strict_json import MEMBERS, last_key_wins, may_respell_numbers, parse_strict
 from hearthmart.operators.frames import filter_barrier
 from hearthmart.sources.tables import LISTING_FIELDS, OBSERVATION_FIELDS
 
@@ -39,57 +41,49 @@ def encode_observations(observations: DataFrame) -> DataFrame:
     return observations.select(envelope.cast("binary").alias("value"))
 
 
-def _is_known(source: Column) -> Column:
-    return F.coalesce(source.isin(LISTING_SOURCE, INDICATOR_SOURCE), F.lit(False))
-
-
-def _open_envelopes(messages: DataFrame, record_type: str) -> DataFrame:
-    """Add the `text`, whether it `is_object`, and its `source`, `series_id` and `record`.
-
-    Nearly all messages are regular envelopes and are parsed once. Only the rest are parsed again as
-    `irregular` ones, whose payload may be anything.
-    """
-    text, envelope, irregular = F.col("text"), F.col("envelope"), F.col("irregular")
-    is_regular = _is_known(envelope["source"]) & envelope["payload"].isNotNull()
-    source = F.coalesce(envelope["source"], irregular["source"])
-    record = (
-        F.when(irregular.isNull(), envelope["payload"])
-        .when(~_is_known(source), F.from_json(text, record_type))
-        .when(irregular["payload"].startswith("{"), F.from_json(text, f"payload {record_type}")["payload"])
-    )
-    return (
-        messages.withColumn("text", F.expr("try_validate_utf8(CAST(value AS STRING))"))
-        .withColumn("envelope", parse_strict(text, envelope_type(record_type)))
-        .withColumn("irregular", parse_strict(F.when(~is_regular, text), envelope_type("string")))
-        .withColumns(
-            {
-                "is_object": envelope.isNotNull() | irregular.isNotNull(),
-                "source": F.when(_is_known(source), source),
-                "series_id": F.coalesce(envelope["series_id"], irregular["series_id"]),
-                "record": record,
-            }
-        )
-    )
-
-
-def _rejection_reason() -> Column:
-    is_empty = F.expr("source IS NULL AND size(json_object_keys(text)) = 0")
-    has_bad_payload = F.expr("record IS NULL AND array_contains(json_object_keys(text), 'payload')")
-    return (
-        F.when(F.isnull("value"), "no_value")
-        .when(F.isnull("text"), "not_utf8")
-        .when(~F.col("is_object"), F.when(is_strict_json(F.col("text")), "not_object").otherwise("not_json"))
-        .when(is_empty, "empty_object")
-        .when(F.col("source").eqNullSafe(INDICATOR_SOURCE) & has_bad_payload, "bad_api_payload")
-    )
-
-
-def _route(messages: DataFrame, record_type: str) -> DataFrame:
-    record = last_key_wins(F.col("record")) if record_type == MEMBERS else F.col("record")
-    judged = _open_envelopes(messages, record_type).withColumns({"reason": _rejection_reason(), "record": record})
-    outcome = ("reason", "source", "series_id", "record")
+def _read_exactly(value: Column) -> Column:
+    """The `reason` for dropping a message, or else its `source`, `series_id` and `record`."""
+    text = pa.string()
+    result = pa.struct({"reason": text, "source": text, "series_id": text, "record": pa.map_(text, text)})
+
+    def read(value: bytes) -> dict:
+        try:
+            document = exact_json.parse(value.decode())
+        except UnicodeDecodeError:
+            return {"reason": "not_utf8"}
+        if not document or not (envelope := exact_json.members(document)):
+            return {"reason": "not_json" if not document else "not_object" if envelope is None else "empty_object"}
+        source, series_id = (exact_json.as_text(envelope.get(name)) for name in ("source", "series_id"))
+        if source not in (LISTING_SOURCE, INDICATOR_SOURCE):
+            return {"series_id": series_id, "record": exact_json.fields(document)}
+        record = exact_json.fields(envelope["payload"]) if "payload" in envelope else None
+        if source == INDICATOR_SOURCE and "payload" in envelope and record is None:
+            return {"reason": "bad_api_payload"}
+        return {"source": source, "series_id": series_id, "record": record}
+
+    @F.arrow_udf(f"reason string, source string, series_id string, record {MEMBERS}")
+    def read_all(values: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else read(value) for value in values.to_numpy(False)], result)
+
+    return read_all(value)
+
+
+def _route(messages: DataFrame, record_type: str, regular_record: Column, exact_record: Column) -> DataFrame:
+    """Nearly all messages are regular envelopes, which the JVM parses once. Only the bytes of the rest go to Python."""
+    text = F.expr("try_validate_utf8(CAST(value AS STRING))")
+    envelope = parse_strict(F.when(~may_respell_numbers(text), text), envelope_type(record_type))
+    is_regular = F.col("envelope.source").isin(LISTING_SOURCE, INDICATOR_SOURCE) & F.isnotnull("envelope.payload")
+    opened = filter_barrier(messages.withColumn("envelope", envelope), "envelope")
+    reread = opened.withColumn("exact", _read_exactly(F.when(is_regular, None).otherwise(F.col("value"))))
+    outcome = {
+        "reason": F.when(F.isnull("value"), "no_value").otherwise(F.col("exact.reason")),
+        "source": F.when(is_regular, F.col("envelope.source")).otherwise(F.col("exact.source")),
+        "series_id": F.when(is_regular, F.col("envelope.series_id")).otherwise(F.col("exact.series_id")),
+        "record": F.when(is_regular, regular_record).otherwise(exact_record),
+    }
     dataset = f"CASE WHEN reason IS NULL THEN if(source = '{INDICATOR_SOURCE}', '{INDICATORS}', '{LISTINGS}') END"
-    return filter_barrier(judged, *outcome).selectExpr(*messages.columns, f"{dataset} AS dataset", *outcome)
+    judged = filter_barrier(reread.withColumns(outcome), *outcome)
+    return judged.selectExpr(*messages.columns, f"{dataset} AS dataset", *outcome)
 
 
 def route_messages(messages: DataFrame, *fields: str) -> DataFrame:
@@ -104,13 +98,14 @@ def route_messages(messages: DataFrame, *fields: str) -> DataFrame:
     The parser skips the fields that are not asked for, which saves much of its work.
     """
     field_types = ", ".join(f"{name}: string" for name in fields)
-    routed = _route(messages, f"struct<{field_types}>")
+    exact_record = F.struct(*(F.col("exact.record")[name].alias(name) for name in fields))
+    routed = _route(messages, f"struct<{field_types}>", F.col("envelope.payload"), exact_record)
     return routed.drop(*fields).selectExpr("* EXCEPT (record)", "record.*")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Like `route_messages`, but with every top-level field in the map `record`, which is null without a payload."""
-    return _route(messages, MEMBERS)
+    return _route(messages, MEMBERS, last_key_wins(F.col("envelope.payload")), F.col("exact.record"))
 
 
 def _records(decoded: DataFrame, dataset: str, from_envelope: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -1,22 +1,63 @@
 """Mending the rejected messages whose content is intact and only wrongly written."""
 
-from pyspark.sql import DataFrame
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.functions import exact_json
 from hearthmart.sources.envelopes import route_messages
 
-_BYTE_ORDER_MARK = "\ufeff"
+_STRING = r"""(?P<quote>["'])(?P<content>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)"""
+_PIECE = re.compile(rf"""{_STRING}|[^{{}}"']++|.""", re.DOTALL)
+_TO_ESCAPE_ANEW = re.compile(r'\\.|["\x00-\x1f]')
+# What may stand around objects without being content: white space, a byte order mark and stray punctuation.
+_PADDING = " \t\r\n\0\ufeff,;]}"
+# Decoding leaves each byte that is no part of a UTF-8 sequence as a surrogate; this reads it as Latin-1.
+_STRAY_BYTES = {0xDC00 + byte: byte for byte in range(0x80, 0x100)}
+
+
+def _mended_objects(value: Column) -> Column:
+    """Each object of a message as strict JSON; none unless they are all that it holds."""
+
+    def escaped(mark: re.Match[str]) -> str:
+        return "'" if mark[0] == "\\'" else mark[0] if len(mark[0]) == 2 else json.dumps(mark[0])[1:-1]
+
+    def mend(value: bytes) -> list[str]:
+        objects, depth = [], 0
+        for piece in _PIECE.finditer(value.decode(errors="surrogateescape").translate(_STRAY_BYTES)):
+            if piece[0] in ("'", '"'):
+                return []
+            if not depth and piece[0] != "{":
+                if piece[0].strip(_PADDING):
+                    return []
+                continue
+            if not depth:
+                objects.append([])
+            depth += (piece[0] == "{") - (piece[0] == "}")
+            objects[-1].append(f'"{_TO_ESCAPE_ANEW.sub(escaped, piece["content"])}"' if piece["quote"] else piece[0])
+        texts = list(map("".join, objects))
+        return texts if all(map(exact_json.parse, texts)) else []
+
+    @F.arrow_udf("array<string>")
+    def mend_all(values: pa.Array) -> pa.Array:
+        return pa.array([mend(value or b"") for value in values.to_pylist()], pa.list_(pa.string()))
+
+    return mend_all(value)
 
 
 def repaired_messages(rejected: DataFrame) -> DataFrame:
-    """The rejected messages that a drain accepts once their `value` is rewritten as strict UTF-8 JSON.
+    """The objects in rejected messages that a drain accepts once each is a `value` of strict UTF-8 JSON.
 
-    That mends Latin-1 text, a byte order mark, single quotes, raw control characters and text after
-    the object. Nothing is guessed: a message that was cut off stays rejected. The result keeps the
-    `rejected_as` reason and names the `dataset` in which the message would now land.
+    That mends Latin-1 bytes, a byte order mark, single quotes, raw control characters, stray brackets and
+    several objects in one message, which are numbered by `part_no` from 1. Nothing is guessed or thrown away:
+    a message that was cut off, or has other text beside its objects, stays rejected as a whole. The result
+    keeps the `rejected_as` reason and names the `dataset` in which the object would now land.
     """
-    text = F.expr("coalesce(try_validate_utf8(CAST(value AS STRING)), decode(value, 'ISO-8859-1'))")
-    # Unlike the drain's parser, this function forgives all of the above, and writes what it read strictly.
-    rewritten = F.get_json_object(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), "$").cast("binary")
-    candidates = rejected.withColumn("value", rewritten).withColumnRenamed("reason", "rejected_as")
+    parts = rejected.select("*", F.posexplode(_mended_objects(F.col("value"))).alias("position", "object"))
+    candidates = parts.selectExpr(
+        "msg_offset", "sent_at", "position + 1 AS part_no", "binary(object) AS value", "reason AS rejected_as"
+    )
     return route_messages(candidates).where("dataset IS NOT NULL").select(*candidates.columns, "dataset")
