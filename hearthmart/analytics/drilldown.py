@@ -7,7 +7,7 @@ from hearthmart.functions.places import zip5
 from hearthmart.functions.segments import segment_label
 from hearthmart.marts.cards import TOP_CITIES
 from hearthmart.marts.silver import CITY
-from hearthmart.marts.totals import mean, median_prices, roll_up
+from hearthmart.marts.totals import mean, median_prices, roll_up, stored_by_price
 from hearthmart.operators.frames import aggregate, union_all
 from hearthmart.operators.quantiles import exact_quantiles
 
@@ -24,10 +24,10 @@ def _in_every_enclosing_place(rows: DataFrame, path: tuple[str, ...]) -> DataFra
 
 def geo_rollup(totals: DataFrame) -> DataFrame:
     """Counts, means and exact median prices for the nation and for every state, city and zip code."""
-    located = totals.withColumn("zip5", zip5("zip_code"))
+    located = stored_by_price(totals.withColumn("zip5", zip5("zip_code")), _GEO_PATH, ("price", "price_per_sqft"))
     # Rolling up to the finest level first means that far fewer rows are repeated four times.
     by_zip = _in_every_enclosing_place(roll_up(located, _GEO_PATH), _GEO_PATH)
-    by_zip_and_price = _in_every_enclosing_place(roll_up(located, [*_GEO_PATH, "price"]), _GEO_PATH)
+    by_zip_and_price = _in_every_enclosing_place(located, _GEO_PATH)
     nation_anyway = totals.sparkSession.sql("SELECT CAST(array() AS array<string>) AS place, 0L AS total_listings")
     places = roll_up(union_all([by_zip, nation_anyway]), ["place"])
     return places.join(median_prices(by_zip_and_price, ["place"]), "place", "left").select(

@@ -8,17 +8,19 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from hearthmart.catalog import named_queries
 from hearthmart.marts import cards
 from hearthmart.marts.inputs import Bronze
-from hearthmart.plans.daily import DailyJob, Gate, Step
+from hearthmart.plans.daily import Check, DailyJob, Gate, Step
 from hearthmart.plans.export import read_copies
 from hearthmart.plans.imports import import_run_files
 from hearthmart.plans.publish import republish_repaired
 from hearthmart.plans.rebuild import audit_and_publish, offer_to_sql, stored_models
+from hearthmart.plans.retraction import retract_replays
 from hearthmart.session import build_session
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.compaction import compact_by_run
@@ -51,7 +53,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _daily(args: Namespace) -> bool:
     """Run or resume the whole daily job."""
-    return _job(args).run(args.stop_after) in (Gate.PASSED, None)
+    return _job(args).run(args.day, args.stop_after) in (Gate.PASSED, None)
 
 
 def _step(args: Namespace) -> None:
@@ -61,12 +63,12 @@ def _step(args: Namespace) -> None:
 
 def _test(args: Namespace) -> bool:
     """Run the column tests on silver and gold."""
-    return _job(args).column_tests_pass()
+    return _job(args).passes(Check.COLUMN_TESTS)
 
 
 def _validate(args: Namespace) -> bool:
     """Check the warehouse's national overview."""
-    return _job(args).expectations_pass()
+    return _job(args).passes(Check.EXPECTATIONS)
 
 
 def _audit(args: Namespace) -> bool:
@@ -81,6 +83,11 @@ def _replay(args: Namespace) -> None:
     republish_repaired(job.lake, job.topic, args.run_id)
 
 
+def _retract(args: Namespace) -> None:
+    """Take runs that were written twice out of bronze, and correct the marts."""
+    _deliver(retract_replays(_job(args).lake), args)
+
+
 def _live(args: Namespace) -> None:
     """Bring a live table up to date with the topic."""
     job = _job(args)
@@ -143,6 +150,7 @@ def _parser() -> ArgumentParser:
         return subparser
 
     daily = command("daily", _daily, settings)
+    daily.add_argument("--day", type=date.fromisoformat, help="whose delivery this is; otherwise the files tell")
     daily.add_argument("--stop-after", type=Step, choices=list(Step), help="leave the later steps to the next start")
     for step in Step:
         command(step.value, _step, settings)
@@ -150,6 +158,7 @@ def _parser() -> ArgumentParser:
     command("validate", _validate, settings)
     command("audit", _audit, settings)
     command("replay", _replay, settings).add_argument("run_id")
+    command("retract", _retract, settings, output)
     command("live", _live, settings, output).add_argument("table", choices=LIVE_TABLES)
     command("sql", _sql, settings, output).add_argument("statement")
 
@@ -162,7 +171,7 @@ def _parser() -> ArgumentParser:
 
     compact = command("compact", _compact)
     compact.add_argument("source")
-    compact.add_argument("target", help="receives the runs that it lacks")
+    compact.add_argument("target", help="receives the lots that it lacks")
 
     query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from hearthmart.functions.numeric import finite_log
 from hearthmart.history.runs import in_neighbouring_runs, runs_as
 from hearthmart.marts.silver import ADDRESS, HAS_ADDRESS, HOME_FACTS
-from hearthmart.operators.frames import aggregate
-
-# A price that moves by more than this factor from one run to the next was mistyped in one of them.
-LARGEST_REAL_PRICE_FACTOR = 2
+from hearthmart.operators.frames import aggregate, union_all
+from hearthmart.operators.quantiles import exact_quantiles
+from hearthmart.sources.scratch import materialize
 
 _RUNS_PER_MASK = 64
 
@@ -90,16 +89,18 @@ def repeat_price_index(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each state's asking prices as an index that is 100 at the first run, from the same homes alone.
 
     An average moves whenever dear or cheap homes come and go. This chains the geometric mean change of
-    the homes listed in both of two neighbouring runs. A run without such homes leaves the index as it is.
+    all homes listed in both of two neighbouring runs. A run without such homes leaves the index as it is.
+    `median_price_index` chains the median change instead, which a few mistyped prices can't move.
     """
-    pairs = _price_pairs(listings, calendar).withColumn("log_change", finite_log("new") - finite_log("old"))
-    is_plausible = f"greatest(new, old) <= {LARGEST_REAL_PRICE_FACTOR} * least(new, old)"
-    links = aggregate(
-        pairs,
-        ["run_id", "state"],
-        f"count(log_change) FILTER (WHERE {is_plausible}) AS matched_homes",
-        f"count(log_change) FILTER (WHERE NOT {is_plausible}) AS implausible_changes",
-        f"avg(log_change) FILTER (WHERE {is_plausible}) AS link",
+    moved = _price_pairs(listings, calendar).withColumn("change", finite_log("new") - finite_log("old"))
+    at_start = listings.where(f"{HAS_ADDRESS} AND price IS NOT NULL").join(calendar.where("run_no = 1"), "run_id")
+    keys = ["run_id", "state"]
+    homes = union_all([moved, at_start.select(keys)])
+    changes = materialize(aggregate(homes, [*keys, "change"], "count(change) AS n"))
+    means = aggregate(changes, keys, "sum(n) AS matched_homes", "try_divide(sum(change * n), sum(n)) AS mean")
+    links = means.join(exact_quantiles(changes, keys, "change", {"median": 0.5}, weight="n"), keys, "left")
+    chained = (
+        f"100 * exp(sum(coalesce({link}, 0)) OVER (PARTITION BY state ORDER BY run_id)) AS {index}"
+        for link, index in (("mean", "price_index"), ("median", "median_price_index"))
     )
-    chained = "100 * exp(sum(coalesce(link, 0)) OVER (PARTITION BY state ORDER BY run_id)) AS price_index"
-    return links.selectExpr("* EXCEPT (link)", "100 * expm1(link) AS change_pct", chained)
+    return links.selectExpr(*keys, "matched_homes", "100 * expm1(mean) AS change_pct", *chained)

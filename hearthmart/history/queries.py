@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.history import incremental, movements, survival
 from hearthmart.history.backfill import overview_by_run
-from hearthmart.history.current_listings import current_listings, merge_listings, stored_listings
+from hearthmart.history.current_listings import merge_listings, read_current_listings, stored_listings
 from hearthmart.history.indicator_history import (
     merge_observations,
     read_indicator_history,
     revision_stats,
     stored_observations,
 )
-from hearthmart.history.runs import pending_lots, run_calendar
+from hearthmart.history.runs import LEDGER, pending_steps, read_calendar
 from hearthmart.marts import gold
 from hearthmart.marts.inputs import Bronze, read_listings
 from hearthmart.marts.silver import stage_indicators
 from hearthmart.sources.lake import Lake
+from hearthmart.sources.run_files import LOT_COLUMNS
 from hearthmart.sources.scratch import scratch_folder
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
@@ -32,7 +33,7 @@ def upsert_current_listings(
 ) -> DataFrame:
     """Merge the runs into a stored table with the current version of each address."""
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for lot in pending_lots(store, BRONZE_LISTINGS.read(spark, data_dir), lots):
+    for (lot,) in pending_steps(store, {LEDGER: BRONZE_LISTINGS.with_lots.read(spark, data_dir)}, lots):
         merge_listings(store, lot)
     return stored_listings(store)
 
@@ -42,17 +43,17 @@ def upsert_indicator_history(
 ) -> DataFrame:
     """Merge the runs into a stored table with one row per series and date, noting revisions."""
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for lot in pending_lots(store, BRONZE_INDICATORS.read(spark, data_dir), lots):
-        merge_observations(store, stage_indicators(lot, "run_id"))
+    for (lot,) in pending_steps(store, {LEDGER: BRONZE_INDICATORS.with_lots.read(spark, data_dir)}, lots):
+        merge_observations(store, stage_indicators(lot, "run_id", *LOT_COLUMNS))
     return stored_observations(store)
 
 
 def incremental_price_stats(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, lots: int = DEFAULT_LOTS
 ) -> DataFrame:
-    """Keep the state price mart current. Each step is offered all lots so far and reads only the new one."""
+    """Keep the state price mart current from the lots that it has not taken in yet."""
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    for landed in incremental.as_it_grew(Bronze.read(spark, data_dir), lots):
+    for landed in incremental.pending_bronze(store, Bronze.read(spark, data_dir), lots):
         incremental.update_price_stats(store, landed)
     return store.read(gold.PRICE_STATS)
 
@@ -62,20 +63,20 @@ def incremental_gold_marts(
 ) -> DataFrame:
     """Keep all five marts current from new runs alone, and return the city mart with its exact medians."""
     lake = Lake(spark, state_dir or scratch_folder(spark))
-    for landed in incremental.as_it_grew(Bronze.read(spark, data_dir), lots):
-        incremental.update_marts(lake, landed)
-    return lake.gold.read(gold.CITY_STATS)
+    for landed in incremental.pending_bronze(lake.totals, Bronze.read(spark, data_dir), lots):
+        incremental.update_totals(lake.totals, landed)
+    return incremental.publish_marts(lake)[gold.CITY_STATS]
 
 
 def approx_addresses_by_run(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Estimate each state's distinct addresses per run and so far, sketching only runs that are new."""
     store = Snapshots(spark, state_dir or scratch_folder(spark))
-    incremental.update_address_sketches(store, BRONZE_LISTINGS.read(spark, data_dir))
+    incremental.update_address_sketches(store, BRONZE_LISTINGS.with_lots.read(spark, data_dir))
     return incremental.estimated_addresses(store)
 
 
 def _listings_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_listings(spark, data_dir), run_calendar(BRONZE_LISTINGS.read(spark, data_dir))
+    return read_listings(spark, data_dir), read_calendar(spark, data_dir)
 
 
 def dedupe_resent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +106,7 @@ def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each state's new listings that is still on the market after so many runs."""
-    bronze = BRONZE_LISTINGS.read(spark, data_dir)
-    return survival.time_on_market(current_listings(bronze), run_calendar(bronze))
+    return survival.time_on_market(read_current_listings(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

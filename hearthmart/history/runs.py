@@ -1,15 +1,17 @@
 """The sequence of runs in bronze. There is about one run a day, so these lists stay short at any volume."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.operators.frames import union_all
+from hearthmart.sources.run_files import LOT_COLUMNS, WHOLE_RUN_LOT
 from hearthmart.sources.snapshots import Snapshots
+from hearthmart.sources.tables import BRONZE_LISTINGS
 
-# The table in which a store lists the runs that it has taken in.
+# The table in which a store lists each run and lot that it has taken in. A run may get further lots at any time.
 LEDGER = "runs"
 # Centuries of daily runs, and a calendar of a few megabytes. A longer one is left to adaptive execution.
 MOST_BROADCAST_RUNS = 100_000
@@ -26,18 +28,39 @@ def split_into_lots(runs: Sequence[str], lots: int) -> list[list[str]]:
     return [list(runs[len(runs) * lot // lots : len(runs) * (lot + 1) // lots]) for lot in range(lots)]
 
 
-def pending_lots(store: Snapshots, bronze: DataFrame, lots: int) -> list[DataFrame]:
-    """The runs that `store` has not taken in yet, in up to `lots` lots. A new store gets one even if empty."""
-    known = [] if store.is_empty() else run_ids(store.read(LEDGER))
-    pending = [lot for lot in split_into_lots(run_ids(without_runs(bronze, known)), lots) if lot]
-    if not pending and not known:
-        return [bronze]
-    return [only_runs(bronze, lot) for lot in pending]
+def _lot(rows: DataFrame, name: str) -> Column:
+    return F.col(name) if name in rows.columns else F.lit(WHOLE_RUN_LOT).cast("bigint")
+
+
+def unseen_rows(store: Snapshots, bronze: DataFrame, ledger: str = LEDGER) -> DataFrame:
+    """The rows of the lots that the stored `ledger` doesn't list. The folders of the others are not opened."""
+    if store.is_empty():
+        return bronze
+    seen = store.read(ledger).collect()
+    whole_runs = [run_id for run_id, lot in seen if lot == WHOLE_RUN_LOT]
+    single_lots = [f"{run_id}/{lot}" for run_id, lot in seen if lot != WHOLE_RUN_LOT]
+    # The test of `lot` prunes folders; that of `landed_lot` sifts a folder in which old and new lots were compacted.
+    for lot in (_lot(bronze, name) for name in LOT_COLUMNS):
+        in_whole_run = (lot == WHOLE_RUN_LOT) & F.col("run_id").isin(whole_runs)
+        bronze = bronze.where(~in_whole_run & ~F.concat_ws("/", "run_id", lot).isin(single_lots))
+    return bronze
+
+
+def pending_steps(store: Snapshots, bronze: Mapping[str, DataFrame], steps: int) -> list[list[DataFrame]]:
+    """What `store` has yet to take in of each table, given by the name of its ledger, in up to `steps` steps.
+
+    A step holds consecutive runs. A new store gets one even if there are no rows.
+    """
+    unseen = [unseen_rows(store, rows, ledger) for ledger, rows in bronze.items()]
+    pending = [runs for runs in split_into_lots(run_ids(*unseen), steps) if runs]
+    if not pending and store.is_empty():
+        return [unseen]
+    return [[only_runs(rows, runs) for rows in unseen] for runs in pending]
 
 
 def extended_ledger(store: Snapshots, rows: DataFrame, ledger: str = LEDGER) -> DataFrame:
-    """The stored list of runs taken in, with those of `rows` added."""
-    return store.union_with(ledger, rows.select("run_id")).distinct()
+    """The stored list of lots taken in, with those of `rows` added."""
+    return store.union_with(ledger, rows.select("run_id", _lot(rows, "landed_lot").alias("lot"))).distinct()
 
 
 def only_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
@@ -45,21 +68,24 @@ def only_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
     return rows.where(F.col("run_id").isin(*runs))
 
 
-def without_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """The opposite of `only_runs`."""
-    return rows.where(~F.col("run_id").isin(*runs))
-
-
 def run_calendar(*tables: DataFrame) -> DataFrame:
     """One row per run with its `run_no` from 1, its `previous_run_id` and its `next_run_id`."""
-    runs = run_ids(*tables)
+    return _calendar(tables[0].sparkSession, run_ids(*tables))
+
+
+def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `run_calendar` of a data folder's listings, taken from folder names where it has them."""
+    return _calendar(spark, BRONZE_LISTINGS.run_ids(spark, data_dir))
+
+
+def _calendar(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
     columns = {
         "run_id": pa.array(runs, pa.string()),
         "run_no": pa.array(range(1, len(runs) + 1), pa.int32()),
         "previous_run_id": pa.array([None, *runs][:-1], pa.string()),
         "next_run_id": pa.array([*runs, None][1:], pa.string()),
     }
-    calendar = tables[0].sparkSession.createDataFrame(pa.table(columns))
+    calendar = spark.createDataFrame(pa.table(columns))
     return F.broadcast(calendar) if len(runs) <= MOST_BROADCAST_RUNS else calendar
 
 

@@ -1,13 +1,12 @@
-WITH ratios AS (
-    SELECT run_id, state, if(isfinite(now) AND isfinite(was) AND now > 0 AND was > 0, now / was, NULL) AS ratio
+WITH changes AS (
+    SELECT run_id, state, if(isfinite(now) AND isfinite(was) AND now > 0 AND was > 0, ln(now) - ln(was), NULL) AS change
     FROM address_price_pairs
-), links AS (
-    SELECT run_id, state, count(*) FILTER (ratio BETWEEN 0.5 AND 2) AS matched_homes,
-           count(ratio) - matched_homes AS implausible_changes,
-           geomean(if(ratio BETWEEN 0.5 AND 2, ratio, NULL)) AS link
-    FROM ratios
-    GROUP BY run_id, state
+    UNION ALL
+    SELECT run_id, state, NULL FROM address_prices WHERE run_no = 1
 )
-SELECT * EXCLUDE link, 100 * (link - 1) AS change_pct,
-       100 * product(ifnull(link, 1)) OVER (PARTITION BY state ORDER BY run_id) AS price_index
-FROM links
+SELECT run_id, state, count(change) AS matched_homes, 100 * (exp(avg(change)) - 1) AS change_pct,
+       100 * product(ifnull(exp(avg(change)), 1)) OVER runs AS price_index,
+       100 * product(ifnull(exp(median(change)), 1)) OVER runs AS median_price_index
+FROM changes
+GROUP BY run_id, state
+WINDOW runs AS (PARTITION BY state ORDER BY run_id)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.marts import gold
 from hearthmart.marts.silver import CITY
+from hearthmart.marts.totals import roll_up
 
 TOP_CITIES = 20
 
@@ -69,8 +70,19 @@ def segment_mix(segments: DataFrame) -> DataFrame:
     return cards.select("card", "bedroom_segment", "bar_order", "amount")
 
 
+def _city_order(ranked_by: str) -> list[Column | str]:
+    return [F.desc_nulls_first(ranked_by), *CITY]
+
+
+def leading_city_stats(totals: DataFrame, ranked_by: str) -> DataFrame:
+    """Just the rows of the city mart that a top list shows, from stored totals: no other city's median is sought."""
+    cities = gold.city_figures(roll_up(totals, CITY, "double(NULL) AS median_price"))
+    leaders = cities.orderBy(*_city_order(ranked_by)).limit(TOP_CITIES).select(*CITY)
+    return gold.city_stats(totals.join(F.broadcast(leaders), list(CITY), "semi"))
+
+
 def _top_cities(city_stats: DataFrame, ranked_by: str, *other_figures: str) -> DataFrame:
-    order = [F.desc_nulls_first(ranked_by), *CITY]
+    order = _city_order(ranked_by)
     top = city_stats.select("city", "state", ranked_by, *other_figures).orderBy(*order).limit(TOP_CITIES)
     return top.withColumn("sort_rank", F.row_number().over(Window.orderBy(*order)))
 

@@ -4,6 +4,8 @@ Each takes `totals` at any grain as fine as its own (see `totals.listing_totals`
 one row of `indicators.current_rates` as `rates`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from hearthmart.functions.segments import segment_label
 from hearthmart.marts.indicators import current_rates
 from hearthmart.marts.silver import CITY, HAS_CITY
 from hearthmart.marts.totals import MART_GRAIN, listing_totals, mean, median_prices, roll_up
-from hearthmart.operators.frames import with_constants
+from hearthmart.operators.frames import union_all, with_constants
 from hearthmart.sources.scratch import materialize_all
 
 PRICE_STATS = "gold_price_stats"
@@ -23,6 +25,9 @@ AFFORDABILITY = "gold_affordability"
 MART_NAMES = (PRICE_STATS, CITY_STATS, PROPERTY_SEGMENTS, MARKET_OVERVIEW, AFFORDABILITY)
 
 RATE_COLUMNS = ("current_mortgage_rate", "current_case_shiller_index")
+# The quantities whose means two of the marts report.
+CITY_QUANTITIES = ("price", "price_per_sqft", "bedrooms", "sqft")
+OVERVIEW_QUANTITIES = ("price", "price_per_sqft")
 
 # The marts that are read in a set order, and the column that gives it.
 _DISPLAY_ORDER = {PROPERTY_SEGMENTS: "segment_sort_order", AFFORDABILITY: "est_monthly_payment"}
@@ -47,8 +52,12 @@ def price_stats(totals: DataFrame, rates: DataFrame) -> DataFrame:
 def city_stats(totals: DataFrame) -> DataFrame:
     """Prices, sizes and bedrooms per city, with the exact median price."""
     located = totals.where(HAS_CITY)
-    cities = roll_up(located, CITY).join(median_prices(located, CITY), list(CITY), "left")
-    return cities.select(
+    return city_figures(roll_up(located, CITY).join(median_prices(located, CITY), list(CITY), "left"))
+
+
+def city_figures(by_city: DataFrame) -> DataFrame:
+    """Turn totals per city, with the median price beside them, into the columns of `city_stats`."""
+    return by_city.select(
         *CITY, "total_listings", mean("price"), "median_price", mean("price_per_sqft"), mean("bedrooms"), mean("sqft")
     )
 
@@ -110,6 +119,14 @@ def all_marts(listings: DataFrame, observations: DataFrame) -> dict[str, DataFra
     return marts_from(*materialize_all(roll_up(listing_totals(listings), MART_GRAIN), current_rates(observations)))
 
 
+def stacked(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all marts in one table, each with its `mart`. National figures go under their plain names."""
+    return union_all(
+        mart.toDF(*(column.removeprefix("national_") for column in mart.columns)).withColumn("mart", F.lit(name))
+        for name, mart in marts.items()
+    )
+
+
 def in_display_order(name: str, mart: DataFrame) -> DataFrame:
     """Sort a mart for reading, since stored tables keep no order."""
     return mart.orderBy(F.asc_nulls_last(_DISPLAY_ORDER[name])) if name in _DISPLAY_ORDER else mart

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.marts.gold import all_marts
+from hearthmart.marts.gold import CITY_QUANTITIES, OVERVIEW_QUANTITIES, all_marts, market_overview
 from hearthmart.marts.indicators import current_rates
-from hearthmart.marts.silver import INDICATORS_VIEW, LISTINGS_VIEW, stage_indicators, stage_listings
-from hearthmart.marts.totals import listing_totals
+from hearthmart.marts.silver import CITY, HAS_CITY, INDICATORS_VIEW, LISTINGS_VIEW, stage_indicators, stage_listings
+from hearthmart.marts.totals import listing_totals, stored_by_price
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
 
 
@@ -19,7 +19,7 @@ class Bronze(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Bronze":
-        return cls(BRONZE_LISTINGS.read(spark, data_dir), BRONZE_INDICATORS.read(spark, data_dir))
+        return cls(BRONZE_LISTINGS.with_lots.read(spark, data_dir), BRONZE_INDICATORS.with_lots.read(spark, data_dir))
 
     def silver_views(self) -> dict[str, DataFrame]:
         """The two silver views by name; nothing is computed yet."""
@@ -48,3 +48,14 @@ def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one row of `current_rates`."""
     return current_rates(read_observations(spark, data_dir))
+
+
+def read_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that `gold.city_stats` needs, after one scan of the listings."""
+    return stored_by_price(read_totals(spark, data_dir).where(HAS_CITY), CITY, CITY_QUANTITIES)
+
+
+def read_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national overview, after one scan of the listings."""
+    totals = stored_by_price(read_totals(spark, data_dir), CITY, OVERVIEW_QUANTITIES)
+    return market_overview(totals, read_rates(spark, data_dir))

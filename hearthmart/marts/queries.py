@@ -3,15 +3,18 @@
 The gold queries store their mart under `state_dir`, or in a scratch folder if none is given.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.marts import cards, gold
-from hearthmart.marts.generations import stage_generations
 from hearthmart.marts.indicators import latest_observations
-from hearthmart.marts.inputs import read_observations, read_rates, read_totals
-from hearthmart.marts.silver import stage_indicators, stage_listings
-from hearthmart.marts.totals import listing_totals
+from hearthmart.marts.inputs import read_city_totals, read_observations, read_overview, read_rates, read_totals
+from hearthmart.marts.silver import CITY, HAS_CITY, stage_indicators, stage_listings
+from hearthmart.marts.totals import listing_totals, stored_by_price
+from hearthmart.operators.frames import union_all
+from hearthmart.sources import files
 from hearthmart.sources.scratch import scratch_folder
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
@@ -28,8 +31,11 @@ def stg_economic_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_bronze_generations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver listings over all bronze listing files, whatever their columns and types."""
-    return stage_generations(spark, data_dir, f"{BRONZE_LISTINGS.name}*.parquet")
+    """Silver listings with their runs, over every table named `bronze_listings…`, whatever its columns and types."""
+    names = {name.removesuffix(".parquet") for name in files.children(spark, data_dir)}
+    tables = sorted({BRONZE_LISTINGS.name, *(name for name in names if name.startswith(BRONZE_LISTINGS.name))})
+    bronze = union_all(replace(BRONZE_LISTINGS, name=name).read(spark, data_dir) for name in tables)
+    return stage_listings(bronze, "run_id")
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def gold_price_stats(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 def gold_city_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of prices, sizes and bedrooms per city."""
-    return _rebuilt(gold.CITY_STATS, gold.city_stats(read_totals(spark, data_dir)), state_dir)
+    return _rebuilt(gold.CITY_STATS, gold.city_stats(read_city_totals(spark, data_dir)), state_dir)
 
 
 def gold_property_segments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -66,8 +72,7 @@ def gold_property_segments(spark: SparkSession, data_dir: str, state_dir: str |
 
 def gold_market_overview(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rebuild the one-row national summary."""
-    mart = gold.market_overview(read_totals(spark, data_dir), read_rates(spark, data_dir))
-    return _rebuilt(gold.MARKET_OVERVIEW, mart, state_dir)
+    return _rebuilt(gold.MARKET_OVERVIEW, read_overview(spark, data_dir), state_dir)
 
 
 def gold_affordability(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -80,14 +85,14 @@ def latest_run_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """City statistics of the newest run alone, free of the counts that daily resending inflates."""
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     # As a literal, the run id prunes folders and row groups in every scan that follows.
-    newest = F.lit(bronze.selectExpr("max(run_id)").first()[0]).cast("string")
-    listings = stage_listings(bronze.where(F.col("run_id") == newest))
-    return gold.city_stats(listing_totals(listings)).withColumn("run_id", newest)
+    newest = F.lit(max(BRONZE_LISTINGS.run_ids(spark, data_dir), default=None)).cast("string")
+    totals = listing_totals(stage_listings(bronze.where(F.col("run_id") == newest))).where(HAS_CITY)
+    return gold.city_stats(stored_by_price(totals, CITY, gold.CITY_QUANTITIES)).withColumn("run_id", newest)
 
 
 def card_national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's six headline figures."""
-    return cards.national_kpis(gold.market_overview(read_totals(spark, data_dir), read_rates(spark, data_dir)))
+    return cards.national_kpis(read_overview(spark, data_dir))
 
 
 def card_payment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +117,9 @@ def card_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_most_expensive_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cities with the highest average price."""
-    return cards.most_expensive_cities(gold.city_stats(read_totals(spark, data_dir)))
+    return cards.most_expensive_cities(cards.leading_city_stats(read_city_totals(spark, data_dir), "avg_price"))
 
 
 def card_most_listed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cities with the most listings."""
-    return cards.most_listed_cities(gold.city_stats(read_totals(spark, data_dir)))
+    return cards.most_listed_cities(cards.leading_city_stats(read_city_totals(spark, data_dir), "total_listings"))

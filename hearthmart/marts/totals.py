@@ -13,6 +13,7 @@ from hearthmart.functions.numeric import round_scaled
 from hearthmart.functions.segments import segment_number
 from hearthmart.operators.frames import aggregate
 from hearthmart.operators.quantiles import exact_quantiles
+from hearthmart.sources.scratch import materialize
 
 # Each averaged quantity, and the decimals to which its mean is reported.
 _MEAN_DECIMALS = {"price": 2, "price_per_sqft": 2, "bedrooms": 1, "sqft": 0, "acre_lot": 3}
@@ -39,17 +40,24 @@ def listing_totals(listings: DataFrame) -> DataFrame:
 
 
 def roll_up(totals: DataFrame, keys: Sequence[str], *other_aggregates: str) -> DataFrame:
-    """Combine totals into one row per value of `keys`."""
+    """Combine whichever totals there are into one row per value of `keys`."""
+    present = set(totals.columns)
     return aggregate(
         totals,
         keys,
-        *(f"sum({name}) AS {name}" for name in SUMMED_TOTALS),
+        *(f"sum({name}) AS {name}" for name in SUMMED_TOTALS if name in present),
         "min(min_price) AS min_price",
         "max(max_price) AS max_price",
         *other_aggregates,
     )
 
 
+def stored_by_price(totals: DataFrame, keys: Sequence[str], quantities: Sequence[str]) -> DataFrame:
+    """Scan `totals` once, right now, into those of some quantities per `keys` and price, for means and medians."""
+    unwanted = (f"{name}_{part}" for name in _MEAN_DECIMALS.keys() - quantities for part in ("sum", "count"))
+    return materialize(roll_up(totals.drop(*unwanted), [*keys, "price"]))
+
+
 def mean(quantity: str) -> Column:
     """The rounded mean `avg_<quantity>` of a totals row. Without values it is null, but 0 per square foot."""
     rounded = round_scaled(F.expr(f"try_divide({quantity}_sum, {quantity}_count)"), _MEAN_DECIMALS[quantity])

@@ -3,18 +3,21 @@
 from pyspark.sql import functions as F
 
 from hearthmart.history.runs import only_runs, run_ids
-from hearthmart.marts.generations import read_generations
 from hearthmart.session import run_concurrently
-from hearthmart.sources.lake import WHOLE_RUN_LOT, Lake
-from hearthmart.sources.tables import Table
+from hearthmart.sources import files
+from hearthmart.sources.lake import Lake
+from hearthmart.sources.run_files import WHOLE_RUN_LOT
+from hearthmart.sources.tables import RunTable
 
 
-def import_run_files(lake: Lake, table: Table, folder: str) -> None:
+def import_run_files(lake: Lake, table: RunTable, folder: str) -> None:
     """Append each run among the Parquet files of `folder` to a bronze table, whatever their columns and types.
 
     The folder is only read. Runs that were imported before are skipped, so a stopped import can be repeated.
     """
-    rows = read_generations(lake.spark, table, folder)
+    if not files.exists(lake.spark, folder):
+        raise FileNotFoundError(folder)
+    rows = table.read_path(lake.spark, folder)
     if not rows.where(F.isnull("run_id")).isEmpty():
         raise ValueError(f"files in {folder} need a run_id column or a yyyyMMdd_HHmmss stamp in their name")
 

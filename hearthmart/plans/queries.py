@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from hearthmart.functions.casts import to_number
 from hearthmart.marts import gold
 from hearthmart.marts.inputs import Bronze, read_totals
-from hearthmart.operators.frames import union_all
 from hearthmart.plans.export import compare_with_copies, export_marts
 from hearthmart.plans.publish import SourceFiles, publish_sources
 from hearthmart.plans.rebuild import audit_and_publish, rebuild_marts
 from hearthmart.sources.envelopes import LISTINGS, decode_messages
 from hearthmart.sources.lake import Lake, run_id_after
-from hearthmart.sources.scratch import scratch_folder
+from hearthmart.sources.scratch import materialize, scratch_folder
 from hearthmart.sources.tables import LISTING_CSV_LINES, SERIES_RESPONSES, TOPIC_MESSAGES
 from hearthmart.sources.topic import FolderTopic
 from hearthmart.sources.warehouse import Warehouse
@@ -41,11 +40,7 @@ def publish_source_messages(spark: SparkSession, data_dir: str, state_dir: str |
 def rebuild_gold_marts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rebuild the five gold tables, and list the main figures of all their rows."""
     marts = rebuild_marts(Bronze.read(spark, data_dir), Lake(spark, state_dir or scratch_folder(spark)).gold)
-    stacked = union_all(
-        mart.toDF(*(column.removeprefix("national_") for column in mart.columns)).withColumn("mart", F.lit(name))
-        for name, mart in marts.items()
-    )
-    return stacked.selectExpr(
+    return gold.stacked(marts).select(
         "mart",
         "state",
         "city",
@@ -62,9 +57,9 @@ def rebuild_gold_marts(spark: SparkSession, data_dir: str, state_dir: str | None
 def export_marts_to_warehouse(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rebuild the gold tables, copy them to the session's warehouse, and compare each with its copy."""
     marts = rebuild_marts(Bronze.read(spark, data_dir), Lake(spark, state_dir or scratch_folder(spark)).gold)
-    warehouse = Warehouse.from_session(spark)
+    warehouse = Warehouse.from_session(spark, trial=state_dir or data_dir)
     export_marts(marts, warehouse)
-    return compare_with_copies(marts, warehouse)
+    return materialize(compare_with_copies(marts, warehouse))
 
 
 def audit_then_publish_marts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.history.runs import run_calendar
-from hearthmart.marts import gold, silver
-from hearthmart.marts.inputs import Bronze, read_listings, read_rates, read_totals
+from hearthmart.history.runs import read_calendar
+from hearthmart.marts import gold
+from hearthmart.marts.inputs import Bronze, read_listings, read_overview
 from hearthmart.quality import bronze_reports, run_reports, topic_reports
 from hearthmart.quality.column_tests import column_test_results, failing_silver_rows
 from hearthmart.quality.dictionary import data_dictionary
@@ -33,8 +33,7 @@ def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the national overview to the session's warehouse and hold the copy to its four expectations."""
     warehouse = Warehouse.from_session(spark)
-    overview = gold.market_overview(read_totals(spark, data_dir), read_rates(spark, data_dir))
-    warehouse.replace(gold.MARKET_OVERVIEW, materialize(overview))
+    warehouse.replace(gold.MARKET_OVERVIEW, materialize(read_overview(spark, data_dir)))
     return expectation_results(warehouse.read(gold.MARKET_OVERVIEW))
 
 
@@ -70,11 +69,9 @@ def discover_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_replayed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs were written twice, and how much of each run repeats the one before."""
-    bronze = BRONZE_LISTINGS.read(spark, data_dir)
-    return run_reports.replayed_runs(bronze, run_calendar(bronze))
+    return run_reports.replayed_runs(BRONZE_LISTINGS.read(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def price_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each state's price distribution moves from one run to the next."""
-    bronze = BRONZE_LISTINGS.read(spark, data_dir)
-    return run_reports.price_drift(silver.stage_listings(bronze, "run_id"), run_calendar(bronze))
+    return run_reports.price_drift(read_listings(spark, data_dir), read_calendar(spark, data_dir))

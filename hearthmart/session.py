@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,6 +31,7 @@ DEFAULT_CONFIG = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+PARSE_PARTITIONS = "spark.hearthmart.parsePartitions"
 
 _BYTE_UNITS = "bkmgtp"
 _BYTE_SIZE = re.compile(rf"\s*(-?\d+)([{_BYTE_UNITS}]?)")
@@ -54,8 +55,20 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")
 
 
+def spread_for_parsing(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal JSON rows out to as many tasks as the session sets in `PARSE_PARTITIONS`; by default leave them be.
+
+    Parsing costs far more than moving, so the setting pays where input comes in fewer pieces than there are cores.
+    """
+    partitions = rows.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return rows.repartition(int(partitions), unique_key) if partitions else rows
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small jobs don't leave the cluster idle."""
+    items = list(items)
+    if len(items) < 2:
+        return list(map(action, items))
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapped once per item: threads must not share one copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -1,32 +1,59 @@
 """Rewriting the many small files of a bronze table into few large ones."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from hearthmart.operators.frames import union_all
 from hearthmart.session import run_concurrently
-from hearthmart.sources import files
-from hearthmart.sources.lake import RUN_FOLDER_PREFIX, WHOLE_RUN_LOT
+from hearthmart.sources import files, run_files
+from hearthmart.sources.run_files import Part
 
 FILE_BYTES = 256 * 1024 * 1024
 
+_HOLDS_LOT = "holds_lot"
+
+
+def _landed_lots(spark: SparkSession, part: Part) -> set[int]:
+    """The lots whose rows a part holds: its own, and those that were compacted into it."""
+    return {part.lot, *map(int, files.marks(spark, part.path, _HOLDS_LOT))}
+
+
+def _merge(spark: SparkSession, parts: list[Part], target: str, file_bytes: int) -> None:
+    """Write parts of one run as a single lot under the last one's number. Rows remember where they first landed."""
+    paths = defaultdict(list)
+    for part in parts:
+        paths[part.lot].append(part.path)
+    lots = {lot: spark.read.parquet(*some, mergeSchema=True) for lot, some in paths.items()}
+    rows = union_all(
+        rows if "landed_lot" in rows.columns else rows.withColumn("landed_lot", F.lit(lot).cast("bigint"))
+        for lot, rows in lots.items()
+    )
+    size = sum(files.size_in_bytes(spark, part.path) for part in parts)
+    with files.all_or_nothing(spark, run_files.lot_folder(target, parts[0].run_id, max(lots))) as path:
+        rows.coalesce(math.ceil(size / file_bytes)).write.parquet(path)
+        for lot in set().union(*(_landed_lots(spark, part) for part in parts)):
+            files.mark(spark, path, _HOLDS_LOT, lot)
+
 
 def compact_by_run(spark: SparkSession, source: str, target: str, file_bytes: int = FILE_BYTES) -> None:
-    """Copy each run of the bronze table `source` that `target` lacks, in files of about `file_bytes`.
+    """Copy the lots of the bronze table `source` that `target` lacks, run by run, in files of about `file_bytes`.
 
     Small files are only read together, so nothing is shuffled and a large run keeps its many tasks.
-    `source` is not touched, and a run appears in `target` once it is complete, so after a stop the
-    next call goes on with the others. Call it between drains, since a run is not looked at again.
+    `source` is not touched. After a stop, or after further lots have landed in any run, the next call adds
+    what is missing. Incremental tables can go on from either folder without counting a row twice.
     """
-    pending = sorted(set(files.children(spark, source)) - set(files.children(spark, target)))
-    if not files.exists(spark, source) or not all(name.startswith(RUN_FOLDER_PREFIX) for name in pending):
+    parts = run_files.parts_of(spark, source)
+    if not files.exists(spark, source) or any(part.run_id is None for part in parts):
         raise ValueError(f"{source} is not a table with one folder per run")
     files.make_folder(spark, target)
-
-    def compact(run_folder: str) -> None:
-        rows = spark.read.parquet(f"{source}/{run_folder}", recursiveFileLookup=True, mergeSchema=True)
-        file_count = math.ceil(files.size_in_bytes(spark, f"{source}/{run_folder}") / file_bytes)
-        with files.all_or_nothing(spark, f"{target}/{run_folder}") as draft:
-            rows.coalesce(file_count).write.parquet(f"{draft}/lot={WHOLE_RUN_LOT}")
-
-    run_concurrently(spark, compact, pending)
+    for run_id in run_files.retracted_runs(spark, source):
+        run_files.retract(spark, target, run_id)
+    copied = {(part.run_id, lot) for part in run_files.parts_of(spark, target) for lot in _landed_lots(spark, part)}
+    pending = defaultdict(list)
+    for part in parts:
+        if (part.run_id, part.lot) not in copied:
+            pending[part.run_id].append(part)
+    run_concurrently(spark, lambda of_run: _merge(spark, of_run, target, file_bytes), pending.values())

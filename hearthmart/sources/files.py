@@ -1,18 +1,34 @@
 """Folder operations on any file system that Spark can read.
 
-Nothing in this library overwrites a folder. Output is written under a hidden name and renamed
-when complete, so readers see all of it or none, and a job that was stopped can simply run again.
+Nothing in this library overwrites a folder. Each try at an output writes to a subfolder of its own,
+and an empty marker file, made last, names the one that finished:
+
+    target/attempt=<id>/...
+    target/_finished-<id>
+
+Readers follow the marker, so they see all of an output or none, and a job that was stopped can simply
+run again. That asks no more of the storage than that one file appears at once, as on plain object storage.
 """
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN_PREFIXES = ("_", ".")
-# Spark's default for the least amount of a file that is given a task of its own.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_ATTEMPT_PREFIX = "attempt="
+_FINISHED = "finished"
+
+
+class DataFile(NamedTuple):
+    """A file with its size in bytes and the time of its last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,29 +41,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's visible entries; none if it doesn't exist."""
+def _entries(spark: SparkSession, folder: str) -> dict:
+    """The status of everything in a folder, in order of names; nothing if there is no such folder."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+    statuses = file_system.listStatus(location) if file_system.isDirectory(location) else []
+    return dict(sorted((status.getPath().getName(), status) for status in statuses))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's visible entries; none if there is no such folder."""
+    return [name for name in _entries(spark, folder) if not name.startswith(_HIDDEN_PREFIXES)]
 
 
-def spread_if_small(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
-    """Deal the rows read from `path` out to all cores if it is too small for Spark to split.
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at `path`, or all visible files below it."""
 
-    This is for compressed JSON, which costs far more to parse than to move. Large input is not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = exists(spark, path) and size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2
-    return rows.repartition(cores, unique_key) if is_small else rows
+    def below(path: str, status) -> list[DataFile]:
+        if status.isFile():
+            return [DataFile(path, status.getLen(), status.getModificationTime())]
+        visible = (entry for entry in _entries(spark, path).items() if not entry[0].startswith(_HIDDEN_PREFIXES))
+        return [file for name, inner in visible for file in below(f"{path}/{name}", inner)]
+
+    file_system, location = _locate(spark, path)
+    return below(path, file_system.getFileStatus(location)) if file_system.exists(location) else []
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -64,39 +85,74 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def mark(spark: SparkSession, folder: str, kind: str, value: object) -> None:
+    """Record a value in the name of an empty file that readers of the folder's data skip."""
+    file_system, location = _locate(spark, f"{folder}/_{kind}-{value}")
+    file_system.create(location).close()
+
+
+def marks(spark: SparkSession, folder: str, kind: str) -> list[str]:
+    """The sorted values of a folder's marks of one kind."""
+    return [name.removeprefix(f"_{kind}-") for name in _entries(spark, folder) if name.startswith(f"_{kind}-")]
+
+
+def finished_output(spark: SparkSession, target: str) -> str | None:
+    """Where the content of `target` lies; None until an attempt has finished."""
+    finished = marks(spark, target, _FINISHED)
+    return f"{target}/{_ATTEMPT_PREFIX}{finished[0]}" if finished else None
+
+
+def holds_plain_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has content outside any attempt, as other tools write it."""
+    return any(not name.startswith(_ATTEMPT_PREFIX) for name in children(spark, folder))
+
+
 @contextmanager
 def all_or_nothing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a hidden path to write to, which becomes `target` if the block ends without an error.
+    """Yield a new path to write to, which becomes the content of `target` if the block ends without an error.
 
-    Raises FileExistsError if `target` exists by then, so of two concurrent writers only one succeeds.
+    Raises FileExistsError if `target` has content by then, so of two concurrent writers at most one succeeds.
     """
-    parent = target.rstrip("/").rpartition("/")[0] or "."
-    draft_name = f"_draft-{uuid.uuid4().hex}"
-    file_system, draft = _locate(spark, f"{parent}/{draft_name}")
-    _, final = _locate(spark, target)
+    attempt = f"{time.time_ns():x}-{uuid.uuid4().hex[:12]}"
+    path = f"{target}/{_ATTEMPT_PREFIX}{attempt}"
+    file_system, own_folder = _locate(spark, path)
     try:
-        yield f"{parent}/{draft_name}"
-        if file_system.exists(final):
+        yield path
+        if finished_output(spark, target):
             raise FileExistsError(target)
-        if not file_system.rename(draft, final):
-            raise OSError(f"could not move the finished output to {target}")
-    except BaseException:
-        file_system.delete(draft, True)
+    except Exception:
+        file_system.delete(own_folder, True)
         raise
-    # If another writer got there in the last instant, the rename has put the draft inside its folder.
-    if exists(spark, f"{target}/{draft_name}"):
+    mark(spark, target, _FINISHED, attempt)
+    if marks(spark, target, _FINISHED) != [attempt]:
+        _, own_mark = _locate(spark, f"{target}/_{_FINISHED}-{attempt}")
+        file_system.delete(own_mark, False)
         raise FileExistsError(target)
 
 
-def write_once(rows: DataFrame, target: str) -> bool:
-    """Write Parquet files to `target` unless an earlier attempt has; tell whether anything was written."""
-    if exists(rows.sparkSession, target):
+def write_once(rows: DataFrame, target: str, *partition_columns: str) -> bool:
+    """Write Parquet files to `target` unless an earlier attempt has finished; tell whether anything was written."""
+    if finished_output(rows.sparkSession, target):
         return False
-    with all_or_nothing(rows.sparkSession, target) as draft:
-        rows.write.parquet(draft)
+    with all_or_nothing(rows.sparkSession, target) as path:
+        rows.write.parquet(path, partitionBy=list(partition_columns))
     return True
 
 
+@contextmanager
+def renamed_into_place(spark: SparkSession, target: str) -> Iterator[str]:
+    """Like `all_or_nothing`, for readers that follow no marker. This needs storage that renames a folder at once."""
+    path = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    (file_system, draft), (_, final) = _locate(spark, path), _locate(spark, target)
+    try:
+        yield path
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise FileExistsError(target)
+    except Exception:
+        file_system.delete(draft, True)
+        raise
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its content, cut off from the plan that computed it."""
     rows.write.parquet(path)

@@ -6,13 +6,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.sources import files
+from hearthmart.sources.run_files import RUN_FOLDER_PREFIX, lot_folder
 from hearthmart.sources.snapshots import Snapshots
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, Table
 
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
-RUN_FOLDER_PREFIX = "run_id="
-# The lot of a run that was compacted or imported. Drains number theirs from 0, so they can't collide with it.
-WHOLE_RUN_LOT = -1
 
 
 def run_id_after(newest: str) -> str:
@@ -48,12 +46,19 @@ class Lake:
         """One version per audit, with its quarantined rows and check results."""
         return Snapshots(self.spark, f"{self.root}/audits")
 
+    @property
+    def retractions(self) -> Snapshots:
+        """The report of the runs that were taken out of bronze."""
+        return Snapshots(self.spark, f"{self.root}/retractions")
+
     def read(self, table: Table) -> DataFrame:
         return table.read(self.spark, self.root)
 
     def append(self, table: Table, rows: DataFrame, run_id: str, lot: int) -> None:
         """Add one lot of a run. A lot that has already landed is left as it is."""
-        files.write_once(rows, f"{table.path(self.root)}/{RUN_FOLDER_PREFIX}{run_id}/lot={lot}")
+        folder = lot_folder(table.path(self.root), run_id, lot)
+        if not files.holds_plain_files(self.spark, folder):
+            files.write_once(rows, folder)
 
     def newest_run_id(self) -> str:
         """The greatest run id in bronze, taken from folder names; empty text if there is none."""

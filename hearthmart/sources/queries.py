@@ -5,7 +5,8 @@ Unusable input is stored under `state_dir`, or in a scratch folder if none is gi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.sources import envelopes, files, listing_csv, series
+from hearthmart.session import spread_for_parsing
+from hearthmart.sources import envelopes, listing_csv, series
 from hearthmart.sources.rejects import FAILED_RESPONSES, REJECTED_LINES, report_rejects
 from hearthmart.sources.repair import repaired_messages
 from hearthmart.sources.scratch import scratch_folder
@@ -26,8 +27,7 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = SERIES_RESPONSES.read(spark, data_dir)
-    return series.parse_responses(files.spread_if_small(responses, SERIES_RESPONSES.path(data_dir), "response_id"))
+    return series.parse_responses(spread_for_parsing(SERIES_RESPONSES.read(spark, data_dir), "response_id"))
 
 
 def unpack_series_responses(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -46,4 +46,4 @@ def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the drain drops but that can be mended, rewritten and ready to be sent again."""
     messages = FolderTopic(spark, TOPIC_MESSAGES.path(data_dir)).read()
     repaired = repaired_messages(envelopes.rejected_messages(envelopes.route_messages(messages)))
-    return repaired.selectExpr("msg_offset", "rejected_as", "dataset", "string(value) AS message")
+    return repaired.selectExpr("msg_offset", "part_no", "rejected_as", "dataset", "string(value) AS message")

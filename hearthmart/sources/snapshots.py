@@ -18,7 +18,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Parquet tables that change together, kept as `root/<version>/<table>`; the last version counts.
+    """Parquet tables that change together, kept under `root/<version>`; the last finished version counts.
 
     Old versions stay for running readers and for rollback. Expire them with the storage's own rules.
     """
@@ -28,10 +28,10 @@ class Snapshots:
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, oldest first."""
-        return [int(name) for name in files.children(self.spark, self.root) if name.isdigit()]
+        return sorted(version for version, _ in self._published())
 
     def is_empty(self) -> bool:
-        return not self.versions()
+        return not any(self._published())
 
     def read(self, name: str) -> DataFrame:
         """One table of the last version. Later versions do not change the returned frame."""
@@ -53,21 +53,22 @@ class Snapshots:
     @contextmanager
     def draft(self) -> Iterator[str]:
         """Yield a folder that becomes the next version if the block ends without an error."""
-        with files.all_or_nothing(self.spark, self._folder(max(self.versions(), default=0) + 1)) as folder:
+        last, _ = next(self._published(), (0, None))
+        with files.all_or_nothing(self.spark, f"{self.root}/{last + 1:08d}") as folder:
             yield folder
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store `tables` as the next version and return them as stored."""
         with self.draft() as folder:
-            write_tables(self.spark, tables, folder)
-        folder = self._current_folder()
-        return {name: self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+            return write_tables(self.spark, tables, folder)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/{version:08d}"
+    def _published(self) -> Iterator[tuple[int, str]]:
+        """Each finished version with the folder of its tables, newest first."""
+        for name in reversed(files.children(self.spark, self.root)):
+            if name.isdigit() and (folder := files.finished_output(self.spark, f"{self.root}/{name}")):
+                yield int(name), folder
 
     def _current_folder(self) -> str:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return self._folder(max(versions))
+        for _, folder in self._published():
+            return folder
+        raise FileNotFoundError(f"nothing has been published in {self.root}")

@@ -1,15 +1,14 @@
 """The tables of a data folder, each a Parquet file or folder named `<table>.parquet`.
 
-Schemas are fixed here rather than inferred: opening a table reads no file, and a column that an
-older file lacks is null.
+Schemas are fixed here rather than inferred, and a column that an older file lacks is null.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.operators.frames import empty_frame
-from hearthmart.sources import files
+from hearthmart.sources import files, run_files
 
 # The columns of the listings CSV, in file order.
 LISTING_FIELDS = (
@@ -57,21 +56,49 @@ class Table:
         return spark.read.schema(self.schema).parquet(path).selectExpr(*self.column_types)
 
 
+class RunTable(Table):
+    """A table that grows run by run, in finished lots and in run files of any layout (see `run_files`)."""
+
+    @property
+    def with_lots(self) -> "RunTable":
+        """The same table with the columns by which incremental jobs tell what they have taken in."""
+        return replace(self, column_types=self.column_types | run_files.LOT_COLUMNS)
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        rows = run_files.read_parts(spark, run_files.parts_of(spark, path), self.column_types)
+        return run_files.without_retracted(rows, path)
+
+    def run_ids(self, spark: SparkSession, data_dir: str) -> list[str]:
+        """The runs, oldest first. Only files that lie in no run's folder are read for this."""
+        parts = run_files.parts_of(spark, self.path(data_dir))
+        loose = run_files.read_parts(spark, [part for part in parts if part.run_id is None], {"run_id": "string"})
+        found = run_files.without_retracted(loose, self.path(data_dir)).distinct().collect()
+        return sorted({source.run_id for source in (*parts, *found)} - {None})
+
+
 def _text_columns(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-BRONZE_LISTINGS = Table("bronze_listings", _text_columns("run_id", *LISTING_FIELDS))
-BRONZE_INDICATORS = Table("bronze_indicators", _text_columns("run_id", "series_id", *OBSERVATION_FIELDS))
+BRONZE_LISTINGS = RunTable("bronze_listings", _text_columns("run_id", *LISTING_FIELDS))
+BRONZE_INDICATORS = RunTable("bronze_indicators", _text_columns("run_id", "series_id", *OBSERVATION_FIELDS))
 TOPIC_MESSAGES = Table("topic_messages", {"msg_offset": "bigint", "sent_at": "timestamp", "value": "binary"})
-REJECTED_MESSAGES = Table("rejected_messages", {"run_id": "string", **TOPIC_MESSAGES.column_types, "reason": "string"})
+REJECTED_MESSAGES = RunTable(
+    "rejected_messages", {"run_id": "string", **TOPIC_MESSAGES.column_types, "reason": "string"}
+)
 LISTING_CSV_LINES = Table("listing_csv_lines", {"line_no": "bigint", "line": "string"})
 SERIES_RESPONSES = Table(
     "series_responses",
     {"response_id": "bigint", "series_id": "string", "fetched_at": "timestamp", "status_code": "int", "body": "string"},
 )
+LISTING_NOTICES = Table(
+    "listing_notices",
+    {"notice_id": "bigint", "reported_at": "timestamp"}
+    | _text_columns("state", "city", "street", "status")
+    | {"sale_price": "double"},
+)
 
 # The bronze tables again, with what the drain keeps of each record's message.
 _MESSAGE_TRACE = {"msg_offset": "bigint", "sent_at": "timestamp", "extra_fields": "map<string,string>"}
-LANDED_LISTINGS = Table(BRONZE_LISTINGS.name, BRONZE_LISTINGS.column_types | _MESSAGE_TRACE)
-LANDED_INDICATORS = Table(BRONZE_INDICATORS.name, BRONZE_INDICATORS.column_types | _MESSAGE_TRACE)
+LANDED_LISTINGS = RunTable(BRONZE_LISTINGS.name, BRONZE_LISTINGS.column_types | _MESSAGE_TRACE)
+LANDED_INDICATORS = RunTable(BRONZE_INDICATORS.name, BRONZE_INDICATORS.column_types | _MESSAGE_TRACE)

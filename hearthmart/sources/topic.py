@@ -4,19 +4,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hearthmart.session import run_concurrently, spread_for_parsing
 from hearthmart.sources import files
 from hearthmart.sources.tables import TOPIC_MESSAGES
 
 # The size of a micro-batch unless one is set.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 2_000_000
 # By default Spark silently ignores a file that is a week older than the newest, such as a restored one.
 _ANY_FILE_AGE = "36500d"
 # Kafka counts offsets per partition; the partition number goes into the bits above these.
 _KAFKA_OFFSET_BITS = 48
+_END_OFFSET = "end_offset"
+_END_OF_MESSAGES = f"coalesce(max(msg_offset) + 1, 0) AS {_END_OFFSET}"
 
 
 class Topic(Protocol):
@@ -29,9 +33,16 @@ class Topic(Protocol):
         """The messages from the earliest on, as a stream of msg_offset, sent_at and value."""
 
 
+def _load(reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
+    return reader.schema(TOPIC_MESSAGES.schema).parquet(*paths, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose deliveries are subfolders. `bytes_per_batch` bounds the size of a micro-batch."""
+    """A topic whose deliveries are subfolders. `bytes_per_batch` bounds the size of a micro-batch.
+
+    Spark streams every file it sees, so a delivery is renamed into place, which plain object storage can't do at once.
+    """
 
     spark: SparkSession
     path: str
@@ -49,9 +60,14 @@ class FolderTopic:
 
         Offsets rise but have gaps, so tasks need not coordinate.
         """
+        if files.exists(self.spark, f"{self.path}/{delivery}"):
+            return
         offset = F.monotonically_increasing_id() + self._next_offset()
         stamped = messages.select(offset.alias("msg_offset"), F.current_timestamp().alias("sent_at"), "value")
-        files.write_once(stamped, f"{self.path}/{delivery}")
+        written = Observation()
+        with files.renamed_into_place(self.spark, f"{self.path}/{delivery}") as draft:
+            stamped.observe(written, F.expr(_END_OF_MESSAGES)).write.parquet(draft)
+            files.mark(self.spark, draft, _END_OFFSET, written.get[_END_OFFSET])
 
     def last_delivery(self) -> str:
         """The greatest name of a delivery; empty text if there is none."""
@@ -59,24 +75,22 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """The messages that are there now."""
-        return self._spread(self._load(self.spark.read))
+        return spread_for_parsing(_load(self.spark.read, self.path), "msg_offset")
 
     def stream(self) -> DataFrame:
         """A backlog comes in several micro-batches, so each fits the cluster and a stop loses little work."""
         batch_bytes = self.bytes_per_batch or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
-        return self._spread(self._load(reader))
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(TOPIC_MESSAGES.schema).parquet(self.path, recursiveFileLookup=True)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        return files.spread_if_small(messages, self.path, "msg_offset")
+        return spread_for_parsing(_load(reader, self.path), "msg_offset")
 
     def _next_offset(self) -> int:
-        if not self.last_delivery():
-            return 0
-        return self._load(self.spark.read).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        """Each delivery records its end, so only what other publishers have put here is read."""
+        paths = [f"{self.path}/{name}" for name in files.children(self.spark, self.path)]
+        marked = run_concurrently(self.spark, lambda path: files.marks(self.spark, path, _END_OFFSET), paths)
+        ends = [int(end) for marks in marked for end in marks]
+        if unmarked := [path for path, marks in zip(paths, marked) if not marks]:
+            ends += _load(self.spark.read, *unmarked).selectExpr(_END_OF_MESSAGES).first()
+        return max(ends, default=0)
 
 
 @dataclass(frozen=True)
@@ -94,8 +108,13 @@ class KafkaTopic:
         writer.options(**self._connection(), topic=self.name).save()
 
     def stream(self) -> DataFrame:
+        """A backlog comes in several micro-batches, unless `options` set another `maxOffsetsPerTrigger`."""
+        cores = self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", minPartitions=self.spark.sparkContext.defaultParallelism
+            subscribe=self.name,
+            startingOffsets="earliest",
+            minPartitions=cores,
+            maxOffsetsPerTrigger=BATCH_MESSAGES_PER_CORE * cores,
         )
         return kafka_rows_as_messages(reader.options(**self._connection()).load())
 

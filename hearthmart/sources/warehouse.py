@@ -2,13 +2,14 @@
 
 import logging
 import math
-import sys
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hearthmart.functions.numeric import is_finite
 from hearthmart.session import is_single_process
 
 log = logging.getLogger(__name__)
@@ -17,22 +18,30 @@ SESSION_SETTINGS_PREFIX = "spark.hearthmart.warehouse."
 COPY_ATTEMPTS = 3
 _WRITE_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 
-# What stands for each non-finite double in a database that has none. The order of values is kept.
-_FINITE_STAND_INS = (
-    (math.nan, sys.float_info.max),
-    (math.inf, math.nextafter(sys.float_info.max, 0)),
-    (-math.inf, -sys.float_info.max),
-)
+# Derby has no NaN or infinity. There such a cell is null, and a column with this ending holds its sign: 0 for NaN.
+_SIGN_SUFFIX = "_non_finite_sign"
 
 
-def _swap_doubles(rows: DataFrame, swaps: Iterable[tuple[float, float]]) -> DataFrame:
-    doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-    return rows.replace(dict(swaps), subset=doubles) if doubles else rows
+def _with_signs(rows: DataFrame) -> DataFrame:
+    cells = {}
+    for name in (name for name, data_type in rows.dtypes if data_type == "double"):
+        cells[name] = F.when(is_finite(name), F.col(name))
+        cells[name + _SIGN_SUFFIX] = F.when(~is_finite(name), F.signum(F.nanvl(name, F.lit(0.0))).cast("int"))
+    return rows.withColumns(cells)
+
+
+def _without_signs(stored: DataFrame) -> DataFrame:
+    signs = {name.removesuffix(_SIGN_SUFFIX): name for name in stored.columns if name.endswith(_SIGN_SUFFIX)}
+    cells = {name: F.coalesce(name, F.col(sign) * math.inf) for name, sign in signs.items()}
+    return stored.withColumns(cells).drop(*signs.values())
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A JDBC database. `options` are Spark's JDBC options, the credentials among them."""
+    """A JDBC database. `options` are Spark's JDBC options, the credentials among them.
+
+    Values go in as they are. PostgreSQL holds NaN and the infinities; a database that doesn't will refuse them.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -40,31 +49,31 @@ class Warehouse:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Warehouse":
-        """A new schema in an in-memory Derby database inside Spark's own JVM, for trials on one machine."""
+    def embedded(cls, spark: SparkSession, trial: str | None = None) -> "Warehouse":
+        """A schema of an in-memory Derby database in Spark's own JVM: the same for the same `trial`, else a new one."""
         if not is_single_process(spark):
             raise ValueError(f"executors can't reach an embedded database; set {SESSION_SETTINGS_PREFIX}url")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         # Derby can't compare its long text type, so filters have to stay in Spark.
         options = {"pushDownPredicate": "false"}
-        return cls(spark, "jdbc:derby:memory:hearthmart;create=true", f"trial_{uuid.uuid4().hex}", options)
+        name = uuid.uuid5(uuid.NAMESPACE_URL, trial) if trial else uuid.uuid4()
+        return cls(spark, "jdbc:derby:memory:hearthmart;create=true", f"trial_{name.hex}", options)
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Warehouse":
-        """The warehouse named by the `spark.hearthmart.warehouse.*` settings, or else an embedded one."""
+    def from_session(cls, spark: SparkSession, trial: str | None = None) -> "Warehouse":
+        """The warehouse named by the `spark.hearthmart.warehouse.*` settings, or else the `embedded` one."""
         options = {
             key.removeprefix(SESSION_SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SESSION_SETTINGS_PREFIX)
         }
         if "url" not in options:
-            return cls.embedded(spark)
+            return cls.embedded(spark, trial)
         return cls(spark, options.pop("url"), options.pop("schema", None), options)
 
     @property
-    def stores_non_finite(self) -> bool:
-        """Whether the database holds NaN and the infinities as they are."""
-        return self.url.startswith("jdbc:postgresql:")
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Drop the table if it exists and create it anew from `rows`, which should be cheap to read twice.
@@ -73,7 +82,7 @@ class Warehouse:
         its rows. The copy is therefore counted, and repeated if the count is off.
         """
         expected = rows.count()
-        storable = rows if self.stores_non_finite else _swap_doubles(rows, _FINITE_STAND_INS)
+        storable = _with_signs(rows) if self._is_derby else rows
         for _ in range(COPY_ATTEMPTS):
             storable.write.jdbc(self.url, self._qualified(name), "overwrite", {**_WRITE_DEFAULTS, **self.options})
             found = self.row_count(name)
@@ -84,10 +93,7 @@ class Warehouse:
 
     def read(self, name: str, **partitioning: str) -> DataFrame:
         """A table, over one connection unless Spark's JDBC `partitioning` options are given."""
-        stored = self._load(self._qualified(name), **partitioning)
-        if self.stores_non_finite:
-            return stored
-        return _swap_doubles(stored, ((stand_in, value) for value, stand_in in _FINITE_STAND_INS))
+        return _without_signs(self._load(self._qualified(name), **partitioning))
 
     def row_count(self, name: str) -> int:
         """Counted by the database, so no rows travel."""

@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthmart.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import physical_plan
 
 # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
@@ -54,3 +56,16 @@ def empty_data_dir(tmp_path_factory) -> str:
     data_dir = tmp_path_factory.mktemp("empty")
     write_empty_tables(data_dir)
     return str(data_dir)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is stored during the test. A stored result's own plan is a mere scan."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -11,11 +11,11 @@ QUERIES = named_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, odd_data_dir, small_data_dir, empty_data_dir, name):
+def test_query_equals_its_sql(spark, odd_data_dir, small_data_dir, empty_data_dir, written_plans, name):
     def check(data_dir):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, sql_for(name), data_dir)
-        plan = physical_plan(result)
+        plan = "".join([physical_plan(result), *written_plans])
         assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
     run_concurrently(spark, check, [odd_data_dir, small_data_dir, empty_data_dir])

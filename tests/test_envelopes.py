@@ -1,16 +1,19 @@
 """Decoding is held against Python's JSON parser. The damaged messages are made up for the test."""
 
 import json
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.sources import envelopes
+from hearthmart.sources.queries import repair_rejected_messages
 from hearthmart.sources.repair import repaired_messages
 from hearthmart.sources.tables import LISTING_FIELDS, TOPIC_MESSAGES
+from hearthmart.streaming.queries import drain_topic_to_bronze
 from tests.odd_tables import DAMAGED_MESSAGES
-from tests.support import arrow_table, bronze_listings, frame, listing, message, physical_plan, rows_of
+from tests.support import arrow_table, bronze_listings, frame, listing, message, physical_plan, rows_of, write_table
 
 TRICKY_MESSAGES = [
     b'{"source":"dataset","payload":{"city":"A","zip_code":601.0,"price":105000.0,"tags":["x"],"sub":{"city":"B"}}}',
@@ -22,6 +25,9 @@ TRICKY_MESSAGES = [
     b'{"source":"api","payload":[],"payload":{"date":"last"}}',
     b'{"source":"api","payload":{"date":"first"},"payload":5}',
     b'{"source":"api","payload":{"date":"first"},"payload":null}',
+    b'{"source":"api","payload":{"date":"first"},"payload":"{x"}',
+    b'{"source":"dataset","payload":{"price":1e400,"bath":6.50,"bed":-0,"city":12500000.0,"acre_lot":0.0001}}',
+    b'{"source":"api","series_id":1.10,"payload":{"value":0.1234567890123456789,"date":10.001}}',
     b'{"source":"api","series_id":7,"payload":{}}',
     b'{"source":"api","payload":"{\\"date\\":\\"in a string\\"}"}',
     b'{"source":"api","payload":""}',
@@ -57,14 +63,24 @@ class _Object(dict):
         return self.pairs
 
 
+class _Number(str):
+    """A number as it was written."""
+
+
 def _refuse(constant):
     raise ValueError(constant)
 
 
+def _written(value):
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{_written(name)}:{_written(member)}' for name, member in value.items())}}}"
+    if isinstance(value, list):
+        return f"[{','.join(map(_written, value))}]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _written(value)
 
 
 def expected_routing(value):
@@ -72,7 +88,9 @@ def expected_routing(value):
     if value is None:
         return "no_value"
     try:
-        document = json.loads(value.decode(), parse_constant=_refuse, object_pairs_hook=_Object)
+        document = json.loads(
+            value.decode(), parse_int=_Number, parse_float=_Number, parse_constant=_refuse, object_pairs_hook=_Object
+        )
     except UnicodeDecodeError:
         return "not_utf8"
     except ValueError:
@@ -130,6 +148,25 @@ def test_asking_for_few_fields_changes_no_route(spark, fields):
             assert (dataset, texts) == (expected[0], [expected[2].get(name) for name in fields]), value
 
 
+def test_no_size_of_a_field_makes_the_drain_drop_or_change_a_valid_message(spark, tmp_path):
+    extras = [f'"n":{"9" * 1200}', f'"deep":{"[" * 50_000}{"]" * 50_000}', f'"{"k" * 60_000}":1']
+    values = [f'{{"source":"dataset","payload":{{"price":5,{extra}}}}}' for extra in extras]
+    values += ['{"price":1e400}', *(f'{{"source":"api","payload":{{"value":{n}}}}}' for n in ("6.50", "12500000.0"))]
+    write_table(tmp_path, TOPIC_MESSAGES, [message(offset, value.encode()) for offset, value in enumerate(values)])
+    landed = drain_topic_to_bronze(spark, str(tmp_path)).orderBy("msg_offset")
+    expected = [(5, None)] * 3 + [(math.inf, None), (None, "6.50"), (None, "12500000.0")]
+    assert rows_of(landed, "price", "value") == expected
+
+
+def test_regular_messages_stay_in_the_jvm_and_keep_their_numbers(spark, monkeypatch):
+    read_exactly = envelopes._read_exactly
+    monkeypatch.setattr(envelopes, "_read_exactly", lambda value: read_exactly(F.when(value.isNotNull(), b"withheld")))
+    draw = random.Random(7)
+    numbers = [repr(round(10 ** draw.uniform(-2.9, 6.9), draw.randrange(9))) for _ in range(5000)] + ["12" * 20, "-7"]
+    decoded = _decode(spark, [f'{{"source": "dataset", "payload": {{"price": {n}}}}}'.encode() for n in numbers])
+    assert rows_of(decoded.orderBy("msg_offset"), "record.price") == [(number,) for number in numbers]
+
+
 def test_records_keep_all_their_fields(spark):
     decoded = _decode(spark, TRICKY_MESSAGES[:2])
     extra = [("tags", '["x"]'), ("sub", '{"city":"B"}')]
@@ -174,3 +211,20 @@ def test_repair_restores_what_was_only_written_wrongly(spark):
     repaired = rows_of(repaired_messages(envelopes.rejected_messages(routed)), "msg_offset", "dataset", "value")
     found = {offset: (dataset, json.loads(value)) for offset, dataset, value in repaired}
     assert found == dict.fromkeys(range(len(mendable)), ("listings", listing_sent))
+
+
+def test_repair_loses_no_record_and_no_letter(spark, tmp_path):
+    values = [
+        b'{"price":6.50,"city":"}{"}\n{"price":2}',
+        '{"city":"Mayagüez","street":"Ca'.encode() + b'\xf1ada"}',
+        rb"""{'city': 'O\'Fallon', 'remarks': 'a "gem"'}""",
+        b'{"price":1}{"price":2',
+        b'{"price":1} and a note',
+    ]
+    write_table(tmp_path, TOPIC_MESSAGES, [message(offset, value) for offset, value in enumerate(values)])
+    assert sorted(rows_of(repair_rejected_messages(spark, str(tmp_path)), "msg_offset", "part_no", "message")) == [
+        (0, 1, '{"price":6.50,"city":"}{"}'),
+        (0, 2, '{"price":2}'),
+        (1, 1, '{"city":"Mayagüez","street":"Cañada"}'),
+        (2, 1, r"""{"city": "O'Fallon", "remarks": "a \"gem\""}"""),
+    ]

@@ -10,11 +10,23 @@ from hearthmart.history.indicator_history import merge_observations, stored_obse
 from hearthmart.history.runs import only_runs, split_into_lots
 from hearthmart.marts.gold import MART_NAMES
 from hearthmart.marts.inputs import Bronze, read_observations
+from hearthmart.session import run_concurrently
+from hearthmart.sources.compaction import compact_by_run
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.snapshots import Snapshots
-from hearthmart.sources.tables import BRONZE_LISTINGS
+from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS
 from tests.odd_tables import RUNS
-from tests.support import assert_matches_sql, assert_same_rows, bronze_listings, listing, rows_of, run_sql, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bronze_indicators,
+    bronze_listings,
+    listing,
+    observation,
+    rows_of,
+    run_sql,
+    write_table,
+)
 
 SHUFFLED_LOTS = [RUNS[1::2], RUNS[0::2], RUNS[1:3]]
 
@@ -25,7 +37,7 @@ def store(spark, tmp_path):
 
 
 def make_run_unreadable(lake_root, run_id):
-    for path in lake_root.glob(f"*/run_id={run_id}/*/*.parquet"):
+    for path in lake_root.glob(f"*/run_id={run_id}/**/*.parquet"):
         path.write_text("made unreadable for the test")
 
 
@@ -73,13 +85,50 @@ def test_an_update_does_not_open_the_files_of_old_runs(spark, tmp_path, store):
     lake = Lake(spark, str(tmp_path))
     for run_id, price in (("r1", 100), ("r2", 300)):
         lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing(price=price)]).drop("run_id"), run_id, 0)
-        incremental.update_price_stats(store, Bronze.read(spark, lake.root))
-        incremental.update_marts(lake, Bronze.read(spark, lake.root))
+        queries.incremental_price_stats(spark, lake.root, store.root)
+        queries.incremental_gold_marts(spark, lake.root, lake.root)
         make_run_unreadable(tmp_path, run_id)
+    queries.incremental_price_stats(spark, lake.root, store.root)
+    assert store.versions() == [1, 2]
     assert rows_of(store.read("gold_price_stats"), "total_listings", "avg_price") == [(2, 200.0)]
     assert rows_of(lake.gold.read("gold_city_stats"), "total_listings", "median_price") == [(2, 200.0)]
 
 
+def test_a_lot_that_lands_after_an_update_counts_once_even_across_compaction(spark, tmp_path):
+    lake, compacted = Lake(spark, f"{tmp_path}/lake"), f"{tmp_path}/compacted"
+    counted_by = {
+        queries.upsert_current_listings: "count(*)",
+        queries.upsert_indicator_history: "count(*)",
+        queries.incremental_price_stats: "sum(total_listings)",
+        queries.incremental_gold_marts: "sum(total_listings)",
+        queries.approx_addresses_by_run: "(min(listings) + max(approx_addresses)) / 2",
+    }
+
+    def land(lot):
+        lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing(street=lot)]).drop("run_id"), "r1", lot)
+        observations = bronze_indicators(spark, [observation("X", f"202{lot}-01-01", 1)])
+        lake.append(BRONZE_INDICATORS, observations.drop("run_id"), "r1", lot)
+
+    def compact():
+        for table in (BRONZE_LISTINGS, BRONZE_INDICATORS):
+            compact_by_run(spark, table.path(lake.root), table.path(compacted))
+
+    def counts(data_dir):
+        def count(query):
+            return query(spark, data_dir, f"{tmp_path}/{query.__name__}").selectExpr(counted_by[query]).first()[0]
+
+        return set(run_concurrently(spark, count, counted_by))
+
+    for lot in (0, 1):
+        land(lot)
+        assert counts(lake.root) == {lot + 1}
+    for lot in (2, 3):
+        land(lot)
+        compact()
+    assert counts(compacted) == counts(lake.root) == {4}
+    assert BRONZE_LISTINGS.read(spark, compacted).count() == 4
+
+
 def test_address_estimates_are_within_five_percent(spark, medium_data_dir, store):
     bronze = BRONZE_LISTINGS.read(spark, medium_data_dir)
     _, listings = run_sql(f"SELECT state, run_id, city, street FROM ({sql_for('silver_listings')})", medium_data_dir)
@@ -111,15 +160,16 @@ def test_an_upsert_merges_only_the_runs_that_are_new(spark, tmp_path, store):
     assert store.versions() == [1, 2]
 
 
-def test_the_repeat_index_ignores_new_homes_and_typing_errors(spark, tmp_path):
-    prices = {"kept": [100, 90, 90], "mistyped": [200, 2000, 200], "mansion": [None, 9000, 10_890]}
+def test_the_repeat_index_ignores_new_homes_but_no_move_however_large(spark, tmp_path):
+    prices = {"kept": [100, 90, 90], "slashed": [200, 80, 10], "mansion": [None, 9000, 9000]}
     homes = [
         listing(run_id=f"r{run}", street=street, price=price)
         for street, by_run in prices.items()
         for run, price in enumerate(by_run)
     ]
     write_table(tmp_path, BRONZE_LISTINGS, homes)
-    expected = [("r1", "S", 1, 1, -10.0, 90.0), ("r2", "S", 2, 1, 10.0, 99.0)]
+    expected = [("r0", "S", 0, None, 100.0, 100.0), ("r1", "S", 2, -40.0, 60.0, 60.0)]
+    expected += [("r2", "S", 3, -50.0, 30.0, 60.0)]
     assert_same_rows(queries.repeat_listing_index(spark, str(tmp_path)), expected)
 
 

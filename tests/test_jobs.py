@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,12 +11,13 @@ import pytest
 
 from hearthmart import cli
 from hearthmart.crosscheck import sql_for
+from hearthmart.history.incremental import update_marts
 from hearthmart.marts import gold
 from hearthmart.marts.inputs import Bronze
 from hearthmart.plans.daily import DailyJob, Gate, Step
 from hearthmart.plans.export import compare_with_copies, export_marts
 from hearthmart.plans.publish import SourceFiles, publish_sources
-from hearthmart.plans.queries import publish_source_messages
+from hearthmart.plans.queries import export_marts_to_warehouse, publish_source_messages
 from hearthmart.plans.rebuild import audit_and_publish
 from hearthmart.settings import Settings, SettingsError
 from hearthmart.sources.lake import Lake
@@ -35,6 +37,7 @@ from tests.support import (
     observation,
     rows_of,
     run_sql,
+    write_table,
 )
 
 
@@ -90,7 +93,7 @@ def test_an_incremental_job_counts_each_run_once_even_if_its_step_is_repeated(sp
 
 
 def test_a_failed_step_skips_the_rest_and_the_restart_repeats_nothing(spark, settings, tmp_path, monkeypatch):
-    (tmp_path / "listings.csv").write_text("0.5,,,,,,A\n")
+    (tmp_path / "listings.csv").write_text("price,state\n0.5,A\n")
     job, steps, run_step = Settings.load(settings).daily_job(spark), [], DailyJob.run_step
 
     def fail_once_after_the_work(self, step, run_id):
@@ -114,13 +117,63 @@ def test_a_failed_step_skips_the_rest_and_the_restart_repeats_nothing(spark, set
 
 
 def test_a_failed_column_test_fails_the_run_after_the_export(spark, settings, tmp_path):
-    (tmp_path / "listings.csv").write_text("TBD,,,,,,A\n200000,,,,,,A\n")
+    (tmp_path / "listings.csv").write_text("price,state\nTBD,A\n200000,A\n")
     assert cli.main(["daily", settings]) == 1
     assert list(tmp_path.glob(f"lake/journal/*/{Gate.COLUMN_TESTS_FAILED}"))
     warehouse = Settings.load(settings).daily_job(spark).warehouse
     assert rows_of(warehouse.read(gold.PRICE_STATS), "total_listings") == [(2,)]
 
 
+def test_a_retry_after_a_failed_gate_doubles_nothing_and_the_next_day_lands(spark, settings, tmp_path):
+    def state_after(*options):
+        assert cli.main(["daily", settings, *options]) == 1
+        [(listings,)] = rows_of(job.warehouse.read(gold.MARKET_OVERVIEW), "total_listings")
+        return listings, len(BRONZE_LISTINGS.run_ids(spark, job.lake.root)), job.lake.gold.versions()
+
+    (tmp_path / "listings.csv").write_text("price,state\nTBD,A\n200000,A\n")
+    job = Settings.load(settings).daily_job(spark)
+    assert state_after() == state_after() == (2, 1, [1])
+    assert state_after("--day", "2025-03-17") == (4, 2, [1, 2])
+    (tmp_path / "listings.csv").touch()
+    assert state_after("--day", "2025-03-17") == (4, 2, [1, 2])
+
+
+def test_an_incremental_day_and_its_gate_open_no_file_of_earlier_days(spark, settings, tmp_path, caplog):
+    Path(settings).write_text(f"incremental = true\n{Path(settings).read_text()}")
+    (tmp_path / "listings.csv").write_text("price,state\nTBD,A\nTBD,A\n200000,A\n")
+    job = Settings.load(settings).daily_job(spark)
+    for day in (16, 17):
+        assert job.run(date(2025, 3, day)) == Gate.COLUMN_TESTS_FAILED
+        for path in tmp_path.glob("lake/*.parquet/**/part-*.parquet"):
+            path.write_text("made unreadable for the test")
+    assert "'failures': 4" in caplog.text
+    assert rows_of(job.warehouse.read(gold.MARKET_OVERVIEW), "total_listings") == [(6,)]
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_only_replays_of_the_same_day_are_retracted(spark, settings, tmp_path, incremental):
+    lake = Settings.load(settings).daily_job(spark).lake
+    runs = {"20250301_01": [1, 1, 2], "20250302_01": [2, 1, 1], "20250302_02": [1, 2, 2], "20250302_03": [1, 2, 1]}
+    for run_id, prices in runs.items():
+        rows = bronze_listings(spark, [listing(price=price) for price in prices])
+        lake.append(BRONZE_LISTINGS, rows.drop("run_id"), run_id, 0)
+    if incremental:
+        update_marts(lake, Bronze.read(spark, lake.root))
+    for attempt in ("first", "second"):
+        assert cli.main(["retract", settings, "--output", f"{tmp_path}/{attempt}"]) == 0
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{attempt}")) == [("20250302_03", "20250302_01")]
+    assert lake.read(BRONZE_LISTINGS).count() == 9
+    for marts in (lake.gold.read_all(), update_marts(lake, Bronze.read(spark, lake.root))):
+        assert rows_of(marts[gold.CITY_STATS], "total_listings") == [(9,)]
+
+
+def test_a_second_export_replaces_the_first(spark, tmp_path):
+    for prices in ([1, 2], [7]):
+        write_table(tmp_path, BRONZE_LISTINGS, [listing(city=price, price=price) for price in prices])
+        assert set(rows_of(export_marts_to_warehouse(spark, str(tmp_path)), "differing_rows")) == {(0,)}
+    assert rows_of(Warehouse.embedded(spark, str(tmp_path)).read(gold.CITY_STATS), "city") == [("7",)]
+
+
 def test_single_steps_and_queries_work_on_the_same_lake(spark, settings, tmp_path):
     for command in ("publish", "drain", "publish", "drain"):
         assert cli.main([command, settings]) == 0
@@ -153,13 +206,33 @@ def test_mended_messages_land_once_with_the_next_drain(spark, settings, tmp_path
     assert rows_of(job.lake.read(BRONZE_LISTINGS), "price") == [("7",)]
 
 
-def test_a_csv_with_other_columns_lands_by_name(spark, tmp_path):
-    (tmp_path / "listings.csv").write_text("state,sold by,price\nA,Agent,5\nA,Agent,5,surplus\n")
-    sources = SourceFiles(f"{tmp_path}/listings.csv", f"{tmp_path}/absent", ["state", "sold by", "price"])
-    topic, lake = FolderTopic.create(spark, f"{tmp_path}/topic"), Lake(spark, f"{tmp_path}/lake")
-    publish_sources(spark, sources, topic, "today", f"{tmp_path}/rejects")
+def land_csv_files(spark, folder, contents, headerless_columns=None):
+    (folder / "new listings").mkdir()
+    for number, content in enumerate(contents):
+        (folder / "new listings" / f"{number}%.csv").write_text(content)
+    sources = SourceFiles(f"{folder}/new listings", f"{folder}/absent", headerless_columns)
+    topic, lake = FolderTopic.create(spark, f"{folder}/topic"), Lake(spark, f"{folder}/lake")
+    publish_sources(spark, sources, topic, "today", f"{folder}/rejects")
     drain(topic, lake)
-    assert rows_of(lake.read(LANDED_LISTINGS), "state", "price", "extra_fields") == [("A", "5", [("sold by", "Agent")])]
+    return sorted(rows_of(lake.read(LANDED_LISTINGS), "price", "state", "extra_fields"))
+
+
+def test_each_csv_file_lands_by_its_own_header(spark, tmp_path):
+    contents = [
+        "state,sold `by`,price\nA,Agent,1\nA,Agent,5,surplus\n",
+        '\ufeff"price","state"\r\n2,B\r\n\ufeff"price","state"\r\n3,C\r\n',
+        "\n,price,city\n0,4\n",
+        "5,state\n",
+        "",
+    ]
+    expected = [("1", "A", [("sold `by`", "Agent")]), ("2", "B", []), ("3", "C", []), ("4", None, [("column_1", "0")])]
+    assert land_csv_files(spark, tmp_path, contents, ["price", "state"]) == [*expected, ("5", "state", [])]
+
+
+@pytest.mark.parametrize("first_line", ["250000,Ohio", "Price,State", "price,price"])
+def test_a_csv_file_without_a_usable_header_fails_loudly(spark, tmp_path, first_line):
+    with pytest.raises(ValueError, match="needs a header"):
+        land_csv_files(spark, tmp_path, [f"{first_line}\n1,A\n"])
 
 
 def test_older_run_files_are_imported_once_under_the_stamp_in_their_name(spark, settings, tmp_path):
@@ -199,7 +272,7 @@ def test_a_failed_audit_leaves_the_published_marts(spark, tmp_path):
     assert not audit(0.5)
     assert rows_of(lake.audits.read("expectations").where("NOT passed")) == [("national_avg_price_min", 0.5, False)]
     assert lake.audits.read("column_tests").count() == 15
-    assert [path.name for path in (tmp_path / "gold").iterdir()] == ["00000001"]
+    assert [path.parent.name for path in tmp_path.glob("gold/*/attempt=*")] == ["00000001"]
     assert rows_of(lake.gold.read(gold.CITY_STATS), "total_listings", "avg_price") == [(1, 200_000.0)]
 
 

@@ -4,14 +4,17 @@ import math
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from hearthmart.catalog import named_queries
 from hearthmart.marts import cards, gold, queries
-from hearthmart.marts.generations import stage_generations
 from hearthmart.marts.indicators import current_rates, latest_observations
 from hearthmart.marts.inputs import Bronze, read_rates, read_totals
 from hearthmart.marts.silver import stage_indicators, stage_listings
 from hearthmart.marts.totals import listing_totals
+from hearthmart.sources.lake import Lake
 from hearthmart.sources.scratch import materialize
+from hearthmart.sources.tables import BRONZE_LISTINGS
 from tests.support import (
     assert_same_rows,
     bronze_indicators,
@@ -136,11 +139,29 @@ def test_run_files_of_any_layout_stage_as_one_table(spark, tmp_path):
         {"run_id": ["r2"], "price": [7], "bed": ["2.5"], "agent": ["ignored"]},
         {"run_id": ["r3"], "price": ["8"], "acre_lot": [0.5], "zip_code": [601]},
     ]
+    (tmp_path / "bronze_listings.parquet").mkdir()
     for number, columns in enumerate(layouts):
-        pq.write_table(pa.table(columns), tmp_path / f"run{number}.parquet")
-    staged = stage_generations(spark, str(tmp_path)).select("run_id", "price", "bedrooms", "zip_code", "acre_lot")
+        pq.write_table(pa.table(columns), tmp_path / "bronze_listings.parquet" / f"part-{number}.parquet")
+    staged = queries.union_bronze_generations(spark, str(tmp_path))
     expected = [("r1", 12_345_678.9, 2, "601.0", None), ("r2", 7.0, 3, None, None), ("r3", 8.0, None, "601", 0.5)]
-    assert sorted(rows_of(staged)) == expected
+    assert sorted(rows_of(staged, "run_id", "price", "bedrooms", "zip_code", "acre_lot")) == expected
+
+    Lake(spark, str(tmp_path)).append(BRONZE_LISTINGS, spark.sql("SELECT '9' AS price"), "r4", 0)
+    assert sorted(rows_of(queries.stg_listings(spark, str(tmp_path)), "price")) == [(7,), (8,), (9,), (12_345_678.9,)]
+    overview = queries.gold_market_overview(spark, str(tmp_path))
+    assert rows_of(overview, "total_listings", "national_median_price") == [(4, 8.5)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [gold.CITY_STATS, gold.MARKET_OVERVIEW, "geo_drilldown_rollup"]
+    + ["card_most_expensive_cities", "card_most_listed_cities"],
+)
+def test_means_and_medians_come_from_one_scan_of_the_listings(spark, small_data_dir, written_plans, name):
+    result = named_queries()[name](spark, small_data_dir)
+    scans = [line for line in "".join([*written_plans, physical_plan(result)]).splitlines() if "FileScan" in line]
+    [of_listings] = [scan for scan in scans if "price:string" in scan]
+    assert "acre_lot" not in of_listings and "street" not in of_listings
 
 
 def test_scans_read_only_what_they_need(spark, small_data_dir):

@@ -1,4 +1,5 @@
 import math
+import sys
 from datetime import datetime
 from pathlib import Path
 
@@ -18,12 +19,14 @@ from hearthmart.sources.topic import FolderTopic, KafkaTopic, kafka_rows_as_mess
 from hearthmart.sources.warehouse import Warehouse
 from tests.support import START, assert_same_rows, bronze_listings, frame, listing, rows_of
 
+LARGEST = sys.float_info.max
+
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), files.all_or_nothing(spark, f"{tmp_path}/out") as draft:
         spark.range(3).write.parquet(draft)
         raise ZeroDivisionError
-    assert list(tmp_path.iterdir()) == []
+    assert list(tmp_path.glob("*/*")) == []
 
 
 def test_written_output_is_never_replaced(spark, tmp_path):
@@ -52,6 +55,33 @@ def test_of_two_concurrent_writers_only_one_succeeds(spark, tmp_path):
     assert store.read("a").count() == 2
 
 
+def leave_half_written(folder):
+    """Leave an output as a killed process would: some of its files are there, but not its marker."""
+    next(folder.glob("_finished-*")).unlink()
+    next(folder.rglob("*.parquet")).unlink()
+
+
+def test_a_half_written_lot_is_invisible_until_a_retry_completes_it(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), spark.range(0, 6, numPartitions=3).selectExpr("string(id) AS price")
+    for run_id in ("r1", "r2"):
+        lake.append(BRONZE_LISTINGS, rows, run_id, 0)
+    leave_half_written(tmp_path / "bronze_listings.parquet" / "run_id=r2" / "lot=0")
+    assert (lake.read(BRONZE_LISTINGS).count(), BRONZE_LISTINGS.run_ids(spark, lake.root)) == (6, ["r1"])
+    for _ in range(2):
+        lake.append(BRONZE_LISTINGS, rows, "r2", 0)
+    assert_same_rows(lake.read(BRONZE_LISTINGS).groupBy("run_id").count(), [("r1", 6), ("r2", 6)])
+
+
+def test_a_half_written_version_is_invisible_until_a_retry_completes_it(spark, tmp_path):
+    store = Snapshots(spark, str(tmp_path))
+    for size in (4, 8):
+        store.publish({"a": spark.range(size)})
+    leave_half_written(tmp_path / "00000002")
+    assert (store.read("a").count(), store.versions()) == (4, [1])
+    store.publish({"a": spark.range(8)})
+    assert (store.read("a").count(), store.versions()) == (8, [1, 2])
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
@@ -78,6 +108,14 @@ def test_a_topic_appends_each_delivery_once_behind_the_others(spark, tmp_path):
     assert list(by_offset.values()) == [b"first"] * 5 + [b"second"] * 5
 
 
+def test_publishing_does_not_read_earlier_deliveries(spark, tmp_path):
+    topic, message = FolderTopic.create(spark, str(tmp_path)), spark.sql("SELECT X'00' AS value")
+    topic.publish(message, "first")
+    next(tmp_path.glob("first/*.parquet")).write_text("made unreadable for the test")
+    topic.publish(message, "second")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/second"), "msg_offset") == [(1,)]
+
+
 def test_kafka_offsets_become_unique_across_partitions(spark):
     rows = [(0, 7, START, b"a"), (1, 7, START, b"b"), (1, 8, START, None)]
     connector_rows = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows)
@@ -99,7 +137,8 @@ def test_a_kafka_topic_hands_its_settings_to_the_connector(spark, monkeypatch):
     for builder in (DataStreamReader, DataFrameWriter):
         monkeypatch.setattr(builder, "format", lambda self, name, choose=builder.format: choose(self, stand_ins[name]))
     topic = KafkaTopic(spark, "broker.example.org:9092", "feed", {"failOnDataLoss": "false"})
-    with pytest.raises(Exception, match="failondataloss.*broker.example.org.*earliest.*'subscribe', 'feed'"):
+    told = "failondataloss.*broker.example.org.*maxoffsetspertrigger.*earliest.*'subscribe', 'feed'"
+    with pytest.raises(Exception, match=told):
         topic.stream()
     with pytest.raises(Exception, match=r"\['value'\].*broker.example.org.*'topic', 'feed'"):
         topic.publish(spark.sql("SELECT 1 AS key, X'00' AS value"), "today")
@@ -118,7 +157,7 @@ def test_compaction_changes_the_files_but_no_row(spark, tmp_path):
 
     for folder in (source, once, twice):
         assert_same_rows(BRONZE_LISTINGS.read_path(spark, folder), before)
-    assert sorted(path.parts[-3] for path in Path(once).rglob("*.parquet")) == ["run_id=007", "run_id=20250301_020000"]
+    assert sorted(path.parts[-4] for path in Path(once).rglob("*.parquet")) == ["run_id=007", "run_id=20250301_020000"]
     assert "msg_offset" in spark.read.parquet(twice).columns
 
 
@@ -135,8 +174,8 @@ def test_a_stopped_compaction_goes_on_with_the_missing_runs(spark, tmp_path):
     obstacle.unlink()
     compact_by_run(spark, str(source), str(target), file_bytes=1)
 
-    assert list(target.glob("run_id=r1/*/*.parquet")) == [finished]
-    assert len(list(target.glob("run_id=r2/*/*.parquet"))) > 1
+    assert list(target.glob("run_id=r1/**/*.parquet")) == [finished]
+    assert len(list(target.glob("run_id=r2/**/*.parquet"))) > 1
     assert_same_rows(BRONZE_LISTINGS.read_path(spark, str(target)).select("run_id", "price"), rows_of(rows))
 
 
@@ -144,10 +183,13 @@ def test_the_warehouse_returns_exactly_what_was_last_copied(spark):
     warehouse = Warehouse.embedded(spark)
     texts = [" Cañada ", "CAÑADA", "", "\U0001f3e0" * 40_000, None]
     rows = list(zip(texts, [math.nan, math.inf, -math.inf, 0.1 + 0.2, None], [2**62, 0, -1, 1, None]))
+    rows += [("largest", sign * price, 0) for sign in (1, -1) for price in (LARGEST, math.nextafter(LARGEST, 0))]
     warehouse.replace("mart", spark.range(9))
     warehouse.replace("mart", frame(spark, "city string, price double, listings bigint", rows))
     assert_same_rows(warehouse.read("mart"), rows)
     assert warehouse.read("mart").where("city = ''").count() == 1
+    as_others_see_it = spark.read.jdbc(warehouse.url, f"{warehouse.schema}.mart", properties=warehouse.options)
+    assert rows_of(as_others_see_it.where("city <> 'largest' AND price IS NOT NULL"), "price") == [(0.1 + 0.2,)]
 
 
 def test_a_copy_with_doubled_rows_is_repeated(spark, monkeypatch):
