@@ -1,8 +1,8 @@
 """Listing-level tables that are fed from the topic.
 
 Each function takes a stream of messages, catches up with it from where `state_dir` left off, and
-returns the stored table. What they must remember grows with the listings and never expires, so it
-lives in Parquet rather than in Spark's state store, and is joined with each batch.
+returns the stored table. A batch only appends to it, and writes no more than it has changed. What these
+jobs remember grows with the listings and never expires, so run them with Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,16 @@ from hearthmart.marts.silver import ADDRESS, CITY, HAS_ADDRESS, HOME_FACTS
 from hearthmart.operators.frames import aggregate
 from hearthmart.operators.lookup import Lookup
 from hearthmart.operators.ordered import with_previous
-from hearthmart.sources.snapshots import Snapshots
+from hearthmart.sources.scratch import materialize
 from hearthmart.streaming.inputs import streamed_listings
 from hearthmart.streaming.runner import BatchLog, catch_up
 
 # Messages with one and the same sent_at are cut into blocks of this many offsets.
 OFFSETS_PER_BLOCK = 100_000
+# Turning points are stored in so many folders by address, of which a small batch opens few.
+ADDRESS_BUCKETS = 16
 
-_TURNING_POINTS = "turning_points"
+_TURNING_POINT = ("bucket", *ADDRESS, *TOPIC_ORDER, "minute", "price", "old_price")
 _PAYMENT_COLUMNS = (
     "msg_offset bigint, state string, city string, price double, est_monthly_payment double,"
     " affordability_tier string, city_median_price double, price_to_median double"
@@ -32,16 +34,22 @@ _PAYMENT_COLUMNS = (
 
 
 def distinct_listings(messages: DataFrame, state_dir: str) -> DataFrame:
-    """Each distinct listing once, however often and however far apart it is sent."""
+    """Each distinct listing once, however often and however far apart it is sent.
+
+    Spark's state holds the times of a listing's first and last batch, which are equal only when it is new.
+    Unlike `dropDuplicates`, that aggregation collapses the copies of a listing before they are shuffled.
+    """
     listings = streamed_listings(messages).select(*ADDRESS, *HOME_FACTS)
     seen = BatchLog(messages.sparkSession, f"{state_dir}/listings", listings.schema)
+    stamped = listings.withColumn("batch_time", F.current_timestamp())
+    arrived = aggregate(stamped, listings.columns, "min(batch_time) = max(batch_time) AS is_new")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        # Copies collapse on the map side before they are compared with the table.
-        arrived = batch.distinct()
-        seen.append(arrived if seen.is_empty() else arrived.subtract(seen.read()), batch_id)
+        # A replayed batch may have nothing left to write, but has to run for its state to be kept.
+        if not seen.append(batch.where("is_new").drop("is_new"), batch_id):
+            batch.write.format("noop").mode("append").save()
 
-    catch_up(listings, state_dir, append_unseen)
+    catch_up(arrived, state_dir, append_unseen, "update")
     return seen.read()
 
 
@@ -72,37 +80,48 @@ def _turning_points(prices: DataFrame) -> DataFrame:
     return compared.where("price IS DISTINCT FROM old_price")
 
 
-def _redo_since(minute: int, turning_points: DataFrame, prices: DataFrame) -> DataFrame:
-    """Keep the turning points before `minute`, and find the later ones anew from the prices then in force."""
-    is_recent = F.col("minute") >= minute
-    settled = turning_points.where(~is_recent)
-    in_force = aggregate(settled, ADDRESS, "max(struct(sent_at, msg_offset, minute, price)) AS last")
-    redone = _turning_points(in_force.select(*ADDRESS, "last.*").unionByName(prices.where(is_recent)))
-    return settled.unionByName(redone.where(is_recent))
+def _net(entries: DataFrame, *carried: str) -> DataFrame:
+    """Add up the entries that give (1) and take back (-1) the same turning point."""
+    return aggregate(entries, [*_TURNING_POINT, *carried], "int(sum(sign)) AS sign").where("sign <> 0")
+
+
+def _corrections(arrived: DataFrame, price_log: BatchLog, entries: BatchLog) -> DataFrame:
+    """The entries that bring the turning points of each address up to date, from its own earliest new message on."""
+    earliest, buckets = arrived.selectExpr("min(minute)", "collect_set(bucket)").first()
+    touched = Lookup(aggregate(arrived, ADDRESS, "min(minute) AS since"), ADDRESS)
+    known = materialize(_net(touched.attach_to(entries.read().where(F.col("bucket").isin(buckets))), "since"))
+    is_recent = F.col("minute") >= F.col("since")
+    last = "max(struct(sent_at, msg_offset, minute, price, bucket, since)) AS last"
+    in_force = aggregate(known.where(~is_recent), ADDRESS, last).select(*ADDRESS, "last.*")
+    recent = touched.attach_to(price_log.read().where(F.col("minute") >= earliest)).where(is_recent)
+    redone = _turning_points(in_force.unionByName(recent)).where(is_recent).withColumn("sign", F.lit(1))
+    return _net(redone.unionByName(known.where(is_recent).withColumn("sign", F.lit(-1))))
 
 
 def price_changes(messages: DataFrame, state_dir: str) -> DataFrame:
     """Each message that gives its address another price than the one sent just before.
 
-    A late message can create or undo a change. So all prices are logged, and each batch reads the log
-    back as far as its own earliest message; Parquet's statistics skip the older files.
+    A late message can create or undo a change. So all prices are logged, and a batch reads that log back
+    as far as its own earliest message; Parquet's statistics skip the older files. What it finds different
+    it appends to a second log, as turning points given and taken back.
     """
     spark = messages.sparkSession
     listings = streamed_listings(messages).where(HAS_ADDRESS).where(is_finite("price"))
-    prices = listings.select(*ADDRESS, *TOPIC_ORDER, time_slot("sent_at", MINUTE).alias("minute"), "price")
+    bucket = F.pmod(F.hash(*ADDRESS), F.lit(ADDRESS_BUCKETS)).alias("bucket")
+    prices = listings.select(bucket, *ADDRESS, *TOPIC_ORDER, time_slot("sent_at", MINUTE).alias("minute"), "price")
     price_log = BatchLog(spark, f"{state_dir}/prices", prices.schema)
-    store = Snapshots(spark, f"{state_dir}/tables")
+    entry_schema = prices.selectExpr("*", "price AS old_price", "1 AS sign").schema
+    entries = BatchLog(spark, f"{state_dir}/turning_points", entry_schema, ("bucket",))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         price_log.append(batch, batch_id)
-        if store.is_empty():
-            store.publish({_TURNING_POINTS: _turning_points(price_log.read())})
-        elif (earliest := price_log.read(batch_id).selectExpr("min(minute)").first()[0]) is not None:
-            store.publish({_TURNING_POINTS: _redo_since(earliest, store.read(_TURNING_POINTS), price_log.read())})
+        arrived = price_log.read(batch_id)
+        first_entries = _turning_points(arrived).withColumn("sign", F.lit(1))
+        found = _corrections(arrived, price_log, entries) if batch_id else first_entries
+        entries.append(found.hint("rebalance", "bucket"), batch_id)
 
     catch_up(prices, state_dir, correct)
-    turning_points = _turning_points(price_log.read()) if store.is_empty() else store.read(_TURNING_POINTS)
-    return turning_points.where("old_price IS NOT NULL").selectExpr(
+    return _net(entries.read().where("old_price IS NOT NULL")).selectExpr(
         "msg_offset",
         "sent_at",
         *ADDRESS,

@@ -4,49 +4,48 @@ After a stop Spark repeats the last unfinished batch, so both sinks make a repea
 here sets a watermark: a message counts however late it is.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmart.operators.frames import empty_frame
+from hearthmart.session import run_concurrently
 from hearthmart.sources import files
 from hearthmart.sources.snapshots import Snapshots
 
 # Enough for groups such as states or minutes. Each partition is a state store that commits in every batch.
 FEW_STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
 
-
-@contextmanager
-def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream keeps the shuffle partitions that its session has when it starts; there is no other way to set them."""
-    with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """A stream takes its partitions from its session, so it is moved to a session of its own with the same settings."""
+    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        if shared.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def catch_up(
     stream: DataFrame,
     state_dir: str,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> None:
     """Pass everything unread to `handle_batch` and return. Progress is recorded after each batch."""
+    if state_partitions:
+        stream = _with_state_partitions(stream, state_partitions)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(availableNow=True)
-    with _starting_with(stream.sparkSession, state_partitions):
-        query = writer.start(checkpointLocation=f"{state_dir}/progress")
+    query = writer.start(checkpointLocation=f"{state_dir}/progress")
     try:
         query.awaitTermination()
     finally:
@@ -80,22 +79,23 @@ def keep_aggregate(
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one folder per micro-batch."""
+    """An append-only table with one folder per micro-batch, and within it per value of the `partition_columns`."""
 
     spark: SparkSession
     root: str
     schema: StructType
+    partition_columns: tuple[str, ...] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless an earlier attempt at that batch has."""
-        files.write_once(rows, f"{self.root}/batch={batch_id}")
-
-    def is_empty(self) -> bool:
-        return not files.children(self.spark, self.root)
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch's rows unless an earlier attempt at that batch has; tell whether anything was written."""
+        return files.write_once(rows, f"{self.root}/batch={batch_id}", *self.partition_columns)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        if self.is_empty():
+        """The rows of one batch, or of all that are finished."""
+        names = files.children(self.spark, self.root) if batch_id is None else [f"batch={batch_id}"]
+        folders = (f"{self.root}/{name}" for name in names)
+        contents = run_concurrently(self.spark, lambda folder: files.finished_output(self.spark, folder), folders)
+        if not any(contents):
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.root)
-        return (rows if batch_id is None else rows.where(F.col("batch") == batch_id)).drop("batch")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*filter(None, contents)).select(self.schema.names)

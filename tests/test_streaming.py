@@ -130,9 +130,32 @@ def test_a_late_price_corrects_the_changes_after_it_and_leaves_the_earlier_ones(
     assert changes((9, 85)) == [(2, 100, 90), (5, 90, 80), (9, 80, 85)]
 
 
-def test_a_restored_file_counts_and_few_groups_get_few_state_stores(spark, tmp_path, topic_dir):
+def test_a_late_message_writes_only_the_corrections_of_its_own_address(spark, tmp_path, topic_dir):
+    def priced(offset, street, price, hour):
+        return message(offset, listing_message(state="S", city="C", street=street, price=price), 3600 * hour)
+
+    deliver(topic_dir, [priced(10 * n + hour, f"{n} Elm", 100 - hour, hour) for n in range(200) for hour in (1, 3)])
+    queries.stream_price_changes(spark, str(tmp_path), f"{tmp_path}/state")
+    deliver(topic_dir, [priced(5000, "7 Elm", 98, 2)])
+    assert queries.stream_price_changes(spark, str(tmp_path), f"{tmp_path}/state").count() == 201
+    written = spark.read.parquet(f"{tmp_path}/state/turning_points/batch=1")
+    assert sorted(rows_of(written, "sign", "old_price", "price")) == [(-1, 99, 97), (1, 98, 97), (1, 99, 98)]
+
+
+def test_new_listings_are_told_from_seen_ones_without_reading_the_stored_table(spark, tmp_path, topic_dir):
+    deliver(topic_dir, [message(0, listing_message(price="nan", bath="-0.0"))])
+    queries.stream_dedupe_listings(spark, str(tmp_path), f"{tmp_path}/state")
+    for path in tmp_path.glob("state/listings/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    deliver(topic_dir, [message(n, listing_message(price=p, bath=0)) for n, p in enumerate(["NaN", 2, "2.0"], 1)])
+    queries.stream_dedupe_listings(spark, str(tmp_path), f"{tmp_path}/state")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/state/listings/batch=1"), "price") == [(2,)]
+
+
+def test_a_restored_file_counts_and_few_groups_get_few_state_stores(spark, tmp_path, topic_dir, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "500")
+    monkeypatch.setattr(session.conf, "set", lambda *setting: pytest.fail(f"the shared session was given {setting}"))
     deliver(topic_dir, [message(0, listing_message(price=1, state="S"))])
     queries.stream_price_stats(session, str(tmp_path), f"{tmp_path}/state")
     deliver(topic_dir, [message(1, listing_message(price=3, state="S"))])
