@@ -3,6 +3,8 @@
 Each fact is measured against the other homes of its city. These deviations move together (a larger
 home has more rooms and costs more), so the score is their Mahalanobis distance: a mansion is not
 suspicious, but a mansion's price on a studio is.
+
+Wild values are kept from bending the means and covariances they are measured by, but are scored in full.
 """
 
 import json
@@ -11,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.learning.features import feature
+from hearthmart.learning.features import ORDINARY_SPREADS, centres_and_spreads, features
 from hearthmart.marts.silver import CITY, HOME_FACTS
 from hearthmart.operators.frames import aggregate, with_constants
 from hearthmart.operators.lookup import Lookup
@@ -19,20 +21,23 @@ from hearthmart.sources.scratch import materialize
 
 # A city's mean counts as if it had this many more homes that equal the national mean.
 CITY_PRIOR_HOMES = 1
-# A value that no home can have counts as this many standard deviations.
-IMPOSSIBLE_VALUE_SCORE = 10.0
 _LEAST_VARIANCE = 1e-3
 
 
+def _tamed(fact: str) -> str:
+    """SQL for what a fact adds to a mean: no more than the most extreme ordinary value."""
+    return f"signum({fact}_x) * least(abs({fact}_x), {ORDINARY_SPREADS})"
+
+
 def _deviation(fact: str) -> str:
     """SQL for a fact less its mean among the city's other homes."""
-    others_sum = f"{fact}_sum - {fact}_x + {CITY_PRIOR_HOMES} * {fact}_nation"
+    others_sum = f"{fact}_sum - {_tamed(fact)} + {CITY_PRIOR_HOMES} * {fact}_nation"
     others_count = f"greatest({fact}_count - 1, 0) + {CITY_PRIOR_HOMES}"
     return f"{fact}_x - ({others_sum}) / ({others_count})"
 
 
 def _is_impossible(fact: str) -> str:
-    """SQL for whether a fact is stated but out of range. Sources write 0 for a size they don't know."""
+    """SQL for whether a fact is stated but no quantity. Sources write 0 for a size they don't know."""
     is_stated = "price IS NOT NULL" if fact == "price" else f"({fact} <> 0) IS TRUE"
     return f"{fact}_x IS NULL AND {is_stated}"
 
@@ -40,10 +45,11 @@ def _is_impossible(fact: str) -> str:
 def _with_deviations(listings: DataFrame) -> DataFrame:
     """Add the arrays `deviations` and `impossible`, with one element per fact."""
     # As an array, a place with a missing name still equals itself in a join.
-    scaled = listings.withColumns({"place": F.array(*CITY), **{f"{fact}_x": feature(fact) for fact in HOME_FACTS}})
-    sums = (f"{part}({fact}_x) AS {fact}_{part}" for fact in HOME_FACTS for part in ("sum", "count"))
+    scaled = listings.withColumn("place", F.array(*CITY))
+    scaled = scaled.withColumns({f"{fact}_x": value for fact, value in features(listings, HOME_FACTS).items()})
+    sums = (f"{part}({_tamed(fact)}) AS {fact}_{part}" for fact in HOME_FACTS for part in ("sum", "count"))
     cities = Lookup(aggregate(scaled, ["place"], *sums), ["place"])
-    nation = scaled.selectExpr(*(f"avg({fact}_x) AS {fact}_nation" for fact in HOME_FACTS))
+    nation = scaled.selectExpr(*(f"avg({_tamed(fact)}) AS {fact}_nation" for fact in HOME_FACTS))
     return with_constants(cities.attach_to(scaled), nation).selectExpr(
         *listings.columns,
         f"array({', '.join(map(_deviation, HOME_FACTS))}) AS deviations",
@@ -52,9 +58,12 @@ def _with_deviations(listings: DataFrame) -> DataFrame:
 
 
 def _covariance(rows: DataFrame) -> np.ndarray:
-    """From pairs of known facts, so it need not be positive definite until its eigenvalues are raised."""
+    """From pairs of ordinary deviations, so it need not be positive definite until its eigenvalues are raised."""
     size = len(HOME_FACTS)
-    products = rows.selectExpr(*(f"avg(deviations[{i}] * deviations[{j}])" for i, j in np.ndindex(size, size))).first()
+    scales = centres_and_spreads(rows, {f"deviations[{i}]": F.col("deviations")[i] for i in range(size)})
+    limits = {name: ORDINARY_SPREADS * spread for name, (_, spread) in scales.items()}
+    ordinary = [f"if(abs({name}) <= {limit}D, {name}, NULL)" for name, limit in limits.items()]
+    products = rows.selectExpr(*(f"avg({a} * {b})" for a in ordinary for b in ordinary)).first()
     variances, axes = np.linalg.eigh(np.nan_to_num(np.array(products, dtype=float)).reshape(size, size))
     return axes @ np.diag(np.maximum(variances, _LEAST_VARIANCE)) @ axes.T
 
@@ -86,18 +95,21 @@ def anomaly_scores(listings: DataFrame) -> DataFrame:
     """Add an `anomaly_score` in standard deviations, and the `suspect_field`, to listings without copies.
 
     The suspect field is the one that is least expected given all the others; null if no fact is known.
-    If deviations were normal, about one sound listing in a thousand would score above 4.5.
+    If deviations were normal, about one sound listing in a thousand would score above 4.5. The score rises
+    as a value gets more extreme. Above all such listings come those with a fact that is no quantity, such as a
+    negative size, and at the very top those whose price is zero, negative or not finite.
     """
     rows = materialize(_with_deviations(materialize(listings)))
     suspects = ", ".join(f"struct({_surprise(i)} AS surprise, '{fact}' AS fact)" for i, fact in enumerate(HOME_FACTS))
-    penalty = f"size(array_remove(impossible, false)) * {IMPOSSIBLE_VALUE_SCORE**2}D"
-    return (
+    scored = (
         rows.withColumn("precision", _precision_of_known_facts(_covariance(rows)))
         .withColumn("pulls", F.expr(f"transform(precision, row -> {_times_deviations('row')})"))
         .withColumn("suspect", F.expr(f"greatest({suspects})"))
-        .selectExpr(
-            *listings.columns,
-            f"sqrt(greatest({_times_deviations('pulls')}, 0) + {penalty}) AS anomaly_score",
-            "nvl2(suspect.surprise, suspect.fact, NULL) AS suspect_field",
-        )
+        .withColumn("distance", F.expr(f"sqrt(greatest({_times_deviations('pulls')}, 0))"))
+    )
+    tier = f"if(impossible[{HOME_FACTS.index('price')}], 2, int(array_contains(impossible, true)))"
+    return with_constants(scored, scored.selectExpr("max(distance) + 1 AS beyond_all")).selectExpr(
+        *listings.columns,
+        f"distance + {tier} * beyond_all AS anomaly_score",
+        "nvl2(suspect.surprise, suspect.fact, NULL) AS suspect_field",
     )

@@ -1,7 +1,8 @@
 """A linear model with state and city effects, fitted so that no home is predicted from its own answer.
 
 Homes are dealt into folds by address, and each fold is predicted by a model of the other folds. All
-these models follow from sums per fold, so training takes two passes however many folds there are.
+these models are fitted together from sums, in a few passes. From the second pass on, a home counts the
+less the further it lies from a model's last fit, so mistyped answers need not be cut off to do no harm.
 Cities are far too many to be features: a city's effect is its mean residual, shrunk towards its state's.
 """
 
@@ -13,16 +14,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.learning.features import feature
+from hearthmart.learning.features import features
 from hearthmart.marts.silver import ADDRESS, CITY
 from hearthmart.operators.frames import aggregate
 from hearthmart.operators.lookup import Lookup
+from hearthmart.sources.scratch import materialize
 
 FOLDS = 5
 RIDGE = 0.1
+REWEIGHTINGS = 2
+# A home counts fully up to a residual of so many deviations, and beyond it by the inverse square.
+FULL_WEIGHT_DEVIATIONS = 2.5
 # A state's effect counts as if it had this many more homes without any residual.
 STATE_PRIOR_HOMES = 5.0
 
+_TEACHES = "fold <> model AND target IS NOT NULL"
+
 
 class LinearModel(NamedTuple):
     """One coefficient per term, and the typical size of what they leave unexplained."""
@@ -36,10 +43,10 @@ def fold_of_address() -> Column:
     return F.pmod(F.xxhash64(*ADDRESS), F.lit(FOLDS)).cast("int")
 
 
-def _design(facts: Sequence[str]) -> dict[str, Column]:
+def _design(homes: DataFrame, facts: Sequence[str]) -> dict[str, Column]:
     """An intercept and, for each fact, its value and a flag that it is unknown."""
     terms = [F.lit(1.0)]
-    for value in map(feature, facts):
+    for value in features(homes, facts).values():
         terms += [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
     return {f"x{position}": term for position, term in enumerate(terms)}
 
@@ -54,15 +61,15 @@ def _solve(moments: np.ndarray) -> LinearModel:
     return LinearModel(coefficients.tolist(), float(np.sqrt(variance)))
 
 
-def _fit_models(labelled: DataFrame, terms: Sequence[str]) -> list[LinearModel]:
+def _fit_models(weighed: DataFrame, terms: Sequence[str]) -> list[LinearModel]:
     """For each fold, the model of all the others."""
     columns = [*terms, "target"]
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
+    products = ", ".join(f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(columns, 2))
     moments = np.zeros((FOLDS, len(columns), len(columns)))
     upper = np.triu_indices(len(columns))
-    for fold, sums in aggregate(labelled, ["fold"], f"array({products})").collect():
-        moments[fold][upper] = moments[fold].T[upper] = sums
-    return [_solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
+    for model, sums in aggregate(weighed.where(_TEACHES), ["model"], f"array({products})").collect():
+        moments[model][upper] = moments[model].T[upper] = sums
+    return list(map(_solve, moments))
 
 
 def _linear_part(models: Sequence[LinearModel], terms: Sequence[str], model: str) -> str:
@@ -71,15 +78,27 @@ def _linear_part(models: Sequence[LinearModel], terms: Sequence[str], model: str
     return " + ".join(f"{term} * array({values})[{model}]" for term, values in zip(terms, choices))
 
 
+def _deviation(models: Sequence[LinearModel], model: str) -> str:
+    return f"array({', '.join(f'{each.residual_deviation}D' for each in models)})[{model}]"
+
+
+def _weighed(rows: DataFrame, models: Sequence[LinearModel], terms: Sequence[str]) -> DataFrame:
+    """Each row once per `model`, with its `residual` under that model's last fit, if any, and its `weight`."""
+    per_model = rows.selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS model")
+    if not models:
+        return per_model.withColumn("weight", F.lit(1.0))
+    reach = f"{FULL_WEIGHT_DEVIATIONS}D * {_deviation(models, 'model')}"
+    residuals = per_model.selectExpr("*", f"target - ({_linear_part(models, terms, 'model')}) AS residual")
+    return residuals.selectExpr("*", f"1 / greatest(pow(residual / ({reach}), 2), 1) AS weight")
+
+
 def _place_effects(rows: DataFrame, models: Sequence[LinearModel], terms: Sequence[str], prior: float) -> DataFrame:
     """For every city and fold, the effect of state and city that the other folds' residuals show."""
-    sums = (f"sum(nvl2(target, {column}, 0)) AS {column}" for column in (*terms, "target"))
-    per_model = aggregate(rows, [*CITY, "fold"], *sums).selectExpr("*", f"explode(sequence(0, {FOLDS - 1})) AS model")
     cities = aggregate(
-        per_model,
+        _weighed(rows, models, terms),
         [*CITY, "model"],
-        f"sum(if(fold = model, 0, {terms[0]})) AS homes",
-        f"sum(if(fold = model, 0, target - ({_linear_part(models, terms, 'model')}))) AS residual",
+        f"sum(if({_TEACHES}, weight, 0)) AS homes",
+        f"sum(if({_TEACHES}, weight * residual, 0)) AS residual",
     )
     states = aggregate(cities, ["state", "model"], f"sum(residual) / (sum(homes) + {STATE_PRIOR_HOMES}) AS of_state")
     return cities.join(states, ["state", "model"]).selectExpr(
@@ -90,18 +109,19 @@ def _place_effects(rows: DataFrame, models: Sequence[LinearModel], terms: Sequen
 def predict_out_of_fold(homes: DataFrame, target: Column, facts: Sequence[str], city_prior_homes: float) -> DataFrame:
     """Add each home's `fold`, a finite `prediction` of `target`, and the model's `residual_deviation`.
 
-    `homes` has one row per address and is read three times. Those with a null target are not learned
+    `homes` has one row per address and is read twice. Those with a null target are not learned
     from. A city needs `city_prior_homes` homes before its own residuals weigh as much as its state's.
     """
-    design = _design(facts)
+    design = _design(homes, facts)
     terms = list(design)
-    rows = homes.withColumns({"fold": fold_of_address(), "target": target.cast("double"), **design})
-    models = _fit_models(rows.where("target IS NOT NULL"), terms)
+    rows = materialize(homes.withColumns({"fold": fold_of_address(), "target": target.cast("double"), **design}))
+    models = []
+    for _ in range(1 + REWEIGHTINGS):
+        models = _fit_models(_weighed(rows, models, terms), terms)
     effects = Lookup(_place_effects(rows, models, terms, city_prior_homes), [*CITY, "fold"])
-    deviations = ", ".join(f"{model.residual_deviation}D" for model in models)
     return effects.attach_to(rows).selectExpr(
         *homes.columns,
         "fold",
         f"{_linear_part(models, terms, 'fold')} + place_effect AS prediction",
-        f"array({deviations})[fold] AS residual_deviation",
+        f"{_deviation(models, 'fold')} AS residual_deviation",
     )

@@ -1,20 +1,44 @@
-"""The facts of a home on the scales on which they relate about linearly."""
+"""The facts of a home on the scales on which they relate about linearly.
 
-from pyspark.sql import Column
+No value is cut off. Centres and spreads come from the quartiles of the data, and far from its centre a
+feature grows only logarithmically, so a wild value keeps its rank but can't dominate a sum.
+"""
+
+from collections.abc import Mapping, Sequence
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values outside these ranges are placeholders or typing errors, and models treat them as unknown.
-PLAUSIBLE_RANGES = {
-    "price": (1_000, 1_000_000_000),
-    "bedrooms": (0, 15),
-    "bathrooms": (0, 15),
-    "sqft": (100, 100_000),
-    "acre_lot": (0.001, 100_000),
-}
+from hearthmart.functions.numeric import finite_log, is_finite
+
+# Within so many spreads of the centre, values are ordinary.
+ORDINARY_SPREADS = 4
+
 _ON_LOG_SCALE = ("price", "sqft", "acre_lot")
+_QUARTILE_RANGE_IN_DEVIATIONS = 2 * NormalDist().inv_cdf(0.75)
+
+
+def centres_and_spreads(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, tuple[float, float]]:
+    """Each value's median, and the standard deviation that its quartiles suggest, or 1 if they are equal."""
+    quartiles = rows.select(*(F.percentile_approx(value, [0.25, 0.5, 0.75]) for value in values.values())).first()
+    found = zip(values, (three or (0.0, 0.0, 0.0) for three in quartiles))
+    return {name: (middle, (high - low) / _QUARTILE_RANGE_IN_DEVIATIONS or 1.0) for name, (low, middle, high) in found}
+
+
+def _on_its_scale(fact: str) -> Column:
+    count = F.col(fact).cast("double")
+    return finite_log(fact) if fact in _ON_LOG_SCALE else F.when(is_finite(count) & (count >= 0), count)
+
 
+def features(homes: DataFrame, facts: Sequence[str]) -> dict[str, Column]:
+    """Each fact as a finite double, in spreads from its centre among `homes`.
 
-def feature(fact: str) -> Column:
-    """A fact as a finite double, or null if it is missing or implausible."""
-    value = F.ln(fact) if fact in _ON_LOG_SCALE else F.col(fact).cast("double")
-    return F.when(F.col(fact).between(*PLAUSIBLE_RANGES[fact]), value)
+    It is null if it is missing or no quantity at all: not finite, negative, or for prices and areas 0.
+    """
+    values, scaled = {fact: _on_its_scale(fact) for fact in facts}, {}
+    for fact, (centre, spread) in centres_and_spreads(homes, values).items():
+        spreads = (values[fact] - centre) / spread
+        far = F.signum(spreads) * (ORDINARY_SPREADS + F.log1p(F.abs(spreads) - ORDINARY_SPREADS))
+        scaled[fact] = F.when(F.abs(spreads) <= ORDINARY_SPREADS, spreads).when(is_finite(spreads), far)
+    return scaled

@@ -7,10 +7,9 @@ known values is an honest held-out test.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.numeric import is_positive_finite
+from hearthmart.functions.numeric import finite_log, is_positive_finite
 from hearthmart.functions.segments import UNKNOWN_SEGMENT, segment_label, segment_number
 from hearthmart.learning.crossfit import FOLDS, fold_of_address, predict_out_of_fold
-from hearthmart.learning.features import PLAUSIBLE_RANGES
 from hearthmart.marts.silver import ADDRESS, HOME_FACTS
 from hearthmart.operators.frames import aggregate, with_constants
 from hearthmart.sources.scratch import materialize
@@ -18,6 +17,7 @@ from hearthmart.sources.scratch import materialize
 # Prices differ far more between cities than within one; room counts hardly do.
 _PRICE_CITY_PRIOR_HOMES = 0.5
 _SEGMENT_CITY_PRIOR_HOMES = 20.0
+_LOG_RANGE_OF_DOUBLES = 709
 
 
 def _other_facts(predicted: str) -> list[str]:
@@ -27,10 +27,9 @@ def _other_facts(predicted: str) -> list[str]:
 def predict_prices(current: DataFrame) -> DataFrame:
     """Each address with its price and a `predicted_price` from place, rooms and size."""
     homes = materialize(current.select(*ADDRESS, *HOME_FACTS))
-    least, most = map(F.lit, PLAUSIBLE_RANGES["price"])
-    log_price = F.when(is_positive_finite("price"), F.ln(F.least(F.greatest("price", least), most)))
-    predicted = predict_out_of_fold(homes, log_price, _other_facts("price"), _PRICE_CITY_PRIOR_HOMES)
-    return predicted.selectExpr(*ADDRESS, "price", "exp(prediction) AS predicted_price")
+    predicted = predict_out_of_fold(homes, finite_log("price"), _other_facts("price"), _PRICE_CITY_PRIOR_HOMES)
+    representable = f"greatest(least(prediction, {_LOG_RANGE_OF_DOUBLES}), -{_LOG_RANGE_OF_DOUBLES})"
+    return predicted.selectExpr(*ADDRESS, "price", f"exp({representable}) AS predicted_price")
 
 
 def price_errors(predictions: DataFrame) -> DataFrame:

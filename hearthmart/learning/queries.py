@@ -1,6 +1,7 @@
 """The learned models as named queries over a data folder."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,29 +13,42 @@ from hearthmart.learning.anomalies import anomaly_scores
 from hearthmart.learning.forecast import forecast_series
 from hearthmart.learning.market_clusters import cluster_markets
 from hearthmart.marts import gold
-from hearthmart.marts.inputs import read_totals
-from hearthmart.sources.scratch import materialize
+from hearthmart.marts.inputs import read_city_totals
+from hearthmart.sources import files
+from hearthmart.sources.scratch import scratch_folder
+from hearthmart.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
+HELD_OUT_REPORT = "held_out_report"
 
-def predict_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated asking price for every home. The held-out error is logged next to the baseline's."""
-    predictions = materialize(home_models.predict_prices(read_current_listings(spark, data_dir)))
-    log.info("price model: %s", home_models.price_errors(predictions).first().asDict())
-    return predictions
 
+def _stored_with_report(
+    predictions: DataFrame, judge: Callable[[DataFrame], DataFrame], state_dir: str | None
+) -> DataFrame:
+    spark = predictions.sparkSession
+    with Snapshots(spark, state_dir or scratch_folder(spark)).draft() as folder:
+        stored = files.write_and_reopen(predictions, f"{folder}/predictions")
+        report = files.write_and_reopen(judge(stored), f"{folder}/{HELD_OUT_REPORT}")
+    log.info("held-out report in %s: %s", folder, report.first().asDict())
+    return stored
 
-def impute_bedroom_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated bedroom segment for every home. The held-out accuracy is logged next to the baseline's."""
-    predictions = materialize(home_models.predict_segments(read_current_listings(spark, data_dir)))
-    log.info("segment model: %s", home_models.segment_accuracy(predictions).first().asDict())
-    return predictions
+
+def predict_listing_price(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """An estimated asking price for every home, stored with its held-out error next to the baseline's."""
+    predictions = home_models.predict_prices(read_current_listings(spark, data_dir))
+    return _stored_with_report(predictions, home_models.price_errors, state_dir)
+
+
+def impute_bedroom_segment(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """An estimated bedroom segment for every home, stored with its held-out accuracy next to the baseline's."""
+    predictions = home_models.predict_segments(read_current_listings(spark, data_dir))
+    return _stored_with_report(predictions, home_models.segment_accuracy, state_dir)
 
 
 def cluster_city_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, grouped into four kinds of market."""
-    return cluster_markets(gold.city_stats(read_totals(spark, data_dir)))
+    return cluster_markets(gold.city_stats(read_city_totals(spark, data_dir)))
 
 
 def forecast_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
