@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.analytics import affordability, approximate, drilldown, matching, outliers, price_fits, series_trends
 from hearthmart.analytics.comparables import value_by_comparables
+from hearthmart.analytics.sales import sales_against_asking
 from hearthmart.history.current_listings import read_current_listings
 from hearthmart.history.indicator_history import read_indicator_history
 from hearthmart.marts.inputs import read_listings, read_rates, read_totals
-from hearthmart.sources.tables import BRONZE_LISTINGS
+from hearthmart.sources.tables import BRONZE_LISTINGS, LISTING_NOTICES
 
 
 def city_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,16 @@ def indicator_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_trends.monthly_trend(read_indicator_history(spark, data_dir))
 
 
+def rate_lead_on_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each series' yearly growth follows the mortgage rate, with up to a year of delay."""
+    return series_trends.rate_lead(read_indicator_history(spark, data_dir))
+
+
+def sale_to_list_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each city's homes sold for, against their last asking prices."""
+    return sales_against_asking(LISTING_NOTICES.read(spark, data_dir), read_current_listings(spark, data_dir))
+
+
 def geo_drilldown_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics for the nation and every state, city and zip code."""
     return drilldown.geo_rollup(read_totals(spark, data_dir))

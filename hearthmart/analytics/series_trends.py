@@ -4,10 +4,13 @@ That history has one row per series and day, so a window over a series is bounde
 however often the series was resent.
 """
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.casts import to_day
+from hearthmart.functions.numeric import is_finite
 from hearthmart.marts.indicators import MORTGAGE_SERIES, PRICE_INDEX_SERIES
 from hearthmart.marts.silver import ADDRESS, stage_listings
 from hearthmart.operators.frames import aggregate, filter_barrier, with_constants
@@ -16,6 +19,9 @@ from hearthmart.sources.scratch import materialize
 
 # The first day of the month that `observed_months` numbers as `month_no`.
 MONTH_START = "make_date(int(month_no DIV 12), month_no % 12 + 1, 1) AS month_start"
+LONGEST_LAG_MONTHS = 12
+# Values that differ by less than this are constant but for rounding, and correlate with nothing.
+_LEAST_RANGE = 1e-6
 
 
 def headline_timeline(history: DataFrame) -> DataFrame:
@@ -77,3 +83,32 @@ def monthly_trend(history: DataFrame) -> DataFrame:
     )
     yoy_pct = f"100 * (try_divide(monthly_value, lag(monthly_value, 12) {in_order}) - 1) AS yoy_pct"
     return filled.selectExpr("series_id", MONTH_START, "observations", "monthly_value", yoy_pct)
+
+
+def rate_lead(history: DataFrame) -> DataFrame:
+    """Per series and delay, how its yearly growth goes with the mortgage rate of so many months before."""
+    months = materialize(monthly_trend(history))
+    is_rate = F.col("series_id") == MORTGAGE_SERIES
+    known_rates = months.where(is_rate & is_finite("monthly_value"))
+    rates = known_rates.selectExpr("month_start AS rate_month", "monthly_value AS rate")
+    growth = F.when((F.col("observations") > 0) & is_finite("yoy_pct"), F.col("yoy_pct"))
+    delayed = (
+        months.where(~is_rate)
+        .select("*", growth.alias("growth"), F.expr(f"explode(sequence(0, {LONGEST_LAG_MONTHS})) AS lag_months"))
+        .withColumn("rate_month", F.expr("add_months(month_start, -lag_months)"))
+    )
+    ranges = (f"max(nvl2({a}, {b}, NULL)) - min(nvl2({a}, {b}, NULL))" for a, b in permutations(("rate", "growth")))
+    fits = aggregate(
+        Lookup(rates, ["rate_month"]).attach_to(delayed, "left"),
+        ["series_id", "lag_months"],
+        "regr_count(growth, rate) AS pairs",
+        f"least({', '.join(ranges)}) >= {_LEAST_RANGE} AS both_vary",
+        *(f"regr_{moment}(growth, rate) AS {moment}" for moment in ("sxx", "sxy", "syy")),
+    )
+    return fits.withColumn("sxy", F.expr("if(pairs >= 3 AND both_vary, sxy, NULL)")).selectExpr(
+        "series_id",
+        "lag_months",
+        "pairs",
+        "nvl2(sxy, greatest(least(try_divide(sxy, sqrt(sxx) * sqrt(syy)), 1), -1), NULL) AS correlation",
+        "try_divide(sxy, sxx) AS growth_per_rate_point",
+    )

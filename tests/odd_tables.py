@@ -29,6 +29,7 @@ INPUT_TABLES = (
     tables.TOPIC_MESSAGES,
     tables.LISTING_CSV_LINES,
     tables.SERIES_RESPONSES,
+    tables.LISTING_NOTICES,
 )
 
 RUNS = [f"202503{day:02d}_020000" for day in range(1, 8)]
@@ -192,6 +193,19 @@ def _responses() -> list[dict]:
     ]
 
 
+def _notices(draw: random.Random, listings: list[dict]) -> list[dict]:
+    return [
+        draw.choice([*listings, listing(street="never listed")])
+        | {
+            "notice_id": number,
+            "reported_at": START + timedelta(days=draw.randrange(3)),
+            "status": draw.choice(["sold", "sold", " SOLD ", "sold\t", "pending", "", None]),
+            "sale_price": draw.choice([2.0, 249_900.0, 300_000.5, 1e9, 0.0, -1.0, float("nan"), None]),
+        }
+        for number in range(400)
+    ]
+
+
 def write_odd_tables(data_dir: Path) -> None:
     draw = random.Random(1)
     typed = [
@@ -199,8 +213,10 @@ def write_odd_tables(data_dir: Path) -> None:
         for price in (12_345_678.91, 1e-7, float("nan"), float("-inf"), None)
         for bed in (2.5, 3.5, -0.5, 1e12, float("nan"), None)
     ]
-    contents = (_listings(draw), typed, _observations(draw), odd_messages(), _csv_lines(), _responses())
-    for table, records in zip(INPUT_TABLES, contents):
+    listings = _listings(draw)
+    contents = [listings, typed, _observations(draw), odd_messages(), _csv_lines(), _responses()]
+    contents.append(_notices(draw, listings))
+    for table, records in zip(INPUT_TABLES, contents, strict=True):
         write_table(data_dir, table, records)
 
 
