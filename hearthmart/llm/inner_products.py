@@ -105,7 +105,8 @@ class NormSortedBlock:
             leaders = order[np.searchsorted(rows[order], np.arange(len(queries)))[:, None] + np.arange(k)]
             best_scores, best_ids = scores[leaders], ids[leaders]
         found = best_scores != vacant
-        return pa.table({"query_id": query_ids[found.nonzero()[0]], "vec_id": best_ids[found], "score": best_scores[found]})
+        askers = query_ids[found.nonzero()[0]]
+        return pa.table({"query_id": askers, "vec_id": best_ids[found], "score": best_scores[found]})
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

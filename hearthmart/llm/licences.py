@@ -47,7 +47,9 @@ def _template_literals(spark: SparkSession, templates: Sequence[tuple[str, str]]
     prepared = spark.range(1).select(given.alias("given")).selectExpr(
         f"transform(given, pair -> struct(pair[0] AS licence, {bigrams} AS bigrams)) AS templates"
     )
-    encoded, vocabulary = prepared.selectExpr("hex(to_json(templates))", "array_distinct(flatten(templates.bigrams))").first()
+    encoded, vocabulary = prepared.select(
+        F.hex(F.to_json("templates")), F.array_distinct(F.flatten("templates.bigrams"))
+    ).first()
     array = f"from_json(string(X'{encoded}'), 'array<struct<licence: string, bigrams: array<bigint>>>')"
     return array, ", ".join(f"{bigram}L" for bigram in vocabulary) or "NULL"
 
@@ -78,7 +80,9 @@ def _best_match(bigrams: str, templates: str, vocabulary: str, threshold: float)
     return let("known", known, f"if(size(known) > 0, {let('n', f'size(array_distinct({bigrams}))', best)}, NULL)")
 
 
-def with_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def with_licences(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
     """Add all `licences` found in the whole `text`, and the `licence` with the highest `dice` among them.
 
     `templates` are pairs of a licence's name and a text; a licence may have several. Case, punctuation,

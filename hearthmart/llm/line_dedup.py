@@ -35,12 +35,13 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
     if width < 1:
         raise ValueError("a window needs at least one line")
     windows = materialize(_windows(docs, width))
-    firsts = aggregate(windows, ["high", "low"], "min(struct(row_key, first_line)) AS origin", "count(*) AS occurrences")
+    origin = "min(struct(row_key, first_line)) AS origin"
+    firsts = aggregate(windows, ["high", "low"], origin, "count(*) AS occurrences")
     repeated = Lookup(firsts.where("occurrences > 1").drop("occurrences"), ["high", "low"])
     later = repeated.attach_to(windows).where("struct(row_key, first_line) <> origin")
     covers = aggregate(later, ["row_key"], "sort_array(collect_set(struct(first_line, last_line))) AS covers")
-    opening = "filter(covers, (cover, i) -> i = 0 OR cover.first_line > get(covers, i - 1).last_line + 1)"
-    closing = "filter(covers, (cover, i) -> i = size(covers) - 1 OR get(covers, i + 1).first_line > cover.last_line + 1)"
+    opening = "filter(covers, (cover, i) -> (cover.first_line > get(covers, i - 1).last_line + 1) IS NOT FALSE)"
+    closing = "filter(covers, (cover, i) -> (get(covers, i + 1).first_line > cover.last_line + 1) IS NOT FALSE)"
     span = "struct(opener.first_line AS first_line, closer.last_line AS last_line)"
     return covers.selectExpr("row_key", f"zip_with({opening}, {closing}, (opener, closer) -> {span}) AS spans")
 

@@ -12,7 +12,8 @@ HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # The elements of HTML that begin and end a block of text.
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 # For each start tag, the open elements that it ends without an end tag. Any block ends a paragraph.
 _IMPLIED_ENDS = {

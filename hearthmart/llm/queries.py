@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens, and whether it is too long for one context. The folder defaults to TOKENIZER_DIR."""
+    """Each document's bytes and tokens, and whether it overflows a context. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return with_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file).selectExpr(
         "doc_id",

@@ -4,7 +4,8 @@ WITH scaled AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_sum([xy[1] * xy[2] FOR xy IN list_zip(q.vector, c.vector)])::BIGINT AS score
+    SELECT q.vec_id AS query_id, c.vec_id,
+           list_sum([xy[1] * xy[2] FOR xy IN list_zip(q.vector, c.vector)])::BIGINT AS score
     FROM scaled q JOIN scaled c ON c.vec_id <> q.vec_id
     WHERE q.vec_id % 50 = 0
 )

@@ -114,7 +114,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
 
     verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = union_all(present.where(kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in ("toxic", "NOT toxic"))
+    classes = (present.where(kind) for kind in ("toxic", "NOT toxic"))
+    drawn = union_all(ids.orderBy(F.xxhash64("doc_id")).limit(per_class) for ids in classes)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
     return spread.select("*", F.xxhash64("text").alias("text_hash"), split("text").alias("sentences"))
@@ -130,7 +131,8 @@ def _suspect_words(sample: DataFrame, count: int) -> list[str]:
     counts = aggregate(uses, ["word"], "count_if(toxic) AS hits", "count(*) AS texts")
     rated = with_constants(counts, sample.selectExpr("(count_if(toxic) + 1) / (count(*) + 2) AS base")).selectExpr(
         "*",
-        "hits * ln(hits / texts / base) + coalesce((texts - hits) * ln((1 - hits / texts) / (1 - base)), 0) AS surprise",
+        """hits * ln(hits / texts / base)
+            + coalesce((texts - hits) * ln((1 - hits / texts) / (1 - base)), 0) AS surprise""",
         "hits / (texts + 5) AS purity",
     )
     telling = rated.where(f"surprise >= {_LEAST_SURPRISE} AND hits / texts >= (1 + base) / 2")

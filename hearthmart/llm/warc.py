@@ -22,7 +22,7 @@ from hearthmart.llm.markup import Page, attributes_of
 from hearthmart.llm.rows import slices
 from hearthmart.llm.warc_format import RECORD_END, Message, contradicts, digest
 
-_TEXT_COLUMNS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "source_payload_digest", "problem")
+_TEXT_COLUMNS = "warc_type record_id refers_to target_uri block_digest source_payload_digest problem".split()
 _DERIVATIVES = pa.schema({**dict.fromkeys(_TEXT_COLUMNS, pa.string()), "record": pa.binary()})
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 _GZIP_MARK = b"\x1f\x8b"
@@ -142,7 +142,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
                 for records in batched(_records_of_file(content.as_py()), 256):
-                    yield pa.record_batch({"path": pa.repeat(name, len(records)), "record": pa.array(records, pa.binary())})
+                    paths = pa.repeat(name, len(records))
+                    yield pa.record_batch({"path": paths, "record": pa.array(records, pa.binary())})
 
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     return archives.mapInArrow(split, "path string, record binary")

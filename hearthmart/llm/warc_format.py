@@ -115,7 +115,7 @@ def payload_of(response: Message) -> bytes:
 
 
 def text_of(response: Message, payload: bytes) -> str:
-    """The payload unpacked and decoded by its declared character set, else as UTF-8. Raises ValueError if it can't be."""
+    """The payload decoded by its declared character set, else as UTF-8. Raises ValueError if it can't be unpacked."""
     coding = (response.get("content-encoding") or "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         has_header = coding != "deflate" or int.from_bytes(payload[:2]) % 31 == 0

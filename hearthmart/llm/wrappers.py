@@ -77,8 +77,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     hosted = pages.selectExpr(f"{_HOST} AS host", "html").where("host <> '' AND html <> ''")
     skeletons = materialize(hosted.mapInArrow(_skeletons, from_arrow_schema(_SKELETONS)).distinct())
     shapes = aggregate(skeletons, ["host", "shape"], "count(*) AS pages")
-    hosts = Lookup(aggregate(shapes, ["host"], "max(struct(pages, shape)).shape AS pivot", "sum(pages) AS total"), ["host"])
-    aligned = hosts.attach_to(skeletons).withColumn("slots", F.arrow_udf(_leaf_slots, "array<bigint>")("shape", "pivot"))
+    pivots = aggregate(shapes, ["host"], "max(struct(pages, shape)).shape AS pivot", "sum(pages) AS total")
+    hosts, align = Lookup(pivots, ["host"]), F.arrow_udf(_leaf_slots, "array<bigint>")
+    aligned = hosts.attach_to(skeletons).withColumn("slots", align("shape", "pivot"))
     # Besides its blocks, a page gives each of its slots one row without text, by which pages are counted.
     uses = aligned.selectExpr(
         "host",
@@ -88,7 +89,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             transform(array_distinct(transform(blocks, b -> slots[b.leaf])),
                 s -> struct(s AS slot, bigint(NULL) AS text_hash, 0 AS chars, 0 AS link_chars))))""",
     )
-    texts = aggregate(uses, ["host", "total", "slot", "text_hash", "chars"], "count(*) AS n", "sum(link_chars) AS linked")
+    tallies = ("count(*) AS n", "sum(link_chars) AS linked")
+    texts = aggregate(uses, ["host", "total", "slot", "text_hash", "chars"], *tallies)
     is_fixed = f"text_hash IS NOT NULL AND n >= greatest({FIXED_PAGES}, {TEMPLATE_SHARE} * total)"
     slots = aggregate(
         texts,

@@ -16,7 +16,7 @@ def brute_force(text, items):
     words, found, covered = re.findall(r"\w+", text.lower()), set(), set()
     for item_id, item in ((item_id, re.findall(r"\w+", item.lower())) for item_id, item in items):
         for shift in range(-len(item), len(words)):
-            equal = [shift + i for i, word in enumerate(item) if 0 <= shift + i < len(words) and words[shift + i] == word]
+            equal = [i for i, word in enumerate(item, shift) if 0 <= i < len(words) and words[i] == word]
             for first in equal:
                 window = [place for place in equal if first <= place < first + 13]
                 if len(window) >= min(len(item), 11) and len(item) >= 7:
@@ -40,7 +40,8 @@ def test_overlaps_equal_brute_force(spark):
         rows.append((doc_id, f"{prose(100 + doc_id, draw.choice([0, 9]))} {passage.title()}, {prose(99, doc_id % 3)}"))
     expected = [(doc_id, *brute_force(text, items)) for doc_id, text in rows]
     assert 150 < sum(row[1] for row in expected) < 350
-    assert_same_rows(overlaps(spark, rows, items).select("doc_id", "contaminated", "item_ids", "overlap_words"), expected)
+    found = overlaps(spark, rows, items)
+    assert_same_rows(found.select("doc_id", "contaminated", "item_ids", "overlap_words"), expected)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -1,4 +1,4 @@
-"""The join is held against comparing all pairs."""
+"""The join is held against comparing all pairs. All texts are made up."""
 
 import random
 from fractions import Fraction
@@ -12,7 +12,7 @@ from hearthmart.llm import divide_skip, queries
 from hearthmart.llm.jaccard_join import drop_near_duplicates, similarity_components
 from hearthmart.llm.shingles import HASH_BITS, frequency_classes, shingle_hashes, tokens_of
 from tests.llm.support import assert_clashing_columns_kept, documents, prose
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def brute_force(rows, width, threshold):
@@ -113,4 +113,5 @@ def test_boilerplate_comes_last_in_a_set(spark):
 
 
 def test_the_query_equals_its_sql(spark, medium_data_dir):
-    assert_matches_sql(queries.jaccard_components(spark, medium_data_dir), sql_for("jaccard_components"), medium_data_dir)
+    found = queries.jaccard_components(spark, medium_data_dir)
+    assert_matches_sql(found, sql_for("jaccard_components"), medium_data_dir)

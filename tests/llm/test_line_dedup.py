@@ -26,7 +26,7 @@ def brute_force(rows, width):
 def test_texts_equal_brute_force(spark, width):
     draw = random.Random(width)
     lines = ["", " ", "a", "a\r", " b", "ab", "c", "é", *map(str, range(6))]
-    rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for doc_id in draw.sample(range(-99, 999), 300)]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for n in draw.sample(range(-99, 999), 300)]
     cut = remove_repeated_lines(documents(spark, rows), width)
     assert_same_rows(cut.select("doc_id", "text", "removed_lines"), brute_force(rows, width))
 

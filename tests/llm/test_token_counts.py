@@ -30,7 +30,8 @@ def encoder_of(name):
 def test_spliced_ids_equal_those_of_the_whole_text(name):
     encoder, draw = encoder_of(name), random.Random(1)
     for seed in range(250):
-        parts = draw.choices([*AWKWARD_PARTS, *SPECIAL_STRINGS, prose(seed, 3), prose(seed, 1)], k=draw.randrange(1, 60))
+        choices = [*AWKWARD_PARTS, *SPECIAL_STRINGS, prose(seed, 3), prose(seed, 1)]
+        parts = draw.choices(choices, k=draw.randrange(1, 60))
         text = "".join(part * draw.choice([1, 1, 1, 2, 5, 41, 333]) for part in parts)
         chunk_chars = draw.randrange(100, 400)
         assert encode(encoder, text, chunk_chars, draw.randrange(1, 100)).tolist() == encoder.ids(text), repr(text)

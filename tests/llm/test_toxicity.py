@@ -25,7 +25,8 @@ def model(spark):
     """Trained on single sentences, among them odd rows and labels."""
     draw = random.Random(1)
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)]
-    rows = [(n, f"{prose(n, 4)} {draw.choice(INSULTS if toxic else LOOK_ALIKES)} {prose(-n, 3)}.") for n, toxic in labels]
+    words = [draw.choice(INSULTS if toxic else LOOK_ALIKES) for _, toxic in labels]
+    rows = [(n, f"{prose(n, 4)} {word} {prose(-n, 3)}.") for n, word in enumerate(words)]
     rows += [(600, None), (601, ""), (None, "blockhead"), rows[0], (602, "blockhead")]
     labels += [(600, 1), (601, 0), (None, 0), (0, 0), (602, None), (999, 1)]
     return train(documents(spark, rows), frame(spark, LABELS, labels))
@@ -52,7 +53,8 @@ def test_the_kernel_equals_its_definition():
 
 def test_spelled_out_words_are_joined_and_nothing_is_skipped():
     assert sentences_of("You F.O.O.L! A d o l t\nx y") == [("you", "fool"), ("adolt",), ("x", "y")]
-    assert "".join(word for words in sentences_of(prose(1, 500).replace(" ", "")) for word in words) == prose(1, 500).replace(" ", "")
+    endless_word = prose(1, 500).replace(" ", "")
+    assert "".join(map("".join, sentences_of(endless_word))) == endless_word
 
 
 def test_disguised_insults_are_caught_and_look_alikes_are_not(spark, model):
@@ -81,7 +83,8 @@ def test_everything_passes_if_there_is_nothing_to_learn(spark, labels):
 
 def test_held_out_accuracy(spark, large_data_dir):
     scored = queries.toxicity_scores(spark, large_data_dir).where("held_out")
-    outcomes = Counter(rows_of(scored.join(read_table(spark, large_data_dir, "labels"), "doc_id"), "toxic", "predicted"))
+    labelled = scored.join(read_table(spark, large_data_dir, "labels"), "doc_id")
+    outcomes = Counter(rows_of(labelled, "toxic", "predicted"))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.95
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.85
 
@@ -91,8 +94,10 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, medium_data_di
         f"{tmp_path}/documents.parquet"
     )
     flipped = f"if({queries.HELD_OUT}, 1 - toxic, toxic) AS toxic"
-    read_table(spark, medium_data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_table(spark, medium_data_dir, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     given, changed = (
-        dict(rows_of(queries.toxicity_scores(spark, folder), "doc_id", "score")) for folder in (medium_data_dir, str(tmp_path))
+        dict(rows_of(queries.toxicity_scores(spark, folder), "doc_id", "score"))
+        for folder in (medium_data_dir, str(tmp_path))
     )
     assert changed == pytest.approx(given, abs=1e-4) and max(given.values()) > 0.9

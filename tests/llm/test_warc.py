@@ -21,7 +21,8 @@ def response(number, body, *http_fields, kind="response", payload=None):
     block = "\r\n".join(["HTTP/1.1 200 OK", *http_fields, "", ""]).encode() + body
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date: 2025-01-02T03:04:05Z\r\n"
-        f"WARC-Target-URI: http://example.org/{number}\r\nX-Note: folded\r\n\tline\r\nWARC-Block-Digest: {sha1(block)}\r\n"
+        f"WARC-Target-URI: http://example.org/{number}\r\nX-Note: folded\r\n\tline\r\n"
+        f"WARC-Block-Digest: {sha1(block)}\r\n"
         f"WARC-Payload-Digest: {sha1(body if payload is None else payload)}\r\nContent-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
@@ -32,7 +33,8 @@ def opened(record):
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     fields, block = dict(line.split(": ", 1) for line in lines), rest.removesuffix(b"\r\n\r\n")
-    assert (version, fields["Content-Length"], fields["WARC-Block-Digest"]) == ("WARC/1.1", str(len(block)), sha1(block))
+    assert version == "WARC/1.1"
+    assert (fields["Content-Length"], fields["WARC-Block-Digest"]) == (str(len(block)), sha1(block))
     return fields, block
 
 
