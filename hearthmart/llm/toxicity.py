@@ -39,10 +39,9 @@ _BIAS = -1.0
 # A text is as toxic as so many of its worst sentences are on average, each counting up to this margin.
 _WORST_SENTENCES = 3
 _FULL_MARGIN = 4.0
-# Calibration may not ask for more evidence than this, or disguised insults, which just reach a margin of 1, would pass.
-_HIGHEST_THRESHOLD = 0.75
 # A word explains labels if chance would give its counts less than once in e^10 words.
 _LEAST_SURPRISE = 10
+_STEM_CHARS = 5
 _CANDIDATE_WORDS = 50_000
 _REMEMBERED_WORDS = 400_000
 
@@ -68,10 +67,6 @@ def sentences_of(text: str) -> list[Sentence]:
     return sentences
 
 
-def _pooled(sums: Iterable[float]) -> float:
-    return fmean([min(max(total, 0) + _BIAS, _FULL_MARGIN) for total in nlargest(_WORST_SENTENCES, sums)])
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A machine's landmarks and their `weights`, and the sigmoid that turns evidence into a score."""
@@ -86,15 +81,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            landmarks, weights, known = Landmarks(self.landmarks), np.array(self.weights), {}
+            scales = _Scales(self)
             for batch in slices(batches):
-                texts = [sentences_of(text) for text in unicode_texts(batch)]
-                if len(known) > _REMEMBERED_WORDS:
-                    known.clear()
-                new = list(set(chain.from_iterable(chain.from_iterable(texts))).difference(known))
-                known.update(zip(new, landmarks.weighted_sums(new, weights).tolist()))
-                sums = ({sum(map(known.__getitem__, words)) for words in sentences} for sentences in texts)
-                yield pa.array([_pooled(totals or [0.0]) for totals in sums], pa.float64())
+                yield pa.array(scales.evidence([sentences_of(text) for text in unicode_texts(batch)]), pa.float64())
 
         return weigh(text)
 
@@ -103,7 +92,29 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+class _Scales:
+    """A model ready for use, with a memory of the words that it has weighed."""
+
+    def __init__(self, model: ToxicityModel):
+        self._landmarks, self._weights = Landmarks(model.landmarks), np.array(model.weights)
+        self._known: dict[str, float] = {}
+
+    def word_weights(self, sentences: Iterable[Sentence]) -> dict[str, float]:
+        """What each word adds to a margin, for at least the words of these sentences."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        new = list(set(chain.from_iterable(sentences)).difference(self._known))
+        self._known.update(zip(new, self._landmarks.weighted_sums(new, self._weights).tolist()))
+        return self._known
+
+    def evidence(self, texts: Sequence[Sequence[Sentence]]) -> list[float]:
+        weight = self.word_weights(chain.from_iterable(texts)).__getitem__
+        sums = ({sum(map(weight, words)) for words in sentences} or {0.0} for sentences in texts)
+        worst = (nlargest(_WORST_SENTENCES, totals) for totals in sums)
+        return [fmean([min(max(total, 0) + _BIAS, _FULL_MARGIN) for total in totals]) for totals in worst]
+
+
+def _labelled_sample(docs: DataFrame, verdicts: DataFrame, per_class: int) -> DataFrame:
     """The distinct texts of at most `per_class` toxic and clean ids, with their `sentences` and the label `toxic`."""
 
     @F.arrow_udf("array<string>")
@@ -112,30 +123,34 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
             texts = map(sentences_of, unicode_texts(batch))
             yield pa.array([list(map(" ".join, sentences)) for sentences in texts], pa.list_(pa.string()))
 
-    verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
-    present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-    classes = (present.where(kind) for kind in ("toxic", "NOT toxic"))
+    classes = (verdicts.where(kind) for kind in ("toxic", "NOT toxic"))
     drawn = union_all(ids.orderBy(F.xxhash64("doc_id")).limit(per_class) for ids in classes)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
     spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
     return spread.select("*", F.xxhash64("text").alias("text_hash"), split("text").alias("sentences"))
 
 
+def _tells(hits: str, uses: str) -> str:
+    """SQL for whether so many toxic `hits` among `uses` are far above the `base` rate, and not by chance."""
+    share = f"{hits} / {uses}"
+    surprise = f"{hits} * ln({share} / base) + coalesce(({uses} - {hits}) * ln((1 - {share}) / (1 - base)), 0)"
+    return f"{share} >= (1 + base) / 2 AND {surprise} >= {_LEAST_SURPRISE}"
+
+
 def _suspect_words(sample: DataFrame, count: int) -> list[str]:
     """Words that go with the label beyond chance and are among the three most telling of some toxic text.
 
-    The second condition keeps out the harmless words of a toxic text that has many near copies.
+    The second condition keeps out the harmless words of a toxic text that has many near copies. A word
+    that is too rare to judge, but never clean, goes by all words that begin like it.
     """
     distinct_words = "explode(array_distinct(flatten(transform(sentences, sentence -> split(sentence, ' '))))) AS word"
     uses = sample.selectExpr("text_hash", "toxic", distinct_words)
     counts = aggregate(uses, ["word"], "count_if(toxic) AS hits", "count(*) AS texts")
-    rated = with_constants(counts, sample.selectExpr("(count_if(toxic) + 1) / (count(*) + 2) AS base")).selectExpr(
-        "*",
-        """hits * ln(hits / texts / base)
-            + coalesce((texts - hits) * ln((1 - hits / texts) / (1 - base)), 0) AS surprise""",
-        "hits / (texts + 5) AS purity",
-    )
-    telling = rated.where(f"surprise >= {_LEAST_SURPRISE} AND hits / texts >= (1 + base) / 2")
+    same_stem = f"PARTITION BY left(word, {_STEM_CHARS})"
+    of_stem = (f"sum({name}) OVER ({same_stem}) AS stem_{name}" for name in ("hits", "texts"))
+    base = sample.selectExpr("(count_if(toxic) + 1) / (count(*) + 2) AS base")
+    rated = with_constants(counts.selectExpr("*", *of_stem, "hits / (texts + 5) AS purity"), base)
+    telling = rated.where(f"{_tells('hits', 'texts')} OR hits = texts AND {_tells('stem_hits', 'stem_texts')}")
     order = (F.desc("purity"), "word")
     candidates = telling.orderBy(*order).limit(_CANDIDATE_WORDS).select("word", "purity")
     place = F.row_number().over(Window.partitionBy("text_hash").orderBy(*order))
@@ -154,8 +169,9 @@ def _disguised(sentences: Iterable[Sentence], suspects: set[str]) -> list[Senten
     chance = random.Random(0)
 
     def slip(word: str) -> str:
-        place = chance.randint(1, len(word))
-        return word[:place] + chance.choice([word[place - 1], chr(chance.randint(ord("a"), ord("z")))]) + word[place:]
+        # A foreign character well inside a word breaks the most subsequences, so milder disguises follow.
+        place = round(len(word) * chance.uniform(0.25, 0.75))
+        return f"{word[:place]}*{word[place:]}"
 
     return [[slip(word) if word in suspects else word for word in words] for words in sentences]
 
@@ -188,22 +204,26 @@ def _fit_machine(words: Sequence[str], toxic: list[Sentence], clean: list[Senten
 
 def _look_alikes(model: ToxicityModel, clean: list[Sentence], count: int) -> list[str]:
     """The words of clean sentences that weigh most towards toxic and are no landmarks yet."""
-    words = sorted(set(chain.from_iterable(clean)).difference(model.landmarks))
-    weights = Landmarks(model.landmarks).weighted_sums(words, np.array(model.weights))
-    return [words[place] for place in np.argsort(-weights, kind="stable")[:count]]
+    weights = _Scales(model).word_weights(clean)
+    return nlargest(count, sorted(weights.keys() - model.landmarks), key=weights.get)
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit Platt's sigmoid to the labels of the sampled texts, on their evidence in steps of a hundredth."""
+def _calibrated(
+    model: ToxicityModel, sample: DataFrame, disguised: list[Sentence], toxic_share: float
+) -> ToxicityModel:
+    """Fit Platt's sigmoid to the sampled texts and the disguised sentences, each class weighing its true share."""
     steps = sample.groupBy(F.round(model.evidence("text"), 2), F.col("toxic").cast("int")).count()
-    evidence, toxic, texts = np.array(sorted(steps.collect()), float).T
-    targets = np.where(toxic, 1 - 1 / (texts @ toxic + 2), 1 / (texts @ (1 - toxic) + 2))
+    of_disguised = [(evidence, 1, 1) for evidence in _Scales(model).evidence([[words] for words in disguised])]
+    evidence, toxic, texts = np.array(sorted(steps.collect()) + of_disguised, float).T
+    in_class = np.where(toxic, texts @ toxic, texts @ (1 - toxic))
+    targets = np.abs(toxic - 1 / (in_class + 2))
+    texts *= texts.sum() * np.where(toxic, toxic_share, 1 - toxic_share) / in_class
     design, line = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2)
     for _ in range(50):
         scores = 0.5 + 0.5 * np.tanh(design @ line / 2)
         curvature = design.T * (texts * scores * (1 - scores)) @ design + 0.1 * np.eye(2)
         line += np.linalg.solve(curvature, design.T @ (texts * (targets - scores)) - 0.1 * line)
-    return replace(model, slope=float(line[0]), intercept=float(max(line[1], -line[0] * _HIGHEST_THRESHOLD)))
+    return replace(model, slope=float(line[0]), intercept=float(line[1]))
 
 
 def train(
@@ -221,22 +241,27 @@ def train(
     Null labels, null ids and ids without a document are ignored. An id with several labels is toxic if one
     says so. If no word tells the classes apart, as with too few labels or one class, every text passes.
     """
-    sample = materialize(_labelled_sample(docs, labels, sample_documents))
-    suspects = _suspect_words(sample, landmarks * 2 // 3)
+    by_id = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
+    verdicts = materialize(by_id.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sample = materialize(_labelled_sample(docs, verdicts, sample_documents))
+    # Mining makes the clean texts look cleaner than unseen ones, so a third of them is saved for calibration.
+    fitted, saved = (sample.where(f"toxic OR text_hash % 3 {test} 0") for test in ("<>", "="))
+    suspects = _suspect_words(fitted, landmarks * 2 // 3)
     if not suspects:
         return ToxicityModel()
-    sentences = sample.selectExpr("toxic", "explode(array_distinct(sentences)) AS sentence")
+    sentences = fitted.selectExpr("toxic", "explode(array_distinct(sentences)) AS sentence")
     insulting = sentences.where(F.col("toxic") & F.arrays_overlap(F.split("sentence", " "), F.lit(suspects)))
     harmless = sentences.where("NOT toxic")
     toxic, clean = (_first(kind.distinct(), F.xxhash64("sentence"), sample_sentences) for kind in (insulting, harmless))
-    toxic += _disguised(toxic, set(suspects))
+    disguised = _disguised(toxic, set(suspects))
+    toxic += disguised
     model = _fit_machine(suspects, toxic, clean)
     for _ in range(_MINING_TURNS):
         hardest = _first(harmless, -model.evidence("sentence"), sample_sentences // _MINING_TURNS)
         look_alikes = _look_alikes(model, hardest, (landmarks - len(suspects)) // _MINING_TURNS)
         clean += hardest
         model = _fit_machine([*model.landmarks, *look_alikes], toxic, clean)
-    return _calibrated(model, sample)
+    return _calibrated(model, saved, disguised, toxic_share=verdicts.selectExpr("avg(int(toxic))").first()[0])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
