@@ -59,14 +59,14 @@ class _Measure:
 
     def band(self, sizes: np.ndarray) -> np.ndarray:
         """Bands are wide enough that a set's smaller partners lie in its own or in the one below."""
-        return (np.log(sizes) // max(-3 * math.log(self.threshold), 0.4)).astype(np.int64)
+        return (np.log1p(sizes) // max(-3 * math.log(self.threshold), 0.4)).astype(np.int64)
 
     def links(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return overlaps * self.threshold.denominator >= (summed_sizes - overlaps) * self.threshold.numerator
 
 
 def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
-    """Per row, its set's size, `fingerprint` and screening `prefix`, of which `spare` tokens may be unshared."""
+    """Per row, its set's size and bands, its `fingerprint`, and a screening `prefix` with `spare` tokens to lose."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -76,75 +76,65 @@ def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
-                    "n_shingles": sizes,
                     "fingerprint": [xxh3_128_digest(tokens) for tokens in sets],
                     "prefix": pa.array([tokens[:end] for tokens, end in zip(sets, screened)], pa.list_(pa.int64())),
+                    "n_shingles": sizes,
+                    "prefix_size": measure.prefix_size(sizes),
                     "spare": screened - 1 - measure.least_overlap(sizes) // _SCREEN_STEP,
-                }
-            )
-
-    texts = keyed_texts(docs)
-    columns = "n_shingles bigint, fingerprint binary, prefix array<bigint>, spare bigint"
-    return texts.mapInArrow(summarise, f"row_key {dict(texts.dtypes)['row_key']}, {columns}")
-
-
-def _screened(sets: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The `sets` that share enough of their prefix with other sets to have a partner."""
-    postings = summaries.selectExpr("xxhash64(fingerprint) AS owner", "explode(prefix) AS token")
-    lists = aggregate(postings, ["token"], "min(owner) AS owner", "max(owner) AS last_owner")
-    unshared = aggregate(lists.where("owner = last_owner"), ["owner"], "count(*) AS unshared")
-    counted = sets.withColumn("owner", F.xxhash64("fingerprint")).join(unshared, "owner", "left")
-    return counted.where("coalesce(unshared, 0) <= spare").select("row_key", "set_no", "copies")
-
-
-def _with_tokens(sets: DataFrame, docs: DataFrame, measure: _Measure) -> DataFrame:
-    """All `tokens` of some sets, from one document of each."""
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens = pa.array(measure.sets(batch["text"]), pa.list_(pa.int64()))
-            sizes = tokens.value_lengths().to_numpy().astype(np.int64)
-            yield pa.record_batch(
-                {
-                    "set_no": batch["set_no"],
-                    "copies": batch["copies"],
-                    "size": sizes,
                     "band": measure.band(sizes),
                     "lowest_band": measure.band(measure.least_overlap(sizes)),
-                    "prefix_size": measure.prefix_size(sizes),
-                    "tokens": tokens,
                 }
             )
 
-    texts = sieve(keyed_texts(docs), sets, "row_key").dropDuplicates(["row_key"])
-    chosen = texts.join(sets.hint("merge"), "row_key").select("set_no", "copies", "text")
-    numbers = ", ".join(f"{name} bigint" for name in ("set_no", "copies", "size", "band", "lowest_band", "prefix_size"))
-    return chosen.mapInArrow(tokenise, f"{numbers}, tokens array<bigint>")
+    texts = keyed_texts(docs)
+    numbers = ", ".join(f"{name} bigint" for name in ("n_shingles", "prefix_size", "spare", "band", "lowest_band"))
+    schema = f"row_key {dict(texts.dtypes)['row_key']}, fingerprint binary, prefix array<bigint>, {numbers}"
+    return texts.mapInArrow(summarise, schema)
 
 
-def _dealt_to_blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Each set in each of its cells, with the lists that the cell `owns`, once per pair of blocks it is in."""
-    prefixes = sets.selectExpr("* EXCEPT (tokens)", "explode(slice(tokens, 1, prefix_size)) AS token")
-    postings = prefixes.selectExpr("*", "explode(sequence(lowest_band, band)) AS listed_band").selectExpr(
-        "set_no", "size", "token ^ listed_band AS list", "listed_band = band AS is_at_home"
+def _screened(sets: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The summaries of those `sets` that share enough of their prefix with other rows to have a partner."""
+    postings = summaries.selectExpr("set_no", "explode(prefix) AS token")
+    lists = aggregate(postings, ["token"], "min(set_no) AS set_no", "count(*) AS length")
+    unshared = aggregate(lists.where("length = 1"), ["set_no"], "count(*) AS unshared")
+    counted = sets.join(unshared, "set_no", "left")
+    hopeful = materialize(counted.where("coalesce(unshared, 0) <= spare").select("set_no", "copies"))
+    return sieve(summaries, hopeful, "set_no").join(hopeful.hint("merge"), "set_no").drop("fingerprint", "spare")
+
+
+def _cell_members(sets: DataFrame) -> DataFrame:
+    """Each set once per `cell` that it is in, with those of its lists that the cell `owns`."""
+    tokens = sets.selectExpr("* EXCEPT (prefix)", "explode(slice(prefix, 1, prefix_size)) AS token")
+    postings = tokens.selectExpr("*", "explode(sequence(lowest_band, band)) AS listed_band").selectExpr(
+        "set_no", "n_shingles", "token ^ listed_band AS list", "listed_band = band AS is_at_home"
     )
-    label = "shiftleft(bigint(size), 32) | shiftrightunsigned(xxhash64(set_no), 32)"
+    label = "shiftleft(n_shingles, 32) | shiftrightunsigned(xxhash64(set_no), 32)"
     lists = aggregate(postings, ["list"], f"max({label}) AS cell", "count(*) > 1 AND bool_or(is_at_home) AS has_pair")
     placed = Lookup(lists.where("has_pair").drop("has_pair"), ["list"]).attach_to(postings)
-    members = materialize(aggregate(placed, ["cell", "set_no", "size"], "collect_list(list) AS owns"))
-    cells = aggregate(members, ["cell"], f"int(least(ceil(sum(size) / {block_tokens}), count(*))) AS blocks")
-    blocked = Lookup(cells, ["cell"]).attach_to(members).selectExpr("*", "int(pmod(xxhash64(cell, set_no), blocks)) AS block")
-    paired = blocked.join(sets.hint("merge"), "set_no").selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    members = aggregate(placed, ["cell", "set_no"], "collect_list(list) AS owns")
+    return members.join(sets.select("set_no", "row_key", "n_shingles", "copies").hint("merge"), "set_no")
+
+
+def _dealt_to_blocks(members: DataFrame, docs: DataFrame, block_tokens: int) -> DataFrame:
+    """Each member of a cell, once per pair of blocks that it is in. It travels as text, which is half as large."""
+    cells = aggregate(members, ["cell"], f"int(least(ceil(sum(n_shingles) / {block_tokens}), count(*))) AS blocks")
+    texts = sieve(keyed_texts(docs), members, "row_key").dropDuplicates(["row_key"])
+    paired = (
+        texts.join(Lookup(cells, ["cell"]).attach_to(members).hint("merge"), "row_key")
+        .withColumn("block", F.expr("int(pmod(xxhash64(cell, set_no), blocks))"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    )
     pair = ("least(block, other) AS low", "greatest(block, other) AS high")
-    return paired.selectExpr("cell", *pair, "block", "set_no", "copies", "band", "owns", "tokens")
+    return paired.selectExpr("cell", *pair, "block", "set_no", "copies", "owns", "text")
 
 
 def _search_blocks(sets: pa.Table, measure: _Measure) -> pa.Table:
     """For each set with links in this pair of blocks, how many documents they reach and its tree's `root`."""
     sets = sets.sort_by("block").combine_chunks().to_batches()[0]
-    numbers, copies, bands = (sets[name].to_numpy() for name in ("set_no", "copies", "band"))
-    sizes = sets["tokens"].value_lengths().to_numpy().astype(np.int64)
-    index, required = InvertedIndex(sets["tokens"].flatten().to_numpy(), sizes), measure.least_overlap(sizes)
+    numbers, copies, tokens = sets["set_no"].to_numpy(), sets["copies"].to_numpy(), measure.sets(sets["text"])
+    sizes = np.array([len(own) for own in tokens])
+    index = InvertedIndex(np.concatenate(tokens), sizes)
+    required, bands = measure.least_overlap(sizes), measure.band(sizes)
     owned = np.sort(sets["owns"].flatten().to_numpy())
     low, high = sets["low"][0].as_py(), sets["high"][0].as_py()
     first_query = int(np.searchsorted(sets["block"].to_numpy(), high))
@@ -164,8 +154,9 @@ def _search_blocks(sets: pa.Table, measure: _Measure) -> pa.Table:
 
 def _linked_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
     """Per `fingerprint` with copies or partners, its documents' `n_links` and their component's `first_row`."""
-    edges = forests.where("set_no <> root").selectExpr("'' AS graph", "string(set_no) AS source", "string(root) AS target")
-    components = connected_components(edges.distinct(), _EDGES_PER_TASK).selectExpr("bigint(node) AS set_no", "component")
+    ends = ("'' AS graph", "string(set_no) AS source", "string(root) AS target")
+    nodes = connected_components(forests.where("set_no <> root").selectExpr(*ends).distinct(), _EDGES_PER_TASK)
+    components = nodes.selectExpr("bigint(node) AS set_no", "component")
     degrees = aggregate(forests, ["set_no"], "sum(links) AS links").join(components, "set_no")
     counted = sets.join(degrees, "set_no", "left").selectExpr(
         "fingerprint",
@@ -182,17 +173,15 @@ def _rows_with_components(docs: DataFrame, width: int, threshold: float, block_t
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     measure = _Measure(width, Fraction(threshold).limit_denominator(), frequency_classes(docs, width))
-    summaries = materialize(_summaries(docs, measure))
-    distinct = aggregate(
-        summaries.where("n_shingles > 0"), ["fingerprint", "spare"], "min(row_key) AS row_key", "count(*) AS copies"
-    )
-    sets = materialize(distinct.withColumn("set_no", F.monotonically_increasing_id()))
-    hopeful = materialize(_with_tokens(materialize(_screened(sets, summaries)), docs, measure))
+    summaries = materialize(_summaries(docs, measure).withColumn("set_no", F.monotonically_increasing_id()))
+    of_each_set = ("min(set_no) AS set_no", "min(row_key) AS row_key", "count(*) AS copies")
+    sets = materialize(aggregate(summaries.where("n_shingles > 0"), ["fingerprint", "spare"], *of_each_set))
+    members = materialize(_cell_members(materialize(_screened(sets, summaries))))
 
     def search(blocks: pa.Table) -> pa.Table:
         return _search_blocks(blocks, measure)
 
-    pairs_of_blocks = _dealt_to_blocks(hopeful, block_tokens).groupBy("cell", "low", "high")
+    pairs_of_blocks = _dealt_to_blocks(members, docs, block_tokens).groupBy("cell", "low", "high")
     forests = materialize(pairs_of_blocks.applyInArrow(search, "set_no bigint, root bigint, links bigint"))
     linked = Lookup(_linked_sets(sets, forests), ["fingerprint"])
     return linked.attach_to(summaries.select("row_key", "n_shingles", "fingerprint"), "left")

@@ -12,7 +12,8 @@ from hearthmart.sources.scratch import materialize
 
 _NULL_ID = 2**63 - 1
 # Orders rows by id, nulls last, and separates different texts under one id. Repeated rows share a key.
-ROW_KEY = f"struct(coalesce(doc_id, {_NULL_ID}) AS id, xxhash64(text) AS text_hash)"
+# The cast gives it the very type that it has when read back, so that a join reuses its partitioning.
+ROW_KEY = f"CAST(struct(coalesce(doc_id, {_NULL_ID}), xxhash64(text)) AS struct<id: bigint, text_hash: bigint>)"
 
 SIEVE_WORDS = 2**20
 _ROWS_AT_A_TIME = 256
