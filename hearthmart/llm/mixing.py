@@ -6,7 +6,7 @@ and a hash of its own, how often it is taken, so reruns and retried tasks agree.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.llm.rows import unpacked, with_group_figures
@@ -38,8 +38,11 @@ def cycling_weights(*cycle: float) -> Weights:
     """Deal the weights out again and again to the sources in order of code points, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle)))
+        ranges = sources.repartitionByRange(F.asc_nulls_last("source"))
+        stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS part", "isnull(source) AS last", "1 AS n"))
+        numbered = with_running_totals(stored, [], F.col("part"), ["last", "source"], ["n"])
+        turn = F.expr(f"int((n_so_far - 1) % {len(cycle)})")
+        return numbered.select(*sources.columns, F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
     return weigh
 
