@@ -28,16 +28,27 @@ HEAD_ENERGY = 0.8
 _TILE = 256
 # Rotation rounds, so bounds are loosened by this share of the greatest possible product.
 _SLACK = 1e-9
-# Below these squared lengths no product, nor any of its partial sums, overflows.
-_SQUARED_LENGTH_LIMITS = {"bigint": 9.2e18, "double": 1e280}
+# Below this squared length no sum of products overflows a double. NaN and null are not below it.
+_SQUARED_LENGTH_LIMIT = 1e280
+_GREATEST_INTEGER_SCORE = 2**63 - 2
 
 
 def _usable(rows: DataFrame, number_type: str) -> DataFrame:
     squared_length = "aggregate(embedding, 0D, (sum, x) -> sum + double(x) * double(x))"
-    kept = rows.where(f"vec_id IS NOT NULL AND {squared_length} < {_SQUARED_LENGTH_LIMITS[number_type]}D")
+    kept = rows.where(f"vec_id IS NOT NULL AND {squared_length} < {_SQUARED_LENGTH_LIMIT}D")
     return kept.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{number_type}>) AS vector")
 
 
+def _row_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """The inner product of each pair of rows, none of which exceeds `bound`. Integers saturate instead of wrapping."""
+    products = np.einsum("ij,ij->i", left, right)
+    if left.dtype.kind == "f" or bound < 2**62:
+        return products
+    rough = np.einsum("ij,ij->i", left, right, dtype=float)
+    has_wrapped = np.abs(rough - products) > 2**62
+    return np.where(has_wrapped, np.sign(rough).astype(np.int64) * _GREATEST_INTEGER_SCORE, products)
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     components = vectors.flatten().to_numpy()
     matrix = np.zeros((len(vectors), width), components.dtype)
@@ -88,13 +99,14 @@ class NormSortedBlock:
         best_scores, best_ids = np.full((len(queries), k), vacant), np.zeros((len(queries), k), np.int64)
         best_rows = np.arange(len(queries)).repeat(k)
         for start in range(0, len(self._ids), _TILE):
-            floors = best_scores[:, -1] - _SLACK * lengths * self._lengths[start]
+            is_open = best_scores[:, -1] <= -_GREATEST_INTEGER_SCORE
+            floors = np.where(is_open, -np.inf, best_scores[:, -1] - _SLACK * lengths * self._lengths[start])
             active = np.flatnonzero(lengths * self._lengths[start] >= floors)
             if not len(active):
                 break
             rows, places = np.nonzero(forms[active] @ self._forms[start : start + _TILE].T >= floors[active, None])
             rows, ids = active[rows], self._ids[start + places]
-            scores = np.einsum("ij,ij->i", queries[rows], self._vectors[start + places])
+            scores = _row_products(queries[rows], self._vectors[start + places], lengths.max() * self._lengths[start])
             self.products += len(scores)
             wins = (scores > best_scores[rows, -1]) | (scores == best_scores[rows, -1]) & (ids < best_ids[rows, -1])
             if skip_own:
@@ -124,8 +136,8 @@ def top_inner_products(
     Both tables have `vec_id` and `embedding`; other columns are ignored. Ties go to the smaller id, and
     with `skip_own` no query finds its own id. Nothing is broadcast but the rotation, a square of the width.
 
-    A row takes no part if its id, its vector or a component is null, if a component is not finite, or if
-    its squared length overflows the score's type. Short vectors count as padded with zeros. A repeated
+    A row takes no part if its id, its vector or a component is null, or if its length is not finite or
+    above 1e140. Integer scores saturate at 64 bits. Short vectors count as padded with zeros. A repeated
     candidate is found as often as it occurs; a repeated query id is answered once, for its greatest vector.
     """
     if k < 1:

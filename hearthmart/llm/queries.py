@@ -30,8 +30,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product, in steps of 1/256."""
-    # Scaling can't keep NaN, so it becomes null, which rules the vector out all the same.
-    scaled = "transform(embedding, x -> floor(256 * nanvl(double(x), NULL))) AS embedding"
+    # Integers have no NaN or infinity, so these become null, which rules the vector out all the same.
+    scaled = "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", scaled)
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 

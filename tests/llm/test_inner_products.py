@@ -50,7 +50,7 @@ def test_the_bounds_spare_most_products():
 
 
 def test_odd_rows(spark, tmp_path):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf], [3e38, 3e38]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(50 * n, vector) for n, vector in enumerate(unusable, 2)]
     rows += [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (None, [9.0, 9.0]), (-50, [0.0, 0.0]), (1, []), (2, [-1.0])]
     with_clashing_columns(vectors(spark, rows, pa.float32())).write.parquet(f"{tmp_path}/embeddings.parquet")
@@ -59,5 +59,11 @@ def test_odd_rows(spark, tmp_path):
     assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), expected)
 
 
+def test_very_long_vectors_take_part_and_scores_beyond_64_bits_saturate(spark):
+    rows = vectors(spark, [(1, [2**40, 1]), (2, [2**40, 0]), (3, [-(2**41), 0]), (4, [3, 1])], pa.int64())
+    expected = [(1, 1, 2, 2**63 - 2), (1, 2, 4, 3 * 2**40 + 1), (1, 3, 3, 2 - 2**63)]
+    assert_same_rows(top_inner_products(rows.where("vec_id = 1"), rows, 5), expected)
+
+
 def test_the_query_equals_its_sql(spark, large_data_dir):
     assert_matches_sql(queries.nearest_embeddings(spark, large_data_dir), sql_for("nearest_embeddings"), large_data_dir)
