@@ -17,19 +17,21 @@ POWER = 3
 # The offsets of a subsequence's second and third character from its first.
 _PATTERNS = [(second, third) for third in range(2, 3 + MAX_SKIPPED) for second in range(1, third)]
 _WORDS_AT_A_TIME = 256
+_SLOT_BITS = 17
 
 
 def _subsequences(words: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """For batches of equally long words: their places, and the codes and normalised weights of their subsequences."""
-    by_length = sorted(range(len(words)), key=lambda place: len(words[place]))
-    for length, alike in groupby(by_length, key=lambda place: len(words[place])):
+    length_at = list(map(len, words)).__getitem__
+    for length, alike in groupby(sorted(range(len(words)), key=length_at), key=length_at):
         # A blank marks either end of the word.
         triples = np.array([(i, i + j, i + k) for j, k in _PATTERNS for i in range(length + 2 - k)])
         weights = (DECAY ** (triples[:, 2] - triples[:, 0] - 2)).astype(np.float32)
         for places in map(list, batched(alike, _WORDS_AT_A_TIME)):
             text = f" {'  '.join([words[place] for place in places])} "
             characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64).reshape(len(places), -1)
-            codes = characters[:, triples[:, 0]] << 42 | characters[:, triples[:, 1]] << 21 | characters[:, triples[:, 2]]
+            first, second, third = (characters.take(positions, axis=1) for positions in triples.T)
+            codes = first << 42 | second << 21 | third
             yield places, codes, weights / _lengths(codes, weights)[:, None]
 
 
@@ -41,28 +43,38 @@ def _lengths(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(starts // codes.shape[1], squares)).astype(np.float32)
 
 
+def _slots(codes: np.ndarray) -> np.ndarray:
+    """A multiplicative hash, by which most unknown subsequences are told without a search."""
+    return codes * 0x1E3779B97F4A7C15 >> 64 - _SLOT_BITS & 2**_SLOT_BITS - 1
+
+
 class Landmarks:
-    """Words to which all others are compared, indexed by their subsequences."""
+    """Words to which all others are compared, with an inverted index of their subsequences."""
 
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
-        batches = list(_subsequences(self.words))
-        # The last code is above all real ones; its row of zeros stands for every unknown subsequence.
-        self._codes = np.unique(np.concatenate([*(codes.ravel() for _, codes, _ in batches), [2**63 - 1]]))
-        self._table = np.zeros((len(self._codes), len(self.words)), np.float32)
-        for places, codes, weights in batches:
-            np.add.at(self._table, (np.searchsorted(self._codes, codes), np.array(places)[:, None]), weights)
+        entries = sorted(
+            (code, place, weight)
+            for places, codes, weights in _subsequences(self.words)
+            for place, own_codes, own_weights in zip(places, codes.tolist(), weights.tolist())
+            for code, weight in zip(own_codes, own_weights)
+        )
+        # The last code is above all real ones, so a search always ends at some code.
+        codes, self._holders, self._weights = map(np.array, zip(*entries, (2**63 - 1, 0, 0.0)))
+        self._codes, self._starts, self._counts = np.unique(codes, return_index=True, return_counts=True)
+        self._may_be_known = np.zeros(2**_SLOT_BITS, bool)
+        self._may_be_known[_slots(self._codes)] = True
 
     def _batches(self, words: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray]]:
         for places, codes, weights in _subsequences(words):
-            rows = np.searchsorted(self._codes, codes)
-            rows[self._codes[rows] != codes] = -1
-            cosines = np.empty((len(places), 1, len(self.words)), np.float32)
-            # A few words at a time, so that their rows of the table stay in the processor's cache.
-            for start in range(0, len(places), 8):
-                part = slice(start, start + 8)
-                np.matmul(weights[part, None], self._table[rows[part]], out=cosines[part])
-            yield places, math.prod([cosines[:, 0]] * POWER)
+            cells = np.flatnonzero(self._may_be_known[_slots(codes)])
+            rows = np.searchsorted(self._codes, codes.take(cells))
+            counts = self._counts[rows] * (self._codes[rows] == codes.take(cells))
+            entries = np.arange(counts.sum()) + np.repeat(self._starts[rows] - (counts.cumsum() - counts), counts)
+            pairs = np.repeat(cells // codes.shape[1] * len(self.words), counts) + self._holders[entries]
+            products = np.repeat(weights.take(cells), counts) * self._weights[entries]
+            cosines = np.bincount(pairs, products, len(places) * len(self.words)).astype(np.float32)
+            yield places, math.prod([cosines] * POWER).reshape(len(places), len(self.words))
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """A row per word and a column per landmark, from 0 to 1."""
