@@ -1,3 +1,3 @@
 """Property listings and economic indicators on Spark, from raw files to checked marts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

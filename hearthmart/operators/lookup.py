@@ -19,7 +19,7 @@ PARTS = 10_000
 
 
 class Lookup:
-    """A `table` with at most one row per value of `keys`, computed once and ready to be joined."""
+    """A `table` with one row, or a few, per value of `keys`, computed once and ready to be joined."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession

@@ -15,6 +15,7 @@ from hearthmart.crosscheck import sql_for
 from hearthmart.history.current_listings import current_listings, read_current_listings
 from hearthmart.marts.inputs import read_listings
 from hearthmart.marts.silver import stage_listings
+from hearthmart.operators.components import connected_components
 from hearthmart.sources.tables import BRONZE_LISTINGS
 from tests.support import assert_matches_sql, assert_same_rows, bronze_listings, listing, rows_of, write_table
 
@@ -46,6 +47,12 @@ def test_streets_link_through_single_edits_only(spark):
     assert_same_rows(linked.select("street", "home_street", "spellings"), [*expected, ("12 Elm Sq", "12 Elm Sq", 1)])
 
 
+@pytest.mark.parametrize("query", [queries.link_relisted_addresses, queries.market_areas_by_shared_zip])
+def test_graphs_too_large_for_one_task_give_the_same_groups(spark, odd_data_dir, monkeypatch, query):
+    monkeypatch.setattr(connected_components, "__defaults__", (2, 0))
+    assert_matches_sql(query(spark, odd_data_dir), sql_for(query.__name__), odd_data_dir)
+
+
 def test_clipping_goes_on_until_nothing_is_removed(spark):
     prices = [250_000.0, 250_000.01] * 20 + [250_000 * math.exp(1e-6 * 8**step) for step in range(7)]
     clipped = sigma_clipped_prices(stage_listings(bronze_listings(spark, [listing(price=price) for price in prices])))
