@@ -12,7 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from hearthmart.llm.rows import keyed_texts, sieve, unpacked, with_findings
+from hearthmart.llm.rows import SIEVE_WORDS, keyed_texts, sieve, unpacked, with_findings
 from hearthmart.operators.frames import aggregate, filter_barrier
 from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
@@ -66,7 +66,7 @@ def _surroundings(scheme: SeedScheme) -> str:
     return f"array({', '.join(f'get(words, position + {offset})' for offset in range(-scheme.reach, scheme.window))})"
 
 
-def overlapping_windows(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+def overlapping_windows(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme, sieve_size: int) -> DataFrame:
     """One row per verified hit: `row_key`, `item_id` and the positions of the document's `equal_words`."""
     items = _seeds(benchmark, "item_id", scheme).selectExpr(
         "item_id",
@@ -75,7 +75,7 @@ def overlapping_windows(docs: DataFrame, benchmark: DataFrame, scheme: SeedSchem
         f"least(size(words), {scheme.window - scheme.substitutions}) AS required",
     )
     passages = Lookup(aggregate(items, ["seed", "expected", "required"], "min(item_id) AS item_id"), ["seed"])
-    likely = sieve(_seeds(keyed_texts(docs), "row_key", scheme), passages.table, "seed")
+    likely = sieve(_seeds(keyed_texts(docs), "row_key", scheme), passages.table, "seed", sieve_size)
     hits = materialize(likely.selectExpr("row_key", "position", "seed", f"{_surroundings(scheme)} AS found"))
     compared = passages.attach_to(hits).selectExpr(
         "*", "filter(sequence(0, size(found) - 1), i -> found[i] = expected[i]) AS equal"
@@ -89,17 +89,20 @@ def overlapping_windows(docs: DataFrame, benchmark: DataFrame, scheme: SeedSchem
     return filter_barrier(placed, "equal_words").where("size(equal_words) > 0")
 
 
-def with_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
+def with_benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme(), sieve_size: int = SIEVE_WORDS
+) -> DataFrame:
     """Add whether each document is `contaminated`, by which `item_ids`, and how many `overlap_words` it has.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case. An item too
     short for the scheme's overlap must occur whole; one shorter than every mask is no evidence of anything.
-    Where items share a passage word for word, the smallest id stands for it.
+    Where items share a passage word for word, the smallest id stands for it. `sieve_size` changes no result,
+    but should be at least about the number of words in the benchmark.
 
     Every row is returned and judged by its own whole text, also if its id is null or repeats. Null and
     empty texts are clean, as is everything if the benchmark is empty. An item with a null id counts unnamed.
     """
-    words = overlapping_windows(docs, benchmark, scheme).selectExpr("*", "explode(equal_words) AS word")
+    words = overlapping_windows(docs, benchmark, scheme, sieve_size).selectExpr("*", "explode(equal_words) AS word")
     overlaps = aggregate(
         words, ["row_key"], "sort_array(collect_set(item_id)) AS item_ids", "size(collect_set(word)) AS overlap_words"
     )

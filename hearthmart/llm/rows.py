@@ -69,13 +69,13 @@ def with_group_figures(rows: DataFrame, key: str, value: str, figures: DataFrame
     return Lookup(figures, [key]).attach_to(packed(rows, f"{value} AS {key}"), "left")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, size: int = SIEVE_WORDS) -> DataFrame:
     """Without a shuffle, drop most rows whose `key` is not in `wanted`, and none whose key is.
 
-    This is a blocked Bloom filter. What it broadcasts has at most `SIEVE_WORDS` rows of two numbers
-    however large `wanted` is; the fuller it gets, the more rows are left to the join that follows.
+    This is a blocked Bloom filter. What it broadcasts has at most `size` rows of two numbers however large
+    `wanted` is. Beyond a few keys per row it fills up, and leaves ever more rows to the join that follows.
     """
-    word = f"xxhash64({key}) & {SIEVE_WORDS - 1} AS sieve_word"
+    word = f"pmod(xxhash64({key}), {size}) AS sieve_word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 48, 56))
     words = aggregate(wanted.selectExpr(word, key), ["sieve_word"], f"bit_or({bits}) AS sieve_bits")
     tested = rows.selectExpr("*", word).join(F.broadcast(words), "sieve_word")
