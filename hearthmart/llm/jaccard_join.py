@@ -2,14 +2,15 @@
 
 1. Documents with equal sets become one set that knows its number of copies.
 2. Similar sets share several tokens of their prefixes. A set whose prefix is mostly its own has no partner,
-   which settles most of a corpus with one aggregation.
+   which settles most of a corpus with one aggregation. Sets that differ only in equally many tokens of
+   their own, as pages from one template do, have the same core and the same partners: one stands for all.
 3. A prefix token makes one list per band of set sizes. The list belongs to the cell of its largest set, so a
    family of near copies meets in a few cells rather than once per token. Cells are cut into bounded blocks.
 4. Each pair of blocks is searched by DivideSkip. A link counts once: in the cell that owns the least token
    its ends share, in the smaller one's band. Only a spanning forest and counts leave the task, never the pairs.
 
-Exact copies cost nothing extra. A family of m different near copies takes m² / 256 bitmap steps, spread
-over its pairs of blocks, since every one of its links is counted.
+A family of near copies with m different cores takes m² / 256 bitmap steps, spread over its pairs of
+blocks, since every one of its links is counted.
 """
 
 import math
@@ -20,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -61,7 +62,7 @@ class _Measure:
         """Bands are wide enough that a set's smaller partners lie in its own or in the one below."""
         return (np.log1p(sizes) // max(-3 * math.log(self.threshold), 0.4)).astype(np.int64)
 
-    def links(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    def links(self, overlaps: np.ndarray | Column, summed_sizes: np.ndarray | Column) -> np.ndarray | Column:
         return overlaps * self.threshold.denominator >= (summed_sizes - overlaps) * self.threshold.numerator
 
 
@@ -79,6 +80,7 @@ def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
                     "fingerprint": [xxh3_128_digest(tokens) for tokens in sets],
                     "prefix": pa.array([tokens[:end] for tokens, end in zip(sets, screened)], pa.list_(pa.int64())),
                     "n_shingles": sizes,
+                    "xor": np.array([np.bitwise_xor.reduce(tokens) for tokens in sets]),
                     "prefix_size": measure.prefix_size(sizes),
                     "spare": screened - 1 - measure.least_overlap(sizes) // _SCREEN_STEP,
                     "band": measure.band(sizes),
@@ -87,23 +89,24 @@ def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
             )
 
     texts = keyed_texts(docs)
-    numbers = ", ".join(f"{name} bigint" for name in ("n_shingles", "prefix_size", "spare", "band", "lowest_band"))
+    numbers = "n_shingles bigint, xor bigint, prefix_size bigint, spare bigint, band bigint, lowest_band bigint"
     schema = f"row_key {dict(texts.dtypes)['row_key']}, fingerprint binary, prefix array<bigint>, {numbers}"
     return texts.mapInArrow(summarise, schema)
 
 
 def _screened(sets: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The summaries of those `sets` that share enough of their prefix with other rows to have a partner."""
+    """Those `sets` that share enough of their prefix with other rows to have a partner, each with its `core`."""
     postings = summaries.selectExpr("set_no", "explode(prefix) AS token")
     lists = aggregate(postings, ["token"], "min(set_no) AS set_no", "count(*) AS length")
-    unshared = aggregate(lists.where("length = 1"), ["set_no"], "count(*) AS unshared")
-    counted = sets.join(unshared, "set_no", "left")
-    hopeful = materialize(counted.where("coalesce(unshared, 0) <= spare").select("set_no", "copies"))
-    return sieve(summaries, hopeful, "set_no").join(hopeful.hint("merge"), "set_no").drop("fingerprint", "spare")
+    unshared = aggregate(lists.where("length = 1"), ["set_no"], "count(*) AS unshared", "bit_xor(token) AS own_xor")
+    counted = sets.join(unshared, "set_no", "left").fillna(0, ["unshared", "own_xor"])
+    core = "struct(n_shingles, unshared, xor ^ own_xor AS xor) AS core"
+    return counted.where("unshared <= spare").selectExpr("set_no", "copies", core)
 
 
-def _cell_members(sets: DataFrame) -> DataFrame:
-    """Each set once per `cell` that it is in, with those of its lists that the cell `owns`."""
+def _cell_members(cores: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The set that stands for each core, once per `cell` that it is in, with the lists of it that the cell `owns`."""
+    sets = materialize(sieve(summaries, cores, "set_no").join(cores.drop("core").hint("merge"), "set_no"))
     tokens = sets.selectExpr("* EXCEPT (prefix)", "explode(slice(prefix, 1, prefix_size)) AS token")
     postings = tokens.selectExpr("*", "explode(sequence(lowest_band, band)) AS listed_band").selectExpr(
         "set_no", "n_shingles", "token ^ listed_band AS list", "listed_band = band AS is_at_home"
@@ -152,16 +155,27 @@ def _search_blocks(sets: pa.Table, measure: _Measure) -> pa.Table:
     return pa.table({"set_no": numbers, "root": numbers[roots], "links": links}).filter(links > 0)
 
 
-def _linked_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """Per `fingerprint` with copies or partners, its documents' `n_links` and their component's `first_row`."""
+def _partners(variants: DataFrame, cores: DataFrame, forests: DataFrame, measure: _Measure) -> DataFrame:
+    """Per `set_no` that has partners, how many documents its `links` reach and the number of its `component`."""
     ends = ("'' AS graph", "string(set_no) AS source", "string(root) AS target")
     nodes = connected_components(forests.where("set_no <> root").selectExpr(*ends).distinct(), _EDGES_PER_TASK)
-    components = nodes.selectExpr("bigint(node) AS set_no", "component")
+    components = nodes.selectExpr("bigint(node) AS set_no", "bigint(component) AS component")
     degrees = aggregate(forests, ["set_no"], "sum(links) AS links").join(components, "set_no")
-    counted = sets.join(degrees, "set_no", "left").selectExpr(
+    searched = cores.join(degrees, "set_no", "left").selectExpr(
+        "core", "copies AS core_copies", "coalesce(links, 0) AS outward", "coalesce(component, set_no) AS component"
+    )
+    size = F.col("core.n_shingles")
+    inward = F.when(measure.links(size - F.col("core.unshared"), 2 * size), F.expr("core_copies - copies")).otherwise(0)
+    counted = Lookup(searched, ["core"]).attach_to(variants).withColumn("links", inward + F.col("outward"))
+    return counted.where("links > 0").select("set_no", "links", "component")
+
+
+def _linked_sets(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per `fingerprint` with copies or partners, its documents' `n_links` and their component's `first_row`."""
+    counted = sets.join(partners, "set_no", "left").selectExpr(
         "fingerprint",
         "row_key",
-        "coalesce(bigint(component), set_no) AS component",
+        "coalesce(component, set_no) AS component",
         "copies - 1 + coalesce(links, 0) AS n_links",
     )
     linked = materialize(counted.where("n_links > 0"))
@@ -175,15 +189,18 @@ def _rows_with_components(docs: DataFrame, width: int, threshold: float, block_t
     measure = _Measure(width, Fraction(threshold).limit_denominator(), frequency_classes(docs, width))
     summaries = materialize(_summaries(docs, measure).withColumn("set_no", F.monotonically_increasing_id()))
     of_each_set = ("min(set_no) AS set_no", "min(row_key) AS row_key", "count(*) AS copies")
-    sets = materialize(aggregate(summaries.where("n_shingles > 0"), ["fingerprint", "spare"], *of_each_set))
-    members = materialize(_cell_members(materialize(_screened(sets, summaries))))
+    identity = ["fingerprint", "n_shingles", "xor", "spare"]
+    sets = materialize(aggregate(summaries.where("n_shingles > 0"), identity, *of_each_set))
+    variants = materialize(_screened(sets, summaries))
+    cores = materialize(aggregate(variants, ["core"], "min(set_no) AS set_no", "sum(copies) AS copies"))
+    members = materialize(_cell_members(cores, summaries))
 
     def search(blocks: pa.Table) -> pa.Table:
         return _search_blocks(blocks, measure)
 
     pairs_of_blocks = _dealt_to_blocks(members, docs, block_tokens).groupBy("cell", "low", "high")
     forests = materialize(pairs_of_blocks.applyInArrow(search, "set_no bigint, root bigint, links bigint"))
-    linked = Lookup(_linked_sets(sets, forests), ["fingerprint"])
+    linked = Lookup(_linked_sets(sets, _partners(variants, cores, forests, measure)), ["fingerprint"])
     return linked.attach_to(summaries.select("row_key", "n_shingles", "fingerprint"), "left")
 
 

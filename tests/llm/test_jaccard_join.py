@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hearthmart.crosscheck import sql_for
-from hearthmart.llm import divide_skip, queries
+from hearthmart.llm import divide_skip, jaccard_join, queries
 from hearthmart.llm.jaccard_join import drop_near_duplicates, similarity_components
 from hearthmart.llm.shingles import HASH_BITS, frequency_classes, shingle_hashes, tokens_of
 from tests.llm.support import assert_clashing_columns_kept, documents, prose
@@ -106,6 +106,20 @@ def test_one_row_of_each_component_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_pages_from_one_template_are_never_compared_in_pairs(spark, monkeypatch):
+    def count_and_deal(members, *others, deal=jaccard_join._dealt_to_blocks):
+        searched.append(members.count())
+        return deal(members, *others)
+
+    searched = []
+    monkeypatch.setattr(jaccard_join, "_dealt_to_blocks", count_and_deal)
+    text = f"concat('{prose(1, 60)} ', if(id % 2 = 0, 'page ', 'item '), id) AS text"
+    found = similarity_components(spark.range(30_000).selectExpr("id AS doc_id", text))
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, 29_999, 30_000)])
+    # Two cores, and the rare page whose own shingle falls into the slot of a frequent one, each in a cell or two.
+    assert searched[0] <= 6
+
+
 def test_boilerplate_comes_last_in_a_set(spark):
     classes = frequency_classes(documents(spark, [(n, f"{prose(0, 30)} {prose(n, 30)}") for n in range(1, 60)]), 4)
     tokens = tokens_of(f"{prose(0, 30)} {prose(1, 30)}".encode(), 4, classes.value)
