@@ -5,12 +5,16 @@ however the allowed substitutions fall in a window, one of them fits between the
 Roytberg, 2005). Equal hashes therefore find every overlap, and the words around each hit decide.
 
 Everything here runs in the JVM. A sieve of bounded size keeps nearly all seeds of the corpus from the join.
+A seed that many passages share, such as a stock question's, is not paired with each of them: its hits are
+verified by hashing every set of words that would prove an overlap.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmart.llm.rows import SIEVE_WORDS, keyed_texts, sieve, unpacked, with_findings
 from hearthmart.operators.frames import aggregate, filter_barrier
@@ -18,6 +22,8 @@ from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+# With more passages than this, hashing all proofs of a hit is cheaper than comparing it with each passage.
+CROWDED_PASSAGES = 32
 
 
 @dataclass(frozen=True)
@@ -48,9 +54,21 @@ class SeedScheme:
         """How many words before a seed a window that holds it can start."""
         return self.window - self.span
 
+    @property
+    def required(self) -> int:
+        """How many words of a window must be equal."""
+        return self.window - self.substitutions
+
+    def proofs(self, mask: str) -> list[tuple[int, ...]]:
+        """Each choice of just enough places in one window of a seed's surroundings, the mask's own among them."""
+        own = {self.reach + offset for offset, mark in enumerate(mask) if mark == "#"}
+        windows = (range(start, start + self.window) for start in range(self.reach + 1))
+        choices = (choice for places in windows for choice in combinations(places, self.required))
+        return sorted(set(filter(own.issubset, choices)))
+
 
 def _seeds(texts: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
-    """One row per mask and `position`, with its `seed` and a reference to the text's `words`."""
+    """One row per `mask` and `position`, with its `seed` and the text's `words`."""
     words = filter_barrier(texts.selectExpr(key, f"{_WORDS} AS words"), key, "words")
     last = f"size(words) - {scheme.span}"
     positions = words.selectExpr("*", f"explode(if({last} >= 0, sequence(0, {last}), array())) AS position")
@@ -58,7 +76,7 @@ def _seeds(texts: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
     for number, mask in enumerate(scheme.masks):
         seen = ", ".join(f"get(words, position + {offset})" for offset, mark in enumerate(mask) if mark == "#")
         seeds.append(f"xxhash64({number}, {seen})")
-    return positions.selectExpr("*", f"explode(array({', '.join(seeds)})) AS seed")
+    return positions.selectExpr("*", f"posexplode(array({', '.join(seeds)})) AS (mask, seed)")
 
 
 def _surroundings(scheme: SeedScheme) -> str:
@@ -66,27 +84,47 @@ def _surroundings(scheme: SeedScheme) -> str:
     return f"array({', '.join(f'get(words, position + {offset})' for offset in range(-scheme.reach, scheme.window))})"
 
 
-def overlapping_windows(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme, sieve_size: int) -> DataFrame:
-    """One row per verified hit: `row_key`, `item_id` and the positions of the document's `equal_words`."""
-    items = _seeds(benchmark, "item_id", scheme).selectExpr(
-        "item_id",
-        "seed",
-        f"{_surroundings(scheme)} AS expected",
-        f"least(size(words), {scheme.window - scheme.substitutions}) AS required",
-    )
-    passages = Lookup(aggregate(items, ["seed", "expected", "required"], "min(item_id) AS item_id"), ["seed"])
-    likely = sieve(_seeds(keyed_texts(docs), "row_key", scheme), passages.table, "seed", sieve_size)
-    hits = materialize(likely.selectExpr("row_key", "position", "seed", f"{_surroundings(scheme)} AS found"))
-    compared = passages.attach_to(hits).selectExpr(
-        "*", "filter(sequence(0, size(found) - 1), i -> found[i] = expected[i]) AS equal"
-    )
+def _verified_by_comparing(hits: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each hit with each passage of its seed, and the `places` at which windows with enough equal words agree."""
+    pairs = Lookup(passages.selectExpr("seed", "around AS expected", "required", "item_id"), ["seed"]).attach_to(hits)
+    compared = pairs.selectExpr("*", "filter(sequence(0, size(around) - 1), i -> around[i] = expected[i]) AS equal")
     in_window = f"filter(equal, i -> i >= start AND i < start + {scheme.window})"
     windows = f"transform(sequence(0, {scheme.reach}), start -> {in_window})"
-    verified = f"array_distinct(flatten(filter({windows}, places -> size(places) >= required)))"
-    placed = filter_barrier(compared, "equal").selectExpr(
-        "row_key", "item_id", f"transform({verified}, i -> position - {scheme.reach} + i) AS equal_words"
+    verified = f"array_distinct(flatten(filter({windows}, agreeing -> size(agreeing) >= required))) AS places"
+    return filter_barrier(compared, "equal").selectExpr("row_key", "position", "item_id", verified)
+
+
+def _verified_by_hashing(hits: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each hit with the `places` of each proof that some passage of its seed has too."""
+    proofs = F.from_json(F.lit(json.dumps(list(map(scheme.proofs, scheme.masks)))), "array<array<array<int>>>")
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        chosen = rows.withColumn("places", F.explode(proofs[F.col("mask")]))
+        within_text = chosen.where("forall(places, i -> around[i] IS NOT NULL)")
+        return within_text.withColumn("proof", F.expr("xxhash64(places, transform(places, i -> around[i]))"))
+
+    known = Lookup(aggregate(hashed(passages), ["proof"], "min(item_id) AS item_id"), ["proof"])
+    offered = hashed(sieve(hits, passages, "seed")).select("row_key", "position", "places", "proof")
+    return known.attach_to(offered).drop("proof")
+
+
+def overlapping_words(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme, sieve_size: int) -> DataFrame:
+    """The `row_key`, the `item_id` and the number of each `word` in a verified overlap, once per hit that shows it."""
+    around = f"{_surroundings(scheme)} AS around"
+    items = _seeds(benchmark, "item_id", scheme).selectExpr(
+        "item_id", "mask", "seed", around, f"least(size(words), {scheme.required}) AS required"
+    )
+    distinct = materialize(aggregate(items, ["mask", "seed", "around", "required"], "min(item_id) AS item_id"))
+    crowds = Lookup(aggregate(distinct, ["seed"], f"count(*) > {CROWDED_PASSAGES} AS is_crowded"), ["seed"])
+    passages = materialize(crowds.attach_to(distinct))
+    likely = sieve(_seeds(keyed_texts(docs), "row_key", scheme), passages, "seed", sieve_size)
+    hits = materialize(likely.selectExpr("row_key", "position", "mask", "seed", around))
+    has_proofs = F.expr(f"is_crowded AND required = {scheme.required}")
+    verified = _verified_by_comparing(hits, passages.where(~has_proofs), scheme).unionByName(
+        _verified_by_hashing(hits, passages.where(has_proofs), scheme)
     )
-    return filter_barrier(placed, "equal_words").where("size(equal_words) > 0")
+    places = verified.selectExpr("*", "explode_outer(places) AS place").where("place IS NOT NULL")
+    return places.selectExpr("row_key", "item_id", f"position - {scheme.reach} + place AS word")
 
 
 def with_benchmark_overlaps(
@@ -102,7 +140,7 @@ def with_benchmark_overlaps(
     Every row is returned and judged by its own whole text, also if its id is null or repeats. Null and
     empty texts are clean, as is everything if the benchmark is empty. An item with a null id counts unnamed.
     """
-    words = overlapping_windows(docs, benchmark, scheme, sieve_size).selectExpr("*", "explode(equal_words) AS word")
+    words = overlapping_words(docs, benchmark, scheme, sieve_size)
     overlaps = aggregate(
         words, ["row_key"], "sort_array(collect_set(item_id)) AS item_ids", "size(collect_set(word)) AS overlap_words"
     )

@@ -29,7 +29,9 @@ def overlaps(spark, rows, items):
     return with_benchmark_overlaps(documents(spark, rows), frame(spark, "item_id bigint, text string", items))
 
 
-def test_overlaps_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded_passages", [decontamination.CROWDED_PASSAGES, 0], ids=["compared", "hashed"])
+def test_overlaps_equal_brute_force(spark, monkeypatch, crowded_passages):
+    monkeypatch.setattr(decontamination, "CROWDED_PASSAGES", crowded_passages)
     draw = random.Random(1)
     items = [(n, prose(n, size)) for n, size in enumerate([6, 7, 9, 11, 12, 13, 14, 20, 40, 60])]
     rows = []
@@ -44,6 +46,14 @@ def test_overlaps_equal_brute_force(spark):
     assert_same_rows(found.select("doc_id", "contaminated", "item_ids", "overlap_words"), expected)
 
 
+def test_a_stock_phrase_of_all_items_and_all_documents_is_not_verified_in_pairs(spark):
+    phrase = prose(0, 9)
+    items = [(n, f"{phrase} {prose(n, 6)}") for n in range(1, 1500)]
+    rows = [(n, f"{phrase} {prose(5000 + n, 6)}") for n in range(1, 1500)] + [(0, items[41][1])]
+    found = overlaps(spark, rows, items).where("contaminated")
+    assert_same_rows(found.select("doc_id", "item_ids", "overlap_words"), [(0, [42], 15)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     SeedScheme(masks=("####",))
     with pytest.raises(ValueError, match="would miss"):
