@@ -21,7 +21,7 @@ HASH_BITS = 58
 CLASS_SLOTS = 2**24
 FREQUENT_SHINGLES = 500_000
 # Lossy counting: of each stretch of the corpus, only shingles that recur within it are shuffled.
-_STRETCH_SHINGLES = 2**22
+_STRETCH_SHINGLES = 2**21
 _LEAST_RECURRENCES = 3
 
 
