@@ -124,7 +124,8 @@ def test_geo_drilldown_rollup(ask, odd):
     ]
     assert_same_rows(ask("geo_drilldown_rollup", listings), expected)
     columns = ("state", "city", "total_listings", "median_price")
-    assert odd("geo_drilldown_rollup", 1, "geo_level", *columns)["city",] == odd("gold_city_stats", 0, *columns)[()]
+    cities = odd("geo_drilldown_rollup", 1, "geo_level", *columns)["city",]
+    assert repr(cities) == repr(odd("gold_city_stats", 0, *columns)[()])
 
 
 def test_state_segment_stats(ask, odd):
