@@ -11,18 +11,10 @@ from hearthmart.llm.decontamination import with_benchmark_overlaps
 from hearthmart.llm.jaccard_join import drop_near_duplicates
 from hearthmart.llm.line_dedup import remove_repeated_lines
 from hearthmart.llm.mixing import cycling_weights, mix
-from hearthmart.llm.rows import read_table
+from hearthmart.llm.rows import prefer_small_arrow_batches, read_table
 from hearthmart.llm.toxicity import train, with_toxicity
 from hearthmart.sources.scratch import materialize
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _prefer_small_arrow_batches(spark: SparkSession) -> None:
-    """Each task holds several copies of a batch outside the heap. A session's own setting stands."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
-
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """What operators read, with the whole row as `original`, where no result column can replace part of it."""
@@ -31,7 +23,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that a model of `labels.toxic` passes. Null and empty texts pass, as do all without labels."""
-    _prefer_small_arrow_batches(spark)
+    prefer_small_arrow_batches(spark)
     model = train(docs, read_table(spark, sf_dir, "labels"))
     return with_toxicity(_set_aside(docs), model).where("predicted = 0").select("original.*")
 
@@ -52,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and wordless texts are in no group and stay. Of a repeated row, one stays.
     """
-    _prefer_small_arrow_batches(spark)
+    prefer_small_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 

@@ -14,7 +14,7 @@ from hearthmart.llm.jaccard_join import similarity_components
 from hearthmart.llm.licences import with_licences
 from hearthmart.llm.line_dedup import remove_repeated_lines
 from hearthmart.llm.mixing import WORD_COUNT, cycling_weights, with_copies
-from hearthmart.llm.rows import read_table
+from hearthmart.llm.rows import prefer_small_arrow_batches, read_table
 from hearthmart.llm.token_counts import with_token_counts
 from hearthmart.llm.toxicity import train, with_toxicity
 from hearthmart.llm.wrappers import with_main_text
@@ -25,6 +25,7 @@ HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by sharing 85% of their four-word shingles."""
+    prefer_small_arrow_batches(spark)
     return similarity_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 

@@ -17,6 +17,7 @@ ROW_KEY = f"CAST(struct(coalesce(doc_id, {_NULL_ID}), xxhash64(text)) AS struct<
 
 SIEVE_WORDS = 2**20
 _ROWS_AT_A_TIME = 256
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,6 +83,12 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str, size: int = SIEVE_WORDS)
     return tested.where(f"({bits}) & ~sieve_bits = 0").select(*rows.columns)
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """For jobs to call: each task holds several copies of a batch outside the heap. A session's own setting stands."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
+
 def slices(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
     """Arrow batches in small parts, so that only a few texts at a time become Python objects."""
     for batch in batches:
