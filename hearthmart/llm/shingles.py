@@ -1,8 +1,9 @@
 """Texts as sorted sets of hashed word shingles, with the corpus's frequent shingles last.
 
-A token is a shingle's 58-bit hash under a few bits for its frequency class. Plain numeric order then
-puts boilerplate behind a text's own shingles, and so out of the prefixes that a similarity join
-indexes. Any order gives the same pairs: the classes only save work.
+A token is a shingle's 56-bit hash under a few bits for its frequency class and for the shortness of its
+words. Plain numeric order then puts boilerplate last, and before it the runs of short words that texts
+share by chance, so both stay out of the prefixes that a similarity join indexes. Any order gives the same
+pairs: this one only saves work.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,10 @@ from xxhash import xxh3_64_intdigest
 
 from hearthmart.operators.frames import aggregate
 
-HASH_BITS = 58
+_HASH_BITS, _SHORTNESS_BITS = 56, 3
+SHINGLE_BITS = _HASH_BITS + _SHORTNESS_BITS
+# Words of this mean length in bytes, or longer ones, have no shortness.
+_LONG_WORD_BYTES = 9
 # The classes are a table of this many bytes, whatever the size of the corpus. It is kept mostly empty.
 CLASS_SLOTS = 2**24
 FREQUENT_SHINGLES = 500_000
@@ -37,10 +41,13 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     """
     words = (text or b"").lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    shingles = hashes
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    shingles, sizes = hashes, lengths
     for offset in range(1, min(width, len(words))):
         shingles = shingles[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[offset:]
-    ordered = np.sort(shingles >> (64 - HASH_BITS)).view(np.int64)
+        sizes = sizes[:-1] + lengths[offset:]
+    shortness = np.minimum(np.maximum(_LONG_WORD_BYTES - sizes // width, 0), 2**_SHORTNESS_BITS - 1)
+    ordered = np.sort(shortness << _HASH_BITS | (shingles >> 64 - _HASH_BITS).view(np.int64))
     return ordered[run_starts(ordered)]
 
 
@@ -53,7 +60,7 @@ def _recurring(stretch: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def frequency_classes(docs: DataFrame, width: int) -> Broadcast:
-    """From all documents, the binary logarithm of each frequent shingle's count, in the slot of its hash."""
+    """From all documents, the logarithm of each frequent shingle's count, in the slot of its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch, size = [], 0
@@ -68,7 +75,7 @@ def frequency_classes(docs: DataFrame, width: int) -> Broadcast:
             yield _recurring(stretch)
 
     counts = docs.selectExpr("binary(text) AS text").mapInArrow(count, "shingle bigint, texts bigint")
-    totals = aggregate(counts, ["shingle"], "tinyint(least(log2(sum(texts)), 31)) AS class")
+    totals = aggregate(counts, ["shingle"], "tinyint(least(ceil(log(4, sum(texts))), 15)) AS class")
     frequent = totals.orderBy(F.desc("class"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
     classes = np.zeros(CLASS_SLOTS, np.int8)
     np.maximum.at(classes, frequent["shingle"].to_numpy() % CLASS_SLOTS, frequent["class"].to_numpy())
@@ -78,4 +85,4 @@ def frequency_classes(docs: DataFrame, width: int) -> Broadcast:
 def tokens_of(text: bytes | None, width: int, classes: np.ndarray) -> np.ndarray:
     """The text's set of shingles, the rarest first."""
     shingles = shingle_hashes(text, width)
-    return np.sort(classes[shingles & (CLASS_SLOTS - 1)].astype(np.int64) << HASH_BITS | shingles)
+    return np.sort(classes[shingles & (CLASS_SLOTS - 1)].astype(np.int64) << SHINGLE_BITS | shingles)

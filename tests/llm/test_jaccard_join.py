@@ -10,7 +10,7 @@ import pytest
 from hearthmart.crosscheck import sql_for
 from hearthmart.llm import divide_skip, jaccard_join, queries
 from hearthmart.llm.jaccard_join import drop_near_duplicates, similarity_components
-from hearthmart.llm.shingles import HASH_BITS, frequency_classes, shingle_hashes, tokens_of
+from hearthmart.llm.shingles import SHINGLE_BITS, frequency_classes, shingle_hashes, tokens_of
 from tests.llm.support import assert_clashing_columns_kept, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -123,7 +123,7 @@ def test_pages_from_one_template_are_never_compared_in_pairs(spark, monkeypatch)
 def test_boilerplate_comes_last_in_a_set(spark):
     classes = frequency_classes(documents(spark, [(n, f"{prose(0, 30)} {prose(n, 30)}") for n in range(1, 60)]), 4)
     tokens = tokens_of(f"{prose(0, 30)} {prose(1, 30)}".encode(), 4, classes.value)
-    assert set(tokens[-27:] % 2**HASH_BITS) == set(shingle_hashes(prose(0, 30).encode(), 4))
+    assert set(tokens[-27:] % 2**SHINGLE_BITS) == set(shingle_hashes(prose(0, 30).encode(), 4))
 
 
 def test_the_query_equals_its_sql(spark, medium_data_dir):
