@@ -3,13 +3,14 @@
 import math
 from collections import defaultdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.operators.frames import union_all
 from hearthmart.session import run_concurrently
 from hearthmart.sources import files, run_files
 from hearthmart.sources.run_files import Part
+from hearthmart.sources.tables import LISTING_FIELDS, OBSERVATION_FIELDS
 
 FILE_BYTES = 256 * 1024 * 1024
 
@@ -21,16 +22,22 @@ def _landed_lots(spark: SparkSession, part: Part) -> set[int]:
     return {part.lot, *map(int, files.marks(spark, part.path, _HOLDS_LOT))}
 
 
+def _read_lot(spark: SparkSession, parts: list[Part]) -> DataFrame:
+    """The rows of one lot with their `landed_lot`. Loose files may be typed, but a lot's record fields are text."""
+    if parts[0].file:
+        found = run_files.columns_of(spark, parts)
+        as_text = dict.fromkeys(found.keys() & {*LISTING_FIELDS, *OBSERVATION_FIELDS}, "string")
+        return run_files.read_parts(spark, parts, found | as_text | {"landed_lot": "bigint"})
+    rows = spark.read.parquet(parts[0].path, mergeSchema=True)
+    return rows if "landed_lot" in rows.columns else rows.withColumn("landed_lot", F.lit(parts[0].lot).cast("bigint"))
+
+
 def _merge(spark: SparkSession, parts: list[Part], target: str, file_bytes: int) -> None:
     """Write parts of one run as a single lot under the last one's number. Rows remember where they first landed."""
-    paths = defaultdict(list)
+    lots = defaultdict(list)
     for part in parts:
-        paths[part.lot].append(part.path)
-    lots = {lot: spark.read.parquet(*some, mergeSchema=True) for lot, some in paths.items()}
-    rows = union_all(
-        rows if "landed_lot" in rows.columns else rows.withColumn("landed_lot", F.lit(lot).cast("bigint"))
-        for lot, rows in lots.items()
-    )
+        lots[part.lot].append(part)
+    rows = union_all(_read_lot(spark, of_lot) for of_lot in lots.values())
     size = sum(files.size_in_bytes(spark, part.path) for part in parts)
     with files.all_or_nothing(spark, run_files.lot_folder(target, parts[0].run_id, max(lots))) as path:
         rows.coalesce(math.ceil(size / file_bytes)).write.parquet(path)

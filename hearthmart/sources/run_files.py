@@ -106,6 +106,11 @@ def _layouts(spark: SparkSession, parts: Sequence[Part], declared: Layout) -> li
     return [layouts.get(write, declared) for write in writes]
 
 
+def columns_of(spark: SparkSession, loose_parts: Sequence[Part]) -> dict[str, str]:
+    """Every column that any of these files has, with its type in the last of them."""
+    return dict(chain.from_iterable(_layouts(spark, loose_parts, ())))
+
+
 def _conformed(layout: Mapping[str, str], name: str) -> str:
     """SQL for a column of any layout as today's bronze means it. Doubles survive the trip through text exactly."""
     if name == "landed_lot":

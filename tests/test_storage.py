@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamReader
 
-from hearthmart.sources import files
+from hearthmart.sources import files, run_files
 from hearthmart.sources.compaction import compact_by_run
 from hearthmart.sources.lake import RUN_ID_FORMAT, Lake, run_id_after
 from hearthmart.sources.scratch import materialize
@@ -161,6 +161,17 @@ def test_compaction_changes_the_files_but_no_row(spark, tmp_path):
     assert "msg_offset" in spark.read.parquet(twice).columns
 
 
+def test_compaction_keeps_the_meaning_of_typed_files_and_leaves_retracted_runs_out(spark, tmp_path):
+    source, target = f"{tmp_path}/source", f"{tmp_path}/target"
+    for run_id, columns in (("r1", "5.5D AS price, 2.5D AS bed"), ("r1", "'TBD' AS price"), ("r2", "'1' AS price")):
+        spark.sql(f"SELECT {columns}").write.mode("append").parquet(f"{source}/run_id={run_id}")
+    run_files.retract(spark, source, "r2")
+    compact_by_run(spark, source, target)
+    for folder in (source, target):
+        rows = BRONZE_LISTINGS.read_path(spark, folder).select("run_id", "price", "bed")
+        assert_same_rows(rows, [("r1", "5.5", "2.0"), ("r1", "TBD", None)])
+
+
 def test_a_stopped_compaction_goes_on_with_the_missing_runs(spark, tmp_path):
     source, target = tmp_path / "source", tmp_path / "target"
     rows = spark.range(0, 400, numPartitions=4).selectExpr("concat('r', id % 2 + 1) AS run_id", "string(id) AS price")
