@@ -21,6 +21,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _CLOSERS = {"{": "}", "[": "]"}
+_TYPE_BY_INITIAL = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "nested", "[": "nested"}
 
 # One JSON value, as its tokens.
 Value = list[str]
@@ -65,6 +66,11 @@ def members(value: Value) -> dict[str, Value] | None:
     return {as_text(member[:1]): member[2:] for member in elements(value)} if value[0] == "{" else None
 
 
+def type_of(value: Value) -> str:
+    """One of string, number, boolean, null and nested, which is an array or an object."""
+    return _TYPE_BY_INITIAL.get(value[0][0], "number")
+
+
 def as_text(value: Value | None) -> str | None:
     """A string unquoted, null as None, and anything else as it is written but for white space and needless escapes."""
     if value is None or value == ["null"]:

@@ -17,7 +17,6 @@ _NEXT_STRING_OR_NUMBER = rf'\G({_UP_TO_NEXT_VALUE})(?:("){_STRING_CONTENT}"|[0-9
 # Java writes a double back as it was read if it is short, from 0.001 to below 10,000,000 and has no surplus zero.
 _STABLE_DECIMAL = r"(?:[1-9]\d{0,6}+\.|0\.(?!000))(?:0|\d{0,7}[1-9])(?![\deE])"
 _RESPELLED_NUMBER = rf"[:,\[]\s*+(?:-0|-?+(?!{_STABLE_DECIMAL})\d++[.eE])"
-# The space survives parsing only between quotes, which tells a string from a number.
 _DUMMY = " 0"
 
 
@@ -62,14 +61,3 @@ def last_key_wins(members: Column) -> Column:
 def outline(text: Column) -> Column:
     """A valid document with its keys and structure, but the same dummy in place of each string and number."""
     return F.regexp_replace(text, _NEXT_STRING_OR_NUMBER, f"$1$2{_DUMMY}$2")
-
-
-def json_type(value: Column) -> Column:
-    """Name the type of a value that was parsed as text from an `outline`."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value == _DUMMY, "string")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.startswith("{") | value.startswith("["), "nested")
-        .otherwise("number")
-    )

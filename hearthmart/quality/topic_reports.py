@@ -1,14 +1,16 @@
 """Reports on the topic: where its messages end up, and which fields they carry."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.functions import exact_json
 from hearthmart.functions.casts import to_number
 from hearthmart.functions.clock import utc_day
-from hearthmart.functions.strict_json import MEMBERS, json_type, last_key_wins, outline
+from hearthmart.functions.strict_json import outline
 from hearthmart.marts.silver import CITY, HAS_CITY, IS_STAGED_LISTING, IS_STAGED_OBSERVATION
 from hearthmart.operators.frames import aggregate, union_all
-from hearthmart.sources.envelopes import INDICATORS, LISTINGS, envelope_type, route_messages, routing_counts
+from hearthmart.sources.envelopes import INDICATORS, LISTINGS, route_messages, routing_counts
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.tables import LANDED_INDICATORS, LANDED_LISTINGS
 
@@ -63,21 +65,27 @@ def _message_shapes(messages: DataFrame) -> DataFrame:
     return aggregate(route_messages(messages).where("dataset IS NOT NULL"), shape, "count(*) AS messages")
 
 
+def _field_types() -> Column:
+    """The JSON type of each field of a shape's record. Shapes are few, so all are read by the parser without limits."""
+
+    def read(text: str, is_bare: bool, dataset: str) -> list[tuple[str, str]]:
+        envelope = exact_json.members(exact_json.parse(text))
+        record = envelope if is_bare else exact_json.members(envelope.get("payload", ["null"])) or {}
+        if dataset == INDICATORS:
+            record["series_id"] = envelope.get("series_id", ["null"])
+        return [(name, exact_json.type_of(value)) for name, value in record.items()]
+
+    @F.arrow_udf("map<string,string>")
+    def read_all(outlines: pa.Array, are_bare: pa.Array, datasets: pa.Array) -> pa.Array:
+        types = map(read, outlines.to_pylist(), are_bare.to_pylist(), datasets.to_pylist())
+        return pa.array(list(types), pa.map_(pa.string(), pa.string()))
+
+    return read_all("outline", "is_bare", "dataset")
+
+
 def payload_fields(messages: DataFrame) -> DataFrame:
     """Per day, dataset and top-level field, how many kept records carry it and as which JSON types."""
-    own_fields = F.when(F.col("is_bare"), F.from_json("outline", MEMBERS)).otherwise(F.col("envelope.payload"))
-    with_series_of_envelope = (
-        "map_concat(map_filter(coalesce(fields, map()), (name, text) -> name <> 'series_id'),"
-        " map('series_id', envelope.series_id))"
-    )
-    all_fields = f"if(dataset = '{INDICATORS}', {with_series_of_envelope}, fields)"
-    fields = (
-        _message_shapes(messages)
-        .withColumn("envelope", F.from_json("outline", envelope_type(MEMBERS)))
-        .withColumn("fields", own_fields)
-        .withColumn("fields", last_key_wins(F.col("fields")))
-        .selectExpr("sent_day", "dataset", "messages", f"explode({all_fields}) AS (field_name, text)")
-        .withColumn("json_type", json_type(F.col("text")))
-    )
+    typed = F.explode_outer(_field_types()).alias("field_name", "json_type")
+    fields = _message_shapes(messages).select("sent_day", "dataset", "messages", typed).where("field_name IS NOT NULL")
     by_type = (f"sum(if(json_type = '{name}', messages, 0)) AS as_{name}" for name in _JSON_TYPES)
     return aggregate(fields, ["sent_day", "dataset", "field_name"], "sum(messages) AS records", *by_type)

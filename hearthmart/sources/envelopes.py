@@ -23,7 +23,7 @@ LISTINGS = "listings"
 INDICATORS = "indicators"
 
 
-def envelope_type(payload_type: str) -> str:
+def _envelope_type(payload_type: str) -> str:
     """The Spark type of an envelope whose payload is parsed as `payload_type`."""
     return f"struct<source: string, series_id: string, payload: {payload_type}>"
 
@@ -71,7 +71,7 @@ def _read_exactly(value: Column) -> Column:
 def _route(messages: DataFrame, record_type: str, regular_record: Column, exact_record: Column) -> DataFrame:
     """Nearly all messages are regular envelopes, which the JVM parses once. Only the bytes of the rest go to Python."""
     text = F.expr("try_validate_utf8(CAST(value AS STRING))")
-    envelope = parse_strict(F.when(~may_respell_numbers(text), text), envelope_type(record_type))
+    envelope = parse_strict(F.when(~may_respell_numbers(text), text), _envelope_type(record_type))
     is_regular = F.col("envelope.source").isin(LISTING_SOURCE, INDICATOR_SOURCE) & F.isnotnull("envelope.payload")
     opened = filter_barrier(messages.withColumn("envelope", envelope), "envelope")
     reread = opened.withColumn("exact", _read_exactly(F.when(is_regular, None).otherwise(F.col("value"))))

@@ -8,11 +8,21 @@ from hearthmart.history.runs import run_calendar
 from hearthmart.quality.column_tests import MART_TESTS, NOT_NULL, UNIQUE, ColumnTest, column_test_results
 from hearthmart.quality.expectations import OVERVIEW_COLUMNS, expectation_results
 from hearthmart.quality.gate import all_passed
-from hearthmart.quality.queries import describe_models
+from hearthmart.quality.queries import describe_models, discover_payload_schema
 from hearthmart.quality.run_reports import replayed_runs
 from hearthmart.quality.topic_reports import payload_fields
 from hearthmart.sources.tables import TOPIC_MESSAGES
-from tests.support import arrow_table, assert_same_rows, bronze_listings, frame, listing, message, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bronze_listings,
+    frame,
+    listing,
+    message,
+    rows_of,
+    run_sql,
+    write_table,
+)
 
 
 def test_column_tests_count_null_rows_and_repeated_values(spark, caplog):
@@ -73,6 +83,27 @@ def test_field_types_are_told_from_strings_that_look_like_them(spark):
     assert types == dict.fromkeys("abc", "string") | {'d":': "number", "e": "nested", "f": "null", "g": "boolean"}
 
 
+def test_fields_are_listed_for_every_message_that_the_drain_lands(spark, tmp_path):
+    # Made up for the test: valid messages that go beyond the limits of Spark's parser or repeat their payload.
+    long_key = "k" * 60_000
+    values = [
+        '{"source":"dataset","payload":{"price":1,"deep":' + "[" * 1100 + "]" * 1100 + "}}",
+        '{"price":"2","' + long_key + '":true}',
+        '{"source":"dataset","payload":{"price":' + "9" * 1200 + "}}",
+        '{"source":"dataset","payload":{"replaced":1},"payload":7}',
+        '{"source":"api","series_id":5,"payload":7,"payload":{"date":null,"series_id":"inner"}}',
+        '{"source":"api"}',
+    ]
+    write_table(tmp_path, TOPIC_MESSAGES, [message(offset, value.encode()) for offset, value in enumerate(values)])
+    assert sorted(rows_of(discover_payload_schema(spark, str(tmp_path)).drop("sent_day"))) == [
+        ("indicators", "date", 1, 0, 0, 0, 1, 0),
+        ("indicators", "series_id", 2, 0, 1, 0, 1, 0),
+        ("listings", "deep", 1, 0, 0, 0, 0, 1),
+        ("listings", long_key, 1, 0, 0, 1, 0, 0),
+        ("listings", "price", 3, 1, 2, 0, 0, 0),
+    ]
+
+
 def test_the_dictionary_describes_every_column_of_every_model(spark, odd_data_dir):
     expected = []
     for model in dict.fromkeys(test.model for test in MART_TESTS):
