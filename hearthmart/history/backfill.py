@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from hearthmart.history.runs import run_calendar
 from hearthmart.marts import gold
 from hearthmart.marts.indicators import headline_observations, rates_from
 from hearthmart.marts.silver import CITY, stage_indicators, stage_listings
@@ -40,9 +39,9 @@ def _new_places(listings: DataFrame) -> DataFrame:
     return aggregate(first_seen, ["run_no"], *counts)
 
 
-def overview_by_run(bronze_listings: DataFrame, bronze_indicators: DataFrame) -> DataFrame:
-    """For each run of either table, the national overview of all rows up to and including it."""
-    calendar = run_calendar(bronze_listings, bronze_indicators).select("run_id", "run_no")
+def overview_by_run(bronze_listings: DataFrame, bronze_indicators: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each run in the `runs.run_calendar` of both tables, the overview of all rows up to and including it."""
+    calendar = calendar.select("run_id", "run_no")
     listings = stage_listings(bronze_listings, "run_id").join(calendar, "run_id")
     observations = stage_indicators(bronze_indicators, "run_id").join(calendar, "run_id")
     contributions = union_all(

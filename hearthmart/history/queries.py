@@ -96,7 +96,8 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_overview_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national overview as it stood after each run."""
-    return overview_by_run(*Bronze.read(spark, data_dir))
+    calendar = read_calendar(spark, data_dir, (BRONZE_LISTINGS, BRONZE_INDICATORS))
+    return overview_by_run(*Bronze.read(spark, data_dir), calendar)
 
 
 def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:

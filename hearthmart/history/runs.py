@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthmart.operators.frames import union_all
 from hearthmart.sources.run_files import LOT_COLUMNS, WHOLE_RUN_LOT
 from hearthmart.sources.snapshots import Snapshots
-from hearthmart.sources.tables import BRONZE_LISTINGS
+from hearthmart.sources.tables import BRONZE_LISTINGS, RunTable
 
 # The table in which a store lists each run and lot that it has taken in. A run may get further lots at any time.
 LEDGER = "runs"
@@ -73,9 +73,9 @@ def run_calendar(*tables: DataFrame) -> DataFrame:
     return _calendar(tables[0].sparkSession, run_ids(*tables))
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `run_calendar` of a data folder's listings, taken from folder names where it has them."""
-    return _calendar(spark, BRONZE_LISTINGS.run_ids(spark, data_dir))
+def read_calendar(spark: SparkSession, data_dir: str, tables: Sequence[RunTable] = (BRONZE_LISTINGS,)) -> DataFrame:
+    """The `run_calendar` of a data folder's tables, taken from folder names where they have them."""
+    return _calendar(spark, sorted({run_id for table in tables for run_id in table.run_ids(spark, data_dir)}))
 
 
 def _calendar(spark: SparkSession, runs: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from hearthmart.crosscheck import sql_for
 from hearthmart.history import incremental, queries
 from hearthmart.history.current_listings import merge_listings, stored_listings
 from hearthmart.history.indicator_history import merge_observations, stored_observations
-from hearthmart.history.runs import only_runs, split_into_lots
+from hearthmart.history.runs import only_runs, read_calendar, split_into_lots
 from hearthmart.marts.gold import MART_NAMES
 from hearthmart.marts.inputs import Bronze, read_observations
 from hearthmart.session import run_concurrently
@@ -160,6 +160,21 @@ def test_an_upsert_merges_only_the_runs_that_are_new(spark, tmp_path, store):
     assert store.versions() == [1, 2]
 
 
+def test_the_backfill_takes_the_runs_of_both_tables_from_their_folder_names(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    rates = bronze_indicators(spark, [observation("MORTGAGE30US", "2025-03-06", 6.5)])
+    lake.append(BRONZE_LISTINGS, bronze_listings(spark, [listing()]).drop("run_id"), "r1", 0)
+    lake.append(BRONZE_INDICATORS, rates.drop("run_id"), "r2", 0)
+    overviews = queries.backfill_overview_by_run(spark, lake.root)
+    expected = [("r1", 1, None), ("r2", 1, 6.5)]
+    assert_same_rows(overviews.select("run_id", "total_listings", "current_mortgage_rate"), expected)
+
+    for run_id in ("r1", "r2"):
+        make_run_unreadable(tmp_path, run_id)
+    calendar = read_calendar(spark, lake.root, (BRONZE_LISTINGS, BRONZE_INDICATORS))
+    assert rows_of(calendar, "run_id", "run_no") == [("r1", 1), ("r2", 2)]
+
+
 def test_the_repeat_index_ignores_new_homes_but_no_move_however_large(spark, tmp_path):
     prices = {"kept": [100, 90, 90], "slashed": [200, 80, 10], "mansion": [None, 9000, 9000]}
     homes = [
