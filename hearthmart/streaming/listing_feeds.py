@@ -45,9 +45,7 @@ def distinct_listings(messages: DataFrame, state_dir: str) -> DataFrame:
     arrived = aggregate(stamped, listings.columns, "min(batch_time) = max(batch_time) AS is_new")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch may have nothing left to write, but has to run for its state to be kept.
-        if not seen.append(batch.where("is_new").drop("is_new"), batch_id):
-            batch.write.format("noop").mode("append").save()
+        seen.append_stateful(batch.where("is_new").drop("is_new"), batch_id)
 
     catch_up(arrived, state_dir, append_unseen, "update")
     return seen.read()

@@ -11,7 +11,7 @@ from hearthmart.functions.clock import DAY, time_slot, utc_minute
 from hearthmart.marts.silver import CITY, HAS_CITY, IS_STAGED_LISTING
 from hearthmart.operators.frames import aggregate
 from hearthmart.sources.envelopes import LISTINGS, route_messages, routing_counts
-from hearthmart.streaming.runner import keep_aggregate
+from hearthmart.streaming.runner import keep_aggregate, keep_changed_groups
 
 IDLE_SECONDS = 10
 
@@ -25,7 +25,7 @@ def minute_counts(messages: DataFrame, state_dir: str) -> DataFrame:
     """Listings, indicators, dropped messages and bytes per minute of sending."""
     total_bytes = F.expr("sum(coalesce(octet_length(value), 0)) AS total_bytes")
     minutes = route_messages(messages).groupBy(utc_minute("sent_at").alias("window_start"))
-    return keep_aggregate(minutes.agg(*routing_counts(), total_bytes), state_dir)
+    return keep_changed_groups(minutes.agg(*routing_counts(), total_bytes), "window_start", state_dir)
 
 
 def _join_spans(spans: DataFrame, within: Column) -> DataFrame:
@@ -70,7 +70,7 @@ def publish_bursts(messages: DataFrame, state_dir: str) -> DataFrame:
             *routing_counts(),
         )
     )
-    return keep_aggregate(slots, state_dir, _bursts_from_slots)
+    return _bursts_from_slots(keep_changed_groups(slots, "slot", state_dir))
 
 
 def large_cities(messages: DataFrame, state_dir: str) -> DataFrame:

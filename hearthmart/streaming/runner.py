@@ -1,23 +1,25 @@
-"""Running a stream until it has caught up, and the two ways in which its results are stored.
+"""Running a stream until it has caught up, and the ways in which its results are stored.
 
-After a stop Spark repeats the last unfinished batch, so both sinks make a repeat harmless. No job
+After a stop Spark repeats the last unfinished batch, so every sink makes a repeat harmless. No job
 here sets a watermark: a message counts however late it is.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthmart.operators.frames import empty_frame
+from hearthmart.operators.frames import aggregate, empty_frame
 from hearthmart.session import run_concurrently
 from hearthmart.sources import files
 from hearthmart.sources.snapshots import Snapshots
 
 # Enough for groups such as states or minutes. Each partition is a state store that commits in every batch.
 FEW_STATE_PARTITIONS = 4
+# One batch in so many stores all groups and not just its changes, so that a reader opens no more folders than that.
+BATCHES_PER_FULL_COPY = 64
 
 
 def _with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
@@ -90,12 +92,58 @@ class BatchLog:
         """Store a batch's rows unless an earlier attempt at that batch has; tell whether anything was written."""
         return files.write_once(rows, f"{self.root}/batch={batch_id}", *self.partition_columns)
 
+    def append_stateful(self, rows: DataFrame, batch_id: int) -> None:
+        """`append` for a stream with state, whose repeated batch has nothing left to write but has to run again."""
+        if not self.append(rows, batch_id):
+            rows.write.format("noop").mode("append").save()
+
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all that are finished."""
-        names = files.children(self.spark, self.root) if batch_id is None else [f"batch={batch_id}"]
-        folders = (f"{self.root}/{name}" for name in names)
-        contents = run_concurrently(self.spark, lambda folder: files.finished_output(self.spark, folder), folders)
+        return self.read_batches(self._begun() if batch_id is None else [batch_id])
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of those of the batches that are finished."""
+        contents = run_concurrently(self.spark, self._content, batch_ids)
         if not any(contents):
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*filter(None, contents)).select(self.schema.names)
+
+    def last_batch(self) -> int | None:
+        """The newest batch that is finished, if any is."""
+        return next(filter(self._content, reversed(self._begun())), None)
+
+    def _begun(self) -> list[int]:
+        numbers = (name.removeprefix("batch=") for name in files.children(self.spark, self.root))
+        return sorted(int(number) for number in numbers if number.isdigit())
+
+    def _content(self, batch_id: int) -> str | None:
+        return files.finished_output(self.spark, f"{self.root}/batch={batch_id}")
+
+
+def keep_changed_groups(aggregated: DataFrame, key: str, state_dir: str) -> DataFrame:
+    """Bring a streaming aggregate by `key` up to date, storing only the groups that a batch changes, and return it.
+
+    This suits groups that pile up with time, such as minutes, of which a batch touches few.
+    """
+    folder = f"{state_dir}/changed_groups"
+
+    def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
+        return groups.selectExpr(key, f"{batch_id}L AS as_of", "struct(*) AS figures")
+
+    log = BatchLog(aggregated.sparkSession, f"{folder}/log", stamped(aggregated, 0).schema)
+
+    def versions_up_to(batch_id: int) -> DataFrame:
+        return log.read_batches(range(batch_id - batch_id % BATCHES_PER_FULL_COPY, batch_id + 1))
+
+    def newest(versions: DataFrame) -> DataFrame:
+        return aggregate(versions, [key], "max(as_of) AS as_of", "max_by(figures, as_of) AS figures")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        versions = stamped(changed, batch_id)
+        if batch_id and batch_id % BATCHES_PER_FULL_COPY == 0:
+            versions = newest(versions.unionByName(versions_up_to(batch_id - 1)))
+        log.append_stateful(versions, batch_id)
+
+    catch_up(aggregated, folder, store, "update", FEW_STATE_PARTITIONS)
+    return newest(versions_up_to(log.last_batch() or 0)).select("figures.*")

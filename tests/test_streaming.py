@@ -16,7 +16,7 @@ from hearthmart.quality.topic_reports import landed_offsets
 from hearthmart.sources.lake import Lake
 from hearthmart.sources.tables import BRONZE_INDICATORS, BRONZE_LISTINGS, REJECTED_MESSAGES
 from hearthmart.sources.topic import FolderTopic
-from hearthmart.streaming import queries
+from hearthmart.streaming import queries, runner
 from hearthmart.streaming.drain import drain
 from hearthmart.streaming.runner import FEW_STATE_PARTITIONS
 from tests.odd_tables import odd_messages
@@ -54,7 +54,9 @@ def test_shuffled_lots_with_a_replay_give_the_batch_result(spark, odd_data_dir,
     assert_matches_sql(query(spark, str(tmp_path), str(state_dir)), sql_for(name), odd_data_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_affordability", "stream_dedupe_listings", "stream_price_changes"])
+@pytest.mark.parametrize(
+    "name", ["stream_affordability", "stream_dedupe_listings", "stream_price_changes", "stream_publish_bursts"]
+)
 def test_a_topic_without_files_gives_no_rows(spark, tmp_path, topic_dir, name):
     topic_dir.mkdir()
     assert STREAMING_QUERIES[name](spark, str(tmp_path)).isEmpty()
@@ -106,6 +108,28 @@ def test_a_late_message_joins_two_bursts_across_midnight(spark, tmp_path, topic_
     assert burst_sizes(9, 0) == [4, 1]
 
 
+def test_a_batch_stores_only_its_own_minutes_until_a_full_copy_is_due(spark, tmp_path, topic_dir, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_FULL_COPY", 2)
+    state_dir = tmp_path / "state" / "changed_groups"
+
+    def counts_after(batch_id, *minutes):
+        deliver(topic_dir, [message(10 * batch_id + n, None, 60 * minute) for n, minute in enumerate(minutes)])
+        counts = queries.stream_window_counts(spark, str(tmp_path), f"{tmp_path}/state")
+        stored = spark.read.parquet(f"{state_dir}/log/batch={batch_id}").count()
+        return [dropped for _, dropped in sorted(rows_of(counts, "window_start", "dropped"))], stored
+
+    assert counts_after(0, 0, 1, 2) == ([1, 1, 1], 3)
+    assert counts_after(1, 0) == ([2, 1, 1], 1)
+    assert counts_after(2, 1, 3) == ([2, 2, 1, 1], 4)
+    # The full copy is repeated, as after a stop between its write and the recording of its progress.
+    for path in state_dir.glob("progress/commits/*2*"):
+        path.unlink()
+    assert counts_after(3, 1) == ([2, 3, 1, 1], 1)
+    for path in state_dir.glob("log/batch=[01]/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert counts_after(4, 2) == ([2, 3, 2, 1], 4)
+
+
 def test_large_cities_are_found_among_more_cities_than_are_tracked(spark, tmp_path, topic_dir):
     sizes = {"huge": 20_000, "just in": 300, "just out": 239} | {f"village {n}": 1 for n in range(39_461)}
     cities = list(Counter(sizes).elements())
