@@ -45,24 +45,24 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
     return not names.isdisjoint(_FURNITURE) or "header" in names and not in_article
 
 
-def _wraps_article(node: Node, root: Node) -> bool:
+def _wraps_article(node: Node, page_chars: int) -> bool:
     """Whether an element, whatever it is called, holds the page's heading and most of its text."""
     below = list(node.walk())
     has_heading = any(part.tag in ("h1", "main") for part in below)
     prose = sum(len(part.text) for part in below) - sum(len(part.text) for part in below if part.link_chars)
-    return has_heading and node.tag != "header" and 2 * prose > sum(len(part.text) for part in root.walk())
+    return has_heading and node.tag != "header" and 2 * prose > page_chars
 
 
 def text_blocks(page: Outline) -> list[Block]:
     """The page's runs of text in order, without those in declared furniture."""
-    blocks = []
+    blocks, page_chars = [], sum(len(part.text) for part in page.node.walk())
 
     def visit(around: tuple[Outline, ...], address: Address, in_article: bool) -> None:
         for place, child in around[-1].children:
             node = child.node
             if node.tag == TEXT:
                 blocks.append(Block(node.text, node.link_chars, (*address, place), around))
-            elif not _is_furniture(node, in_article) or _wraps_article(node, page.node):
+            elif not _is_furniture(node, in_article) or _wraps_article(node, page_chars):
                 visit((*around, child), (*address, place), in_article or node.tag == "article")
 
     visit((page,), (), False)

@@ -7,10 +7,11 @@ a counterpart takes its slot from its parent's and its own label, so pages of ot
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from hearthmart.llm.markup import HEADINGS, TEXT, Node, attributes_of
@@ -67,6 +68,33 @@ def _size(shape: Shape) -> int:
     return 1 + sum(map(_size, shape[1]))
 
 
+def _best_totals(rows: Iterator[np.ndarray], columns: int) -> np.ndarray:
+    """The most that pairs in order can gain from all these rows and the first 0, 1, 2, ... columns."""
+    totals = np.zeros(columns + 1, int)
+    for gains in rows:
+        totals[1:] = np.maximum.accumulate(np.maximum(totals[1:], totals[:-1] + gains))
+    return totals
+
+
+def _heaviest_pairs(gains: Callable[[int], np.ndarray], rows: range, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The pairs of a row and a column from `start` to `end` that keep their order and gain most; early ones win ties.
+
+    Halving the rows (Hirschberg, 1975) keeps the memory linear, also for elements with very many children.
+    """
+    if not rows or start == end:
+        return
+    if len(rows) == 1:
+        if (offered := gains(rows[0])[start:end]).any():
+            yield rows[0], start + int(offered.argmax())
+        return
+    upper, lower = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    before = _best_totals((gains(row)[start:end] for row in upper), end - start)
+    after = _best_totals((gains(row)[start:end][::-1] for row in reversed(lower)), end - start)[::-1]
+    cut = start + int(np.where(before + after == (before + after).max(), before, -1).argmax())
+    yield from _heaviest_pairs(gains, upper, start, cut)
+    yield from _heaviest_pairs(gains, lower, cut, end)
+
+
 class Aligner:
     """Simple tree matching with a memory, since the pages of a host have few shapes."""
 
@@ -80,23 +108,15 @@ class Aligner:
             return 0, {}
         if ours == theirs:
             return _size(ours), {place: place for place in range(len(ours[1]))}
-        best = [[0] * (len(theirs[1]) + 1)]
-        for child in ours[1]:
-            above, row = best[-1], [0]
-            for column, other in enumerate(theirs[1]):
-                paired = self.match(child, other)[0] if child[0] == other[0] else 0
-                row.append(max(row[column], above[column + 1], above[column] + paired))
-            best.append(row)
-        pairs, row, column = {}, len(ours[1]), len(theirs[1])
-        while row and column:
-            if best[row][column] == best[row - 1][column]:
-                row -= 1
-            elif best[row][column] == best[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                pairs[row] = column
-        return best[-1][-1] + 1, pairs
+        kinds = {}
+        kind_at = np.array([kinds.setdefault(other, len(kinds)) for other in theirs[1]], int)
+
+        @lru_cache(64)
+        def gains(child: Shape) -> np.ndarray:
+            return np.array([self.match(child, kind)[0] if child[0] == kind[0] else 0 for kind in kinds], int)[kind_at]
+
+        pairs = dict(_heaviest_pairs(lambda row: gains(ours[1][row]), range(len(ours[1])), 0, len(theirs[1])))
+        return 1 + sum(self.match(ours[1][row], theirs[1][column])[0] for row, column in pairs.items()), pairs
 
     def _slots(self, shape: Shape, pivot: Shape | None) -> dict[Address, int]:
         """The slot of each run of text in `shape`, when it is aligned with `pivot`."""

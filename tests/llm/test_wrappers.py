@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -87,6 +88,21 @@ def test_tree_matching_equals_its_recursive_definition():
         assert size in (0, 1 + sum(forests((ours[1][i],), (theirs[1][j],)) for i, j in pairs.items()))
 
 
+def test_of_equally_good_pairings_the_earliest_is_taken():
+    a, b = ("a", ()), ("b", ())
+    assert Aligner().match(("root", (a, a, a, a)), ("root", (b, a, a)))[1] == {0: 1, 1: 2}
+    assert Aligner().match(("root", (b, a, a)), ("root", (a, a, a, a)))[1] == {1: 0, 2: 1}
+
+
+def test_very_wide_trees_are_matched_in_little_memory():
+    children = (("div", ()), ("ul", ())) * 1500
+    tracemalloc.start()
+    size, _ = Aligner().match(("body", children), ("body", children[::-1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size == len(children) and peak < 2_000_000
+
+
 def test_each_hosts_template_is_removed(spark):
     layouts = {"a.example": nameless_page, "b.example": declared_page, "c.example": table_page}
     rows = [(n, f"https://{host}/{n}", layout(n)) for host, layout in layouts.items() for n in range(1, 21)]
@@ -111,6 +127,7 @@ def test_odd_rows(spark):
         (None, None, "bare text", "bare text"),
         (4, "no url at all", "<div>" * 5000 + "deep", "deep"),
         (5, "http://long.example", "<article><p>" + "<p>".join(long), "\n".join(long)),
+        (7, "http://busy.example", "<p>Short." + "<div class=comment><h1>Re</h1>Yes.</div>" * 20_000, "Short."),
         *[(6, "http://copies.example", "<p>One page, many times.", "One page, many times.")] * 9,
     ]
     found = with_main_text(pages(spark, [case[:3] for case in cases]))
