@@ -1,6 +1,6 @@
 """Finding licences in documents by the Dice coefficient over word bigrams.
 
-A licence may be a whole text, a paragraph or a single line, so each of these passages is compared with
+A licence may be a whole text, a paragraph, a line or one sentence of it, so each such passage is compared with
 the templates. Dice is 2|A ∩ B| / (|A| + |B|), so to reach t a template must have between t / (2 - t) and
 (2 - t) / t times as many bigrams as the passage, and only those templates are intersected with it.
 
@@ -24,6 +24,8 @@ MAX_TEMPLATE_CHARS = 2_000_000
 _WORD = r"r'[\p{L}\p{N}]++(?:\.\d++)*+'"
 # Years and holder after a copyright mark, up to the end of the sentence or line.
 _COPYRIGHT = r"r'(?:copyright|©)[ (c)©]*+\d{4}[^.\n]*+'"
+# A full stop before a number, as in "v. 2", ends no sentence.
+_SENTENCE_END = r"r'[.!?] (?!\d)'"
 
 
 def _normalised(text: str) -> str:
@@ -55,16 +57,18 @@ def _template_literals(spark: SparkSession, templates: Sequence[tuple[str, str]]
 
 
 def _passages(text: str) -> str:
-    """The words of each line, of each paragraph of several lines, and of a text of several paragraphs."""
-    lines = rf"transform(split(paragraph, '\n'), line -> {_words('line')})"
+    """The words of each sentence, and of each line, paragraph and text that has several parts."""
+    sentences = f"transform(split(line, {_SENTENCE_END}), sentence -> {_words('sentence')})"
+    lines = rf"transform(split(paragraph, '\n'), line -> {sentences})"
     paragraphs = rf"transform(split({_normalised(text)}, r'\n[^\p{{L}}\p{{N}}\n]*+\n'), paragraph -> {lines})"
     return let(
         "paragraphs",
         paragraphs,
         """concat(
-            flatten(paragraphs),
-            transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(lines)),
-            if(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array()))""",
+            flatten(flatten(paragraphs)),
+            transform(filter(flatten(paragraphs), sentences -> size(sentences) > 1), sentences -> flatten(sentences)),
+            transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(flatten(lines))),
+            if(size(paragraphs) > 1, array(flatten(flatten(flatten(paragraphs)))), array()))""",
     )
 
 
