@@ -66,6 +66,7 @@ def test_a_notice_is_found_among_other_sentences_of_its_line(spark):
         (1, "Example Widgets. All rights reserved. Released under the MIT License.", ["All-Rights-Reserved", "MIT"]),
         (2, f"{prose(1, 40)}! Licensed under the Apache License, Version 2.0. {prose(2, 40)}", ["Apache-2.0"]),
         (3, "They lost all rights. Reserved seats were released. Under the MIT dome it rained.", []),
+        (4, "This work is licensed under the GNU General Public License, version. 2", ["GPL-2.0"]),
     ]
     found = with_licences(documents(spark, [case[:2] for case in cases]))
     assert_same_rows(found.select("doc_id", "licences"), [(doc_id, licences) for doc_id, _, licences in cases])
