@@ -4,6 +4,7 @@
 2. Similar sets share several tokens of their prefixes. A set whose prefix is mostly its own has no partner,
    which settles most of a corpus with one aggregation. Sets that differ only in equally many tokens of
    their own, as pages from one template do, have the same core and the same partners: one stands for all.
+   A token is a set's own only if no possible partner holds it, within its prefix or beyond.
 3. A prefix token makes one list per band of set sizes. The list belongs to the cell of its largest set, so a
    family of near copies meets in a few cells rather than once per token. Cells are cut into bounded blocks.
 4. Each pair of blocks is searched by DivideSkip. A link counts once: in the cell that owns the least token
@@ -58,6 +59,10 @@ class _Measure:
         """So many of a set's first tokens include the least that it shares with any partner."""
         return sizes - self.least_overlap(sizes) + 1
 
+    def screened_size(self, sizes: np.ndarray) -> np.ndarray:
+        """So many of a set's first tokens make its screening prefix."""
+        return np.minimum(self.prefix_size(sizes) + sizes // _SCREEN_STEP, sizes)
+
     def band(self, sizes: np.ndarray) -> np.ndarray:
         """Bands are wide enough that a set's smaller partners lie in its own or in the one below."""
         return (np.log1p(sizes) // max(-3 * math.log(self.threshold), 0.4)).astype(np.int64)
@@ -73,7 +78,7 @@ def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
         for batch in slices(batches):
             sets = measure.sets(batch["text"])
             sizes = np.array([len(tokens) for tokens in sets])
-            screened = np.minimum(measure.prefix_size(sizes) + sizes // _SCREEN_STEP, sizes)
+            screened = measure.screened_size(sizes)
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
@@ -94,14 +99,47 @@ def _summaries(docs: DataFrame, measure: _Measure) -> DataFrame:
     return texts.mapInArrow(summarise, schema)
 
 
-def _screened(sets: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Those `sets` that share enough of their prefix with other rows to have a partner, each with its `core`."""
+def _unshared_tokens(summaries: DataFrame) -> DataFrame:
+    """Each `token` that only one of these prefixes has, with its `set_no`."""
     postings = summaries.selectExpr("set_no", "explode(prefix) AS token")
     lists = aggregate(postings, ["token"], "min(set_no) AS set_no", "count(*) AS length")
-    unshared = aggregate(lists.where("length = 1"), ["set_no"], "count(*) AS unshared", "bit_xor(token) AS own_xor")
+    return lists.where("length = 1").drop("length")
+
+
+def _screened(sets: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Those `sets` that share enough of their prefix with other rows to have a partner, each with a likely `core`."""
+    unshared = aggregate(_unshared_tokens(summaries), ["set_no"], "count(*) AS unshared", "bit_xor(token) AS own_xor")
     counted = sets.join(unshared, "set_no", "left").fillna(0, ["unshared", "own_xor"])
     core = "struct(n_shingles, unshared, xor ^ own_xor AS xor) AS core"
-    return counted.where("unshared <= spare").selectExpr("set_no", "copies", core)
+    return counted.where("unshared <= spare").selectExpr("set_no", "row_key", "copies", "xor", core)
+
+
+def _tail_tokens(texts: DataFrame, measure: _Measure) -> DataFrame:
+    """Every `token` that a text has beyond its screening prefix."""
+
+    def tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = measure.sets(batch["text"])
+            starts = measure.screened_size(np.array([len(tokens) for tokens in sets]))
+            yield pa.record_batch({"token": np.concatenate([tokens[start:] for tokens, start in zip(sets, starts)])})
+
+    return texts.select("text").mapInArrow(tails, "token bigint")
+
+
+def _confirmed(candidates: DataFrame, summaries: DataFrame, docs: DataFrame, measure: _Measure) -> DataFrame:
+    """Each candidate's `core`: the likely one, or its whole set if another holds a token that this core leaves out.
+
+    Such a token lies beyond the other's prefix and so within the other's core: one text of each core shows them all.
+    """
+    cores = materialize(aggregate(candidates, ["core"], "min(row_key) AS row_key", "count(*) AS members"))
+    merged = Lookup(cores.where("members > 1").select("core"), ["core"]).attach_to(candidates.select("core", "set_no"))
+    members = materialize(merged.select("set_no"))
+    # The prefixes of a core's members agree in all but the tokens that it leaves out.
+    left_out = materialize(_unshared_tokens(sieve(summaries, members, "set_no").join(members.hint("merge"), "set_no")))
+    held = sieve(_tail_tokens(sieve(keyed_texts(docs), cores, "row_key"), measure), left_out, "token").distinct()
+    apart = left_out.join(held, "token").selectExpr("set_no", "true AS is_apart").distinct()
+    core = "if(is_apart, struct(core.n_shingles AS n_shingles, 0L AS unshared, xor), core) AS core"
+    return candidates.join(apart, "set_no", "left").selectExpr("set_no", "copies", core)
 
 
 def _cell_members(cores: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -191,7 +229,7 @@ def _rows_with_components(docs: DataFrame, width: int, threshold: float, block_t
     of_each_set = ("min(set_no) AS set_no", "min(row_key) AS row_key", "count(*) AS copies")
     identity = ["fingerprint", "n_shingles", "xor", "spare"]
     sets = materialize(aggregate(summaries.where("n_shingles > 0"), identity, *of_each_set))
-    variants = materialize(_screened(sets, summaries))
+    variants = materialize(_confirmed(materialize(_screened(sets, summaries)), summaries, docs, measure))
     cores = materialize(aggregate(variants, ["core"], "min(set_no) AS set_no", "sum(copies) AS copies"))
     members = materialize(_cell_members(cores, summaries))
 

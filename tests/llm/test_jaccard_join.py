@@ -12,7 +12,7 @@ from hearthmart.llm import divide_skip, jaccard_join, queries
 from hearthmart.llm.jaccard_join import drop_near_duplicates, similarity_components
 from hearthmart.llm.shingles import SHINGLE_BITS, frequency_classes, shingle_hashes, tokens_of
 from tests.llm.support import assert_clashing_columns_kept, documents, prose
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 
 def brute_force(rows, width, threshold):
@@ -68,6 +68,19 @@ def test_components_and_links_equal_brute_force(spark, width, threshold, block_t
     assert_same_rows(found, brute_force(rows, width, threshold))
 
 
+@pytest.mark.parametrize("width, threshold, added", [(4, 0.85, 17), (5, 0.8, 25)])
+def test_a_shingle_beyond_the_prefix_of_a_longer_text_tells_near_copies_apart(spark, width, threshold, added):
+    texts = []
+    for seed in range(1, 81):
+        start = prose(seed, 98 + width)
+        text, changed = (f"{start} {prose(other + seed, 1)}" for other in (1000, 2000))
+        texts += [changed, text] if seed % 2 else [text, changed]
+        texts += [f"{text} {prose(3000 + seed, added)}"] * 2
+    rows = list(enumerate(texts))
+    found = similarity_components(frame(spark, "doc_id bigint, text string", rows).coalesce(1), width, threshold)
+    assert_same_rows(found, brute_force(rows, width, threshold))
+
+
 LONG = prose(1, 300_000)
 ODD_ROWS = [
     (-5, None),
