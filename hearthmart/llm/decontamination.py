@@ -6,7 +6,8 @@ Roytberg, 2005). Equal hashes therefore find every overlap, and the words around
 
 Everything here runs in the JVM. A sieve of bounded size keeps nearly all seeds of the corpus from the join.
 A seed that many passages share, such as a stock question's, is not paired with each of them: its hits are
-verified by hashing every set of words that would prove an overlap.
+verified by hashing every set of words that would prove an overlap. Either way a hit names only the group
+of items that it overlaps, and a group's members are looked up once per document.
 """
 
 import json
@@ -22,6 +23,8 @@ from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+_GROUP = "xxhash64(item_ids) AS item_group"
+_ALL_ITEMS = "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"
 # With more passages than this, hashing all proofs of a hit is cheaper than comparing it with each passage.
 CROWDED_PASSAGES = 32
 
@@ -86,45 +89,54 @@ def _surroundings(scheme: SeedScheme) -> str:
 
 def _verified_by_comparing(hits: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Each hit with each passage of its seed, and the `places` at which windows with enough equal words agree."""
-    pairs = Lookup(passages.selectExpr("seed", "around AS expected", "required", "item_id"), ["seed"]).attach_to(hits)
+    pairs = Lookup(passages.selectExpr("seed", "around AS expected", "required", _GROUP), ["seed"]).attach_to(hits)
     compared = pairs.selectExpr("*", "filter(sequence(0, size(around) - 1), i -> around[i] = expected[i]) AS equal")
     in_window = f"filter(equal, i -> i >= start AND i < start + {scheme.window})"
     windows = f"transform(sequence(0, {scheme.reach}), start -> {in_window})"
     verified = f"array_distinct(flatten(filter({windows}, agreeing -> size(agreeing) >= required))) AS places"
-    return filter_barrier(compared, "equal").selectExpr("row_key", "position", "item_id", verified)
+    return filter_barrier(compared, "equal").selectExpr("row_key", "position", "item_group", verified)
 
 
-def _verified_by_hashing(hits: DataFrame, passages: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each hit with the `places` of each proof that some passage of its seed has too."""
+def _with_proofs(rows: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each hit or passage once per choice of `places` that would prove an overlap, with their words' hash `proof`."""
     proofs = F.from_json(F.lit(json.dumps(list(map(scheme.proofs, scheme.masks)))), "array<array<array<int>>>")
+    chosen = rows.withColumn("places", F.explode(proofs[F.col("mask")]))
+    within_text = chosen.where("forall(places, i -> around[i] IS NOT NULL)")
+    return within_text.withColumn("proof", F.expr("xxhash64(places, transform(places, i -> around[i]))"))
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        chosen = rows.withColumn("places", F.explode(proofs[F.col("mask")]))
-        within_text = chosen.where("forall(places, i -> around[i] IS NOT NULL)")
-        return within_text.withColumn("proof", F.expr("xxhash64(places, transform(places, i -> around[i]))"))
 
-    known = Lookup(aggregate(hashed(passages), ["proof"], "min(item_id) AS item_id"), ["proof"])
-    offered = hashed(sieve(hits, passages, "seed")).select("row_key", "position", "places", "proof")
-    return known.attach_to(offered).drop("proof")
+def _verified_by_hashing(hits: DataFrame, proofs: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each hit with the `places` of each of the passages' `proofs` that it has too."""
+    offered = _with_proofs(hits, scheme).select("row_key", "position", "places", "proof")
+    return Lookup(proofs.selectExpr("proof", _GROUP), ["proof"]).attach_to(offered).drop("proof")
 
 
-def overlapping_words(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme, sieve_size: int) -> DataFrame:
-    """The `row_key`, the `item_id` and the number of each `word` in a verified overlap, once per hit that shows it."""
+def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme, sieve_size: int) -> DataFrame:
+    """Per `row_key` with verified overlaps, their `item_ids` and the number of `overlap_words`."""
     around = f"{_surroundings(scheme)} AS around"
-    items = _seeds(benchmark, "item_id", scheme).selectExpr(
+    wordings = benchmark.selectExpr("item_id", f"array_join({_WORDS}, ' ') AS text")
+    items = _seeds(aggregate(wordings, ["text"], "min(item_id) AS item_id"), "item_id", scheme).selectExpr(
         "item_id", "mask", "seed", around, f"least(size(words), {scheme.required}) AS required"
     )
-    distinct = materialize(aggregate(items, ["mask", "seed", "around", "required"], "min(item_id) AS item_id"))
+    holders = "sort_array(collect_set(item_id)) AS item_ids"
+    distinct = materialize(aggregate(items, ["mask", "seed", "around", "required"], holders))
     crowds = Lookup(aggregate(distinct, ["seed"], f"count(*) > {CROWDED_PASSAGES} AS is_crowded"), ["seed"])
     passages = materialize(crowds.attach_to(distinct))
     likely = sieve(_seeds(keyed_texts(docs), "row_key", scheme), passages, "seed", sieve_size)
     hits = materialize(likely.selectExpr("row_key", "position", "mask", "seed", around))
     has_proofs = F.expr(f"is_crowded AND required = {scheme.required}")
-    verified = _verified_by_comparing(hits, passages.where(~has_proofs), scheme).unionByName(
-        _verified_by_hashing(hits, passages.where(has_proofs), scheme)
+    compared, hashed = passages.where(~has_proofs), passages.where(has_proofs)
+    proofs = materialize(aggregate(_with_proofs(hashed, scheme), ["proof"], _ALL_ITEMS))
+    verified = _verified_by_comparing(hits, compared, scheme).unionByName(
+        _verified_by_hashing(sieve(hits, hashed, "seed"), proofs, scheme)
     )
     places = verified.selectExpr("*", "explode_outer(places) AS place").where("place IS NOT NULL")
-    return places.selectExpr("row_key", "item_id", f"position - {scheme.reach} + place AS word")
+    words = places.selectExpr("row_key", "item_group", f"position - {scheme.reach} + place AS word")
+    tallies = ("collect_set(item_group) AS item_groups", "size(collect_set(word)) AS overlap_words")
+    found = materialize(aggregate(words, ["row_key"], *tallies))
+    groups = compared.select("item_ids").union(proofs.select("item_ids")).distinct().selectExpr("*", _GROUP)
+    named = found.selectExpr("row_key", "overlap_words", "explode(item_groups) AS item_group")
+    return aggregate(Lookup(groups, ["item_group"]).attach_to(named), ["row_key", "overlap_words"], _ALL_ITEMS)
 
 
 def with_benchmark_overlaps(
@@ -134,18 +146,15 @@ def with_benchmark_overlaps(
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, in lower case. An item too
     short for the scheme's overlap must occur whole; one shorter than every mask is no evidence of anything.
-    Where items share a passage word for word, the smallest id stands for it. `sieve_size` changes no result,
-    but should be at least about the number of words in the benchmark.
+    Every overlapping item is listed, however many share the passage; only of items that are equal in all their
+    words does the smallest id stand for the rest. `sieve_size` changes no result, but should be at least about
+    the number of words in the benchmark.
 
     Every row is returned and judged by its own whole text, also if its id is null or repeats. Null and
     empty texts are clean, as is everything if the benchmark is empty. An item with a null id counts unnamed.
     """
-    words = overlapping_words(docs, benchmark, scheme, sieve_size)
-    overlaps = aggregate(
-        words, ["row_key"], "sort_array(collect_set(item_id)) AS item_ids", "size(collect_set(word)) AS overlap_words"
-    )
     return unpacked(
-        with_findings(docs, overlaps),
+        with_findings(docs, _overlaps(docs, benchmark, scheme, sieve_size)),
         contaminated="overlap_words IS NOT NULL",
         item_ids="coalesce(item_ids, array())",
         overlap_words="coalesce(overlap_words, 0)",

@@ -54,6 +54,17 @@ def test_a_stock_phrase_of_all_items_and_all_documents_is_not_verified_in_pairs(
     assert_same_rows(found.select("doc_id", "item_ids", "overlap_words"), [(0, [42], 15)])
 
 
+def test_all_items_that_share_a_passage_are_listed_however_many_they_are(spark):
+    sizes = (decontamination.CROWDED_PASSAGES, decontamination.CROWDED_PASSAGES + 1)
+    items = [(n, f"{prose(size, 13)} {prose(n, 9)}") for size in sizes for n in range(100 * size, 101 * size)]
+    items += [(n, f"{prose(0, 40)} {prose(n, 9)}") for n in (1, 2)]
+    rows = [*((size, prose(size, 13)) for size in sizes), (2, prose(0, 13))]
+    expected = [(doc_id, *brute_force(text, items)) for doc_id, text in rows]
+    assert [len(row[2]) for row in expected] == [*sizes, 2]
+    found = overlaps(spark, rows, items)
+    assert_same_rows(found.select("doc_id", "contaminated", "item_ids", "overlap_words"), expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     SeedScheme(masks=("####",))
     with pytest.raises(ValueError, match="would miss"):
