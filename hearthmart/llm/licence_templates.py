@@ -1,6 +1,6 @@
-"""The built-in licence templates: one-line notices, and the opening paragraphs of some short licences.
+"""The built-in licence templates: one-line notices, file headers, and the full texts of the short licences.
 
-For full texts, pass the licence files that matter to you as further templates.
+For the full texts of long licences, pass the licence files that matter to you as further templates.
 """
 
 # SPDX identifiers, with the names under which notices cite them.
@@ -34,6 +34,76 @@ _NAMES = {
 # The usual ways to open a notice.
 _OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
 
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _no_warranty(parties: str) -> str:
+    return (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        f"EVENT SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE."
+    )
+
+
+# The short licences, paragraph by paragraph.
+_FULL_TEXTS = {
+    "BSD-2-Clause": (*_BSD_TERMS, _BSD_DISCLAIMER),
+    "BSD-3-Clause": (
+        *_BSD_TERMS,
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        _BSD_DISCLAIMER,
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+        "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
+        "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
+        "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+        _no_warranty("AUTHORS OR COPYRIGHT HOLDERS"),
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all "
+        "copyright interest in the software to the public domain. We make this dedication for the benefit of the "
+        "public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt "
+        "act of relinquishment in perpetuity of all present and future rights to this software under copyright law.",
+        _no_warranty("AUTHORS"),
+        "For more information, please refer to <https://unlicense.org/>",
+    ),
+}
+
 # Wordings that the licences themselves prescribe, and the customary reservation of rights.
 _WORDINGS = (
     ("All-Rights-Reserved", "All rights reserved."),
@@ -44,36 +114,32 @@ _WORDINGS = (
     ),
     *(
         (
-            f"GPL-{version}.0",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            f"General Public License as published by the Free Software Foundation, either version {version} of the "
+            licence,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind} Public License as published by the Free Software Foundation, either version {version} of the "
             "License, or (at your option) any later version.",
         )
-        for version in (2, 3)
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
+        for licence, kind, version in (
+            ("AGPL-3.0", "Affero General", "3"),
+            ("GPL-2.0", "General", "2"),
+            ("GPL-3.0", "General", "3"),
+            ("LGPL-2.1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "Lesser General", "3"),
+        )
+        for work in ("library", "program")
     ),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # The BSD licences open alike, so only the others can be told by their first paragraph.
+    *((licence, _FULL_TEXTS[licence][0]) for licence in ("ISC", "MIT", "Unlicense")),
 )
 
 TEMPLATES = (
     *((licence, f"{opening} {name}") for licence, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
     *_WORDINGS,
+    *((licence, "\n\n".join(paragraphs)) for licence, paragraphs in _FULL_TEXTS.items()),
 )

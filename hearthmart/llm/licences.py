@@ -3,6 +3,8 @@
 A licence may be a whole text, a paragraph, a line or one sentence of it, so each such passage is compared with
 the templates. Dice is 2|A ∩ B| / (|A| + |B|), so to reach t a template must have between t / (2 - t) and
 (2 - t) / t times as many bigrams as the passage, and only those templates are intersected with it.
+A template of several paragraphs may also stand amid other text: from its opening words on, as many words
+as it has are a passage too.
 
 The scan is one SQL expression per row: nothing is shuffled or joined, and no Python runs in the tasks.
 """
@@ -26,6 +28,8 @@ _WORD = r"r'[\p{L}\p{N}]++(?:\.\d++)*+'"
 _COPYRIGHT = r"r'(?:copyright|©)[ (c)©]*+\d{4}[^.\n]*+'"
 # A full stop before a number, as in "v. 2", ends no sentence.
 _SENTENCE_END = r"r'[.!?] (?!\d)'"
+_PARAGRAPH_END = r"r'\n[^\p{L}\p{N}\n]*+\n'"
+_OPENING_WORDS = 4
 
 
 def _normalised(text: str) -> str:
@@ -40,35 +44,53 @@ def _bigrams(words: str) -> str:
     return f"transform(slice({words}, 2, size({words})), (word, i) -> xxhash64({words}[i], word))"
 
 
-def _template_literals(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[str, str]:
-    """SQL for the array of each template's `licence` and `bigrams`, and for the list of all their bigrams."""
+def _opening(words: str, start: str) -> str:
+    return f"xxhash64({', '.join(f'get({words}, {start} + {offset})' for offset in range(_OPENING_WORDS))})"
+
+
+def _template_literals(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[str, str, list[list[int]]]:
+    """SQL for the array of each template's `licence` and `bigrams`, and for the list of all their bigrams.
+
+    Last come the opening and the number of words of each template that has several paragraphs.
+    """
     if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     given = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     bigrams = let("words", _words(_normalised("pair[1]")), f"array_distinct({_bigrams('words')})")
+    extent = let("words", _words(_normalised("pair[1]")), f"array({_opening('words', '0')}, size(words))")
     prepared = spark.range(1).select(given.alias("given")).selectExpr(
-        f"transform(given, pair -> struct(pair[0] AS licence, {bigrams} AS bigrams)) AS templates"
+        f"transform(given, pair -> struct(pair[0] AS licence, {bigrams} AS bigrams)) AS templates",
+        f"transform(filter(given, pair -> pair[1] RLIKE {_PARAGRAPH_END}), pair -> {extent}) AS extents",
     )
-    encoded, vocabulary = prepared.select(
-        F.hex(F.to_json("templates")), F.array_distinct(F.flatten("templates.bigrams"))
+    encoded, vocabulary, extents = prepared.select(
+        F.hex(F.to_json("templates")), F.array_distinct(F.flatten("templates.bigrams")), F.array_distinct("extents")
     ).first()
     array = f"from_json(string(X'{encoded}'), 'array<struct<licence: string, bigrams: array<bigint>>>')"
-    return array, ", ".join(f"{bigram}L" for bigram in vocabulary) or "NULL"
+    return array, ", ".join(f"{bigram}L" for bigram in vocabulary) or "NULL", extents
+
+
+def _stretches(words: str, extents: list[list[int]]) -> str:
+    """Wherever a template of these `extents` opens, as many words as it has."""
+    openings = ", ".join(f"{opening}L" for opening, _ in extents) or "NULL"
+    starts = f"filter(sequence(0, size({words})), i -> {_opening(words, 'i')} IN ({openings}))"
+    opened = f"filter(from_json('{extents}', 'array<array<bigint>>'), extent -> extent[0] = {_opening(words, 'i')})"
+    return f"flatten(transform({starts}, i -> transform({opened}, extent -> slice({words}, i + 1, int(extent[1])))))"
 
 
-def _passages(text: str) -> str:
-    """The words of each sentence, and of each line, paragraph and text that has several parts."""
+def _passages(text: str, extents: list[list[int]]) -> str:
+    """The words of each sentence, of each line, paragraph and text that has several parts, and of each stretch."""
     sentences = f"transform(split(line, {_SENTENCE_END}), sentence -> {_words('sentence')})"
     lines = rf"transform(split(paragraph, '\n'), line -> {sentences})"
-    paragraphs = rf"transform(split({_normalised(text)}, r'\n[^\p{{L}}\p{{N}}\n]*+\n'), paragraph -> {lines})"
+    paragraphs = f"transform(split({_normalised(text)}, {_PARAGRAPH_END}), paragraph -> {lines})"
+    of_text = f"concat(if(size(paragraphs) > 1, array(whole), array()), {_stretches('whole', extents)})"
     return let(
         "paragraphs",
         paragraphs,
-        """concat(
+        f"""concat(
             flatten(flatten(paragraphs)),
             transform(filter(flatten(paragraphs), sentences -> size(sentences) > 1), sentences -> flatten(sentences)),
             transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(flatten(lines))),
-            if(size(paragraphs) > 1, array(flatten(flatten(flatten(paragraphs)))), array()))""",
+            {let("whole", "flatten(flatten(flatten(paragraphs)))", of_text)})""",
     )
 
 
@@ -98,8 +120,9 @@ def with_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    best = _best_match("bigrams", *_template_literals(docs.sparkSession, templates), float(threshold))
-    matches = f"array_compact(transform({_passages('text')}, words -> {let('bigrams', _bigrams('words'), best)}))"
+    array, vocabulary, extents = _template_literals(docs.sparkSession, templates)
+    best = let("bigrams", _bigrams("words"), _best_match("bigrams", array, vocabulary, float(threshold)))
+    matches = f"array_compact(transform({_passages('text', extents)}, words -> {best}))"
     return unpacked(
         filter_barrier(packed(docs, f"{matches} AS matches"), "matches"),
         licences="sort_array(array_distinct(matches.licence))",

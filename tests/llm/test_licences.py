@@ -3,6 +3,7 @@ import random
 import pytest
 
 from hearthmart.llm import queries
+from hearthmart.llm.licence_templates import TEMPLATES
 from hearthmart.llm.licences import MAX_TEMPLATE_CHARS, with_licences
 from hearthmart.llm.rows import read_table
 from tests.llm.support import assert_clashing_columns_kept, assert_runs_in_the_jvm, documents, prose
@@ -44,6 +45,20 @@ def test_a_licence_of_several_paragraphs_is_found_as_the_whole_text(spark):
     assert rows_of(found, "licences", "dice") == [(["it's \"own\""], pytest.approx(1, abs=0.001))]
 
 
+def test_short_licences_are_found_in_full_and_gnu_headers_are_told_apart(spark):
+    cases = []
+    for licence in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Unlicense"):
+        text = max((text for name, text in TEMPLATES if name == licence), key=len)
+        assert "IN NO EVENT SHALL" in text
+        commented = text.replace("\n", "\n# ")
+        cases += [(text, licence), (f"{prose(1, 500)}\n# {commented}\n{prose(2, 500)}", licence)]
+    for licence, kind, version in [("LGPL-2.1", "Lesser", 2.1), ("LGPL-3.0", "Lesser", 3), ("AGPL-3.0", "Affero", 3)]:
+        cases.append((SOURCE_FILE.replace("GNU", f"GNU {kind}").replace("version 2", f"version {version}"), licence))
+    found = with_licences(documents(spark, enumerate(text for text, _ in cases)))
+    expected = [(doc_id, [licence], 1.0) for doc_id, (_, licence) in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "licences", "dice"), expected)
+
+
 def test_notices_and_odd_rows(spark):
     cases = [
         (1, None, []),
