@@ -10,6 +10,7 @@ The scan is one SQL expression per row: nothing is shuffled or joined, and no Py
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +25,26 @@ MAX_TEMPLATE_CHARS = 2_000_000
 
 # A word is a run of letters and digits; a version number stays in one piece.
 _WORD = r"r'[\p{L}\p{N}]++(?:\.\d++)*+'"
-# Years and holder after a copyright mark, up to the end of the sentence or line.
-_COPYRIGHT = r"r'(?:copyright|©)[ (c)©]*+\d{4}[^.\n]*+'"
+# A copyright mark with its years.
+_COPYRIGHT = r"(?:copyright|©)[ (c)©]*+\d{4}(?:[-–, ]++\d++)*+"
+_SEPARATOR = r"[;|]|\s[-–—]++\s"
 # A full stop before a number, as in "v. 2", ends no sentence.
 _SENTENCE_END = r"r'[.!?] (?!\d)'"
 _PARAGRAPH_END = r"r'\n[^\p{L}\p{N}\n]*+\n'"
 _OPENING_WORDS = 4
 
 
-def _normalised(text: str) -> str:
-    return f"regexp_replace(replace(lower(coalesce({text}, '')), 'licence', 'license'), {_COPYRIGHT}, '')"
+def _normalised(text: str, templates: Sequence[tuple[str, str]]) -> str:
+    """The text in lower case, without copyright marks and their holders but with what follows in their sentence.
+
+    Holders end at a separator or the end of the sentence. Commas count as part of them only if a template opens later.
+    """
+    spelled = ((template or "").lower().replace("licence", "license") for _, template in templates)
+    openings = {r"\W++".join(found.groups()) for one in spelled if (found := re.search(r"(\w++)\W+(\w+)", one))}
+    notice = rf"\b(?:{'|'.join(sorted(openings))})\b"
+    holders = rf"(?:(?!{_SEPARATOR}|{_COPYRIGHT}|{notice})[^.\n])*+(?={notice})|(?:(?!{_SEPARATOR})[^.,\n])*+"
+    lowered = f"replace(lower(coalesce({text}, '')), 'licence', 'license')"
+    return f"regexp_replace({lowered}, r'{_COPYRIGHT}(?:{holders})', '')"
 
 
 def _words(text: str) -> str:
@@ -56,8 +67,9 @@ def _template_literals(spark: SparkSession, templates: Sequence[tuple[str, str]]
     if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     given = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    bigrams = let("words", _words(_normalised("pair[1]")), f"array_distinct({_bigrams('words')})")
-    extent = let("words", _words(_normalised("pair[1]")), f"array({_opening('words', '0')}, size(words))")
+    words = _words(_normalised("pair[1]", templates))
+    bigrams = let("words", words, f"array_distinct({_bigrams('words')})")
+    extent = let("words", words, f"array({_opening('words', '0')}, size(words))")
     prepared = spark.range(1).select(given.alias("given")).selectExpr(
         f"transform(given, pair -> struct(pair[0] AS licence, {bigrams} AS bigrams)) AS templates",
         f"transform(filter(given, pair -> pair[1] RLIKE {_PARAGRAPH_END}), pair -> {extent}) AS extents",
@@ -81,7 +93,7 @@ def _passages(text: str, extents: list[list[int]]) -> str:
     """The words of each sentence, of each line, paragraph and text that has several parts, and of each stretch."""
     sentences = f"transform(split(line, {_SENTENCE_END}), sentence -> {_words('sentence')})"
     lines = rf"transform(split(paragraph, '\n'), line -> {sentences})"
-    paragraphs = f"transform(split({_normalised(text)}, {_PARAGRAPH_END}), paragraph -> {lines})"
+    paragraphs = f"transform(split({text}, {_PARAGRAPH_END}), paragraph -> {lines})"
     of_text = f"concat(if(size(paragraphs) > 1, array(whole), array()), {_stretches('whole', extents)})"
     return let(
         "paragraphs",
@@ -122,7 +134,7 @@ def with_licences(
         raise ValueError("the threshold must be above 0 and at most 1")
     array, vocabulary, extents = _template_literals(docs.sparkSession, templates)
     best = let("bigrams", _bigrams("words"), _best_match("bigrams", array, vocabulary, float(threshold)))
-    matches = f"array_compact(transform({_passages('text', extents)}, words -> {best}))"
+    matches = f"array_compact(transform({_passages(_normalised('text', templates), extents)}, words -> {best}))"
     return unpacked(
         filter_barrier(packed(docs, f"{matches} AS matches"), "matches"),
         licences="sort_array(array_distinct(matches.licence))",

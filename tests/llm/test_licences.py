@@ -87,6 +87,20 @@ def test_a_notice_is_found_among_other_sentences_of_its_line(spark):
     assert_same_rows(found.select("doc_id", "licences"), [(doc_id, licences) for doc_id, _, licences in cases])
 
 
+def test_a_notice_is_found_in_the_sentence_of_its_copyright_holder(spark):
+    # The holders are made up for the test.
+    cases = {
+        "Copyright 2020 Acme, all rights reserved.": ["All-Rights-Reserved"],
+        "Copyright (c) 2021 Acme - Released under the MIT License": ["MIT"],
+        "© 2019 - 2021 Acme Widget Works | Available under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Copyright 2021 Acme Widget Works; licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Copyright 2019, 2020, Acme Widgets, Example Works, all rights reserved": ["All-Rights-Reserved"],
+        "Copyright 2020 Acme Widgets All Rights Reserved": ["All-Rights-Reserved"],
+        "Copyright 2020 Acme, makers of fine widgets": [],
+    }
+    assert dict(rows_of(with_licences(documents(spark, enumerate(cases))), "text", "licences")) == cases
+
+
 def test_templates_may_be_none_but_not_unbounded(spark):
     docs = documents(spark, [(1, "All rights reserved.")])
     assert rows_of(with_licences(docs, []), "licences", "licence", "dice") == [([], None, None)]
