@@ -2,19 +2,21 @@
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
 from hearthmart.llm.markup import TEXT, Node, attributes_of
 from hearthmart.llm.tree_matching import FLOW_TAGS, Address, Outline
 
-# Tags, roles and the words of class names and ids by which pages declare what is not their article.
+# Tags, roles and the words of class names and ids by which pages hint at what is not their article.
 _FURNITURE = frozenset(
     """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer form masthead menu modal nav navbar navigation newsletter notice popup
     promo related share sidebar social sponsor sponsored""".split()
 )
+# Names such as `has-comments` or `tag-social` say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DECLARED_MAIN = ("article", "main")
@@ -23,25 +25,30 @@ _DECLARED_WEIGHT = 4
 
 
 class Block(NamedTuple):
-    """A run of text, its address in the page's shape and the elements around it, from the root inwards."""
+    """A run of text, its address in the page's shape and the elements around it, from the root inwards.
+
+    `furniture` identifies those of the elements whose names suggest that they are not the article.
+    """
 
     text: str
     link_chars: int
     address: Address
     around: tuple[Outline, ...]
+    furniture: tuple[int, ...]
 
     def is_in(self, *tags: str) -> bool:
         return any(element.node.tag in tags for element in self.around)
 
 
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    names = {node.tag}
-    if node.attributes and node.tag not in _DECLARED_MAIN:
-        attributes = attributes_of(node.attributes)
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return True
+def _is_hidden(attributes: Mapping[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_furniture(tag: str, attributes: Mapping[str, str], in_article: bool) -> bool:
+    names = {tag}
+    if attributes:
         declared = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        names.update(map(str.lower, _NAME_WORDS.findall(declared)))
+        names.update(map(str.lower, _NAME_WORDS.findall(_QUALIFIER.sub("", declared))))
     return not names.isdisjoint(_FURNITURE) or "header" in names and not in_article
 
 
@@ -54,21 +61,35 @@ def _wraps_article(node: Node, page_chars: int) -> bool:
 
 
 def text_blocks(page: Outline) -> list[Block]:
-    """The page's runs of text in order, without those in declared furniture."""
+    """The page's runs of visible text in order."""
     blocks, page_chars = [], sum(len(part.text) for part in page.node.walk())
 
-    def visit(around: tuple[Outline, ...], address: Address, in_article: bool) -> None:
+    def visit(around: tuple[Outline, ...], address: Address, furniture: tuple[int, ...], in_article: bool) -> None:
         for place, child in around[-1].children:
             node = child.node
             if node.tag == TEXT:
-                blocks.append(Block(node.text, node.link_chars, (*address, place), around))
-            elif not _is_furniture(node, in_article) or _wraps_article(node, page_chars):
-                visit((*around, child), (*address, place), in_article or node.tag == "article")
-
-    visit((page,), (), False)
+                blocks.append(Block(node.text, node.link_chars, (*address, place), around, furniture))
+                continue
+            attributes = attributes_of(node.attributes) if node.attributes and node.tag not in _DECLARED_MAIN else {}
+            if not _is_hidden(attributes):
+                is_named = _is_furniture(node.tag, attributes, in_article) and not _wraps_article(node, page_chars)
+                within = (*furniture, id(node)) if is_named else furniture
+                visit((*around, child), (*address, place), within, in_article or node.tag == "article")
+
+    visit((page,), (), (), False)
     return blocks
 
 
+def without_furniture(
+    blocks: Sequence[Block], slots: Mapping[Address, int], weights: Mapping[int, float], dominant: Container[int]
+) -> list[Block]:
+    """The blocks outside furniture. What holds the heaviest `dominant` slot is none, whatever it is called."""
+    filled = (slots[block.address] for block in blocks)
+    heaviest = max((slot for slot in filled if slot in dominant), key=weights.get, default=None)
+    cleared = {element for block in blocks if slots[block.address] == heaviest for element in block.furniture}
+    return [block for block in blocks if cleared.issuperset(block.furniture)]
+
+
 def _region_depth(main: Sequence[Block]) -> int:
     """How many of the elements around the main blocks lead to the one that is the article."""
     columns = zip(*(block.around for block in main))

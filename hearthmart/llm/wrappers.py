@@ -3,12 +3,14 @@
 Each page's tree is aligned with the commonest tree of its host, which puts its runs of text into slots.
 Counting texts per slot then shows the template: slots whose text is constant or mere links, and single
 texts that nearly every page has. The slots that vary are content, and the heaviest locates the article.
+Names such as `comments` set varying text aside, unless it far outweighs what varies outside such elements.
 
 A host is never gathered in one place. Pages are aligned where they lie, and only counts are shuffled.
 """
 
 import json
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from hearthmart.llm.markup import Page
-from hearthmart.llm.page_regions import article_blocks, text_blocks
+from hearthmart.llm.markup import HEADINGS, Page
+from hearthmart.llm.page_regions import Block, article_blocks, text_blocks, without_furniture
 from hearthmart.llm.rows import slices, unicode_texts, unpacked, with_group_figures
 from hearthmart.llm.tree_matching import Aligner, outline_of, shape_from_json
 from hearthmart.operators.frames import aggregate
@@ -33,11 +35,18 @@ FIXED_PAGES = 5
 LINK_SHARE = 0.7
 # Rarer slots are left out of a wrapper, which so stays within a multiple of the host's mean page.
 RARE_SLOT_SHARE = 0.01
+# A slot overrules its names with so many times the host's varying text outside furniture and headings.
+DOMINANCE = 8
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)'))"
-_MEASURES = [("text_hash", pa.int64()), ("chars", pa.int32()), ("link_chars", pa.int32())]
+_MEASURES = [("text_hash", pa.int64()), ("chars", pa.int32()), ("link_chars", pa.int32()), ("is_plain", pa.bool_())]
 _SKELETONS = pa.schema(
-    {"host": pa.string(), "shape": pa.string(), "blocks": pa.list_(pa.struct([("leaf", pa.int32()), *_MEASURES]))}
+    {
+        "host": pa.string(),
+        "shape": pa.string(),
+        "fingerprint": pa.int64(),
+        "blocks": pa.list_(pa.struct([("leaf", pa.int32()), *_MEASURES])),
+    }
 )
 
 
@@ -45,21 +54,36 @@ def _text_hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
+def _fingerprint(blocks: Sequence[Block]) -> int:
+    """Equal for copies of a page, also with other adverts: furniture counts only where the page has most text."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.address] += len(block.text)
+    fullest = max(sizes, key=sizes.get, default=None)
+    return _text_hash("\n".join(block.text for block in blocks if not block.furniture or block.address == fullest))
+
+
+def _is_plain(block: Block) -> bool:
+    return not block.furniture and block.around[-1].node.tag not in HEADINGS
+
+
 def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages without their text: the shape, and each distinct block's `leaf` in it, hash and size."""
     aligner = Aligner()
     for batch in slices(batches):
-        shapes, blocks = [], []
+        shapes, fingerprints, blocks = [], [], []
         for html in unicode_texts(batch["html"]):
             outline = outline_of(Page(html).root)
             leaves = {address: leaf for leaf, address in enumerate(aligner.slots(outline.shape, None))}
+            visible = text_blocks(outline)
             measured = (
-                (leaves[block.address], _text_hash(block.text), len(block.text), block.link_chars)
-                for block in text_blocks(outline)
+                (leaves[block.address], _text_hash(block.text), len(block.text), block.link_chars, _is_plain(block))
+                for block in visible
             )
             shapes.append(json.dumps(outline.shape, separators=(",", ":")))
+            fingerprints.append(_fingerprint(visible))
             blocks.append(list(dict.fromkeys(measured)))
-        yield pa.record_batch([batch["host"], shapes, blocks], _SKELETONS)
+        yield pa.record_batch([batch["host"], shapes, fingerprints, blocks], _SKELETONS)
 
 
 def _leaf_slots(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -73,9 +97,11 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One row per `host` of the pages' `url`s, with its `wrapper` as JSON. Copies of a page count once.
 
     A wrapper has the `pivot` shape, each slot's weight (0 for template) and the `fixed` texts of varying slots.
+    Its `dominant` slots hold so much of the varying text that they are content whatever their elements are called.
     """
     hosted = pages.selectExpr(f"{_HOST} AS host", "html").where("host <> '' AND html <> ''")
-    skeletons = materialize(hosted.mapInArrow(_skeletons, from_arrow_schema(_SKELETONS)).distinct())
+    fetched = hosted.mapInArrow(_skeletons, from_arrow_schema(_SKELETONS))
+    skeletons = materialize(aggregate(fetched, ["fingerprint", "host", "shape"], "min(blocks) AS blocks"))
     shapes = aggregate(skeletons, ["host", "shape"], "count(*) AS pages")
     pivots = aggregate(shapes, ["host"], "max(struct(pages, shape)).shape AS pivot", "sum(pages) AS total")
     hosts, align = Lookup(pivots, ["host"]), F.arrow_udf(_leaf_slots, "array<bigint>")
@@ -85,11 +111,11 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         "host",
         "total",
         """inline(concat(
-            transform(blocks, b -> struct(slots[b.leaf] AS slot, b.text_hash, b.chars, b.link_chars)),
+            transform(blocks, b -> struct(slots[b.leaf] AS slot, b.text_hash, b.chars, b.link_chars, b.is_plain)),
             transform(array_distinct(transform(blocks, b -> slots[b.leaf])),
-                s -> struct(s AS slot, bigint(NULL) AS text_hash, 0 AS chars, 0 AS link_chars))))""",
+                s -> struct(s AS slot, bigint(NULL) AS text_hash, 0 AS chars, 0 AS link_chars, false AS is_plain))))""",
     )
-    tallies = ("count(*) AS n", "sum(link_chars) AS linked")
+    tallies = ("count(*) AS n", "sum(link_chars) AS linked", "sum(if(is_plain, chars - link_chars, 0)) AS plain")
     texts = aggregate(uses, ["host", "total", "slot", "text_hash", "chars"], *tallies)
     is_fixed = f"text_hash IS NOT NULL AND n >= greatest({FIXED_PAGES}, {TEMPLATE_SHARE} * total)"
     slots = aggregate(
@@ -97,6 +123,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         ["host", "total", "slot"],
         "sum(if(text_hash IS NULL, n, 0)) AS pages",
         "sum(chars * n) - sum(linked) AS prose",
+        "sum(plain) AS plain",
         f"""sum(if(n >= {REPEAT_PAGES}, chars, 0)) >= {TEMPLATE_SHARE} * sum(chars)
             OR sum(linked) >= {LINK_SHARE} * sum(chars * n) AS is_template""",
         f"sort_array(collect_list(if({is_fixed}, text_hash, NULL))) AS fixed",
@@ -105,8 +132,11 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         slots.where(f"pages >= {RARE_SLOT_SHARE} * total"),
         ["host"],
         "sort_array(collect_list(struct(slot, if(is_template, 0, prose / pages) AS weight, fixed))) AS slots",
+        f"collect_list(if(NOT is_template AND pages >= {REPEAT_PAGES}, struct(slot, prose), NULL)) AS varying",
+        "sum(if(is_template, 0, plain)) AS plain",
     )
-    return hosts.table.join(rules, "host").selectExpr("host", "to_json(struct(pivot, slots)) AS wrapper")
+    dominant = f"sort_array(filter(varying, one -> one.prose > {DOMINANCE} * plain).slot) AS dominant"
+    return hosts.table.join(rules, "host").selectExpr("host", f"to_json(struct(pivot, slots, {dominant})) AS wrapper")
 
 
 class _Wrapper:
@@ -117,6 +147,7 @@ class _Wrapper:
         self._pivot = wrapper["pivot"] and shape_from_json(wrapper["pivot"])
         self._weights = {rule["slot"]: rule["weight"] for rule in wrapper["slots"]}
         self._fixed = {rule["slot"]: set(rule["fixed"]) for rule in wrapper["slots"] if rule["fixed"]}
+        self._dominant = set(wrapper.get("dominant", ()))
 
     def _is_template(self, slot: int, text: str) -> bool:
         return self._weights.get(slot) == 0 or slot in self._fixed and _text_hash(text) in self._fixed[slot]
@@ -125,7 +156,8 @@ class _Wrapper:
         outline = outline_of(Page(html).root)
         blocks, slots = text_blocks(outline), aligner.slots(outline.shape, self._pivot)
         varying = [block for block in blocks if not self._is_template(slots[block.address], block.text)]
-        return "\n".join(block.text for block in article_blocks(varying, slots, self._weights))
+        content = without_furniture(varying, slots, self._weights, self._dominant)
+        return "\n".join(block.text for block in article_blocks(content, slots, self._weights))
 
 
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -111,6 +111,20 @@ def test_each_hosts_template_is_removed(spark):
     assert_clashing_columns_kept(found)
 
 
+def test_a_body_is_kept_whatever_its_class_is_called(spark):
+    def page(number, name):
+        title, *paragraphs = article(number)
+        return f"""
+            <h1>{title}</h1><div class='{name}'><p>{"<p>".join(paragraphs)}</p><div class=ad>Offer {number}</div></div>
+            <div class=comments><p>{prose(number + 500, 20)}</p></div><footer>{prose(77, 300)}</footer>"""
+
+    names = ["entry-content has-comments", "post tag-social", "story comments-open", "notice"]
+    rows = [(n, f"https://{host}.example/{n}", page(n, name)) for host, name in enumerate(names) for n in range(1, 11)]
+    rows += [(1, None, page(1, name)) for name in names[:2]]
+    found = with_main_text(pages(spark, rows))
+    assert_same_rows(found.select("url", "text"), [(url, "\n".join(article(n))) for n, url, _ in rows])
+
+
 def test_a_wrapper_serves_later_pages_of_its_own_host_only(spark):
     wrappers = induce_wrappers(pages(spark, [(n, f"http://a.example/{n}", nameless_page(n)) for n in range(10, 20)]))
     later = pages(spark, [(1, "HTTPS://user@A.example:8080/x", nameless_page(1)), (2, "//b.example", nameless_page(1))])
