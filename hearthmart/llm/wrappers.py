@@ -27,8 +27,11 @@ from hearthmart.operators.frames import aggregate
 from hearthmart.operators.lookup import Lookup
 from hearthmart.sources.scratch import materialize
 
-# A text repeats if its slot has it on so many pages. A slot is template if this share of its distinct text does.
+# A text repeats if its slot has it on so many pages, on this share of the host's, and on the square root of their
+# number, which a few versions of one article don't reach on a small host either.
 REPEAT_PAGES = 3
+REPEAT_SHARE = 0.05
+# A slot is template if this share of its distinct text repeats.
 TEMPLATE_SHARE = 0.8
 # In a varying slot, a text is template if the same share of the host's pages has it, and at least so many.
 FIXED_PAGES = 5
@@ -118,13 +121,14 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     tallies = ("count(*) AS n", "sum(link_chars) AS linked", "sum(if(is_plain, chars - link_chars, 0)) AS plain")
     texts = aggregate(uses, ["host", "total", "slot", "text_hash", "chars"], *tallies)
     is_fixed = f"text_hash IS NOT NULL AND n >= greatest({FIXED_PAGES}, {TEMPLATE_SHARE} * total)"
+    repeats = f"n >= greatest({REPEAT_PAGES}, {REPEAT_SHARE} * total, sqrt(total))"
     slots = aggregate(
         texts,
         ["host", "total", "slot"],
         "sum(if(text_hash IS NULL, n, 0)) AS pages",
         "sum(chars * n) - sum(linked) AS prose",
         "sum(plain) AS plain",
-        f"""sum(if(n >= {REPEAT_PAGES}, chars, 0)) >= {TEMPLATE_SHARE} * sum(chars)
+        f"""sum(if({repeats}, chars, 0)) >= {TEMPLATE_SHARE} * sum(chars)
             OR sum(linked) >= {LINK_SHARE} * sum(chars * n) AS is_template""",
         f"sort_array(collect_list(if({is_fixed}, text_hash, NULL))) AS fixed",
     )

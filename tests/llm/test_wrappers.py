@@ -125,6 +125,17 @@ def test_a_body_is_kept_whatever_its_class_is_called(spark):
     assert_same_rows(found.select("url", "text"), [(url, "\n".join(article(n))) for n, url, _ in rows])
 
 
+def test_articles_fetched_three_times_with_another_counter_are_no_template(spark):
+    rows = [
+        (n, f"https://{size}.example/{n}", f"{nameless_page(n)}<div>Visitor {3 * n + fetch}</div>")
+        for size in (8, 200)
+        for n in range(10, 10 + size)
+        for fetch in range(1 if n == 10 else 3)
+    ]
+    found = with_main_text(pages(spark, rows))
+    assert_same_rows(found.select("url", "text"), [(url, "\n".join(article(n))) for n, url, _ in rows])
+
+
 def test_a_wrapper_serves_later_pages_of_its_own_host_only(spark):
     wrappers = induce_wrappers(pages(spark, [(n, f"http://a.example/{n}", nameless_page(n)) for n in range(10, 20)]))
     later = pages(spark, [(1, "HTTPS://user@A.example:8080/x", nameless_page(1)), (2, "//b.example", nameless_page(1))])
