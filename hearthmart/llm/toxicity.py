@@ -5,8 +5,9 @@ as landmarks, a sentence's margin is then a sum over its words, and a task weigh
 
 Labels come per document, and most sentences of a toxic document are harmless. So the words that best
 explain the labels are found first. They become landmarks, and the sentences of toxic documents that hold
-one are labelled toxic. Those of clean documents are labelled clean; the ones that the machine finds
-hardest are added in turns, and their look-alike words become landmarks too.
+one are labelled toxic. A toxic document that holds none gives its own most telling word. The sentences of
+clean documents are labelled clean; the ones that the machine finds hardest are added in turns, and their
+look-alike words become landmarks too.
 """
 
 import random
@@ -28,6 +29,7 @@ from hearthmart.operators.frames import aggregate, union_all, with_constants
 from hearthmart.sources.scratch import materialize
 
 # The bounds of training: labelled documents per class, sentences of each kind that are fitted, and landmarks.
+# Toxic documents that so many landmarks don't explain add at most one each.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_SENTENCES = 8000
 LANDMARKS = 256
@@ -137,12 +139,8 @@ def _tells(hits: str, uses: str) -> str:
     return f"{share} >= (1 + base) / 2 AND {surprise} >= {_LEAST_SURPRISE}"
 
 
-def _suspect_words(sample: DataFrame, count: int) -> list[str]:
-    """Words that go with the label beyond chance and are among the three most telling of some toxic text.
-
-    The second condition keeps out the harmless words of a toxic text that has many near copies. A word
-    that is too rare to judge, but never clean, goes by all words that begin like it.
-    """
+def _rated_words(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `word` of each toxic text, and each word's and its stem's counts of toxic `hits` among all `texts`."""
     distinct_words = "explode(array_distinct(flatten(transform(sentences, sentence -> split(sentence, ' '))))) AS word"
     uses = sample.selectExpr("text_hash", "toxic", distinct_words)
     counts = aggregate(uses, ["word"], "count_if(toxic) AS hits", "count(*) AS texts")
@@ -150,15 +148,32 @@ def _suspect_words(sample: DataFrame, count: int) -> list[str]:
     of_stem = (f"sum({name}) OVER ({same_stem}) AS stem_{name}" for name in ("hits", "texts"))
     base = sample.selectExpr("(count_if(toxic) + 1) / (count(*) + 2) AS base")
     rated = with_constants(counts.selectExpr("*", *of_stem, "hits / (texts + 5) AS purity"), base)
+    return uses.where("toxic").drop("toxic"), materialize(rated.where("hits > 0"))
+
+
+def _suspect_words(uses: DataFrame, rated: DataFrame, count: int) -> list[str]:
+    """Words that go with the label beyond chance and are among the three most telling of some toxic text.
+
+    The second condition keeps out the harmless words of a toxic text that has many near copies. A word
+    that is too rare to judge, but never clean, goes by all words that begin like it.
+    """
     telling = rated.where(f"{_tells('hits', 'texts')} OR hits = texts AND {_tells('stem_hits', 'stem_texts')}")
     order = (F.desc("purity"), "word")
     candidates = telling.orderBy(*order).limit(_CANDIDATE_WORDS).select("word", "purity")
     place = F.row_number().over(Window.partitionBy("text_hash").orderBy(*order))
-    blamed = uses.where("toxic").join(F.broadcast(candidates), "word").withColumn("place", place).where("place <= 3")
+    blamed = uses.join(F.broadcast(candidates), "word").withColumn("place", place).where("place <= 3")
     ranked = aggregate(blamed, ["word", "purity"], "min(place) AS place").orderBy("place", *order)
     return [row.word for row in ranked.limit(count).collect()]
 
 
+def _remaining_words(uses: DataFrame, rated: DataFrame, suspects: list[str]) -> list[str]:
+    """The most telling word of each toxic text that holds no suspect, unless all its words are common in clean ones."""
+    unexplained = uses.join(uses.where(F.col("word").isin(suspects)), "text_hash", "left_anti")
+    leaning = unexplained.join(rated.where("hits / texts >= (1 + base) / 2"), "word")
+    best = aggregate(leaning, ["text_hash"], "max(struct(purity, stem_hits / (stem_texts + 5), word)).word AS word")
+    return sorted(row.word for row in best.select("word").distinct().collect())
+
+
 def _first(sentences: DataFrame, order: Column, count: int) -> list[Sentence]:
     chosen = sentences.select("sentence", order.alias("place")).orderBy("place", "sentence").limit(count)
     return [row.sentence.split() for row in chosen.collect()]
@@ -236,7 +251,8 @@ def train(
     """Learn from the texts of `docs`, which may be single sentences, and `labels` with `doc_id` and `toxic`.
 
     At most `sample_documents` ids of each class are drawn, by hash, so reruns agree. Their texts stay on the
-    executors; the machine is fitted on at most four times `sample_sentences` short sentences.
+    executors; the machine is fitted on at most four times `sample_sentences` short sentences. Beyond
+    `landmarks`, each drawn toxic text whose insult is too rare to be among them adds at most one.
 
     Null labels, null ids and ids without a document are ignored. An id with several labels is toxic if one
     says so. If no word tells the classes apart, as with too few labels or one class, every text passes.
@@ -246,9 +262,12 @@ def train(
     sample = materialize(_labelled_sample(docs, verdicts, sample_documents))
     # Mining makes the clean texts look cleaner than unseen ones, so a third of them is saved for calibration.
     fitted, saved = (sample.where(f"toxic OR text_hash % 3 {test} 0") for test in ("<>", "="))
-    suspects = _suspect_words(fitted, landmarks * 2 // 3)
+    uses, rated = _rated_words(fitted)
+    suspects = _suspect_words(uses, rated, landmarks * 2 // 3)
     if not suspects:
         return ToxicityModel()
+    look_alikes_per_turn = (landmarks - len(suspects)) // _MINING_TURNS
+    suspects += _remaining_words(uses, rated, suspects)
     sentences = fitted.selectExpr("toxic", "explode(array_distinct(sentences)) AS sentence")
     insulting = sentences.where(F.col("toxic") & F.arrays_overlap(F.split("sentence", " "), F.lit(suspects)))
     harmless = sentences.where("NOT toxic")
@@ -258,7 +277,7 @@ def train(
     model = _fit_machine(suspects, toxic, clean)
     for _ in range(_MINING_TURNS):
         hardest = _first(harmless, -model.evidence("sentence"), sample_sentences // _MINING_TURNS)
-        look_alikes = _look_alikes(model, hardest, (landmarks - len(suspects)) // _MINING_TURNS)
+        look_alikes = _look_alikes(model, hardest, look_alikes_per_turn)
         clean += hardest
         model = _fit_machine([*model.landmarks, *look_alikes], toxic, clean)
     return _calibrated(model, saved, disguised, toxic_share=verdicts.selectExpr("avg(int(toxic))").first()[0])

@@ -64,6 +64,17 @@ def test_disguised_insults_are_caught_and_look_alikes_are_not(spark, model):
     assert dict(rows_of(with_toxicity(documents(spark, enumerate(texts)), model), "text", "predicted")) == texts
 
 
+@pytest.mark.parametrize("uses, landmarks", [(3, 256), (12, 3)], ids=["rare", "more than the landmarks"])
+def test_every_labelled_insult_is_learned(spark, uses, landmarks):
+    others = ["dunderpate", "lackwit", "mooncalf", "saddlegoose"]
+    words = INSULTS * 20 + others * uses + LOOK_ALIKES * 100
+    docs = documents(spark, [(n, f"{prose(n, 4)} {word} {prose(9000 + n, 3)}.") for n, word in enumerate(words)])
+    labels = frame(spark, LABELS, [(n, int(word not in LOOK_ALIKES)) for n, word in enumerate(words)])
+    texts = {f"what {word} indeed": int(word not in LOOK_ALIKES) for word in words}
+    scored = with_toxicity(documents(spark, enumerate(texts)), train(docs, labels, landmarks=landmarks))
+    assert dict(rows_of(scored, "text", "predicted")) == texts
+
+
 def test_odd_rows(spark, model):
     long = prose(7, 200_000)
     cases = [(1, None, 0), (2, "", 0), (3, "?!", 0), (None, "numbskull", 1), (None, "numbskull", 1)]
