@@ -15,6 +15,8 @@ from hearthmart.operators.quantiles import exact_quantiles
 from hearthmart.sources.scratch import materialize
 
 _RUNS_PER_MASK = 64
+# A sort is quickest if its first column tells most rows apart, which the state doesn't.
+_ADDRESS_ORDER = ("city", "street", "state")
 
 
 def distinct_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -43,16 +45,36 @@ def distinct_listings(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     return named.select(*identity, "first_run_id", "last_run_id", "runs", "copies")
 
 
+def _greatest_prices(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each address's greatest price in each run, partitioned by address and sorted by `run`.
+
+    Grouping by `run_no` would scatter an address's runs, and a second shuffle would have to gather them. So each
+    run is a session window of its own: it collapses copies before the shuffle, but is no part of the shuffle's key.
+    """
+    # Spark gives a lookup by text a whole page of memory, and one by number a small array. The range makes it exact.
+    is_own_run = F.expr("hash(run_id) = hash(own_run_id) AND run_id BETWEEN own_run_id AND own_run_id")
+    numbered = listings.where(HAS_ADDRESS).join(runs_as(calendar, "own"), is_own_run)
+    run = F.session_window(F.timestamp_seconds("own_no"), "1 millisecond").alias("run")
+    # Spark finds a struct's maximum by sorting. Windows reuse that order, and no hash table holds the rows again.
+    prices = aggregate(numbered, [*_ADDRESS_ORDER, run], "max(struct(price)).price AS price")
+    # Adding zero turns -0.0 into 0.0, which is the same price.
+    return prices.where("price IS NOT NULL").selectExpr(
+        *ADDRESS, "run", "unix_seconds(run.start) AS run_no", "price + 0 AS price"
+    )
+
+
 def price_periods(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per address, each stretch of consecutive runs at one price; `valid_to` is the run after it."""
-    in_order = f"OVER (PARTITION BY {', '.join(ADDRESS)} ORDER BY run_no)"
-    numbered = (
-        aggregate(listings.where(HAS_ADDRESS).join(calendar, "run_id"), ["run_no", *ADDRESS], "max(price) AS price")
-        .where("price IS NOT NULL")
-        .selectExpr("*", f"lag(run_no) {in_order} = run_no - 1 AND lag(price) {in_order} = price AS goes_on")
-        .selectExpr("*", f"int(count_if(goes_on IS NOT TRUE) {in_order}) AS period_no")
+    in_order = f"OVER (PARTITION BY {', '.join(_ADDRESS_ORDER)} ORDER BY run)"
+    marked = _greatest_prices(listings, calendar).selectExpr(
+        "*",
+        f"(lag(run_no) {in_order} = run_no - 1 AND lag(price) {in_order} = price) IS NOT TRUE AS opens",
+        f"(lead(run_no) {in_order} = run_no + 1 AND lead(price) {in_order} = price) IS NOT TRUE AS closes",
+    )
+    ends = marked.where("opens OR closes").selectExpr(
+        "*", f"int(count_if(opens) {in_order}) AS period_no", f"if(opens, run_no, lag(run_no) {in_order}) AS first_no"
     )
-    periods = aggregate(numbered, [*ADDRESS, "period_no", "price"], "min(run_no) AS first_no", "count(*) AS runs")
+    periods = ends.where("closes").selectExpr("*", "run_no - first_no + 1 AS runs")
     return (
         periods.join(runs_as(calendar, "first"), "first_no")
         .join(runs_as(calendar, "next"), F.expr("next_no = first_no + runs"), "left")

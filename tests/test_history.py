@@ -1,5 +1,7 @@
 """Stored tables end up the same whatever the order of the lots, and however often one is offered."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tests.support import (
     bronze_listings,
     listing,
     observation,
+    physical_plan,
     rows_of,
     run_sql,
     write_table,
@@ -202,3 +205,51 @@ def test_copies_are_counted_over_more_runs_than_one_mask_holds(spark, tmp_path):
     write_table(tmp_path, BRONZE_LISTINGS, always + [listing(run_id=run, street=None) for run in runs[62::64]])
     found = queries.dedupe_resent_listings(spark, str(tmp_path)).select("first_run_id", "last_run_id", "runs", "copies")
     assert_same_rows(found, [("r000", "r149", 150, 300), ("r062", "r126", 2, 2)])
+
+
+def test_price_periods_take_one_shuffle_by_address_before_which_copies_collapse(spark, odd_data_dir):
+    plan = physical_plan(queries.listing_price_history(spark, odd_data_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    after_shuffle, up_to_shuffle = re.sub(r"#\d+", "", plan).split("Exchange hashpartitioning")
+    assert re.match(r"\(city, street, state, \d+\)", up_to_shuffle) and "partial_max" in up_to_shuffle
+    assert after_shuffle.count("Sort [") == 1 and "HashAggregate" not in after_shuffle
+
+
+def test_price_periods_of_copies_nulls_and_odd_prices(spark, tmp_path):
+    prices_by_run = {
+        "": [[7], [7, 7, "TBD", None], [7], [7]],
+        "crowded": [range(500), range(500), range(400), [399]],
+        "gaps": [[5], ["TBD"], [None], [5]],
+        "not finite": [["nan", "inf"], ["NaN"], ["inf", 1], ["-inf"]],
+        "zero": [["0"], ["-0.0"], [], ["-0"]],
+        None: [[1], [1], [1], [1]],
+    }
+    listings = [
+        listing(run_id=f"r{run}", street=street, price=price)
+        for street, runs in prices_by_run.items()
+        for run, prices in enumerate(runs)
+        for price in prices
+    ]
+    write_table(tmp_path, BRONZE_LISTINGS, [*listings, listing(state=None), listing(city=None), listing(run_id=None)])
+    periods = queries.listing_price_history(spark, str(tmp_path)).withColumn("price", F.col("price").cast("string"))
+    expected = [
+        ("", 1, "7.0", "r0", None, 4),
+        ("crowded", 1, "499.0", "r0", "r2", 2),
+        ("crowded", 2, "399.0", "r2", None, 2),
+        ("gaps", 1, "5.0", "r0", "r1", 1),
+        ("gaps", 2, "5.0", "r3", None, 1),
+        ("not finite", 1, "NaN", "r0", "r2", 2),
+        ("not finite", 2, "Infinity", "r2", "r3", 1),
+        ("not finite", 3, "-Infinity", "r3", None, 1),
+        ("zero", 1, "0.0", "r0", "r2", 2),
+        ("zero", 2, "0.0", "r3", None, 1),
+    ]
+    assert_same_rows(periods.drop("state", "city"), expected)
+
+
+def test_price_periods_tell_apart_runs_whose_ids_have_one_hash(spark, tmp_path):
+    first, second = "r125287", "r193168"
+    assert spark.sql(f"SELECT hash('{first}') = hash('{second}')").first()[0]
+    write_table(tmp_path, BRONZE_LISTINGS, [listing(run_id=first, price=2), listing(run_id=second, price=1)])
+    periods = queries.listing_price_history(spark, str(tmp_path)).select("price", "valid_from", "valid_to")
+    assert_same_rows(periods, [(2.0, first, second), (1.0, second, None)])
