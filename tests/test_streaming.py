@@ -96,6 +96,35 @@ def test_a_drain_writes_only_the_kinds_it_finds_under_one_run(spark, tmp_path, t
     assert lots == [("bronze_listings.parquet", f"run_id={first.run_id}", f"lot={lot}") for lot in range(2)]
 
 
+def test_a_batch_takes_one_stage_to_decode_and_count_and_one_for_each_table(spark, tmp_path, topic_dir):
+    context, job_groups = spark.sparkContext, set()
+
+    class WatchedLake(Lake):
+        def append(self, table, rows, run_id, lot):
+            job_groups.add(context.getLocalProperty("spark.jobGroup.id"))
+            super().append(table, rows, run_id, lot)
+
+    values = [listing_message(price=1), observation_message("X", "2025-01-01", "2"), None]
+    deliver(topic_dir, [message(offset, value) for offset, value in enumerate(values)])
+    drain(FolderTopic(spark, str(topic_dir)), WatchedLake(spark, f"{tmp_path}/lake"))
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, (job_group,) = context.statusTracker(), job_groups
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(job_group)) == 4
+
+
+def test_a_drain_counts_and_lands_repeated_null_and_empty_messages(spark, tmp_path, topic_dir):
+    topic, lake = FolderTopic(spark, str(topic_dir)), Lake(spark, f"{tmp_path}/lake")
+    deliver(topic_dir, [])
+    assert drain(topic, lake)[1:] == (0, 0, 0)
+    assert not list(tmp_path.glob("lake/*.parquet"))
+
+    values = [listing_message(), observation_message(None, None, None), None, b""]
+    deliver(topic_dir, [message(7, value) for value in values] * 2 + [{"value": listing_message(price=None)}])
+    assert drain(topic, lake)[1:] == (3, 2, 4)
+    assert [lake.read(table).count() for table in (BRONZE_LISTINGS, BRONZE_INDICATORS, REJECTED_MESSAGES)] == [3, 2, 4]
+
+
 def test_a_late_message_joins_two_bursts_across_midnight(spark, tmp_path, topic_dir):
     midnight = 22 * 3600
 
